@@ -32,6 +32,11 @@ def vector(columns: Iterable[str]) -> str:
     return f"array({', '.join(map(as_double, columns))})"
 
 
+def constant_array(values: Iterable[float], kind: str) -> str:
+    """An array of numbers as a single literal, however many they are."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{kind}>)"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """Expressions as Columns under the names they are listed by, for `agg`."""
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]

@@ -8,16 +8,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.runtime import small_frame
+from tillmark.functions.sql import constant_array, quoted
 
 # The most partial sums that are added up in one place.
 FAN_IN = 64
 MIN_TILE_ROWS = 256
-TILES_PER_CORE = 16
+TASKS_PER_CORE = 16
 
 
 def matrix(rows: pa.RecordBatch | pa.Table, column: str, width: int) -> np.ndarray:
@@ -70,24 +70,27 @@ def pair_tiles(
     sizes = sides.groupBy("cell").agg(F.expr("count_if(is_left)"), F.expr("count_if(NOT is_left)")).collect()
     left_rows = min(left_rows, max(MIN_TILE_ROWS, math.ceil(sum(size[1] for size in sizes) / cores)))
 
-    layout, tiles = [], 0
-    for cell, lefts, rights in sorted(size for size in sizes if size[1]):
-        shards = math.ceil(lefts / left_rows), max(1, math.ceil(rights / right_rows))
-        layout.append((cell, tiles, *shards))
-        tiles += math.prod(shards)
-    cells = F.broadcast(small_frame(spark, layout, "cell int, first_tile long, left_shards int, right_shards int"))
-    tasks = max(1, min(tiles, max(TILES_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    counts = np.zeros((2, 1 + max((cell for cell, _, _ in sizes), default=0)), int)
+    for cell, lefts, rights in sizes:
+        counts[:, cell] = math.ceil(lefts / left_rows), max(1, math.ceil(rights / right_rows))
+    *first_tiles, tiles = np.cumulative_sum(counts.prod(axis=0), include_initial=True).tolist()
+    layout = {"first_tile": first_tiles, "left_shards": counts[0], "right_shards": counts[1]}
+    tasks = max(1, min(tiles, TASKS_PER_CORE * cores))
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        shards = rows.join(cells, "cell").selectExpr(
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        cells = rows.selectExpr("*", *(f"{constant_array(values, 'long')}[cell] AS {n}" for n, values in layout.items()))
+        shards = cells.where("left_shards > 0").selectExpr(
             "*",
             f"pmod(salt, {own}_shards) AS {own}_shard",
             f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",
         )
-        placed = shards.withColumn("tile", F.expr("first_tile + left_shard * right_shards + right_shard"))
-        placed = placed.withColumn("task", F.expr(f"int(tile % {tasks})"))
-        slim = placed.drop("salt", "first_tile", "left_shards", "right_shards", "left_shard")
-        return slim.toDF(*slim.columns).repartitionById(tasks, "task").groupBy("task", "tile")
+        placed = shards.selectExpr(
+            *(quoted(name) for name in rows.columns if name not in ("cell", "salt")),
+            "right_shard",
+            "first_tile + left_shard * right_shards + right_shard AS tile",
+            f"int(tile % {tasks}) AS task",
+        )
+        return placed.toDF(*placed.columns).repartitionById(tasks, "task").groupBy("task", "tile")
 
     paired = tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
     return paired.applyInArrow(lambda lefts, rights: work(lefts, rights), schema)

@@ -12,7 +12,7 @@ from tillmark.models.scaling import Scaler
 from tillmark.operators.cleaning import fill_values, mark_missing, medians
 from tillmark.operators.sampling import hold_out, repeated_splits
 from tillmark.plans.patients.load import FEATURES, KEY, LABEL, NOT_MEASURED, read_patients
-from tillmark.runtime import concurrently, materialize, output_folder, spread
+from tillmark.runtime import concurrently, materialize_evenly, output_folder
 from tillmark.sources.published import store
 
 # Rarely missing and too telling to guess: cleaning by hand drops the patients who lack one.
@@ -38,7 +38,7 @@ class ModelInput:
 
     def materialized(self) -> ModelInput:
         """The same input, ready for fits that scan it many times."""
-        return ModelInput(materialize(spread(self.rows, [KEY])), self.medians, self.scaler)
+        return ModelInput(materialize_evenly(self.rows, [KEY]), self.medians, self.scaler)
 
 
 def measured(patients: DataFrame) -> DataFrame:

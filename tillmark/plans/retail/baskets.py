@@ -1,130 +1,164 @@
 """What was bought on a visit: basket totals, best sellers, and products repeated from the visit before.
 
-Baskets are summed per ticket and only then handed to its payments, so lines are never multiplied.
+The lines are by far the largest table, so they are shuffled just once, packed into one row per ticket.
+Everything after that works on tickets and visits, and a ticket's lines are never multiplied by its payments.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.sql import named, pick
+from tillmark.functions.sql import named, pick, with_expressions
 from tillmark.operators.profiling import head
 from tillmark.plans.retail.lines import outlets_by_category, store_lines
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, VISIT, Scope
 from tillmark.plans.retail.visits import build_visits
+from tillmark.runtime import concurrently, materialize
 from tillmark.sources.tables import Tables
 
 # The codes of the point-of-sale system that a basket is described by.
 BAG_REFUND = "BAGREUSE"
 OUTLET_TYPES = {"net_retail_amount": "Retail", "net_qsr_amount": "QSR"}
 LINE_TYPES = {"sale_lines": "S", "return_lines": "R"}
-FOOD_CATEGORIES = {
-    "produce_lines": ("FRUIT", "VEGETABLE"),
-    "meat_lines": ("MEAT",),
-    "fish_lines": ("FISH",),
-    "fresh_pasta_lines": ("FRESH PAST",),
-    "safo_lines": ("SALUMI", "CHEESE"),
-    "rotisserie_lines": ("ROTISSERIE",),
+FOOD_LINES = {
+    "produce_lines": "category IN ('FRUIT', 'VEGETABLE')",
+    "meat_lines": "category = 'MEAT'",
+    "fish_lines": "category = 'FISH'",
+    "oil_lines": "category = 'CONDIMENTS' AND subcategory = 'OIL'",
+    "fresh_pasta_lines": "category = 'FRESH PAST'",
+    "safo_lines": "category IN ('SALUMI', 'CHEESE')",
+    "rotisserie_lines": "category = 'ROTISSERIE'",
 }
-IS_OIL = "category = 'CONDIMENTS' AND subcategory = 'OIL'"
-
-FOOD_LINES = ["produce_lines", "meat_lines", "fish_lines", "oil_lines", "fresh_pasta_lines", "safo_lines", "rotisserie_lines"]
-BASKET_COLUMNS = [
-    *("gross_amount", "net_amount", "discount_amount", *OUTLET_TYPES),
-    *("unique_items", "unique_categories", *LINE_TYPES, "returned_bags", *FOOD_LINES, "top_item_lines"),
-]
-# A customer's purchases of one product are compared in runs of this many visits, so no task gets them all.
-VISITS_PER_RUN = 1024
-
 
-def ticket_products(lines: DataFrame) -> DataFrame:
-    """Each ticket's different products."""
-    return pick(lines, [*TICKET, "sku"]).distinct()
+MONEY = "decimal(18,2)"
+# Lines numbered beyond this are summed per product before they are packed.
+LAST_PACKED_LINE = 1023
+# A customer's visits are compared in runs of this many, so that no task gets them all.
+VISITS_PER_RUN = 1024
 
 
-def rank_best_sellers(products: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """The `count` products on most tickets of the `visits` that led to a return.
+def pack_lines(lines: DataFrame, outlets: DataFrame, last_packed: int = LAST_PACKED_LINE) -> DataFrame:
+    """One row per ticket with its `entries`, each standing for a number of `lines` of one product.
 
-    The list depends on the label. To keep test rows out of a model's features, pass only training visits.
+    Copies of a line are equal entries and fall together, already in the task that reads them. However
+    large a ticket is, its row stays bounded: lines past `last_packed` go through an ordinary distributed
+    aggregation first, which leaves a few entries per product. Most tables have no such line, and
+    Parquet's statistics let that branch skip them.
     """
-    returning = products.join(visits.where("will_return"), TICKET, "left_semi")
-    tickets = returning.groupBy("sku").agg(F.count("*").alias("ticket_count"))
-    top = head(tickets.withColumn("most_first", F.negative("ticket_count")), count, ["most_first", "sku"])
-    return top.selectExpr("sku", "ticket_count", "row_no AS sales_rank")
+    traits = {
+        "sku": "sku",
+        "category": "category",
+        "food": _first_that_holds(FOOD_LINES.values()),
+        "line_type": _first_that_holds(f"lin_typ = '{code}'" for code in LINE_TYPES.values()),
+        "outlet_type": _first_that_holds(f"sales_outlet_type = '{kind}'" for kind in OUTLET_TYPES.values()),
+    }
+    coded = with_expressions(lines.join(outlets, [*STORE, "category"], "left"), {**traits, "lines": "1"})
+    entry = ["lin_seq_no", *traits, "lines", "gross_amount", "net_amount"]
+    coded, is_packed = pick(coded, [*TICKET, *entry]), f"lin_seq_no BETWEEN 0 AND {last_packed}"
+
+    sums = {name: f"CAST(sum({name}) AS {MONEY})" for name in ("gross_amount", "net_amount")}
+    alike = coded.where(f"NOT {is_packed}").distinct().groupBy(*TICKET, *traits, F.isnull("gross_amount"))
+    folded = alike.agg(*named({"lin_seq_no": "min(lin_seq_no)", "lines": "int(count(1))", **sums}))
+    entries = coded.where(is_packed).union(pick(folded, coded.columns))
+    return entries.groupBy(*TICKET).agg(F.expr(f"collect_set(struct({', '.join(entry)})) AS entries"))
+
+
+def summarize_baskets(packed: DataFrame) -> DataFrame:
+    """Each packed ticket's amounts and line counts, and its `skus` with the number of lines of each in `sku_lines`."""
+
+    def amount(value: str) -> str:
+        total = f"(total, e) -> CAST(total + nvl({value}, 0) AS decimal(28,2))"
+        return f"CAST(aggregate(entries, CAST(0 AS decimal(28,2)), {total}) AS {MONEY})"
+
+    def lines(condition: str) -> str:
+        return f"aggregate(entries, 0, (total, e) -> if({condition}, total + e.lines, total))"
+
+    has_gross = "array_max(entries.gross_amount) IS NOT NULL"
+    summary = {
+        "gross_amount": f"if({has_gross}, {amount('e.gross_amount')}, NULL)",
+        "net_amount": amount("e.net_amount"),
+        "discount_amount": f"if({has_gross}, {amount('e.gross_amount - e.net_amount')}, NULL)",
+        **{name: amount(f"if(e.outlet_type = {no}, e.net_amount, NULL)") for no, name in enumerate(OUTLET_TYPES)},
+        "unique_items": "size(array_distinct(entries.sku))",
+        "unique_categories": "size(array_except(entries.category, array(NULL)))",
+        **{name: lines(f"e.line_type = {no}") for no, name in enumerate(LINE_TYPES)},
+        "returned_bags": f"array_contains(entries.category, '{BAG_REFUND}') IS TRUE",
+        **{name: lines(f"e.food = {no}") for no, name in enumerate(FOOD_LINES)},
+        "skus": "entries.sku",
+        "sku_lines": "entries.lines",
+    }
+    return with_expressions(packed, summary).drop("entries")
 
 
-def summarize_baskets(lines: DataFrame, outlets: DataFrame, best: DataFrame) -> DataFrame:
-    """`BASKET_COLUMNS` per ticket. `best`, from `rank_best_sellers`, is bounded by its limit and is broadcast.
+def visits_and_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> list[DataFrame]:
+    """The visits and the tickets' baskets, or just some `columns` of those, materialized side by side."""
 
-    Lines are summed per product and per category first. That counts the different ones without the
-    expansion that two distinct counts in one aggregate would cost, and spreads even a huge ticket.
-    """
-    lines = lines.drop("stock_qty").distinct()
-    per_product = lines.groupBy(*TICKET, "sku").count().join(F.broadcast(best), "sku", "left")
-    variety = {"unique_items": "int(count(1))", "top_item_lines": "int(sum(if(sales_rank IS NULL, 0, count)))"}
-
-    amounts = {"gross_amount": "gross_amount", "net_amount": "net_amount", "discount_amount": "gross_amount - net_amount"}
-    counted = {**{name: f"lin_typ = '{code}'" for name, code in LINE_TYPES.items()}, "oil_lines": IS_OIL}
-    per_category = lines.groupBy(*TICKET, "str_id", "category").agg(
-        *named({name: f"sum({amount})" for name, amount in amounts.items()}),
-        *named({"lines": "count(1)", **{name: f"count_if({condition})" for name, condition in counted.items()}}),
-    )
-    money = {name: name for name in amounts}
-    money |= {name: f"if(sales_outlet_type = '{kind}', net_amount, 0)" for name, kind in OUTLET_TYPES.items()}
-    counts = {name: name for name in counted}
-    counts |= {name: f"if(category IN ({', '.join(map(repr, codes))}), lines, 0)" for name, codes in FOOD_CATEGORIES.items()}
-    totals = {
-        **{name: f"CAST(sum({amount}) AS decimal(18,2))" for name, amount in money.items()},
-        **{name: f"int(sum({count}))" for name, count in counts.items()},
-        "unique_categories": "int(count(category))",
-        "returned_bags": f"bool_or(category <=> '{BAG_REFUND}')",
-    }
-    baskets = per_category.join(outlets, [*STORE, "category"], "left").groupBy(*TICKET).agg(*named(totals))
-    return baskets.join(per_product.groupBy(*TICKET).agg(*named(variety)), TICKET, "left")
+    def build_baskets() -> DataFrame:
+        baskets = summarize_baskets(pack_lines(store_lines(tables, scope), outlets_by_category(tables)))
+        return materialize(pick(baskets, [*TICKET, *columns]) if columns else baskets)
 
+    return concurrently(tables.spark, lambda: build_visits(tables, scope), build_baskets)
 
-def with_baskets(visits: DataFrame, tables: Tables, scope: Scope) -> DataFrame:
-    """Add `BASKET_COLUMNS` to visits."""
-    lines = store_lines(tables, scope)
-    best = rank_best_sellers(ticket_products(lines), visits, scope.top_items)
-    return visits.join(summarize_baskets(lines, outlets_by_category(tables), best), TICKET, "left")
 
+def ticket_products(tables: Tables, scope: Scope) -> DataFrame:
+    """Just the `skus` of every ticket, of which it cannot have more than the store sells."""
+    return store_lines(tables, scope).groupBy(*TICKET).agg(F.collect_set("sku").alias("skus"))
 
-def count_repeats(products: DataFrame, visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFrame:
-    """`repeat_products` of the visits that share products with the customer's visit before.
 
-    The last visit of a run also opens the next, where it has no predecessor and so is not counted twice.
+def rank_best_sellers(baskets: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """The `count` products on most tickets of the `visits` that led to a return.
+
+    The list depends on the label. To keep test rows out of a model's features, pass only training visits.
     """
-    bought = products.join(pick(visits.where("visit_count > 1"), [*TICKET, *VISIT]), TICKET)
-    in_runs = bought.selectExpr(
-        *VISIT, "sku", f"explode(sequence((visit_number - 1) div {run}, visit_number div {run})) AS run"
-    )
-    before = F.expr("lag(visit_number) OVER (PARTITION BY customer_key, sku, run ORDER BY visit_number)")
-    repeated = in_runs.withColumn("before", before).where("before = visit_number - 1")
-    return repeated.groupBy(*VISIT).agg(F.expr("int(count(1)) AS repeat_products"))
+    returning = baskets.join(visits.where("will_return"), TICKET, "left_semi")
+    tickets = returning.selectExpr("explode(array_distinct(skus)) AS sku").groupBy("sku").count()
+    top = head(tickets.withColumn("most_first", F.negative("count")), count, ["most_first", "sku"])
+    return top.selectExpr("sku", "count AS ticket_count", "row_no AS sales_rank")
+
+
+def with_baskets(visits: DataFrame, baskets: DataFrame, top_items: int) -> DataFrame:
+    """Add to each visit its ticket's basket and `top_item_lines`, its lines of the `top_items` best sellers."""
+    best = [row.sku for row in rank_best_sellers(baskets, visits, top_items).collect()]
+    top_lines = F.zip_with("skus", "sku_lines", lambda sku, lines: F.when(sku.isin(best), lines).otherwise(0))
+    total = F.aggregate(top_lines, F.lit(0), lambda so_far, lines: so_far + lines)
+    return visits.join(baskets, TICKET).withColumn("top_item_lines", total)
 
 
-def with_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Add the `repeat_products` of `count_repeats` to rows of visits, 0 where there are none."""
-    return rows.join(repeats, VISIT, "left").fillna({"repeat_products": 0})
+def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFrame:
+    """Add `repeat_products`: how many of a visit's `skus` the customer also had on the visit before.
+
+    The last visit of each run is sent to the next run too, just to be looked back at.
+    """
+    own_run = f"(visit_number - 1) div {run}"
+    in_runs = visits.selectExpr("*", f"explode(sequence({own_run}, visit_number div {run})) AS run")
+    before = "lag(skus, 1, array()) OVER (PARTITION BY customer_key, run ORDER BY visit_number)"
+    compared = in_runs.selectExpr("*", f"size(array_intersect(skus, {before})) AS repeat_products")
+    return compared.where(f"run = {own_run}").drop("run")
 
 
 def best_sellers(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The 100 products that appear on most tickets of customers who came back."""
     tables = Tables(spark, data_dir)
-    return rank_best_sellers(ticket_products(store_lines(tables, scope)), build_visits(tables, scope), scope.top_items)
+    return rank_best_sellers(ticket_products(tables, scope), build_visits(tables, scope), scope.top_items)
 
 
 def basket_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each payment's basket: money, variety, lines by type and food category, and lines of best sellers."""
-    tables = Tables(spark, data_dir)
-    return pick(with_baskets(build_visits(tables, scope), tables, scope), [*PAYMENT, *BASKET_COLUMNS])
+    visits, baskets = visits_and_baskets(Tables(spark, data_dir), scope)
+    described = with_baskets(pick(visits, [*PAYMENT, "will_return"]), baskets, scope.top_items)
+    return described.drop("will_return", "skus", "sku_lines")
 
 
 def repeat_products(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """For each visit, the number of its products that the customer also had on the visit before."""
     tables = Tables(spark, data_dir)
-    visits = build_visits(tables, scope)
-    repeats = count_repeats(ticket_products(store_lines(tables, scope)), visits)
-    return pick(with_repeats(visits, repeats), [*PAYMENT, *VISIT, "repeat_products"])
+    bought = build_visits(tables, scope).join(ticket_products(tables, scope), TICKET)
+    return pick(with_repeat_products(bought), [*PAYMENT, *VISIT, "repeat_products"])
+
+
+def _first_that_holds(conditions: Iterable[str]) -> str:
+    """Expression for the position of the first true condition; such numbers are cheaper to shuffle than the codes."""
+    return f"CASE {' '.join(f'WHEN {condition} THEN {no}' for no, condition in enumerate(conditions))} END"

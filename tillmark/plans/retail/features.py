@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillmark.functions.calendar import clock_parts
 from tillmark.functions.sql import named, pick, with_expressions
 from tillmark.operators.sampling import hold_out
-from tillmark.plans.retail.baskets import FOOD_LINES
-from tillmark.plans.retail.scope import VISIT, Scope
+from tillmark.plans.retail.baskets import FOOD_LINES, OUTLET_TYPES, visits_and_baskets
+from tillmark.plans.retail.scope import TICKET, VISIT, Scope
 from tillmark.plans.retail.traffic import HOUR, OFF_HOURS, count_hourly_tickets, read_hourly_counts, with_calendar
 from tillmark.plans.retail.visit_table import build_visit_table, read_visit_export
-from tillmark.runtime import materialize, spread
+from tillmark.runtime import materialize, materialize_evenly
 from tillmark.sources.csv_files import read_csv, write_numbered_csv
 from tillmark.sources.published import Output
 from tillmark.sources.tables import Tables
@@ -49,6 +49,11 @@ MONTH = ["ticket_year", "ticket_month"]
 SPEND_KINDS = ("retail", "qsr")
 # The station group of the checkout lanes, as opposed to counters, tables and kiosks.
 FRONT_END = "Front End"
+BASKET_TRAITS = {
+    "bought_produce": "produce_lines > 0",
+    "total_lines": "sale_lines + return_lines",
+    "product_variety": "try_divide(unique_items, sale_lines + return_lines)",
+}
 
 
 def mean_monthly_spend(visits: DataFrame) -> DataFrame:
@@ -61,35 +66,37 @@ def mean_monthly_spend(visits: DataFrame) -> DataFrame:
     return months.agg(*named(summary)).where("retail_visits + qsr_visits > 0")
 
 
+def in_opening_hours(visits: DataFrame) -> DataFrame:
+    """The visits with their calendar features. Those timed while the store was closed are errors and are left out."""
+    return with_calendar(visits, "ticket_date", *clock_parts("ticket_time")).where("open_hours")
+
+
 def build_features(visits: DataFrame, hourly_counts: DataFrame) -> DataFrame:
     """Key, `FEATURES` and label of the visits within opening hours. Reads `visits` twice, for the monthly means.
 
-    Means and counts have one row per month and per hour of the calendar, however many visits there are,
-    so they are broadcast and the visits are not shuffled.
-    """
-    dated = with_calendar(visits, "ticket_date", *clock_parts("ticket_time")).where("open_hours")
-    joined = dated.join(F.broadcast(mean_monthly_spend(visits)), MONTH, "left")
-    derived = {
-        **{f"{kind}_spend_cnt": f"try_divide(double(net_{kind}_amount), avg_{kind})" for kind in SPEND_KINDS},
-        "is_front_end": f"station_group <=> '{FRONT_END}'",
-        "bought_produce": "produce_lines > 0",
-        "total_lines": "sale_lines + return_lines",
-        "product_variety": "try_divide(unique_items, sale_lines + return_lines)",
-    }
-    return pick(with_expressions(joined.join(F.broadcast(hourly_counts), HOUR, "left"), derived), FILE_TYPES)
-
-
-def features_from_history(spark: SparkSession, data_dir: str, scope: Scope, relative_spend: bool = True) -> DataFrame:
-    """The feature table straight from the sources, without the files in between.
-
-    Without `relative_spend` the two spend ratios are left out. The visits are then read only once and
-    need no checkpoint, so Spark works out no more of them than a report goes on to use.
+    Means and counts have one row per month and per hour of the analysed window, however many visits
+    there are, so they are broadcast and the visits are not shuffled.
     """
+    joined = (
+        in_opening_hours(visits)
+        .join(F.broadcast(mean_monthly_spend(visits)), MONTH, "left")
+        .join(F.broadcast(hourly_counts), HOUR, "left")
+    )
+    relative_spend = {f"{kind}_spend_cnt": f"try_divide(double(net_{kind}_amount), avg_{kind})" for kind in SPEND_KINDS}
+    derived = {**BASKET_TRAITS, **relative_spend, "is_front_end": f"station_group <=> '{FRONT_END}'"}
+    return joined.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in FILE_TYPES))
+
+
+def features_from_history(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    """The feature table straight from the sources, without the files in between."""
     tables = Tables(spark, data_dir)
-    visits, hourly_counts = build_visit_table(tables, scope), count_hourly_tickets(tables["tickets"], scope)
-    if relative_spend:
-        return build_features(materialize(visits), hourly_counts)
-    return build_features(visits, hourly_counts).drop(*(f"{kind}_spend_cnt" for kind in SPEND_KINDS))
+    return build_features(materialize(build_visit_table(tables, scope)), count_hourly_tickets(tables["tickets"], scope))
+
+
+def visits_with_totals(spark: SparkSession, data_dir: str, scope: Scope, columns: list[str]) -> DataFrame:
+    """The analysed visits with some basket `columns`: a short way for reports that need no product history."""
+    visits, baskets = visits_and_baskets(Tables(spark, data_dir), scope, columns)
+    return visits.where(scope.is_analysed()).join(baskets, TICKET)
 
 
 def export_features(visit_export: Output, hourly_export: Output, target: Output, label: str = "run") -> None:
@@ -108,13 +115,13 @@ def build_model_set(features: DataFrame, columns: list[str] = FEATURES, seed: in
     People who shop on a working day behave so differently that the models leave them out.
     """
     numeric = [f"coalesce(double({name}), 0D) AS {name}" for name in columns]
-    rows = materialize(spread(features.where(OFF_HOURS).selectExpr(*VISIT, *numeric, LABEL), VISIT))
+    rows = materialize_evenly(features.where(OFF_HOURS).selectExpr(*VISIT, *numeric, LABEL), VISIT)
     return pick(hold_out(rows, VISIT, seed=seed), [*VISIT, "is_test", *columns, LABEL])
 
 
 def monthly_spend_means(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Mean retail and quick-service spend per month, among the visits that had such spend."""
-    return mean_monthly_spend(build_visit_table(Tables(spark, data_dir), scope))
+    return mean_monthly_spend(visits_with_totals(spark, data_dir, scope, list(OUTLET_TYPES)))
 
 
 def off_hours_model_set(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

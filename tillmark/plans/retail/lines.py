@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.functions.numbers import scaled_quantity
 from tillmark.functions.sql import pick
 from tillmark.operators.changes import conform, update_from
-from tillmark.operators.keys import drop_copies, require_unique
+from tillmark.operators.keys import drop_copies, lookup, require_unique
 from tillmark.plans.retail.payments import customer_payments
 from tillmark.plans.retail.scope import LINE, PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
@@ -21,18 +21,18 @@ LINE_OUTLET_SCHEMA = """db_key int, bus_dat date, doc_id bigint, lin_seq_no int,
 LINE_OUTLET_DEFAULTS = {"sales_outlet_type": "Unassigned"}
 
 
-def build_outlets(tables: Tables) -> DataFrame:
-    """The rows of `outlet_dimension`."""
-    linked = tables["outlet_lookup"].join(tables["sales_outlets"], "sales_outlet_key").join(tables["stores"], "store_key")
+def link_outlets(tables: Tables) -> DataFrame:
+    """The outlet lookup with the outlets and stores that it leads to."""
+    outlets = tables["outlet_lookup"].join(tables["sales_outlets"], "sales_outlet_key")
     columns = [*OUTLET_KEY, "sales_outlet_key", "sales_outlet_name", "sales_outlet_type", "store_location"]
-    return require_unique(pick(linked, columns), OUTLET_KEY, "outlet_dimension")
+    return pick(outlets.join(tables["stores"], "store_key"), columns)
 
 
 def outlets_by_category(tables: Tables, category: str = "category") -> DataFrame:
-    """Outlet key and type by store and category, under the names that lines have for those."""
-    return build_outlets(tables).selectExpr(
-        "db_key", "cp_store_id AS str_id", f"cp_category AS {category}", *OUTLET_COLUMNS
-    )
+    """A lookup of outlet key and type by store and category, under the names that lines have for those."""
+    key = [*STORE, category]
+    outlets = pick(link_outlets(tables), [*OUTLET_KEY, *OUTLET_COLUMNS]).toDF(*key, *OUTLET_COLUMNS)
+    return lookup(outlets, key, "outlet_dimension")
 
 
 def store_lines(tables: Tables, scope: Scope) -> DataFrame:
@@ -53,7 +53,7 @@ def store_lines(tables: Tables, scope: Scope) -> DataFrame:
 
 def outlet_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlet, outlet type and location that sell each category of a store. Fails on a repeated key."""
-    return build_outlets(Tables(spark, data_dir))
+    return require_unique(link_outlets(Tables(spark, data_dir)), OUTLET_KEY, "outlet_dimension")
 
 
 def payment_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

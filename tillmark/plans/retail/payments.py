@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.calendar import clock_text
 from tillmark.functions.sql import pick
 from tillmark.functions.text import last_characters, last_word, normalized_name
-from tillmark.operators.keys import require_unique
+from tillmark.operators.keys import lookup
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
 from tillmark.sources.published import StoredTable
@@ -52,7 +52,7 @@ def customer_payments(tables: Tables, scope: Scope) -> DataFrame:
     )
     tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee())
     tickets = pick(tickets, [*TICKET, "str_id", "sta_id", "svc_lins"]).distinct()
-    at_stations = tickets.join(require_unique(tables["station_lookup"], STATION, "station_lookup"), STATION)
+    at_stations = tickets.join(lookup(tables["station_lookup"], STATION, "station_lookup"), STATION)
     return payments.distinct().join(
         at_stations.selectExpr(*TICKET, "sta_id", "seq AS pos_seq_no", "svc_lins AS gift_card_lines"), TICKET
     )
@@ -62,7 +62,7 @@ def with_station_group(payments: DataFrame, pos_stations: DataFrame) -> DataFram
     """Add `station_group`, null for a station that is not listed."""
     key = ["db_key", "sta_id", "pos_seq_no"]
     groups = pos_stations.selectExpr("db_key", "bk_pos_station_id AS sta_id", "seq AS pos_seq_no", "station_group")
-    return payments.join(require_unique(groups, key, "pos_stations"), key, "left")
+    return payments.join(lookup(groups, key, "pos_stations"), key, "left")
 
 
 def build_header(tables: Tables, scope: Scope) -> DataFrame:

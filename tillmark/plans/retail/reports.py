@@ -10,11 +10,19 @@ from tillmark.functions.sql import named, pick
 from tillmark.operators.correlation import correlation_matrix, strong_correlations
 from tillmark.operators.profiling import describe
 from tillmark.operators.rates import Cut, binned_rates, rate_table
-from tillmark.plans.retail.features import FEATURES, LABEL, features_from_history
+from tillmark.plans.retail.features import (
+    BASKET_TRAITS,
+    FEATURES,
+    LABEL,
+    features_from_history,
+    in_opening_hours,
+    visits_with_totals,
+)
 from tillmark.plans.retail.payments import identify_holders
 from tillmark.plans.retail.scope import CUSTOMER, STORE, Scope
+from tillmark.plans.retail.visits import build_visits
 from tillmark.runtime import materialize
-from tillmark.sources.tables import read_table
+from tillmark.sources.tables import Tables, read_table
 
 SEGMENTS = {"all": "true", "business": "biz_hours", "other": "NOT biz_hours"}
 # Segment and feature of each rate table.
@@ -42,7 +50,7 @@ REPEAT_NAMES = {"positives": "repeat_count", "negatives": "non_repeat_count", "r
 
 def overall_repeat_rates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The share of visits that lead to a return: overall, in business hours and outside them."""
-    visits = features_from_history(spark, data_dir, scope, relative_spend=False)
+    visits = in_opening_hours(build_visits(Tables(spark, data_dir), scope).where(scope.is_analysed()))
     rows = (
         f"struct('{name}' AS segment, count_if({inside}) AS visit_count, count_if({inside} AND {LABEL}) AS repeat_count)"
         for name, inside in SEGMENTS.items()
@@ -53,7 +61,8 @@ def overall_repeat_rates(spark: SparkSession, data_dir: str, scope: Scope = Scop
 
 def repeat_business_report(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Return rates by weekday and by produce purchase, in and outside business hours, and by returned bags."""
-    visits = features_from_history(spark, data_dir, scope, relative_spend=False)
+    visits = in_opening_hours(visits_with_totals(spark, data_dir, scope, ["produce_lines", "returned_bags"]))
+    visits = visits.withColumn("bought_produce", F.expr(BASKET_TRAITS["bought_produce"]))
     entries = (
         f"struct('{segment}' AS segment, '{name}' AS feature, if({SEGMENTS[segment]}, int({name}), NULL) AS feature_value)"
         for segment, name in RATE_TABLES
@@ -74,7 +83,7 @@ def repeat_business_report(spark: SparkSession, data_dir: str, scope: Scope = Sc
 
 def repeat_rate_by_bin(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Return rates over equal-width bins of best-seller lines, basket variety, season and time of day."""
-    features = features_from_history(spark, data_dir, scope, relative_spend=False)
+    features = features_from_history(spark, data_dir, scope)
     visits = materialize(pick(features, [LABEL, "biz_hours", *dict.fromkeys(name for _, name, _ in BINNED_TABLES)]))
     cuts = [
         Cut((segment, name), F.expr(f"if({SEGMENTS[segment]}, {name}, NULL)"), bins)
@@ -85,7 +94,7 @@ def repeat_rate_by_bin(spark: SparkSession, data_dir: str, scope: Scope = Scope(
 
 def repeat_rate_by_spend(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Return rates over ten bins of net spend, for the middle range and for a wide range without outliers."""
-    features = features_from_history(spark, data_dir, scope, relative_spend=False)
+    features = in_opening_hours(visits_with_totals(spark, data_dir, scope, ["net_amount"]))
     visits = materialize(pick(features, [LABEL, "net_amount"]))
     cuts = [
         Cut((name,), F.expr(f"if(net_amount > {lo} AND net_amount < {hi}, net_amount, NULL)"), SPEND_BINS)

@@ -8,11 +8,9 @@ from pyspark.sql.types import StructType
 from tillmark.functions.sql import pick
 from tillmark.operators.changes import changed_rows, classify_changes
 from tillmark.operators.keys import check_unique
-from tillmark.plans.retail.baskets import count_repeats, ticket_products, with_baskets, with_repeats
-from tillmark.plans.retail.lines import store_lines
+from tillmark.plans.retail.baskets import visits_and_baskets, with_baskets, with_repeat_products
 from tillmark.plans.retail.payments import with_station_group
 from tillmark.plans.retail.scope import PAYMENT, Scope
-from tillmark.plans.retail.visits import build_visits
 from tillmark.runtime import materialize, output_folder
 from tillmark.sources.csv_files import read_csv, write_numbered_csv
 from tillmark.sources.published import Output, StoredTable
@@ -31,13 +29,9 @@ EXPORT_ROWS_PER_FILE = 50_000
 
 
 def build_visit_table(tables: Tables, scope: Scope) -> DataFrame:
-    """The rows of the visit table. Everything is worked out over the loaded window before the cut to the analysed one.
-
-    Each part is left-joined on its own key, so Spark skips the parts whose columns a report does not use.
-    """
-    visits = build_visits(tables, scope)
-    repeats = count_repeats(ticket_products(store_lines(tables, scope)), visits)
-    described = with_repeats(with_baskets(visits, tables, scope), repeats).where(scope.is_analysed())
+    """The rows of the visit table. All is worked out over the loaded window before the cut to the analysed one."""
+    visits, baskets = visits_and_baskets(tables, scope)
+    described = with_repeat_products(with_baskets(visits, baskets, scope.top_items)).where(scope.is_analysed())
     return pick(with_station_group(described, tables["pos_stations"]), StructType.fromDDL(VISIT_TABLE_SCHEMA).names)
 
 

@@ -21,7 +21,7 @@ VISIT_ORDER = ["ticket_date", "ticket_time", "bus_dat", "doc_id", "pmt_seq_no"]
 
 def visit_payments(tables: Tables, scope: Scope) -> DataFrame:
     """The payments that count as visits: a customer's, on a ticket with lines."""
-    return customer_payments(tables, scope).join(tickets_with_lines(tables, scope), TICKET, "left_semi")
+    return customer_payments(tables, scope).join(tickets_with_lines(tables, scope), TICKET)
 
 
 def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:

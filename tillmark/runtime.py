@@ -42,10 +42,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give every core a partition of a scan or materialized frame that has fewer; larger inputs are not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, *key).sortWithinPartitions(*key)
+def materialize_evenly(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`materialize` for fits that scan many times: partitions of even size, and rows in a repeatable order."""
+    return materialize(df.hint("rebalance", *key).sortWithinPartitions(*key))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
