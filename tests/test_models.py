@@ -108,8 +108,8 @@ def test_k_means_has_no_more_centres_than_different_points(spark, monkeypatch):
 
 
 def test_silhouettes_over_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(silhouette, "TILE_LEFT_ROWS", 40)
-    monkeypatch.setattr(silhouette, "TILE_RIGHT_ROWS", 50)
+    monkeypatch.setattr(silhouette, "SHARD_ROWS", 40)
+    monkeypatch.setattr(silhouette, "BLOCK_ROWS", 16)
     points = np.vstack([np.random.default_rng(4).normal(size=(100, 3)), np.full((50, 3), 0.3)])
     groups = np.array([7] + [0] * 40 + [1] * 79 + [2] * 30)
     rows = frame(spark, points, groups).selectExpr("*", "0 AS everyone")

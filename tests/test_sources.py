@@ -86,6 +86,9 @@ def test_a_failed_write_or_check_leaves_the_earlier_version(spark, tmp_path):
     with pytest.raises(ValueError, match="refused 5 rows"):
         table.replace(spark.range(5), check=refuse)
     assert tuples(table.read()) == [(0,), (1,)] and table.version() == 1
+    first = table.folder()
+    table.replace(spark.range(3))
+    assert first in table.superseded() and table.folder() not in table.superseded()
 
 
 def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path, monkeypatch):

@@ -69,6 +69,7 @@ def test_hourly_counts_survive_a_crash_on_either_side_of_publishing(deliver, tmp
         broken.setattr(Output, "_commit", crash)
         run([ticket(3)])
     counts = run([ticket(1), ticket(3), ticket(4), ticket(5, datetime(2010, 1, 1, 9, 59, 59, 999_999), date(2010, 1, 1))])
+    assert not Output(counts.sparkSession, f"{tmp_path}/live_hourly_counts").label().startswith("None")
     assert tuples(counts) == [(1, "1", date(2010, 1, 1), 9, 1), (1, "1", DAY, 12, 3)]
 
 

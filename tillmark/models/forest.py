@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.sql import as_double, vector
+from tillmark.functions.sql import as_double, quoted, vector
 from tillmark.runtime import small_frame
 
 # Declaring both classes saves MLlib a scan, and lets it fit rows that happen to hold only one.
@@ -36,7 +36,10 @@ class Forest:
         """Grow each tree on its own bootstrap sample, splitting on Gini among the square root of the features.
 
         `max_depth` bounds the model's size and the number of scans, which would otherwise grow with the data.
+        Without rows, which MLlib refuses, the forest always says 0, as the other classifiers do.
         """
+        if df.isEmpty():
+            df = df.sparkSession.range(1).selectExpr(*(f"0 AS {quoted(name)}" for name in (*features, label)))
         estimator = RandomForestClassifier(
             featuresCol="_point",
             labelCol="_label",

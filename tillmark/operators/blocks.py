@@ -96,6 +96,32 @@ def pair_tiles(
     return paired.applyInArrow(lambda lefts, rights: work(lefts, rights), schema)
 
 
+def mutual_tiles(
+    rows: DataFrame, count: int, work: Callable[[list[pa.Table]], pa.Table], schema: StructType, shard_rows: int
+) -> DataFrame:
+    """Let each of `count` rows meet every other once, inside `work`; no pair ever becomes a row.
+
+    Rows are cut by their long `salt` into shards of at most about `shard_rows`. `work` is called with each
+    shard alone and with each unordered pair of shards, which halves the cost of a symmetric measure.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, math.ceil(count / shard_rows), min(count // MIN_TILE_ROWS, math.isqrt(4 * cores)))
+    tasks = min(shards * (shards + 1) // 2, TASKS_PER_CORE * cores)
+    placed = rows.selectExpr("*", f"pmod(salt, {shards}) AS shard", f"explode(sequence(0L, {shards - 1})) AS partner")
+    placed = placed.selectExpr(
+        "* EXCEPT (salt, shard, partner)",
+        "sign(shard - partner) AS side",
+        "greatest(shard, partner) * (greatest(shard, partner) + 1) div 2 + least(shard, partner) AS tile",
+        f"int(tile % {tasks}) AS task",
+    )
+
+    def by_shard(tile):
+        side = tile["side"].to_numpy()
+        return work([tile.filter(side < 0), tile.filter(side > 0)] if side.any() else [tile])
+
+    return placed.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(by_shard, schema)
+
+
 def _task_sum(statistic: Callable, shape: tuple[int, ...], batches: Iterator[pa.RecordBatch]):
     total = np.zeros(shape)
     for batch in batches:

@@ -18,6 +18,12 @@ SELECT {f"{by}, " if by else ""}column_name, count(x) AS n, avg(x) AS mean, stdd
 FROM ({long_form(rows, by or "0", columns)}) GROUP BY ALL"""
 
 
+def transposed_sample(rows: str, key: str, columns: Sequence[str], count: int) -> str:
+    drawn = f"SELECT *, row_number() OVER (ORDER BY md5(concat_ws(':', 'sample', {key}))) AS place FROM ({rows})"
+    values = ", ".join(f"max(x) FILTER (place = {place}) AS value_{place}" for place in range(1, count + 1))
+    return f"SELECT column_name, {values} FROM ({long_form(drawn, 'place', columns)}) GROUP BY column_name"
+
+
 def correlations(rows: str, key: str, columns: Sequence[str]) -> str:
     return f"""
 WITH cells AS ({long_form(rows, key, columns)})

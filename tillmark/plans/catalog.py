@@ -47,6 +47,8 @@ JOBS = {
         features.off_hours_model_set,
         reports.repeat_business_report,
         reports.visit_feature_describe,
+        reports.visit_sample_transposed,
+        reports.monthly_spend_describe,
         reports.strong_feature_correlations,
         reports.overall_repeat_rates,
         reports.repeat_rate_by_bin,
@@ -77,6 +79,8 @@ JOBS = {
         patient_load.patient_csv_load,
         exploration.null_profile,
         exploration.patient_describe,
+        exploration.diagnosis_shares,
+        exploration.filled_patient_describe,
         exploration.describe_by_missing_skin,
         exploration.sample_rows_transposed,
         exploration.patient_correlation,
@@ -95,6 +99,7 @@ JOBS = {
         classifiers.logistic_coefficients,
         classifiers.ridge_logistic_predict,
         classifiers.diagnosis_forest_predict,
+        classifiers.diagnosis_forest_importances,
         classifiers.approx_knn_neighbors,
         tuning.diagnosis_model_comparison,
         tuning.knn_grid_search,
@@ -104,6 +109,7 @@ JOBS = {
         structure.diagnosis_feature_set_comparison,
         structure.patient_clusters,
         structure.patient_cluster_profile,
+        structure.patient_cluster_silhouette,
         structure.patient_cluster_elbow,
         structure.silhouette_sweep,
         structure.silhouette_by_diagnosis,

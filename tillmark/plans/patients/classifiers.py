@@ -60,17 +60,17 @@ def stratified_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine nearest training patients of every test patient, exactly."""
-    return _ranked_neighbors(prepare(read_patients(spark, data_dir)), reach=1.0)
+    return _ranked_neighbors(prepare(read_patients(spark, data_dir)).materialized(), reach=1.0)
 
 
 def approx_knn_neighbors(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """Nine near training patients of every test patient, nearly all of them the nearest, from a narrower search."""
-    return _ranked_neighbors(prepare(read_patients(spark, data_dir)), reach)
+    return _ranked_neighbors(prepare(read_patients(spark, data_dir)).materialized(), reach)
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test patient's diagnosis by an equal vote of the nine nearest training patients."""
-    voted = vote_on_diagnosis(prepare(read_patients(spark, data_dir)).rows)
+    voted = vote_on_diagnosis(prepare(read_patients(spark, data_dir)).materialized().rows)
     return voted.selectExpr(KEY, LABEL, f"size(array_remove(neighbors.{LABEL}, 0)) AS positive_votes", "prediction")
 
 
@@ -81,7 +81,7 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of nearest neighbours, naive Bayes and always guessing the commoner label."""
-    patients = prepare(read_patients(spark, data_dir))
+    patients = prepare(read_patients(spark, data_dir)).materialized()
     voted, bayes = concurrently(spark, lambda: vote_on_diagnosis(patients.rows), lambda: bayes_on_diagnosis(patients.rows))
     predictions = {"knn": voted, "naive_bayes": bayes, "majority": majority_guess(patients.train, patients.test, LABEL)}
     return score_table(count_by_model(predictions), ["model"])
@@ -109,6 +109,12 @@ def diagnosis_forest_predict(spark: SparkSession, data_dir: str, output_dir: str
     return pick(forest.transform(patients.test), PREDICTION_COLUMNS)
 
 
+def diagnosis_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by their importance in the diagnosis forest."""
+    train = prepare(read_patients(spark, data_dir)).materialized().train
+    return Forest.fit(train, FEATURES, LABEL, TREES).importances(spark)
+
+
 def _ranked_neighbors(patients: ModelInput, reach: float) -> DataFrame:
     test, train = (rows.selectExpr(KEY, f"{vector(FEATURES)} AS point") for rows in (patients.test, patients.train))
     found = nearest_neighbors(test, train, KEY, len(FEATURES), NEIGHBORS, reach=reach)

@@ -3,7 +3,14 @@
 Neighbours and silhouettes are found by brute force, so these suit small tables only.
 """
 
-from tillmark.operators.duckdb_sql import binned_counts, correlations, described, long_form, valid_number
+from tillmark.operators.duckdb_sql import (
+    binned_counts,
+    correlations,
+    described,
+    long_form,
+    transposed_sample,
+    valid_number,
+)
 
 _FEATURES = ["pregnancies", "glucose", "bp", "skin", "insulin", "bmi", "ped", "age"]
 _COLUMNS = [*_FEATURES, "diagnosis"]
@@ -65,11 +72,12 @@ DESCRIBE_BY_MISSING_SKIN = described(
     "skin_missing",
 )
 
-_DRAWN = f"SELECT *, row_number() OVER (ORDER BY md5('sample:' || patient_id)) AS place FROM ({_finite('patients')})"
+SAMPLE_ROWS_TRANSPOSED = transposed_sample(_finite("patients"), "patient_id", _COLUMNS, 5)
 
-SAMPLE_ROWS_TRANSPOSED = f"""
-SELECT column_name, {", ".join(f"max(x) FILTER (place = {place}) AS value_{place}" for place in range(1, 6))}
-FROM ({long_form(_DRAWN, "place", _COLUMNS)}) GROUP BY column_name"""
+DIAGNOSIS_SHARES = """
+SELECT if(diagnosis = 1, 'Positive', 'Negative') AS outcome, count(*) AS patient_count,
+       100 * count(*) / sum(count(*)) OVER () AS pct
+FROM patients WHERE diagnosis IN (0, 1) GROUP BY diagnosis"""
 
 PATIENT_CORRELATION = f"""
 SELECT *, coalesce(r > 0.5, false) AS strong FROM ({correlations(_measured(), "patient_id", _COLUMNS)})"""
@@ -80,6 +88,8 @@ DIAGNOSIS_RATE_BY_BIN = f"SELECT *, positives / nullif(positives + negatives, 0)
 
 PATIENT_MEDIAN_FILL = _filled("patients")
 
+FILLED_PATIENT_DESCRIBE = f"SELECT * RENAME (column_name AS feature) FROM ({described(PATIENT_MEDIAN_FILL, _FEATURES)})"
+
 PATIENT_HAND_CLEAN = f"""
 SELECT * EXCLUDE (insulin) REPLACE (coalesce(skin, (SELECT median(skin::DOUBLE) FROM ({_measured()}))) AS skin)
 FROM ({_WELL_MEASURED})"""

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import pick
+from tillmark.functions.text import recode
 from tillmark.operators.cleaning import mark_missing
 from tillmark.operators.correlation import correlation_matrix
-from tillmark.operators.profiling import describe, missing_profile, transpose_head
+from tillmark.operators.profiling import describe, missing_profile, transpose_head, value_counts
 from tillmark.operators.rates import Cut, binned_rates
 from tillmark.operators.sampling import sample_rows
 from tillmark.operators.stacking import stack
 from tillmark.plans.patients.load import FEATURES, KEY, LABEL, read_patients
-from tillmark.plans.patients.preparation import KEY_MEASUREMENTS, measured
+from tillmark.plans.patients.preparation import IS_LABELLED, KEY_MEASUREMENTS, measured, patient_median_fill
 from tillmark.sources.tables import read_table
 
 STRONG_CORRELATION = 0.5
@@ -28,6 +29,13 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({name: missing_profile(table) for name, table in tables.items()}, "table_name")
 
 
+def diagnosis_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients are 'Positive' and 'Negative', and their percent of those with a diagnosis."""
+    labelled = read_patients(spark, data_dir).where(IS_LABELLED)
+    outcomes = labelled.select(recode(LABEL, {1: "Positive", 0: "Negative"}).alias("outcome"))
+    return value_counts(outcomes, "outcome").withColumnRenamed("count", "patient_count")
+
+
 def patient_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution with and without its zeros, which shows where 0 is only a placeholder."""
     patients = read_patients(spark, data_dir)
@@ -36,6 +44,11 @@ def patient_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.selectExpr("column_name AS feature", *described.drop("column_name").columns)
 
 
+def filled_patient_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's distribution after the median fill, to see how much filling has narrowed it."""
+    return describe(patient_median_fill(spark, data_dir), FEATURES).withColumnRenamed("column_name", "feature")
+
+
 def describe_by_missing_skin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with and without a skin measurement side by side; if they are alike, filling it is safe."""
     patients = measured(read_patients(spark, data_dir)).dropna(subset=KEY_MEASUREMENTS)

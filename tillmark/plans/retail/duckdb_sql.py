@@ -4,7 +4,7 @@ The tests compare each job with its statement here. These take the direct way, w
 self joins, that the jobs avoid.
 """
 
-from tillmark.operators.duckdb_sql import binned_counts, correlations, described
+from tillmark.operators.duckdb_sql import binned_counts, correlations, described, transposed_sample
 
 _TICKET = "db_key, bus_dat, doc_id"
 _PAYMENT = f"{_TICKET}, pmt_seq_no"
@@ -206,6 +206,12 @@ REPEAT_RATE_BY_SPEND = _repeat_rates(
 
 VISIT_FEATURE_DESCRIBE = described(VISIT_FEATURE_TABLE, [*_FEATURE_NAMES, "will_return"])
 
+VISIT_SAMPLE_TRANSPOSED = transposed_sample(
+    VISIT_FEATURE_TABLE, "customer_key, visit_number", [*_FEATURE_NAMES, "will_return"], 7
+)
+
+MONTHLY_SPEND_DESCRIBE = described(MONTHLY_SPEND_MEANS, ["avg_retail", "avg_qsr"])
+
 STRONG_FEATURE_CORRELATIONS = f"""
 WITH blanked AS (
     SELECT column_a AS feature_a, column_b AS feature_b, if(round(r, 9) > 0.5 AND round(r, 9) < 1, r, NULL) AS r

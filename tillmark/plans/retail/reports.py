@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from tillmark.functions.numbers import percent, rounded_percent
 from tillmark.functions.sql import named, pick
 from tillmark.operators.correlation import correlation_matrix, strong_correlations
-from tillmark.operators.profiling import describe
+from tillmark.operators.profiling import describe, transpose_head
 from tillmark.operators.rates import Cut, binned_rates, rate_table
+from tillmark.operators.sampling import sample_rows
 from tillmark.plans.retail.features import (
     BASKET_TRAITS,
     FEATURES,
     LABEL,
     features_from_history,
     in_opening_hours,
+    monthly_spend_means,
     visits_with_totals,
 )
 from tillmark.plans.retail.payments import identify_holders
@@ -105,7 +107,20 @@ def repeat_rate_by_spend(spark: SparkSession, data_dir: str, scope: Scope = Scop
 
 def visit_feature_describe(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every feature and of the label."""
-    return describe(features_from_history(spark, data_dir, scope), [*FEATURES, LABEL])
+    return describe(materialize(features_from_history(spark, data_dir, scope)), [*FEATURES, LABEL])
+
+
+def visit_sample_transposed(spark: SparkSession, data_dir: str, scope: Scope = Scope(), count: int = 7) -> DataFrame:
+    """Seven visits drawn at random but repeatably, shown with one row per feature, booleans as 0 and 1."""
+    columns = [*FEATURES, LABEL]
+    drawn = sample_rows(features_from_history(spark, data_dir, scope), count, VISIT)
+    numeric = drawn.selectExpr("draw", *(f"double({name}) AS {name}" for name in columns))
+    return transpose_head(numeric, count, ["draw"], columns)
+
+
+def monthly_spend_describe(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """How the mean retail and quick-service spend varies between months, which is why spend is taken relative to it."""
+    return describe(materialize(monthly_spend_means(spark, data_dir, scope)), ["avg_retail", "avg_qsr"])
 
 
 def strong_feature_correlations(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

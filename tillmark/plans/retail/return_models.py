@@ -84,8 +84,8 @@ def train_and_score(model_set: DataFrame) -> dict[str, DataFrame]:
     fitting, test = segmented.where("NOT is_test"), segmented.where("is_test")
     forest, lasso = concurrently(spark, lambda: fit_forest(fitting), lambda: fit_lasso(fitting))
 
-    predictions = stack({"forest": forest.transform(test), "lasso": lasso.transform(test)}, "model")
-    scores = with_scores(confusion(predictions, LABEL, ["model"]))
+    models = {"forest": forest, "lasso": lasso}
+    scores = with_scores(stack({name: confusion(model.transform(test), LABEL) for name, model in models.items()}, "model"))
     train_rows = train.selectExpr("count(1)").scalar().alias("train_rows")
     return {
         "scores": scores.select("model", train_rows, *scores.columns[1:]),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,13 +22,31 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine, where the settings of a cluster make every small stage slow.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:NewSize=1g -XX:MetaspaceSize=512m"
+        " -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; `settings` override them. Jobs run on any other session too."""
-    builder = SparkSession.builder.appName("tillmark").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName("tillmark").config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what was there."""

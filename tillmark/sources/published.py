@@ -25,6 +25,7 @@ from tillmark.runtime import concurrently, small_frame
 from tillmark.sources.files import Folder
 
 MAX_CHANGE_SETS = 32
+VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{12}")
 
 
 class Output:
@@ -55,6 +56,12 @@ class Output:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return f"{self.path}/{folders[0]}"
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier and failed writes that the current version does not use, for a retention job."""
+        version, used = self.version(), {name for names in self._record().values() for name in names}
+        written = filter(None, map(VERSION_FOLDER.fullmatch, Folder(self.spark, self.path).names("v*")))
+        return [f"{self.path}/{name[0]}" for name in written if name[0] not in used and int(name[1]) <= version]
+
     def publish(self, write: Callable[[str], Any], label: str = "run") -> None:
         """Let `write` fill a new folder, and make that the whole output if it returns."""
         self._commit({"folders": [self._fill(write)]}, label)
