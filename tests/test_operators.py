@@ -16,10 +16,10 @@ from tillmark.operators.cleaning import split_by
 from tillmark.operators.correlation import correlation_matrix
 from tillmark.operators.keys import drop_copies, lookup
 from tillmark.operators.ordering import number_rows, sequence
-from tillmark.operators.profiling import describe, head, tail, transpose_head
-from tillmark.operators.quantiles import group_median
+from tillmark.operators.profiling import describe, describe_split, head, tail, transpose_head
+from tillmark.operators.quantiles import column_medians, group_median
 from tillmark.operators.rates import Cut, binned_rates, outcome_counts, rate_table
-from tillmark.operators.selection import column_medians, order_statistics
+from tillmark.operators.selection import order_statistics
 from tillmark.runtime import small_frame
 
 NAN, INF = float("nan"), float("inf")
@@ -82,14 +82,16 @@ def test_hold_out_takes_exactly_the_lowest_digests(spark, monkeypatch, rows, sha
     assert "Exchange" not in plan_of(chosen)
 
 
-def test_describe_keeps_null_groups_and_empty_columns(spark):
+def test_describe_keeps_columns_without_values(spark):
     df = small_frame(spark, [(None, 1, NAN), (None, 2, None), (None, 4, INF), ("a", 5, 2.0)], "g string, x int, y double")
-    assert tuples(describe(df, ["x", "y"], by=["g"]).drop("mean", "std")) == [
-        (None, "x", 3, 1, 1.5, 2, 3, 4),
-        (None, "y", 0, None, None, None, None, None),
-        ("a", "x", 1, 5, 5, 5, 5, 5),
-        ("a", "y", 1, 2, 2, 2, 2, 2),
+    assert tuples(describe_split(df, F.expr("g = 'a'"), "is_a", ["x", "y"]).drop("mean", "std")) == [
+        (False, "x", 3, 1, 1.5, 2, 3, 4),
+        (False, "y", 0, None, None, None, None, None),
+        (True, "x", 1, 5, 5, 5, 5, 5),
+        (True, "y", 1, 2, 2, 2, 2, 2),
     ]
+    assert tuples(describe(df.limit(0), ["x"])) == [("x", 0, *[None] * 7)]
+    assert [row.positive for row in describe_split(df, F.expr("x > 0"), "positive", ["x"]).collect()] == [True]
     assert describe(df, ["x"], exact=False).first()[-5:] == (1, 1, 2, 4, 5)
 
 

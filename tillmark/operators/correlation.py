@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.sql import vector
 from tillmark.operators.blocks import matrix, sum_over_batches
-from tillmark.operators.selection import column_medians
+from tillmark.operators.quantiles import column_medians
 from tillmark.runtime import small_frame
 
 # A spread this small against the sum of squares it was taken from is rounding noise: the column is constant.

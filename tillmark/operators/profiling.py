@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillmark.functions.numbers import percent
-from tillmark.functions.sql import as_double, named, pick, quoted
-from tillmark.operators.cleaning import mark_missing
-from tillmark.operators.quantiles import approximate_quantiles, quantile, value_distribution
+from tillmark.functions.sql import as_double, named, pick, quoted, vector
+from tillmark.operators.cleaning import mark_missing, split_by
+from tillmark.operators.quantiles import column_quantiles
+from tillmark.operators.stacking import append_by_name
+from tillmark.runtime import concurrently, small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+STATISTICS = ["mean", "std", "min_value", *QUARTILES, "max_value"]
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -36,36 +39,33 @@ def missing_profile(df: DataFrame) -> DataFrame:
     return shares.where("missing_rows > 0").drop("row_count")
 
 
-def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), exact: bool = True) -> DataFrame:
-    """One row per group and `column_name`: n, mean, sample deviation, extremes and quartiles of its finite values.
+def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+    """One row per `column_name`: number, mean, sample deviation, extremes and quartiles of its finite values.
 
-    Quartiles are interpolated linearly. Without `exact` they come from a sketch, in a single scan.
+    Quartiles are those of `column_quantiles`. `df` is scanned a few times and never shuffled.
     """
-    series = [*by, "column_name"]
-    doubles = df.selectExpr(*map(quoted, by), *(f"{as_double(name)} AS {quoted(name)}" for name in columns))
-    values = doubles.unpivot(list(by), list(map(quoted, columns)), "column_name", "value")
-    values = values.withColumn("value", F.expr("if(abs(value) < double('inf'), value, NULL)"))
-    moments = named(
-        {
-            "n": "count(value)",
-            "mean": "avg(value)",
-            "std": "stddev_samp(value)",
-            "min_value": "min(value)",
-            "max_value": "max(value)",
-        }
+    values = mark_missing(df.selectExpr(*(f"{as_double(name)} AS {quoted(name)}" for name in columns)))
+    summary = {"n": "count(col)", "mean": "avg(col)", "std": "stddev_samp(col)", "lo": "min(col)", "hi": "max(col)"}
+    moments, quartiles = concurrently(
+        df.sparkSession,
+        values.selectExpr(f"posexplode({vector(columns)})").groupBy("pos").agg(*named(summary)).collect,
+        lambda: column_quantiles(values, columns, list(QUARTILES.values()), exact),
     )
-    if exact:
-        quartiles = F.expr(f"array({', '.join(map(quantile, QUARTILES.values()))}) AS quartiles")
-        # Joined on a struct, so that a null group finds its quartiles too.
-        whole = F.struct(*series).alias("_series")
-        positions = value_distribution(values, series, "value").groupBy(*series).agg(quartiles)
-        summary = values.groupBy(*series).agg(*moments).select("*", whole)
-        summary = summary.join(positions.select(whole, "quartiles"), "_series", "left")
-    else:
-        quartiles = approximate_quantiles("value", list(QUARTILES.values())).alias("quartiles")
-        summary = values.groupBy(*series).agg(*moments, quartiles)
-    inner = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    return summary.selectExpr(*map(quoted, series), "n", "mean", "std", "min_value", *inner, "max_value")
+    rows = dict.fromkeys(columns, (0, *[None] * len(STATISTICS)))
+    rows |= {columns[place]: (n, mean, std, lo, *quartiles[columns[place]], hi) for place, n, mean, std, lo, hi in moments}
+    schema = ", ".join(["column_name string, n bigint", *(f"{name} double" for name in STATISTICS)])
+    return small_frame(df.sparkSession, ((name, *row) for name, row in rows.items()), schema)
+
+
+def describe_split(df: DataFrame, condition: Column, name: str, columns: Sequence[str]) -> DataFrame:
+    """`describe` the rows that meet a condition and the others, told apart by `name`. An empty part has no rows."""
+
+    def part(holds: bool, rows: DataFrame) -> DataFrame:
+        described = describe(rows, columns).select(F.lit(holds).alias(name), "*")
+        return described.where(F.lit(not rows.isEmpty()))
+
+    meeting, others = split_by(df, condition)
+    return append_by_name(concurrently(df.sparkSession, lambda: part(True, meeting), lambda: part(False, others)))
 
 
 def value_counts(df: DataFrame, column: str, above_pct: float = 0) -> DataFrame:

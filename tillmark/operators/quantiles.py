@@ -1,46 +1,63 @@
-"""Exact quantiles per group, for any number of groups of any size.
-
-Spark's `percentile` holds all different values of a group in one task's memory. Here equal values are
-counted first, and the counts are totalled along range slices, so a hot group is shared among tasks.
-"""
+"""Exact quantiles. Spark's `percentile` holds all different values of a group in one task's memory; these do not."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillmark.functions.sql import literal, named, quoted
+from tillmark.functions.sql import as_double, named, quoted
 from tillmark.operators.ordering import sequence
+from tillmark.operators.selection import ColumnRanks, order_statistics
 
+# The rank of an approximate quantile is off by at most one in this many values.
+SKETCH_ACCURACY = 10_000
 
-def value_distribution(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """Per group, each non-null `value` with its `count`, the running count `position` and the total `group_size`."""
-    values = df.selectExpr(*map(quoted, group), f"{quoted(column)} AS value").where("value IS NOT NULL")
-    return sequence(values.groupBy(*group, "value").count(), group, ["value"], weight="count")
 
+def column_quantiles(
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], exact: bool = True
+) -> dict[str, list[float | None]]:
+    """Each column's sorted values interpolated linearly at fraction * (n - 1); None for a column without values.
 
-def quantile(fraction: float) -> str:
-    """Aggregate over a `value_distribution`: the values interpolated linearly at fraction * (n - 1)."""
-    below, above = _values_beside(fraction)
-    part = f"({literal(fraction)} * (max(group_size) - 1) % 1)"
-    return f"if({below} = {above}, {below}, {below} * (1 - {part}) + {above} * {part})"
+    Without `exact`, a single scan and a sketch give values of the column that lie very near those places.
+    """
+    nothing = [None] * len(fractions)
+    if not exact:
+        sketched = df.selectExpr(*(approximate_quantiles(as_double(name), fractions) for name in columns)).first()
+        return {name: values or nothing for name, values in zip(columns, sketched)}
 
+    def ranks_beside(count: int) -> list[int]:
+        return [side(fraction * (count - 1)) + 1 for fraction in fractions for side in (math.floor, math.ceil)]
+
+    def interpolated(found: ColumnRanks, fraction: float) -> float:
+        place = fraction * (found.count - 1)
+        below, above = found.at[math.floor(place) + 1].value, found.at[math.ceil(place) + 1].value
+        return below if below == above else below * (1 - place % 1) + above * (place % 1)
+
+    return {
+        name: [interpolated(found, fraction) for fraction in fractions] if found.count else nothing
+        for name, found in order_statistics(df, columns, ranks_beside).items()
+    }
 
-def group_median(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
-    """Per group with values: their number `n` and exact `median`. Decimals stay decimals."""
-    below, above = _values_beside(0.5)
-    summary = named({"n": "max(group_size)", "median": f"{below} / 2 + {above} / 2"})
-    return value_distribution(df, group, column).groupBy(*group).agg(*summary)
 
+def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = True) -> dict[str, float | None]:
+    """Each column's median, the mean of the two middle values for an even count; None without values."""
+    return {name: median for name, (median,) in column_quantiles(df, columns, [0.5], exact).items()}
 
-def approximate_quantiles(column: str, fractions: Sequence[float], rank_error: float = 1e-4):
-    """Aggregate: values of the column whose ranks lie within `rank_error` * n of the fractions, from a sketch."""
-    return F.percentile_approx(quoted(column), list(fractions), round(1 / rank_error))
+
+def group_median(df: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Per group with values: their number `n` and exact `median`, for any number of groups. Decimals stay decimals.
+
+    Equal values are counted first, and the counts are totalled along range slices, so a hot group is
+    shared among tasks.
+    """
+    values = df.selectExpr(*map(quoted, group), f"{quoted(column)} AS value").where("value IS NOT NULL")
+    running = sequence(values.groupBy(*group, "value").count(), group, ["value"], weight="count")
+    middle = running.where("2 * (position - count) <= group_size AND group_size <= 2 * position")
+    return middle.groupBy(*group).agg(*named({"n": "max(group_size)", "median": "min(value) / 2 + max(value) / 2"}))
 
 
-def _values_beside(fraction: float) -> tuple[str, str]:
-    index = f"{literal(fraction)} * (group_size - 1)"
-    below, above = (f"max(value) FILTER (WHERE position - count <= {side}({index}))" for side in ("floor", "ceil"))
-    return below, above
+def approximate_quantiles(value: str, fractions: Sequence[float]) -> str:
+    """Aggregate expression for an array of values that lie near the fractions, from a sketch."""
+    return f"percentile_approx({value}, array({', '.join(map(str, fractions))}), {SKETCH_ACCURACY})"

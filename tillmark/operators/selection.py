@@ -67,18 +67,6 @@ def order_statistics(
     return dict(zip(columns, results))
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median, the mean of the two middle values for an even count; None without values."""
-
-    def middle(count: int) -> tuple[int, int]:
-        return (count + 1) // 2, count // 2 + 1
-
-    return {
-        name: sum(found.at[rank].value / 2 for rank in middle(found.count)) if found.count else None
-        for name, found in order_statistics(df, columns, middle).items()
-    }
-
-
 def _histograms(values: DataFrame, bucket: str, ranges: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per range, the lowest value, highest value and count of its buckets, in ascending order."""
     summary = named({"lowest": "min(value)", "highest": "max(value)", "count": "count(1)"})

@@ -9,12 +9,13 @@ from tillmark.functions.sql import pick
 from tillmark.functions.text import recode
 from tillmark.operators.cleaning import mark_missing
 from tillmark.operators.correlation import correlation_matrix
-from tillmark.operators.profiling import describe, missing_profile, transpose_head, value_counts
+from tillmark.operators.profiling import describe, describe_split, missing_profile, transpose_head, value_counts
 from tillmark.operators.rates import Cut, binned_rates
 from tillmark.operators.sampling import sample_rows
 from tillmark.operators.stacking import stack
 from tillmark.plans.patients.load import FEATURES, KEY, LABEL, read_patients
 from tillmark.plans.patients.preparation import IS_LABELLED, KEY_MEASUREMENTS, measured, patient_median_fill
+from tillmark.runtime import concurrently
 from tillmark.sources.tables import read_table
 
 STRONG_CORRELATION = 0.5
@@ -39,8 +40,9 @@ def diagnosis_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution with and without its zeros, which shows where 0 is only a placeholder."""
     patients = read_patients(spark, data_dir)
-    variants = stack({"raw": patients, "nonzero": mark_missing(patients, dict.fromkeys(FEATURES, 0))}, "variant")
-    described = describe(variants, FEATURES, by=["variant"])
+    without_zeros = mark_missing(patients, dict.fromkeys(FEATURES, 0))
+    raw, nonzero = concurrently(spark, lambda: describe(patients, FEATURES), lambda: describe(without_zeros, FEATURES))
+    described = stack({"raw": raw, "nonzero": nonzero}, "variant")
     return described.selectExpr("column_name AS feature", *described.drop("column_name").columns)
 
 
@@ -53,7 +55,7 @@ def describe_by_missing_skin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with and without a skin measurement side by side; if they are alike, filling it is safe."""
     patients = measured(read_patients(spark, data_dir)).dropna(subset=KEY_MEASUREMENTS)
     columns = [name for name in (*FEATURES, LABEL) if name not in ("skin", "insulin")]
-    return describe(patients.withColumn("skin_missing", F.isnull("skin")), columns, by=["skin_missing"])
+    return describe_split(patients, F.isnull("skin"), "skin_missing", columns)
 
 
 def sample_rows_transposed(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.sql import pick
 from tillmark.models.scaling import Scaler
-from tillmark.operators.cleaning import fill_values, mark_missing, medians
+from tillmark.operators.cleaning import fill_values, mark_missing
+from tillmark.operators.quantiles import column_medians
 from tillmark.operators.sampling import hold_out, repeated_splits
 from tillmark.plans.patients.load import FEATURES, KEY, LABEL, NOT_MEASURED, read_patients
 from tillmark.runtime import concurrently, materialize_evenly, output_folder
@@ -48,7 +49,7 @@ def measured(patients: DataFrame) -> DataFrame:
 
 def feature_medians(patients: DataFrame, exact: bool = True) -> dict[str, float]:
     """The median of each feature of `measured` patients; 0 for a feature that nobody has."""
-    return {name: median or 0.0 for name, median in medians(patients, FEATURES, exact).items()}
+    return {name: median or 0.0 for name, median in column_medians(patients, FEATURES, exact).items()}
 
 
 def prepare(patients: DataFrame, scale_on_all: bool = False) -> ModelInput:
@@ -82,7 +83,7 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_hand_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients with all key measurements, without the half-empty insulin, and with skin filled by its median."""
     patients = measured(read_patients(spark, data_dir))
-    return fill_values(patients.dropna(subset=KEY_MEASUREMENTS).drop("insulin"), medians(patients, ["skin"]))
+    return fill_values(patients.dropna(subset=KEY_MEASUREMENTS).drop("insulin"), column_medians(patients, ["skin"]))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

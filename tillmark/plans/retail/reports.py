@@ -21,7 +21,7 @@ from tillmark.plans.retail.features import (
     visits_with_totals,
 )
 from tillmark.plans.retail.payments import identify_holders
-from tillmark.plans.retail.scope import CUSTOMER, STORE, Scope
+from tillmark.plans.retail.scope import CUSTOMER, STORE, VISIT, Scope
 from tillmark.plans.retail.visits import build_visits
 from tillmark.runtime import materialize
 from tillmark.sources.tables import Tables, read_table

@@ -28,9 +28,9 @@ def item_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_line_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, extremes and approximate quartiles of the line amounts of each category, over the rows as delivered."""
     lines = read_table(spark, data_dir, "ticket_lines").where("max_category IS NOT NULL")
+    quartiles = approximate_quantiles("ext_prc", list(QUARTILES.values()))
     summary = lines.groupBy("max_category").agg(
-        *named({"n": "count(1)", "min_value": "min(ext_prc)", "max_value": "max(ext_prc)"}),
-        approximate_quantiles("ext_prc", list(QUARTILES.values())).alias("quartiles"),
+        *named({"n": "count(1)", "min_value": "min(ext_prc)", "max_value": "max(ext_prc)", "quartiles": quartiles})
     )
     inner = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
     return summary.selectExpr("max_category", "n", "min_value", *inner, "max_value")
