@@ -17,6 +17,8 @@ EDGE_TIMES = [
     *(time(17), time(16, 59, 59), time(23, 30, 59), time(23, 31)),
 ]
 HOLDERS = ["Ann Lee", " ann  lee ", "BO LEE", "LEE/ANN", "Éva Öz", "éva öz", "", " ", "A\tB", "X Y", "Иван Ли", None]
+FRACTIONS = [("1", "1"), ("1", "2"), ("2", "-3"), ("0", "0"), (None, "1"), ("4999.9999", "10000"), ("7", "0.0001")]
+NAMES = ["Lee, Mr. Bo", "Lee,\tMrs . Al", "Lee, MR. X", "No Comma", "A,, B", "A, Miss", "A, Jr, Master. B", "", None]
 CATEGORIES = [
     *("FRUIT", "VEGETABLE", "MEAT", "FISH", "CONDIMENTS", "FRESH PAST", "SALUMI", "CHEESE", "ROTISSERIE"),
     *("BAGREUSE", "COFFEE", "meat", None),
@@ -37,7 +39,13 @@ def _lookups():
         "station_lookup": [(1, "1", "a", 1), (1, "1", "b", None), (1, "1", "c", 2), (1, "1", "d", 1), (1, "2", "a", 3)],
         "pos_stations": [(1, 1, "a", 1, "Front End"), (2, 1, "c", 2, ""), (3, 1, "a", 3, ' Bar, "West" ')],
         "outlet_lookup": [(1, "1", category, outlet) for category, outlet in zip(CATEGORIES, outlets)],
-        "sales_outlets": [(1, "Shop", "Retail", 1), (2, None, "QSR", 2), (3, "Grill", None, 1), (4, "x", "QSR", None), (5, "y", "QSR", 9)],
+        "sales_outlets": [
+            (1, "Shop", "Retail", 1),
+            (2, None, "QSR", 2),
+            (3, "Grill", None, 1),
+            (4, "x", "QSR", None),
+            (5, "y", "QSR", 9),
+        ],
         "stores": [(1, "Quay"), (2, None)],
     }
 
@@ -47,6 +55,7 @@ def _history(pick):
     for number in range(900):
         day = pick.choice(EDGE_DAYS) if number % 3 == 0 else date(2013, 8, 20) + timedelta(days=pick.randrange(950))
         clock = pick.choice(EDGE_TIMES) if number % 4 == 0 else time(pick.randrange(8, 23), pick.randrange(60))
+        moment = datetime.combine(day, clock)
         db_key, store = pick.choices([(1, "1"), (1, "2"), (2, "1"), (1, "1 ")], [20, 2, 2, 1])[0]
         key = (db_key, day + timedelta(days=pick.choices([0, 1, 400], [10, 1, 1])[0]), number)
 
@@ -56,11 +65,11 @@ def _history(pick):
         if number % 41:
             account = pick.choices(["WALKIN", "EMP1", "emp2", " EMP3", "TEMP", "", "EM", None], [30, *[1] * 7])[0]
             own_store, station = pick.choices([store, "2"], [20, 1])[0], pick.choices("abcdz", [9, 2, 2, 2, 1])[0]
-            tickets.append((*key, own_store, station, pick.randrange(3), account, own_day(), datetime.combine(day, clock)))
+            tickets.append((*key, own_store, station, pick.randrange(3), account, own_day(), moment))
         for sequence_no in range(2, 2 + pick.choices([0, 1, 2, 4], [1, 12, 3, 1])[0]):
             card = pick.choices([f"XXXX-00{pick.randrange(10, 22)}", "12", "", None], [20, 1, 1, 1])[0]
             holder = ("XXXX0000", "PREPAID CARD") if pick.random() < 0.34 else (card, pick.choice(HOLDERS))
-            payments.append((*key, sequence_no, store, own_day(), datetime.combine(day, clock), *holder))
+            payments.append((*key, sequence_no, store, own_day(), moment, *holder))
         for line_no in range(1500 if number == 7 else pick.choice([0, 1, 1, 2, 3, 4, 9])):
             lines.append((*key, line_no, *_line(pick, store), own_day()))
     history = {"tickets": tickets, "card_payments": payments, "ticket_lines": lines}
@@ -69,7 +78,7 @@ def _history(pick):
 
 def _line(pick, store):
     quantity = pick.choice(["1", "-2", "0.0001", "0.3333", "-0.0005", "99999999999999.9999"])
-    fraction = pick.choice([("1", "1"), ("1", "2"), ("2", "-3"), ("0", "0"), (None, "1"), ("4999.9999", "10000"), ("7", "0.0001")])
+    fraction = pick.choice(FRACTIONS)
     net = Decimal(pick.choice([0, -250, *pick.sample(range(1, 2500), 8)])) / 100
     return (
         pick.choices("SRU", [8, 1, 1])[0],
@@ -84,14 +93,15 @@ def _line(pick, store):
 
 
 def _people(pick):
-    names = ["Lee, Mr. Bo", "Lee,\tMrs . Al", "Lee, MR. X", "No Comma", "A,, B", "A, Miss", "A, Jr, Master. B", "", None]
+    people = [(sex, age) for sex in ("male", "female", "Male", None) for age in (4.5, 9.99, 20, 27, -3, None, NAN, INF)]
+    people += [("unknown", None), ("other", 1e12)]
     passengers = [
         (
             3 * number,
             pick.choice([1, 1, 1, 1, 1, 1, 0, 2, None]),
             pick.choice([1, 2, 2, None]),
-            pick.choice(names),
-            *pick.choice([(sex, age) for sex in ("male", "female", "Male", None) for age in (4.5, 9.99, 20, 27, -3, None, NAN, INF)] + [("unknown", None), ("other", 1e12)]),
+            pick.choice(NAMES),
+            *pick.choice(people),
             pick.choice([0, 1, None]),
             pick.choice([1, 2, None]),
             pick.choice(["C1", " ", "", None]),
@@ -118,10 +128,11 @@ def _screening(pick):
 def _deliveries(pick):
     """CSV lines, many of them corrupted on purpose."""
     header = "id,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Cabin,Embarked"
+    ages = [pick.choice(["", "7.5", "31"]) for _ in range(30)]
     passenger_files = {
         "a.csv": [
             header,
-            *(f'{n},{n % 2},{n % 3 + 1},"Lee, Mr. ""Bo""",male,{pick.choice(["", "7.5", "31"])},1,1,,V' for n in range(30)),
+            *(f'{n},{n % 2},{n % 3 + 1},"Lee, Mr. ""Bo""",male,{age},1,1,,V' for n, age in enumerate(ages)),
             *('5,1,1,"Öz, Miss. É",female,-0.5,0,0,"",V', '"6","1",1," x ",female,"22",0,0,C1,D', "", header),
             *('7,1,1,"open,female,3,0,0,,V', '8,1,1,st"ray,female,3,0,0,,V', '9,1,1,"a"b,female,3,0,0,,V'),
             *(",1,1,x,male,3,0,0,,V", "10,1,1,x,male,3,0,0,V", "11,1,1,x,male,3,0,0,,V,", "12,,,,,,,,,"),
@@ -133,14 +144,16 @@ def _deliveries(pick):
         "c.csv": [None, "50,1,1,x,male,3,0,0,,V"],
     }
     good = "1,100,70,20,0,30.5,0.25,30,1"
+    relabelled = [good[:-1] + label for label in ("2", "-0")]
     patient_files = {
-        "p.csv": [good, good, "", " ", ",,,,,,,,", good + ",", good.replace(",", ";"), good[:-1] + "2", good[:-1] + "-0"],
+        "p.csv": [good, good, "", " ", ",,,,,,,,", good + ",", good.replace(",", ";"), *relabelled],
         "q.csv": [good.replace("100", bad) for bad in ("1.5", "x", " 1", '"1"', "2147483648", "-5", "2000000000")],
     }
-    return {
-        name: [(file, no, text) for file, lines in files.items() for no, text in enumerate(lines, 1) if text is not None]
-        for name, files in {"passenger_csv": passenger_files, "patient_csv": patient_files}.items()
-    }
+    return {"passenger_csv": _numbered_lines(passenger_files), "patient_csv": _numbered_lines(patient_files)}
+
+
+def _numbered_lines(files):
+    return [(name, no, text) for name, lines in files.items() for no, text in enumerate(lines, 1) if text is not None]
 
 
 def _embeddings(pick):

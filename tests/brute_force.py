@@ -65,7 +65,8 @@ def naive_bayes(train: Rows, points):
     for label in np.unique(train.labels):
         own = train.points[train.labels == label]
         variance = own.var(axis=0) + 1e-9 * (train.points.var(axis=0).max() or 1)
-        scores[label] = np.log(len(own)) - (np.log(variance) + (points - own.mean(axis=0)) ** 2 / variance).sum(axis=1) / 2
+        misfit = np.log(variance) + (points - own.mean(axis=0)) ** 2 / variance
+        scores[label] = np.log(len(own)) - misfit.sum(axis=1) / 2
     return scores[1] > scores[0]
 
 
@@ -140,10 +141,12 @@ def whitened(train_points, points):
 
 
 def confusion(labels, guesses):
-    return tuple(int(((guesses == guess) & (labels == label)).sum()) for guess, label in ((1, 1), (1, 0), (0, 1), (0, 0)))
+    cases = (1, 1), (1, 0), (0, 1), (0, 0)
+    return tuple(int(((guesses == guess) & (labels == label)).sum()) for guess, label in cases)
 
 
 def score(metric, labels, guesses):
     tp, fp, fn, tn = confusion(labels, guesses)
-    part, whole = {"accuracy": (tp + tn, len(labels)), "recall": (tp, tp + fn), "f1": (2 * tp, 2 * tp + fp + fn)}[metric]
+    fractions = {"accuracy": (tp + tn, len(labels)), "recall": (tp, tp + fn), "f1": (2 * tp, 2 * tp + fp + fn)}
+    part, whole = fractions[metric]
     return part / whole if whole else 0.0

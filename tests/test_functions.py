@@ -37,7 +37,8 @@ def test_decade(spark):
 
 
 def test_names(spark):
-    last_names = {" ann  m  lee ": "LEE", "lee/ann": "LEE/ANN", "a\tb": "A\tB", "jo strauß": "STRAUSS", " ": "", None: None}
+    last_names = {" ann  m  lee ": "LEE", "lee/ann": "LEE/ANN", "a\tb": "A\tB", "jo strauß": "STRAUSS"}
+    last_names |= {" ": "", None: None}
     assert evaluate(spark, last_word(normalized_name("x")), "string", last_names) == last_names
     titles = {"Lee, Mr. Bo": "Mr", "St. John,\tDr , x": "Dr", "Lee,": "", "Lee Mr. Bo": None}
     assert evaluate(spark, name_title("x"), "string", titles) == titles
@@ -50,9 +51,11 @@ def test_recode(spark):
 
 def test_scaled_quantity_equals_exact_fractions(spark):
     pick = random.Random(0)
-    rows = [[Decimal(pick.randrange(1 - 10**d, 10**d)).scaleb(-4) for d in pick.choices([1, 1, 5, 9, 18], k=3)] for _ in range(3000)]
+    sizes = (pick.choices([10, 10, 10**5, 10**9, 10**18], k=3) for _ in range(3000))
+    rows = [[Decimal(pick.randrange(1 - size, size)).scaleb(-4) for size in three] for three in sizes]
     df = small_frame(spark, rows, "q decimal(18,4), n decimal(18,4), d decimal(18,4)").repartition(2)
     for q, n, d, found in df.select("*", scaled_quantity("q", "n", "d")).collect():
         exact = Fraction(q) * Fraction(n) / Fraction(d) if d else 0
         units = int(abs(exact) * 10_000 + Fraction(1, 2))
-        assert found == (Decimal(units if exact > 0 else -units).scaleb(-4) if d and units < 10**18 else None), (q, n, d)
+        expected = Decimal(units if exact > 0 else -units).scaleb(-4) if d and units < 10**18 else None
+        assert found == expected, (q, n, d)

@@ -60,7 +60,8 @@ def test_logistic_agrees_with_mllib(spark):
     vectors = VectorAssembler(inputCols=XYZ, outputCol="features").transform(rows)
     for mix, model in enumerate(logistic.fit(rows, XYZ, "label", settings)):
         theirs = LogisticRegression(regParam=1 / 40, elasticNetParam=mix, standardization=False, tol=1e-10).fit(vectors)
-        assert [value for _, value in model.terms()] == pytest.approx([theirs.intercept, *theirs.coefficients], abs=1e-4)
+        expected = [theirs.intercept, *theirs.coefficients]
+        assert [value for _, value in model.terms()] == pytest.approx(expected, abs=1e-4)
 
 
 @pytest.mark.parametrize("shape", ["separable", "repeated feature", "far from zero"])
@@ -69,7 +70,8 @@ def test_logistic_meets_the_optimality_conditions_on_hard_inputs(spark, shape):
     a, b = random.standard_cauchy(200), random.normal(size=200)
     labels = (a + b + (0 if shape == "separable" else random.logistic(size=200)) > 0).astype(int)
     third = {"separable": np.zeros(200), "repeated feature": a, "far from zero": 1e5 + random.normal(size=200)}[shape]
-    points, settings = np.column_stack([a, b, third]), [*logistic.grid("lasso", [0.01, 100]), *logistic.grid("ridge", [100])]
+    points = np.column_stack([a, b, third])
+    settings = [*logistic.grid("lasso", [0.01, 100]), *logistic.grid("ridge", [100])]
     for setting, model in zip(settings, logistic.fit(frame(spark, points, labels), XYZ, "label", settings)):
         terms = np.array([value for _, value in model.terms()])
         weights = (100 / np.bincount(labels))[labels] if setting.class_weight == "balanced" else 1
@@ -90,7 +92,8 @@ def test_flat_components_score_zero(spark):
 def test_k_means_finds_a_tiny_remote_cluster_from_a_small_coreset(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "CORESET_ROWS", 100)
     random = np.random.default_rng(3)
-    points = 1e6 + random.normal(size=(6003, 3)) + np.repeat([[0, 0, 0], [5, 0, 0], [0, 900, 0]], [4000, 2000, 3], axis=0)
+    centres = np.repeat([[0, 0, 0], [5, 0, 0], [0, 900, 0]], [4000, 2000, 3], axis=0)
+    points = 1e6 + random.normal(size=centres.shape) + centres
     rows = frame(spark, points)
     model = KMeans.fit(rows, XYZ, ["id"], 3, starts=5)
     assert model.inertia == pytest.approx(brute.inertia(points, model.centres))
@@ -114,7 +117,8 @@ def test_silhouettes_over_many_tiles(spark, monkeypatch):
     groups = np.array([7] + [0] * 40 + [1] * 79 + [2] * 30)
     rows = frame(spark, points, groups).selectExpr("*", "0 AS everyone")
     found = silhouette.silhouettes(rows, XYZ, ["id"], ["label", "everyone"]).toPandas().sort_values("id")
-    assert found.query("grouping == 'label'")["silhouette"].to_numpy() == pytest.approx(brute.silhouettes(points, groups))
+    by_label = found.query("grouping == 'label'")
+    assert by_label["silhouette"].to_numpy() == pytest.approx(brute.silhouettes(points, groups))
     alone = found.query("grouping == 'everyone'")
     assert alone["other_distance"].isna().all() and not alone["silhouette"].any()
 
@@ -125,4 +129,5 @@ def test_silhouette_estimate_holds_under_heavy_tails(spark, monkeypatch):
     points = np.random.default_rng(5).lognormal(sigma=1.5, size=(len(groups), 3)) + 6 * groups[:, None]
     exact = brute.silhouettes(points, groups)
     found = silhouette.estimate_silhouettes(frame(spark, points, groups), XYZ, ["id"], "label").collect()
-    assert {row.label: row.silhouette for row in found} == pytest.approx({g: exact[groups == g].mean() for g in range(3)}, abs=0.02)
+    expected = {group: exact[groups == group].mean() for group in range(3)}
+    assert {row.label: row.silhouette for row in found} == pytest.approx(expected, abs=0.02)

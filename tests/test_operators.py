@@ -47,7 +47,8 @@ def test_sequence_spreads_one_group_over_tasks(spark, like_a_cluster):
 
 
 def test_number_rows_leaves_no_gaps(spark):
-    numbered, total = number_rows(spark.range(0, 300, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 50 AND 150"), "n")
+    uneven = spark.range(0, 300, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 50 AND 150")
+    numbered, total = number_rows(uneven, "n")
     assert sorted(row.n for row in numbered.collect()) == list(range(total)) and total == 66
 
 
@@ -68,12 +69,18 @@ def test_order_statistics_of_difficult_columns(spark):
 
 
 def test_group_median_keeps_large_decimals_exact(spark, like_a_cluster):
-    amounts = {"hot": [Decimal(n % 97) / 100 for n in range(600)], "big": [Decimal("9999999999999999.99"), Decimal("0.02")]}
+    amounts = {
+        "hot": [Decimal(n % 97) / 100 for n in range(600)],
+        "big": [Decimal("9999999999999999.99"), Decimal("0.02")],
+    }
     df = small_frame(spark, ((g, a) for g, own in amounts.items() for a in [*own, None]), "g string, a decimal(18,2)")
-    assert tuples(group_median(df, ["g"], "a")) == sorted((g, len(own), statistics.median(own)) for g, own in amounts.items())
+    expected = sorted((group, len(own), statistics.median(own)) for group, own in amounts.items())
+    assert tuples(group_median(df, ["g"], "a")) == expected
 
 
-@pytest.mark.parametrize(("rows", "share", "held", "digits"), [(1, 0.25, 1, 13), (30, 0.1, 3, 13), (1001, 0.25, 251, 1)])
+@pytest.mark.parametrize(
+    ("rows", "share", "held", "digits"), [(1, 0.25, 1, 13), (30, 0.1, 3, 13), (1001, 0.25, 251, 1)]
+)
 def test_hold_out_takes_exactly_the_lowest_digests(spark, monkeypatch, rows, share, held, digits):
     monkeypatch.setattr(sampling, "LEADING_DIGITS", digits)
     chosen = sampling.hold_out(spark.range(rows), ["id"], share, seed=3).where("is_test")
@@ -83,7 +90,8 @@ def test_hold_out_takes_exactly_the_lowest_digests(spark, monkeypatch, rows, sha
 
 
 def test_describe_keeps_columns_without_values(spark):
-    df = small_frame(spark, [(None, 1, NAN), (None, 2, None), (None, 4, INF), ("a", 5, 2.0)], "g string, x int, y double")
+    rows = [(None, 1, NAN), (None, 2, None), (None, 4, INF), ("a", 5, 2.0)]
+    df = small_frame(spark, rows, "g string, x int, y double")
     assert tuples(describe_split(df, F.expr("g = 'a'"), "is_a", ["x", "y"]).drop("mean", "std")) == [
         (False, "x", 3, 1, 1.5, 2, 3, 4),
         (False, "y", 0, None, None, None, None, None),
@@ -119,7 +127,8 @@ def test_correlations_equal_pandas_despite_offsets_and_holes(spark):
 
 
 def test_rates_leave_out_nulls_and_survive_an_outcome_that_never_occurs(spark):
-    df = small_frame(spark, [("a", 0), ("a", 0), ("a", 0), ("b", 0), ("b", None), ("b", 2), (None, 1)], "g string, y int")
+    rows = [("a", 0), ("a", 0), ("a", 0), ("b", 0), ("b", None), ("b", 2), (None, 1)]
+    df = small_frame(spark, rows, "g string, y int")
     assert tuples(rate_table(df, ["g"], "y")) == [("a", 0, 3, 3, 0, 75, None, 75), ("b", 0, 1, 1, 0, 25, None, 25)]
     assert tuples(outcome_counts(df, [], "y")) == [(1, 4, 5, 20)]
 
@@ -151,11 +160,13 @@ def test_update_from_overwrites_with_null_and_refuses_two_matches(spark):
 def test_classify_changes(spark):
     old = small_frame(spark, [(1, None, 1), (2, None, 2)], "k int, v string, rank int")
     new = small_frame(spark, [(1, None, 9), (2, "x", 2), (3, None, 3)], old.schema)
-    assert [row[-1] for row in tuples(classify_changes(new, old, ["k"], ignore=["rank"]))] == ["unchanged", "updated", "inserted"]
+    classified = tuples(classify_changes(new, old, ["k"], ignore=["rank"]))
+    assert [row[-1] for row in classified] == ["unchanged", "updated", "inserted"]
 
 
 def test_drop_copies_refuses_rows_that_only_share_the_key(spark):
-    df = small_frame(spark, [(1, "a", None), (1, "a", None), (2, "a", None), (2, None, "a")], "k int, v string, w string")
+    rows = [(1, "a", None), (1, "a", None), (2, "a", None), (2, None, "a")]
+    df = small_frame(spark, rows, "k int, v string, w string")
     assert tuples(drop_copies(df.where("k = 1"), ["k"], "t")) == [(1, "a", None)]
     with pytest.raises(PySparkException, match="key of t is not unique"):
         drop_copies(df, ["k"], "t").collect()
@@ -173,4 +184,5 @@ def test_lookup_is_broadcast_only_within_its_bound_and_checked_either_way(spark,
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     rows = spark.range(0, 100, numPartitions=11)
-    assert blocks.sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]), (2,)).tolist() == [100, 4950]
+    sums = blocks.sum_over_batches(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()]), (2,))
+    assert sums.tolist() == [100, 4950]

@@ -44,12 +44,14 @@ def test_stored_scaling_undoes_the_standardization(spark, awkward_dir, tmp_path)
 
 
 def test_approximate_medians_lie_in_the_middle(spark, awkward_dir):
-    known, filled = in_key_order(measured(read_patients(spark, awkward_dir))), in_key_order(approx_median_fill(spark, awkward_dir))
+    known = in_key_order(measured(read_patients(spark, awkward_dir)))
+    filled = in_key_order(approx_median_fill(spark, awkward_dir))
     assert filled["filled_count"].tolist() == known[FEATURES].isna().sum(axis=1).tolist()
     for feature in FEATURES:
         missing, values = known[feature].isna().to_numpy(), known[feature].dropna()
         (median,) = set(filled[feature][missing])
-        assert (values < median).sum() <= 0.501 * len(values) + 1 and (values <= median).sum() >= 0.499 * len(values) - 1
+        assert (values < median).sum() <= 0.501 * len(values) + 1
+        assert (values <= median).sum() >= 0.499 * len(values) - 1
         assert filled[feature][~missing].tolist() == values.tolist()
 
 
@@ -132,7 +134,9 @@ def test_logistic_grid_search_and_its_learning_curves(spark, awkward_dir):
         best = min(own, key=lambda row: (-round(row.mean_accuracy, 9), row.c_no, row.class_weight != "none"))
         assert [row for row in own if row.is_best] == [best]
         setting = Setting(penalty, best.c, best.class_weight)
-        expected = expected_curves(train, lambda rows, points, s=setting: brute.chances(brute.logistic(rows, s), points) > 0.5)
+        expected = expected_curves(
+            train, lambda rows, points, setting=setting: brute.chances(brute.logistic(rows, setting), points) > 0.5
+        )
         for _, size_no, metric, *values in (row for row in curves if row.penalty == penalty and row.fit_rows >= 100):
             assert values == pytest.approx(expected[size_no, metric])
 
@@ -153,7 +157,8 @@ def test_model_comparison(spark, medium_dir, tmp_path):
         assert (row.tp + row.fp + row.fn + row.tn, row.tp + row.fn) == (len(test.labels), test.labels.sum())
         assert name == "baseline" or row.accuracy_pct > 100 * (1 - test.labels.mean())
     chosen = Output(spark, f"{tmp_path}/diagnosis_models").table("chosen_settings").where("model = 'knn'").first()
-    assert found["knn"][3:7] == brute.confusion(test.labels, brute.knn(train, test.points, chosen.k, chosen.p, chosen.weights))
+    votes = brute.knn(train, test.points, chosen.k, chosen.p, chosen.weights)
+    assert found["knn"][3:7] == brute.confusion(test.labels, votes)
     assert found["naive_bayes"][3:7] == brute.confusion(test.labels, brute.naive_bayes(train, test.points))
 
 
@@ -194,7 +199,8 @@ def test_silhouette_sweep(spark, awkward_dir):
 def test_principal_components(spark, awkward_dir):
     rows, is_test = brute.load(awkward_dir, JOINT_SCALE, [KEY], FEATURES, LABEL)
     scores, variances = brute.whitened(rows.points[~is_test], rows.points)
-    assert in_key_order(structure.pca_whitened_scores(spark, awkward_dir)).iloc[:, 2:].to_numpy() == pytest.approx(scores[:, :6])
+    found = in_key_order(structure.pca_whitened_scores(spark, awkward_dir))
+    assert found.iloc[:, 2:].to_numpy() == pytest.approx(scores[:, :6])
     shares = 100 * variances / variances.sum()
     expected = np.column_stack([range(1, 9), variances, shares, shares.cumsum(), shares.cumsum() - shares])
     assert np.array(structure.pca_explained_variance(spark, awkward_dir).collect()) == pytest.approx(expected)
@@ -204,7 +210,8 @@ def test_feature_set_comparison(spark, awkward_dir):
     rows, is_test = brute.load(awkward_dir, JOINT_SCALE, [KEY], FEATURES, LABEL)
     scores, _ = brute.whitened(rows.points[~is_test], rows.points)
     clusters = in_key_order(structure.patient_clusters(spark, awkward_dir))["cluster_no"]
-    sets = {"base": rows.points, "cluster": np.column_stack([rows.points, clusters]), "pc5": scores[:, :5], "pc6": scores[:, :6]}
+    with_cluster = np.column_stack([rows.points, clusters])
+    sets = {"base": rows.points, "cluster": with_cluster, "pc5": scores[:, :5], "pc6": scores[:, :6]}
     found = structure.diagnosis_feature_set_comparison(spark, awkward_dir).collect()
     assert len(found) == 8
     for row in found:

@@ -15,10 +15,8 @@ from tillmark.sources.tables import read_table
 
 def test_study_runs_every_stage_once_and_its_models_beat_the_commoner_label(spark, medium_dir, tmp_path):
     summary = return_study_run(spark, medium_dir, str(tmp_path)).orderBy("stage_no").collect()
-    visits, described = (
-        tuple(run_sql(medium_dir, f"SELECT count(*), count(*) FILTER (will_return) FROM ({query})").to_pylist()[0].values())
-        for query in (sql.CUSTOMER_VISIT_TABLE, sql.VISIT_FEATURE_TABLE)
-    )
+    tables = (run_sql(medium_dir, query) for query in (sql.CUSTOMER_VISIT_TABLE, sql.VISIT_FEATURE_TABLE))
+    visits, described = ((table.num_rows, sum(table["will_return"].to_pylist())) for table in tables)
     hours = run_sql(medium_dir, sql.HOURLY_TICKET_COUNTS).num_rows
     assert [row[2:] for row in summary] == [(*visits, 1), (*visits, 1), (hours, None, 1), (*described, 1), (2, None, 1)]
 
@@ -26,7 +24,8 @@ def test_study_runs_every_stage_once_and_its_models_beat_the_commoner_label(spar
     for row in trained.table("scores").collect():
         assert row.tp + row.fp + row.fn + row.tn == row.test_rows == -(-(row.train_rows + row.test_rows) // 4)
         assert row.accuracy_pct >= 5 + 100 * max(row.test_positives, row.test_rows - row.test_positives) / row.test_rows
-    assert [trained.table(name).count() for name in ("segments", "forest_importances", "lasso_coefficients")] == [3, 28, 29]
+    sizes = {"segments": 3, "forest_importances": 28, "lasso_coefficients": 29}
+    assert {name: trained.table(name).count() for name in sizes} == sizes
 
 
 def test_study_resumes_after_a_crash_in_the_middle_of_a_write(spark, awkward_dir, tmp_path, monkeypatch):

@@ -15,7 +15,8 @@ from tillmark.sources.csv_lines import read_lines
 from tillmark.sources.database import Database, extract_table
 from tillmark.sources.published import Output, StoredTable
 
-TEXTS = [None, "", " ", " pad ", 'a,"b"', '"', '""', "back\\slash\\", "\\N", "null", "#x", "two\nlines", "cr\r\nlf", "Öz"]
+TEXTS = [None, "", " ", " pad ", 'a,"b"', '"', '""', "back\\slash\\", "\\N", "null", "#x"]
+TEXTS += ["two\nlines", "cr\r\nlf", "Öz"]
 
 
 @pytest.fixture
@@ -43,7 +44,8 @@ def test_csv_headers_are_checked_unless_columns_go_by_position(spark, tmp_path):
 def test_numbered_files_are_full_but_for_the_last(spark, tmp_path, rows, sizes):
     write_numbered_csv(spark.range(rows), f"{tmp_path}/out", 10)
     files = {path.name: path.read_text().splitlines() for path in (tmp_path / "out").glob("*.csv")}
-    assert {name: len(lines) - 1 for name, lines in files.items()} == {f"data_{no:03d}.csv": n for no, n in enumerate(sizes)}
+    expected = {f"data_{no:03d}.csv": size for no, size in enumerate(sizes)}
+    assert {name: len(lines) - 1 for name, lines in files.items()} == expected
     assert tuples(read_csv(spark, f"{tmp_path}/out", "id bigint")) == [(no,) for no in range(rows)]
 
 

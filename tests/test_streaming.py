@@ -49,7 +49,8 @@ def payment(doc_id, days_later=0, name="Ann Lee"):
 
 
 def line(line_no, item, category, gross, net, kind="S"):
-    return 1, DAY, 1, line_no, kind, "1", item, category, None, *[Decimal(1)] * 3, gross and Decimal(gross), Decimal(net), DAY
+    amounts = [*[Decimal(1)] * 3, gross and Decimal(gross), Decimal(net)]
+    return 1, DAY, 1, line_no, kind, "1", item, category, None, *amounts, DAY
 
 
 @pytest.mark.parametrize("published", [False, True])
@@ -68,7 +69,8 @@ def test_hourly_counts_survive_a_crash_on_either_side_of_publishing(deliver, tmp
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
         broken.setattr(Output, "_commit", crash)
         run([ticket(3)])
-    counts = run([ticket(1), ticket(3), ticket(4), ticket(5, datetime(2010, 1, 1, 9, 59, 59, 999_999), date(2010, 1, 1))])
+    years_late = ticket(5, datetime(2010, 1, 1, 9, 59, 59, 999_999), date(2010, 1, 1))
+    counts = run([ticket(1), ticket(3), ticket(4), years_late])
     assert not Output(counts.sparkSession, f"{tmp_path}/live_hourly_counts").label().startswith("None")
     assert tuples(counts) == [(1, "1", date(2010, 1, 1), 9, 1), (1, "1", DAY, 12, 3)]
 
@@ -101,7 +103,8 @@ def test_a_late_payment_revises_numbers_and_labels(deliver, tmp_path):
 
     first = [payment(1), payment(2, 179), payment(8, name="Bo Fox"), payment(9, name=None)]
     assert run(first) == [(1, 1, False), (2, 2, False), (8, 1, False)]
-    assert run([payment(3, 89, " ann lee "), payment(2, 179)]) == [(1, 1, True), (2, 3, False), (3, 2, False), (8, 1, False)]
+    late = [payment(3, 89, " ann lee "), payment(2, 179)]
+    assert run(late) == [(1, 1, True), (2, 3, False), (3, 2, False), (8, 1, False)]
 
 
 def test_lines_are_scored_by_the_stored_model_or_quarantined(spark, deliver, tmp_path):
@@ -109,7 +112,8 @@ def test_lines_are_scored_by_the_stored_model_or_quarantined(spark, deliver, tmp
     classifier = NaiveBayes(FEATURES, [1, 1], [[0.0] * 8, ones], [ones, ones])
     DiagnosisModel(dict.fromkeys(FEATURES, 3.0), Scaler(FEATURES, ones, [2.0] * 8), classifier).save(stored)
     for line_no, text in enumerate(["3,0,,3,3,3,3,3,0", "not;a;record", "1,1,1,1,1,1,1,1,1"], 1):
-        scores = keep_diagnosis_scores(deliver("patient_csv", [("f", line_no, text)]), stored, str(tmp_path)).caught_up()
+        lines = deliver("patient_csv", [("f", line_no, text)])
+        scores = keep_diagnosis_scores(lines, stored, str(tmp_path)).caught_up()
     likely = 1 / (1 + np.exp(-4))
     assert tuples(scores) == [("f", 1, pytest.approx(likely), 1), ("f", 3, pytest.approx(1 - likely), 0)]
     assert tuples(quarantine_in(spark, str(tmp_path)).read()) == [("f", 2, "field_count", "not;a;record")]
@@ -121,6 +125,7 @@ def test_segment_centres_are_the_means_of_all_their_visits(spark, tmp_path):
     for batch, values in enumerate([[0], [2, 100, 200], [4, 104, 106, 210]]):
         rows = ((batch, no, *[float(value)] * 8) for no, value in enumerate(values))
         small_frame(spark, rows, schema).write.parquet(f"{tmp_path}/in", mode="append")
-        centres = keep_segments(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"), scaler, str(tmp_path)).caught_up()
+        visits = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        centres = keep_segments(visits, scaler, str(tmp_path)).caught_up()
     found = sorted((row.net_amount, row.visit_count) for row in centres.collect())
     assert np.array(found) == pytest.approx(np.array([(2, 3), (310 / 3, 3), (205, 2)]))

@@ -18,7 +18,7 @@ from tillmark.plans.retail.visit_table import refresh_visit_table, visit_table_i
 from tillmark.session import build_session
 from tillmark.sources.database import Database, extract_table
 from tillmark.sources.published import store
-from tillmark.sources.tables import Tables, read_table, stream_table
+from tillmark.sources.tables import Tables, read_table, stream_table, table_path
 from tillmark.streaming import retail
 
 # The streams that read a single table, with the name of that table.
@@ -67,7 +67,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a table current from the files that arrive in the folders TABLE.parquet under --data."""
 
     def arriving(table: str) -> DataFrame:
-        return stream_table(spark, f"{options.data}/{table}.parquet", table, options.files_per_batch)
+        return stream_table(spark, table_path(options.data, table), table, options.files_per_batch)
 
     if options.table in STREAMS:
         keep, source = STREAMS[options.table]

@@ -14,12 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.sql import as_double, literal, named, quoted, vector
+from tillmark.functions.sql import as_double, literal, quoted, vector
 from tillmark.operators.blocks import matrix
+from tillmark.operators.moments import group_moments
 from tillmark.operators.sampling import uniform
 
-MAX_GROUPS = 256
-
 
 class Coreset(NamedTuple):
     """The sample of one group, and the exact size and mean of the rows it stands for."""
@@ -41,22 +40,15 @@ def draw_coresets(
 ) -> dict[int, Coreset]:
     """About `size` rows for each value of the int column `group`, or for the whole table as group 0."""
     grouped = df.withColumn("_group", F.expr(f"bigint({quoted(group) if group else 0})")).where("_group IS NOT NULL")
-    values = list(map(as_double, features))
-    summary = {
-        "n": "count(1)",
-        "mean": f"array({', '.join(f'avg({x})' for x in values)})",
-        "variance": " + ".join(f"var_pop({x})" for x in values),
-    }
-    groups = grouped.groupBy("_group").agg(*named(summary)).orderBy("_group").take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"{group} has more than {MAX_GROUPS} values")
+    groups = {number: moments for (number,), moments in group_moments(grouped, features, ["_group"]).items()}
     if not groups:
         return {}
 
     cases = []
-    for number, rows, mean, variance in groups:
-        remoteness = f"({squared_distance(features, mean)}) / {literal(variance)}" if variance else "1"
-        cases.append(f"WHEN {number} THEN {literal(size / rows / 2)} * (1 + {remoteness})")
+    for number, moments in groups.items():
+        spread = moments.variances.sum()
+        remoteness = f"({squared_distance(features, moments.means)}) / {literal(spread)}" if spread else "1"
+        cases.append(f"WHEN {number} THEN {literal(size / moments.counts[0] / 2)} * (1 + {remoteness})")
     candidates = grouped.select(
         "_group",
         F.expr(f"{vector(features)} AS point"),
@@ -64,8 +56,10 @@ def draw_coresets(
         uniform(key, f"coreset:{seed}").alias("draw"),
     )
     drawn = candidates.where("draw < chance").toArrow().sort_by("draw")
-    points, weights, owner = matrix(drawn, "point", len(features)), 1 / drawn["chance"].to_numpy(), drawn["_group"].to_numpy()
-    return {
-        number: Coreset(rows, np.array(mean), points[owner == number], weights[owner == number])
-        for number, rows, mean, _ in groups
-    }
+
+    coresets = {}
+    for number, moments in groups.items():
+        own = drawn.filter(drawn["_group"].to_numpy() == number)
+        points, weights = matrix(own, "point", len(features)), 1 / own["chance"].to_numpy()
+        coresets[number] = Coreset(int(moments.counts[0]), moments.means, points, weights)
+    return coresets

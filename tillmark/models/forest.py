@@ -40,6 +40,9 @@ class Forest:
         """
         if df.isEmpty():
             df = df.sparkSession.range(1).selectExpr(*(f"0 AS {quoted(name)}" for name in (*features, label)))
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores).sortWithinPartitions(*features, label)
         estimator = RandomForestClassifier(
             featuresCol="_point",
             labelCol="_label",

@@ -174,7 +174,8 @@ def _nearest_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray)
         nearest = np.argmax(points[part] @ shifted.T - bias, axis=1)
         offsets = points[part] - centres[nearest]
         shares = (nearest == np.arange(len(centres))[:, None]) * weights[part]
-        sums += np.column_stack([shares.sum(axis=1), shares @ np.einsum("ij,ij->i", offsets, offsets), shares @ offsets])
+        squares = np.einsum("ij,ij->i", offsets, offsets)
+        sums += np.column_stack([shares.sum(axis=1), shares @ squares, shares @ offsets])
     return sums
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import rounded_percent
 from tillmark.functions.sql import named, quoted
+from tillmark.operators.stacking import stack
 
 COUNTS = ("tp", "fp", "fn", "tn")
 
@@ -36,6 +37,11 @@ def confusion(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> Dat
     return predictions.groupBy(*by).agg(*named(counts))
 
 
+def confusion_by_model(predictions: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row of `confusion` counts for each named `model`."""
+    return stack({name: confusion(rows, label) for name, rows in predictions.items()}, "model")
+
+
 def with_scores(counts: DataFrame) -> DataFrame:
     """Add `accuracy_pct`, `precision_pct`, `recall_pct` and `f1_pct` to confusion counts."""
     return counts.withColumns({f"{name}_pct": _percent(name).cast("double") for name in SCORES})

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.sql import as_double, literal, with_expressions
+from tillmark.operators.moments import column_moments
 from tillmark.runtime import small_frame
 
 
@@ -21,11 +23,9 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Scaler:
-        moments = df.selectExpr(*(f"array(avg({x}), stddev_pop({x}), min({x}))" for x in map(as_double, features)))
-        found = moments.first()
-        # The mean of a constant column is that constant, whatever rounding its sum has picked up.
-        means = [mean if deviation else constant or 0.0 for mean, deviation, constant in found]
-        return cls(list(features), means, [deviation or 1.0 for _, deviation, _ in found])
+        moments = column_moments(df, features)
+        deviations = np.where(moments.variances > 0, np.sqrt(moments.variances), 1.0)
+        return cls(list(features), moments.means.tolist(), deviations.tolist())
 
     def transform(self, df: DataFrame, into: Sequence[str] | None = None) -> DataFrame:
         """Standardize the features in place, or into new columns."""

@@ -60,18 +60,17 @@ class Trials:
 
         seeds = split_seeds(seed, splits)
         total, limits = shuffle_limits(df, key, seeds, ends, share)
-        held_bits, fitted_bits = [], []
+        held_out_when, fitted_when = [], []
         for split, (held_limit, *size_limits) in enumerate(limits):
-            for size_no, size_limit in enumerate(size_limits):
-                bit = f"{1 << (split * len(sizes) + size_no)}L"
-                held_bits.append(f"if(digest_{split} <= '{held_limit}', {bit}, 0L)")
-                fitted_bits.append(f"if(digest_{split} > '{held_limit}' AND digest_{split} <= '{size_limit}', {bit}, 0L)")
+            for size_limit in size_limits:
+                held_out_when.append(f"digest_{split} <= '{held_limit}'")
+                fitted_when.append(f"digest_{split} > '{held_limit}' AND digest_{split} <= '{size_limit}'")
         rows = df.withColumns({f"digest_{split}": digest(key, own) for split, own in enumerate(seeds)}).selectExpr(
             *map(quoted, key),
             f"{vector(features)} AS point",
             f"boolean({quoted(label)}) AS label",
-            f"{' + '.join(held_bits)} AS {HELD_OUT}",
-            f"{' + '.join(fitted_bits)} AS {FITTED}",
+            f"{_mask(held_out_when)} AS {HELD_OUT}",
+            f"{_mask(fitted_when)} AS {FITTED}",
         )
         held_out, *size_ends = ends(total)
         return cls(materialize(rows), list(features), total, splits, [end - held_out for end in size_ends])
@@ -101,6 +100,12 @@ class Trials:
                 yield size_no + 1, metric, rows, float(train[size_no]), float(validation[size_no])
 
 
+def with_coordinates(rows: DataFrame, width: int) -> tuple[DataFrame, list[str]]:
+    """The rows with each entry of their `point` as a column, and the names of those columns."""
+    names = [f"_x{no}" for no in range(width)]
+    return rows.selectExpr("*", *(f"point[{no}] AS {name}" for no, name in enumerate(names))), names
+
+
 def members(masks: np.ndarray, trial: int | np.ndarray) -> np.ndarray:
     """Whether a mask has the bit of a trial."""
     return (masks & (np.int64(1) << trial)) != 0
@@ -111,6 +116,10 @@ def best_setting(scores: np.ndarray) -> int:
     return int(np.argmax(np.round(scores, 9)))
 
 
+def _mask(conditions: Sequence[str]) -> str:
+    return " | ".join(f"if({condition}, {1 << trial}L, 0L)" for trial, condition in enumerate(conditions))
+
+
 def _count(predict: Callable, sides: Sequence[str], width: int, shape: tuple, batch: pa.RecordBatch) -> np.ndarray:
     points, truth = matrix(batch, "point", width), batch["label"].to_numpy(zero_copy_only=False)
     counts = np.zeros(shape)

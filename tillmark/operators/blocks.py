@@ -75,11 +75,11 @@ def pair_tiles(
         counts[:, cell] = math.ceil(lefts / left_rows), max(1, math.ceil(rights / right_rows))
     *first_tiles, tiles = np.cumulative_sum(counts.prod(axis=0), include_initial=True).tolist()
     layout = {"first_tile": first_tiles, "left_shards": counts[0], "right_shards": counts[1]}
+    layout_of_cell = [f"{constant_array(values, 'long')}[cell] AS {name}" for name, values in layout.items()]
     tasks = max(1, min(tiles, TASKS_PER_CORE * cores))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        cells = rows.selectExpr("*", *(f"{constant_array(values, 'long')}[cell] AS {n}" for n, values in layout.items()))
-        shards = cells.where("left_shards > 0").selectExpr(
+        shards = rows.selectExpr("*", *layout_of_cell).where("left_shards > 0").selectExpr(
             "*",
             f"pmod(salt, {own}_shards) AS {own}_shard",
             f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.sql import pick, quoted, with_expressions
-from tillmark.operators.keys import require_unique
+from tillmark.operators.keys import lookup
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any] | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], columns
     Fails if two source rows have the same key, since the outcome would depend on chance.
     """
     values = source.dropna(subset=list(on)).select(*on, F.struct(*columns).alias("_new"))
-    matched = target.join(require_unique(values, on, "the update's source"), list(on), "left")
+    matched = target.join(lookup(values, on, "the update's source"), list(on), "left")
     updates = {name: f"if(_new IS NULL, {quoted(name)}, _new.{quoted(name)})" for name in columns}
     return pick(with_expressions(matched, updates), target.columns)
 

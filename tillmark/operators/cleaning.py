@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import as_double, literal, pick, quoted, with_expressions
+from tillmark.operators.keys import lookup
 from tillmark.operators.quantiles import group_median
 
 
@@ -40,17 +41,14 @@ def fill_values(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
 
 def fill_group_median(df: DataFrame, column: str, group: Sequence[str]) -> DataFrame:
     """Fill nulls with the exact median of their group and add `<column>_filled`. A null key is no group."""
-    typical = group_median(df.dropna(subset=list(group)), group, column).selectExpr(
-        *map(quoted, group), "median AS _median"
-    )
-    filled = with_expressions(
-        df.join(typical, list(group), "left"),
-        {
-            column: f"coalesce({quoted(column)}, _median)",
-            f"{column}_filled": f"{quoted(column)} IS NULL AND _median IS NOT NULL",
-        },
-    )
-    return pick(filled, [*df.columns, f"{column}_filled"])
+    medians = group_median(df.dropna(subset=list(group)), group, column)
+    typical = lookup(medians.selectExpr(*map(quoted, group), "median AS _median"), group, "the group medians")
+    filled = {
+        column: f"coalesce({quoted(column)}, _median)",
+        f"{column}_filled": f"{quoted(column)} IS NULL AND _median IS NOT NULL",
+    }
+    joined = df.join(typical, list(group), "left")
+    return pick(with_expressions(joined, filled), [*df.columns, f"{column}_filled"])
 
 
 def split_by(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import named, pick, quoted
+from tillmark.runtime import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -15,18 +16,19 @@ MAX_BROADCAST_ROWS = 100_000
 def lookup(df: DataFrame, key: Sequence[str], table: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A table to join to on `key`, which must be unique.
 
-    If it has at most `max_rows` rows it is read now, once, and broadcast. A larger one is left to an ordinary join.
+    If it has at most `max_rows` rows it is read now, once, and broadcast. A larger one is materialized and
+    left to a shuffled join, where Spark splits the hot keys of the other side.
     """
     rows = df.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
-        return require_unique(df, key, table)
+        return materialize(require_unique(df, key, table))
     if rows.group_by(list(key)).aggregate([]).num_rows < rows.num_rows:
         check_unique(df, key, table)
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def require_unique(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
-    """The same rows; reading them fails if a key occurs twice. The check is part of the plan and takes no extra scan."""
+    """The same rows; reading them fails if a key occurs twice. The check is part of the plan, not an extra scan."""
     return _one_per_key(df, key, "count(1) = 1", table)
 
 

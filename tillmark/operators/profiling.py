@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillmark.functions.numbers import percent
-from tillmark.functions.sql import as_double, named, pick, quoted, vector
+from tillmark.functions.sql import as_double, pick, quoted
 from tillmark.operators.cleaning import mark_missing, split_by
+from tillmark.operators.moments import column_moments
 from tillmark.operators.quantiles import column_quantiles
 from tillmark.operators.stacking import append_by_name
 from tillmark.runtime import concurrently, small_frame
@@ -45,16 +47,18 @@ def describe(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataF
     Quartiles are those of `column_quantiles`. `df` is scanned a few times and never shuffled.
     """
     values = mark_missing(df.selectExpr(*(f"{as_double(name)} AS {quoted(name)}" for name in columns)))
-    summary = {"n": "count(col)", "mean": "avg(col)", "std": "stddev_samp(col)", "lo": "min(col)", "hi": "max(col)"}
     moments, quartiles = concurrently(
         df.sparkSession,
-        values.selectExpr(f"posexplode({vector(columns)})").groupBy("pos").agg(*named(summary)).collect,
+        lambda: column_moments(values, columns),
         lambda: column_quantiles(values, columns, list(QUARTILES.values()), exact),
     )
-    rows = dict.fromkeys(columns, (0, *[None] * len(STATISTICS)))
-    rows |= {columns[place]: (n, mean, std, lo, *quartiles[columns[place]], hi) for place, n, mean, std, lo, hi in moments}
+    rows = []
+    for name, n, mean, variance, lowest, highest in zip(columns, *(array.tolist() for array in moments)):
+        deviation = math.sqrt(variance * n / (n - 1)) if n > 1 else None
+        statistics = [mean, deviation, lowest, *quartiles[name], highest] if n else [None] * len(STATISTICS)
+        rows.append((name, n, *statistics))
     schema = ", ".join(["column_name string, n bigint", *(f"{name} double" for name in STATISTICS)])
-    return small_frame(df.sparkSession, ((name, *row) for name, row in rows.items()), schema)
+    return small_frame(df.sparkSession, rows, schema)
 
 
 def describe_split(df: DataFrame, condition: Column, name: str, columns: Sequence[str]) -> DataFrame:

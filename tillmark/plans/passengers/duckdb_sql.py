@@ -1,4 +1,5 @@
-"""The results of the passenger jobs, stated as plain DuckDB SQL over the input tables, for the tests to compare with."""
+"""The results of the passenger jobs, stated as plain DuckDB SQL for the tests to compare with."""
+
 
 from tillmark.operators.duckdb_sql import valid_number
 
@@ -16,7 +17,8 @@ FROM aged WHERE embarked != ''"""
 
 def _grouped(passengers: str) -> str:
     return f"""(
-    SELECT *, try_cast(trunc(age / 10) * 10 AS INT) AS age_group, coalesce(sib_sp = 1 AND parch = 1, false)::INT AS has_fam,
+    SELECT *, try_cast(trunc(age / 10) * 10 AS INT) AS age_group,
+           coalesce(sib_sp = 1 AND parch = 1, false)::INT AS has_fam,
            trim(split_part(string_split(full_name, ',')[2], '.', 1), e' \\t\\n\\f\\r' || chr(11)) AS title,
            if(title IN ('Mr', 'Miss', 'Mrs', 'Master'), title, 'Other') AS title_group
     FROM ({_cleaned(passengers)}))"""
@@ -54,7 +56,14 @@ _HEADERS = {
     "cabin": "Cabin",
     "embarked": "Embarked",
 }
-_NUMBERS = {"passenger_id": "BIGINT", "survived": "INT", "pclass": "INT", "age": "DOUBLE", "sib_sp": "INT", "parch": "INT"}
+_NUMBERS = {
+    "passenger_id": "BIGINT",
+    "survived": "INT",
+    "pclass": "INT",
+    "age": "DOUBLE",
+    "sib_sp": "INT",
+    "parch": "INT",
+}
 _TEXTS = ", ".join(f"nullif(l.fields[list_position(h.fields[2:], '{h}') + 1], '') AS {c}" for c, h in _HEADERS.items())
 _VALID = " AND ".join(valid_number(name, kind) for name, kind in _NUMBERS.items())
 _VALUES = ", ".join(f"if(good, {c}, NULL)::{_NUMBERS.get(c, 'VARCHAR')} AS {c}" for c in ("passenger_id", *_HEADERS))
@@ -62,7 +71,8 @@ _VALUES = ", ".join(f"if(good, {c}, NULL)::{_NUMBERS.get(c, 'VARCHAR')} AS {c}"
 PASSENGER_CSV_LOAD = f"""
 WITH split AS (
     SELECT *, if(regexp_full_match(line_text || ',', '(?:{_FIELD})+'),
-                 [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)],
+                 [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+                  FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)],
                  NULL) AS fields
     FROM passenger_csv WHERE line_text != ''),
 texts AS (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.operators.keys import lookup
 from tillmark.runtime import output_folder
 from tillmark.sources.csv_lines import GOOD, LINE_KEY, quoted_fields, store_load, unquoted, with_status
 from tillmark.sources.tables import read_table
@@ -36,7 +37,7 @@ def check_passenger_lines(lines: DataFrame) -> DataFrame:
         "array_size(fields) AS width",
         *(f"nullif(int(array_position(names, '{header}')), 0) AS {column}_at" for header, column, _ in FIELDS),
     )
-    records = split.where("line_no > 1").join(layouts, "file_name", "left")
+    records = split.where("line_no > 1").join(lookup(layouts, ["file_name"], "the headers"), "file_name", "left")
     texts = records.selectExpr(
         *LINE_KEY,
         "line_text",

@@ -11,10 +11,9 @@ from tillmark.functions.sql import pick, vector
 from tillmark.models import knn, logistic
 from tillmark.models.baseline import majority_guess, stratified_guess
 from tillmark.models.forest import Forest
-from tillmark.models.metrics import confusion, score_table
+from tillmark.models.metrics import confusion_by_model, score_table
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.neighbors import nearest_neighbors
-from tillmark.operators.stacking import stack
 from tillmark.plans.patients.load import FEATURES, KEY, LABEL, read_patients
 from tillmark.plans.patients.preparation import ModelInput, prepare, train_test_split
 from tillmark.runtime import concurrently, output_folder, small_frame
@@ -39,11 +38,6 @@ def bayes_on_diagnosis(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     return NaiveBayes.fit(rows.where("NOT is_test"), features, LABEL).transform(rows.where("is_test"))
 
 
-def count_by_model(predictions: dict[str, DataFrame]) -> DataFrame:
-    """The confusion counts of each named `model`."""
-    return stack({name: confusion(rows, LABEL) for name, rows in predictions.items()}, "model")
-
-
 def coefficient_table(
     spark: SparkSession, settings: Sequence[logistic.Setting], models: Sequence[logistic.LogisticModel]
 ) -> DataFrame:
@@ -82,9 +76,11 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of nearest neighbours, naive Bayes and always guessing the commoner label."""
     patients = prepare(read_patients(spark, data_dir)).materialized()
-    voted, bayes = concurrently(spark, lambda: vote_on_diagnosis(patients.rows), lambda: bayes_on_diagnosis(patients.rows))
+    voted, bayes = concurrently(
+        spark, lambda: vote_on_diagnosis(patients.rows), lambda: bayes_on_diagnosis(patients.rows)
+    )
     predictions = {"knn": voted, "naive_bayes": bayes, "majority": majority_guess(patients.train, patients.test, LABEL)}
-    return score_table(count_by_model(predictions), ["model"])
+    return score_table(confusion_by_model(predictions, LABEL), ["model"])
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

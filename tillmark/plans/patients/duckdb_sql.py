@@ -82,7 +82,8 @@ FROM patients WHERE diagnosis IN (0, 1) GROUP BY diagnosis"""
 PATIENT_CORRELATION = f"""
 SELECT *, coalesce(r > 0.5, false) AS strong FROM ({correlations(_measured(), "patient_id", _COLUMNS)})"""
 
-_BINNED = binned_counts("feature", f"SELECT column_name, 10, x, diagnosis FROM ({long_form(_measured(), 'diagnosis', _FEATURES)})")
+_VALUES = long_form(_measured(), "diagnosis", _FEATURES)
+_BINNED = binned_counts("feature", f"SELECT column_name, 10, x, diagnosis FROM ({_VALUES})")
 
 DIAGNOSIS_RATE_BY_BIN = f"SELECT *, positives / nullif(positives + negatives, 0) AS positive_rate FROM ({_BINNED})"
 
@@ -177,7 +178,8 @@ fractions AS (
            unnest([sum((y = p)::INT), sum(y * p), sum(y * p), 2 * sum(y * p)]) AS part,
            unnest([count(*), sum(p), sum(y), sum(y + p)]) AS whole
     FROM predictions GROUP BY model)
-SELECT model, metric, (coalesce((20000 * part + whole) // nullif(2 * whole, 0), 0)::INT * 0.01)::DECIMAL(5,2) AS score_pct
+SELECT model, metric,
+       (coalesce((20000 * part + whole) // nullif(2 * whole, 0), 0)::INT * 0.01)::DECIMAL(5,2) AS score_pct
 FROM fractions"""
 
 SILHOUETTE_BY_DIAGNOSIS = f"""

@@ -15,20 +15,28 @@ from tillmark.plans.retail.payments import HAS_CARD, STATION, is_employee, ticke
 from tillmark.plans.retail.scope import LINE, PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import materialize, output_folder
 from tillmark.sources.published import store
-from tillmark.sources.tables import Tables, read_table
+from tillmark.sources.tables import Tables, read_table, table_path
 
 HISTORY_TABLES = ["tickets", "card_payments", "ticket_lines"]
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, and each column's position, type and filled count, of the three history tables."""
-    return stack({name: column_profile(read_table(spark, data_dir, name)) for name in HISTORY_TABLES}, "table_name")
+    """Row count, and each column's position, type and filled count, of the three history tables as stored."""
+    stored = {name: spark.read.parquet(table_path(data_dir, name)) for name in HISTORY_TABLES}
+    return stack({name: column_profile(table) for name, table in stored.items()}, "table_name")
 
 
 def head_tail_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first and last five ticket lines in key order."""
-    lines = pick(read_table(spark, data_dir, "ticket_lines"), [*LINE, "item_no", "ext_prc"]).distinct()
-    return stack({"head": head(lines, count, LINE), "tail": tail(lines, count, LINE)}, "side")
+    """The first and last five ticket lines in key order.
+
+    They lie on the first and last five business days, so only those days' lines are cleared of copies.
+    """
+    day = ["db_key", "bus_dat"]
+    lines = pick(read_table(spark, data_dir, "ticket_lines"), [*LINE, "item_no", "ext_prc"])
+    days = pick(lines, day).distinct()
+    outer_days = head(days, count, day).union(tail(days, count, day))
+    candidates = lines.join(F.broadcast(outer_days), day, "left_semi").distinct()
+    return stack({"head": head(candidates, count, LINE), "tail": tail(candidates, count, LINE)}, "side")
 
 
 def pos_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +59,7 @@ def pos_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_exclusion_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
-    """For every card payment, the first reason why the visit table leaves it out, or 'kept'. Stores the dropped ones."""
+    """Every card payment with the first reason why the visit table drops it, or 'kept'. Stores the dropped ones."""
     tables = Tables(spark, data_dir)
     own_fault = (
         F.when(~scope.in_store(), "other_store")

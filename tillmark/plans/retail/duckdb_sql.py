@@ -50,7 +50,8 @@ WITH lines AS (
     FROM {_LINES} WHERE {_IN_STORE} AND {_LOADED})
 SELECT {_PAYMENT}, lin_seq_no, lin_typ, str_id, item_no AS sku, max_category AS category, subcat_cod AS subcategory,
        (try_cast(units AS DECIMAL(18,0))::DECIMAL(28,0) * 0.0001)::DECIMAL(18,4) AS stock_qty,
-       gross_ext_prc AS gross_amount, ext_prc AS net_amount, (gross_ext_prc - ext_prc)::DECIMAL(18,2) AS discount_amount,
+       gross_ext_prc AS gross_amount, ext_prc AS net_amount,
+       (gross_ext_prc - ext_prc)::DECIMAL(18,2) AS discount_amount,
        sales_outlet_key, sales_outlet_type
 FROM lines
 JOIN (SELECT {_PAYMENT} FROM ({TICKET_HEADER})) USING ({_TICKET})
@@ -128,7 +129,8 @@ SELECT db_key, str_id, ticket_date_calc AS ticket_date, hour(tkt_dt)::INT AS tic
 FROM {_TICKETS} WHERE ticket_date_calc IS NOT NULL GROUP BY ALL"""
 
 HOURLY_TICKET_COUNTS = f"""
-SELECT ticket_date, ticket_hour, ticket_count FROM ({STORE_HOURLY_COUNTS}) WHERE {_IN_STORE} AND ticket_date {_ANALYSED}"""
+SELECT ticket_date, ticket_hour, ticket_count
+FROM ({STORE_HOURLY_COUNTS}) WHERE {_IN_STORE} AND ticket_date {_ANALYSED}"""
 
 MONTHLY_SPEND_MEANS = f"""
 SELECT year(ticket_date)::INT AS ticket_year, month(ticket_date)::INT AS ticket_month,

@@ -61,7 +61,8 @@ def mean_monthly_spend(visits: DataFrame) -> DataFrame:
     summary = {}
     for kind in SPEND_KINDS:
         spenders = f"count_if(net_{kind}_amount != 0)"
-        summary |= {f"{kind}_visits": spenders, f"avg_{kind}": f"try_divide(double(sum(net_{kind}_amount)), {spenders})"}
+        summary[f"{kind}_visits"] = spenders
+        summary[f"avg_{kind}"] = f"try_divide(double(sum(net_{kind}_amount)), {spenders})"
     months = visits.groupBy(*named({"ticket_year": "year(ticket_date)", "ticket_month": "month(ticket_date)"}))
     return months.agg(*named(summary)).where("retail_visits + qsr_visits > 0")
 

@@ -51,10 +51,10 @@ def customer_payments(tables: Tables, scope: Scope) -> DataFrame:
         [*PAYMENT, "str_id", "ticket_date", "ticket_time", "cc4", "cc_full_name", "cc_last_name"],
     )
     tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee())
-    tickets = pick(tickets, [*TICKET, "str_id", "sta_id", "svc_lins"]).distinct()
-    at_stations = tickets.join(lookup(tables["station_lookup"], STATION, "station_lookup"), STATION)
+    stations = lookup(tables["station_lookup"], STATION, "station_lookup")
+    tickets = tickets.dropDuplicates(TICKET).join(stations, STATION)
     return payments.distinct().join(
-        at_stations.selectExpr(*TICKET, "sta_id", "seq AS pos_seq_no", "svc_lins AS gift_card_lines"), TICKET
+        tickets.selectExpr(*TICKET, "sta_id", "seq AS pos_seq_no", "svc_lins AS gift_card_lines"), TICKET
     )
 
 

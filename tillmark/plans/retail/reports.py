@@ -53,11 +53,9 @@ REPEAT_NAMES = {"positives": "repeat_count", "negatives": "non_repeat_count", "r
 def overall_repeat_rates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The share of visits that lead to a return: overall, in business hours and outside them."""
     visits = in_opening_hours(build_visits(Tables(spark, data_dir), scope).where(scope.is_analysed()))
-    rows = (
-        f"struct('{name}' AS segment, count_if({inside}) AS visit_count, count_if({inside} AND {LABEL}) AS repeat_count)"
-        for name, inside in SEGMENTS.items()
-    )
-    counts = visits.selectExpr(f"array({', '.join(rows)}) AS segments").selectExpr("inline(segments)")
+    rows = (f"struct('{name}', count_if({part}), count_if({part} AND {LABEL}))" for name, part in SEGMENTS.items())
+    segments = visits.selectExpr(f"array({', '.join(rows)}) AS segments")
+    counts = segments.selectExpr("inline(segments) AS (segment, visit_count, repeat_count)")
     return counts.withColumn("repeat_pct", rounded_percent("repeat_count", "visit_count"))
 
 
@@ -65,11 +63,8 @@ def repeat_business_report(spark: SparkSession, data_dir: str, scope: Scope = Sc
     """Return rates by weekday and by produce purchase, in and outside business hours, and by returned bags."""
     visits = in_opening_hours(visits_with_totals(spark, data_dir, scope, ["produce_lines", "returned_bags"]))
     visits = visits.withColumn("bought_produce", F.expr(BASKET_TRAITS["bought_produce"]))
-    entries = (
-        f"struct('{segment}' AS segment, '{name}' AS feature, if({SEGMENTS[segment]}, int({name}), NULL) AS feature_value)"
-        for segment, name in RATE_TABLES
-    )
-    listed = visits.selectExpr(LABEL, f"inline(array({', '.join(entries)}))")
+    rows = (f"struct('{part}', '{name}', if({SEGMENTS[part]}, int({name}), NULL))" for part, name in RATE_TABLES)
+    listed = visits.selectExpr(LABEL, f"inline(array({', '.join(rows)})) AS (segment, feature, feature_value)")
     return rate_table(listed, ["feature_value"], LABEL, within=["segment", "feature"]).selectExpr(
         "segment",
         "feature",

@@ -13,10 +13,9 @@ from tillmark.functions.sql import pick
 from tillmark.models import logistic
 from tillmark.models.forest import Forest
 from tillmark.models.kmeans import KMeans
-from tillmark.models.metrics import confusion, with_scores
+from tillmark.models.metrics import confusion_by_model, with_scores
 from tillmark.models.scaling import Scaler
 from tillmark.models.validation import Trials, best_setting
-from tillmark.operators.stacking import stack
 from tillmark.plans.retail.features import FEATURES, LABEL, off_hours_model_set
 from tillmark.plans.retail.scope import VISIT, Scope
 from tillmark.plans.retail.segments import SEED, Segmentation
@@ -84,8 +83,8 @@ def train_and_score(model_set: DataFrame) -> dict[str, DataFrame]:
     fitting, test = segmented.where("NOT is_test"), segmented.where("is_test")
     forest, lasso = concurrently(spark, lambda: fit_forest(fitting), lambda: fit_lasso(fitting))
 
-    models = {"forest": forest, "lasso": lasso}
-    scores = with_scores(stack({name: confusion(model.transform(test), LABEL) for name, model in models.items()}, "model"))
+    predictions = {"forest": forest.transform(test), "lasso": lasso.transform(test)}
+    scores = with_scores(confusion_by_model(predictions, LABEL))
     train_rows = train.selectExpr("count(1)").scalar().alias("train_rows")
     return {
         "scores": scores.select("model", train_rows, *scores.columns[1:]),

@@ -19,6 +19,8 @@ from tillmark.sources.tables import Tables, check_schemas
 
 
 class Stage(NamedTuple):
+    """Where a stage publishes, how it fills that output under a label, and how its rows are read back."""
+
     output: Output
     write: Callable[[Output, str], None]
     read: Callable[[Output], DataFrame]
@@ -33,11 +35,18 @@ class Study:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, scope: Scope = Scope()):
         self.tables = tables = Tables(spark, data_dir)
         self.label = f"study-{hashlib.sha256(repr((data_dir, scope)).encode()).hexdigest()[:16]}"
-        visits, export = visit_table.visit_table_in(spark, output_dir), visit_table.visit_export_in(spark, output_dir)
-        counts, feature_files = traffic.hourly_counts_in(spark, output_dir), Output(spark, f"{output_dir}/visit_features")
+        visits = visit_table.visit_table_in(spark, output_dir)
+        export = visit_table.visit_export_in(spark, output_dir)
+        counts = traffic.hourly_counts_in(spark, output_dir)
+        feature_files = Output(spark, f"{output_dir}/visit_feature_table")
+        models = Output(spark, f"{output_dir}/return_model_training")
         self.stages = {
-            "customer_visit_table": Stage(visits, partial(visit_table.store_visit_table, tables, scope), StoredTable.read),
-            "visit_extract_export": Stage(export, partial(visit_table.export_visits, visits), visit_table.read_visit_export),
+            "customer_visit_table": Stage(
+                visits, partial(visit_table.store_visit_table, tables, scope), StoredTable.read
+            ),
+            "visit_extract_export": Stage(
+                export, partial(visit_table.export_visits, visits), visit_table.read_visit_export
+            ),
             "hourly_ticket_counts": Stage(
                 counts, partial(traffic.export_hourly_counts, tables["tickets"], scope), traffic.read_hourly_counts
             ),
@@ -45,9 +54,7 @@ class Study:
                 feature_files, partial(features.export_features, export, counts), features.read_features
             ),
             "return_model_training": Stage(
-                Output(spark, f"{output_dir}/return_model_training"),
-                partial(_train_models, feature_files),
-                partial(Output.table, name="scores"),
+                models, partial(_train_models, feature_files), partial(Output.table, name="scores")
             ),
         }
 

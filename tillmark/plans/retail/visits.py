@@ -69,7 +69,8 @@ def return_label(spark: SparkSession, data_dir: str, scope: Scope = Scope()) ->
 
 def visit_frequency(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """How many customers come how often, their share of customers and visits, and the share that comes more often."""
-    frequencies = visit_counts(Tables(spark, data_dir), scope).groupBy("visit_count").agg(F.count("*").alias("customers"))
+    customers = visit_counts(Tables(spark, data_dir), scope)
+    frequencies = customers.groupBy("visit_count").agg(F.count("*").alias("customers"))
     running = sequence(frequencies, [], ["visit_count"], weight="customers")
     all_visits = running.selectExpr("sum(visit_count * customers)").scalar()
     return running.select(

@@ -70,7 +70,8 @@ class Output:
         """Publish several Parquet tables that belong together."""
 
         def write(folder: str) -> None:
-            concurrently(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()))
+            writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
+            concurrently(self.spark, *writes)
 
         self.publish(write, label)
 

@@ -33,9 +33,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,7 +65,7 @@ def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> N
     """Fail unless the files have every declared column with its type; Spark would read a missing one as null."""
 
     def faults(name: str) -> list[str]:
-        found = dict(spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes)
+        found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
         return [
             f"{name}.{column} should be {declared} but is {found.get(column, 'missing')}"
             for column, declared in read_table(spark, data_dir, name).dtypes

@@ -52,7 +52,9 @@ def quarantine_in(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/live_patient_quarantine", QUARANTINE_SCHEMA, LINE_KEY)
 
 
-def keep_diagnosis_scores(lines: DataFrame, stored_model: Output, output_dir: str, every: str | None = None) -> LiveTable:
+def keep_diagnosis_scores(
+    lines: DataFrame, stored_model: Output, output_dir: str, every: str | None = None
+) -> LiveTable:
     """The probability and prediction for every well-formed line. Malformed lines go to `quarantine_in`."""
     spark = lines.sparkSession
     model, quarantine = DiagnosisModel.load(stored_model), quarantine_in(spark, output_dir)
