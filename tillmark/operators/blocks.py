@@ -79,10 +79,10 @@ def pair_tiles(
     tasks = max(1, min(tiles, TASKS_PER_CORE * cores))
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        shards = rows.selectExpr("*", *layout_of_cell).where("left_shards > 0").selectExpr(
+        shards = rows.selectExpr("*", *layout_of_cell).selectExpr(
             "*",
             f"pmod(salt, {own}_shards) AS {own}_shard",
-            f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",
+            f"explode(if(left_shards > 0, sequence(0L, {other}_shards - 1), NULL)) AS {other}_shard",
         )
         placed = shards.selectExpr(
             *(quoted(name) for name in rows.columns if name not in ("cell", "salt")),
