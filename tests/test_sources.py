@@ -13,7 +13,7 @@ from tillmark.sources import published
 from tillmark.sources.csv_files import read_csv, write_csv, write_numbered_csv
 from tillmark.sources.csv_lines import read_lines
 from tillmark.sources.database import Database, extract_table
-from tillmark.sources.published import Output, StoredTable
+from tillmark.sources.published import Output, StoredTable, read_stored
 
 TEXTS = [None, "", " ", " pad ", 'a,"b"', '"', '""', "back\\slash\\", "\\N", "null", "#x"]
 TEXTS += ["two\nlines", "cr\r\nlf", "Öz"]
@@ -64,7 +64,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, like_a_c
     (tmp_path / "small.txt").write_text("only\r\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         found = tuples(read_lines(spark, str(tmp_path)))
-    assert found == [*(("big.txt", no, line) for no, line in enumerate(lines, 1)), ("small.txt", 1, "only")]
+    big, small = (f"file:{tmp_path}/{name}.txt" for name in ("big", "small"))
+    assert found == [*((big, no, line) for no, line in enumerate(lines, 1)), (small, 1, "only")]
 
 
 def test_patients_from_headerless_files(spark, tmp_path):
@@ -100,7 +101,7 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path,
         changes = {key: step for key in (0, step, step + 2)}
         table.upsert(small_frame(spark, changes.items(), table.schema), f"step-{step}")
         expected |= changes
-        assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(table.read()) == tuples(read_stored(spark, str(tmp_path))) == sorted(expected.items())
     assert table.has("step-1") and table.has("compaction") and not table.has("step-6")
 
 

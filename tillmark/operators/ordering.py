@@ -74,7 +74,7 @@ def _numbered_slices(
     """Number each piece, the part of a group that lies in one slice, as if it were the whole group."""
     groups = ", ".join(map(quoted, group))
     rank = f"dense_rank() OVER (PARTITION BY _slice ORDER BY {groups})" if group else "1"
-    piece = f"PARTITION BY _slice, _rank ORDER BY {', '.join(map(quoted, order))}"
+    piece = f"PARTITION BY _rank, _slice ORDER BY {', '.join(map(quoted, order))}"
     amount = f"sum({quoted(weight)})" if weight else "count(1)"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (

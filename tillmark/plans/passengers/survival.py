@@ -32,6 +32,8 @@ REPORT_TABLES = [
     ["sex", "title_group"],
 ]
 HAS_PORT = "embarked != ''"
+# Exactly one sibling or spouse, and exactly one parent or child, aboard.
+HAS_FAMILY = "sib_sp = 1 AND parch = 1"
 SURVIVAL_COLUMNS = [
     "positives AS survivors",
     "negatives AS deceased",
@@ -49,13 +51,13 @@ def clean(passengers: DataFrame) -> DataFrame:
     return fill_group_median(known, "age", ["sex", "pclass"]).where(HAS_PORT)
 
 
-def with_groups(passengers: DataFrame) -> DataFrame:
-    """Add `age_group`, `has_fam` (exactly one sibling or spouse and one parent or child), `title` and `title_group`."""
+def with_groups(passengers: DataFrame, family: str = HAS_FAMILY) -> DataFrame:
+    """Add `age_group`, `has_fam` (1 where the condition `family` holds, else 0), `title` and `title_group`."""
     title = name_title("full_name")
     return passengers.withColumns(
         {
             "age_group": decade("age"),
-            "has_fam": F.expr("int(sib_sp <=> 1 AND parch <=> 1)"),
+            "has_fam": F.expr(f"if({family}, 1, 0)"),
             "title": title,
             "title_group": recode(title, dict(zip(COMMON_TITLES, COMMON_TITLES)), default="Other"),
         }

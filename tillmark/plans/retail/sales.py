@@ -9,7 +9,7 @@ from tillmark.functions.sql import named, pick
 from tillmark.operators.profiling import QUARTILES
 from tillmark.operators.quantiles import approximate_quantiles, group_median
 from tillmark.plans.retail.payments import identify_holders
-from tillmark.plans.retail.scope import CUSTOMER, STORE
+from tillmark.plans.retail.scope import CUSTOMER, LINE, STORE
 from tillmark.sources.tables import read_table
 
 # HyperLogLog sketches of 2^14 registers have a standard error of 0.8%, and take less room while nearly empty.
@@ -19,7 +19,7 @@ SKETCH_BITS = 14
 def item_median_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's number of lines and exact median line amount."""
     lines = read_table(spark, data_dir, "ticket_lines")
-    amounts = pick(lines, ["db_key", "bus_dat", "doc_id", "lin_seq_no", "item_no", "ext_prc"]).distinct()
+    amounts = pick(lines, [*LINE, "item_no", "ext_prc"]).distinct()
     return group_median(amounts, ["item_no"], "ext_prc").selectExpr(
         "item_no", "n AS line_count", "CAST(median AS decimal(19,3)) AS median_amount"
     )
@@ -37,7 +37,10 @@ def approx_line_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
-    """Every store's 100 best-selling products by the estimated number of tickets they appear on."""
+    """Every store's 100 best-selling products by the estimated number of tickets they appear on.
+
+    Spark applies the limit on the rank in every task before the shuffle, so no store's products meet in one.
+    """
     tickets = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("bus_dat", "doc_id"), SKETCH_BITS))
     items = read_table(spark, data_dir, "ticket_lines").groupBy(*STORE, "item_no").agg(tickets.alias("ticket_count"))
     rank = F.expr(f"row_number() OVER (PARTITION BY {', '.join(STORE)} ORDER BY ticket_count DESC, item_no)")

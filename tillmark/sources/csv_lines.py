@@ -24,9 +24,9 @@ QUOTED_OR_PLAIN_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at `path` as numbered lines. A large file is read and numbered by many tasks."""
+    """The text files at `path`, named in full, as numbered lines. Many tasks read and number a large file."""
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_name AS file_name",
+        "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "value AS line_text",

@@ -49,16 +49,22 @@ class Output:
         """Whether any version was published under this label."""
         return self._records.last_name(f"*.{_checked(label)}.json") is not None
 
+    def record(self) -> dict[str, Any]:
+        """What the current version consists of; empty before the first."""
+        name = self._records.last_name("*.json")
+        return json.loads(self._records.read_text(name)) if name else {}
+
     def folder(self) -> str:
         """The folder of an output that `publish` wrote."""
-        folders = self._record().get("folders")
+        folders = self.record().get("folders")
         if not folders:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return f"{self.path}/{folders[0]}"
 
     def superseded(self) -> list[str]:
         """The folders of earlier and failed writes that the current version does not use, for a retention job."""
-        version, used = self.version(), {name for names in self._record().values() for name in names}
+        version, record = self.version(), self.record()
+        used = {*record.get("folders", []), *record.get("changes", [])}
         written = filter(None, map(VERSION_FOLDER.fullmatch, Folder(self.spark, self.path).names("v*")))
         return [f"{self.path}/{name[0]}" for name in written if name[0] not in used and int(name[1]) <= version]
 
@@ -85,11 +91,7 @@ class Output:
         write(f"{self.path}/{name}")
         return name
 
-    def _record(self) -> dict[str, list[str]]:
-        name = self._records.last_name("*.json")
-        return json.loads(self._records.read_text(name)) if name else {}
-
-    def _commit(self, record: dict[str, list[str]], label: str) -> None:
+    def _commit(self, record: dict[str, Any], label: str) -> None:
         draft = f"{uuid.uuid4().hex}.draft"
         self._records.write_text(draft, json.dumps(record))
         self._records.rename(draft, f"{self.version() + 1:010d}.{_checked(label)}.json")
@@ -105,7 +107,7 @@ class StoredTable(Output):
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first write. Later writes do not change the frame."""
-        record = self._record()
+        record = self.record()
         base = self._scan(record.get("folders", []), self.schema)
         if not record.get("changes"):
             return base
@@ -138,11 +140,14 @@ class StoredTable(Output):
             self.replace(rows, label)
             return
         self._extend("changes", self._declared(rows).withColumn("_version", F.lit(version).cast("long")), label)
-        if len(self._record()["changes"]) >= MAX_CHANGE_SETS:
+        if len(self.record()["changes"]) >= MAX_CHANGE_SETS:
             self.replace(self.read(), "compaction")
 
+    def _commit(self, record: dict[str, Any], label: str) -> None:
+        super()._commit({**record, "schema": self.schema.jsonValue(), "key": self.key}, label)
+
     def _extend(self, part: str, rows: DataFrame, label: str) -> None:
-        record = self._record()
+        record = self.record()
         self._commit({**record, part: [*record.get(part, []), self._fill(rows.write.parquet)]}, label)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
@@ -163,8 +168,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The table that `store` last published at `path`."""
-    return spark.read.parquet(Output(spark, path).folder())
+    """The current rows of the `StoredTable` at `path`, whose schema and key are taken from its record."""
+    record = Output(spark, path).record()
+    if "schema" not in record:
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return StoredTable(spark, path, StructType.fromJson(record["schema"]), record["key"]).read()
 
 
 def _checked(label: str) -> str:
