@@ -89,11 +89,15 @@ def logistic(train: Rows, setting):
         chances = (1 + np.tanh(design @ terms / 2)) / 2
         curvature = design.T * (weights * chances * (1 - chances)) @ design
         goal, before = curvature @ terms + design.T @ (weights * (train.labels - chances)), terms.copy()
-        for j in np.tile(np.flatnonzero(np.diag(curvature) > 1e-12), 150):
-            pull = goal[j] - curvature[j] @ terms + curvature[j, j] * terms[j]
-            if j and setting.penalty == "lasso":
-                pull = math.copysign(max(abs(pull) - 1, 0), pull)
-            terms[j] = pull / (curvature[j, j] + (j > 0 and setting.penalty == "ridge"))
+        for _ in range(150):
+            earlier = terms.copy()
+            for j in np.flatnonzero(np.diag(curvature) > 1e-12):
+                pull = goal[j] - curvature[j] @ terms + curvature[j, j] * terms[j]
+                if j and setting.penalty == "lasso":
+                    pull = math.copysign(max(abs(pull) - 1, 0), pull)
+                terms[j] = pull / (curvature[j, j] + (j > 0 and setting.penalty == "ridge"))
+            if np.abs(terms - earlier).max() < 1e-12:
+                break
         if np.abs(terms - before).max() < 1e-9:
             break
     return np.append(terms[0] - terms[1:] @ means, terms[1:])

@@ -14,6 +14,7 @@ from tillmark.operators import blocks, sampling
 from tillmark.operators.changes import classify_changes, update_from
 from tillmark.operators.cleaning import split_by
 from tillmark.operators.correlation import correlation_matrix
+from tillmark.operators.joins import mark_matches
 from tillmark.operators.keys import drop_copies, lookup
 from tillmark.operators.ordering import number_rows, sequence
 from tillmark.operators.profiling import describe, describe_split, head, tail, transpose_head
@@ -181,6 +182,11 @@ def test_lookup_is_broadcast_only_within_its_bound_and_checked_either_way(spark,
         lookup(table.union(table), ["id"], "t", max_rows).collect()
 
 
+def test_mark_matches_never_repeats_a_row_or_matches_null(spark):
+    rows, keys = (small_frame(spark, zip(values), "k int") for values in ([1, 2, None], [1, 1, None]))
+    assert tuples(mark_matches(rows, keys, "found")) == [(None, False), (1, True), (2, False)]
+
+
 def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     rows = spark.range(0, 100, numPartitions=11)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import as_double, quoted, vector
-from tillmark.runtime import small_frame
+from tillmark.runtime import materialize, small_frame
 
 # Declaring both classes saves MLlib a scan, and lets it fit rows that happen to hold only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -42,7 +42,7 @@ class Forest:
             df = df.sparkSession.range(1).selectExpr(*(f"0 AS {quoted(name)}" for name in (*features, label)))
         cores = df.sparkSession.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores).sortWithinPartitions(*features, label)
+            df = materialize(df.repartition(cores).sortWithinPartitions(*features, label))
         estimator = RandomForestClassifier(
             featuresCol="_point",
             labelCol="_label",

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.functions.sql import quoted
+from tillmark.functions.sql import constant_array, quoted
 from tillmark.runtime import materialize, small_frame
 
 CARRY = "_slice int, _groups_before long, _rows_before long, _first_size long, _last_rank int, _last_size long"
@@ -62,10 +61,12 @@ def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Add `name`, a gapless number from 0 in no particular order, without a shuffle. Also returns the row count."""
     marked = materialize(df.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
     slices = marked.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()
-    starts = [0, *accumulate(rows for _, _, rows in slices)]
-    shifts = [(slice_no, start - first_id) for (slice_no, first_id, _), start in zip(slices, starts)]
-    shifted = marked.join(F.broadcast(small_frame(df.sparkSession, shifts, "_slice int, _shift long")), "_slice")
-    return shifted.selectExpr(*map(quoted, df.columns), f"_id + _shift AS {quoted(name)}"), starts[-1]
+    shifts, total = {}, 0
+    for slice_no, first_id, rows in slices:
+        shifts[slice_no] = total - first_id
+        total += rows
+    shift = constant_array((shifts.get(no, 0) for no in range(max(shifts, default=0) + 1)), "long")
+    return marked.selectExpr(*map(quoted, df.columns), f"_id + {shift}[_slice] AS {quoted(name)}"), total
 
 
 def _numbered_slices(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import pick
+from tillmark.operators.joins import mark_matches
 from tillmark.operators.profiling import column_profile, head, tail
 from tillmark.operators.stacking import stack
 from tillmark.plans.retail.lines import outlets_by_category
@@ -71,22 +72,17 @@ def payment_exclusion_audit(
 
     tickets = tables["tickets"].where(F.col("db_key") == scope.db_key)
     tickets = tickets.select(*TICKET, "str_id", "sta_id", is_employee().alias("employee")).distinct()
-    tickets = _mark_matches(tickets, pick(tables["station_lookup"], STATION), "has_station")
-    tickets = _mark_matches(tickets, tickets_with_lines(tables, scope), "has_lines")
+    tickets = mark_matches(tickets, pick(tables["station_lookup"], STATION), "has_station")
+    tickets = mark_matches(tickets, tickets_with_lines(tables, scope), "has_lines")
     ticket_fault = """CASE WHEN sta_id IS NULL THEN 'no_ticket' WHEN employee IS NULL THEN 'no_account'
-        WHEN employee THEN 'employee' WHEN has_station IS NULL THEN 'no_station'
-        WHEN has_lines IS NULL THEN 'no_lines' END"""
+        WHEN employee THEN 'employee' WHEN NOT has_station THEN 'no_station'
+        WHEN NOT has_lines THEN 'no_lines' END"""
     joined = payments.distinct().join(tickets, TICKET, "left")
     outcomes = materialize(joined.selectExpr(*PAYMENT, f"coalesce(own_fault, {ticket_fault}, otherwise) AS outcome"))
     store(outcomes.where("outcome != 'kept'"), f"{output_folder(spark, output_dir)}/dropped_payments")
     return outcomes
 
 
-def _mark_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add `name`: true where `keys` has a row that matches on all its columns, else null."""
-    return rows.join(keys.distinct().withColumn(name, F.lit(True)), keys.columns, "left")
-
-
 def _audit(table: DataFrame, key: list[str], links: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check of a table; each of `links` names the keys that its rows should be found among."""
     used = dict.fromkeys([*key, "ticket_date_calc", *(name for keys in links.values() for name in keys.columns)])
@@ -97,8 +93,8 @@ def _audit(table: DataFrame, key: list[str], links: Mapping[str, DataFrame]) ->
         "late": "count_if(bus_dat > ticket_date_calc)",
     }
     for name, keys in links.items():
-        rows = _mark_matches(rows, keys, f"passes_{name}")
-        checks[name] = f"count_if(passes_{name} IS NULL)"
+        rows = mark_matches(rows, keys, f"passes_{name}")
+        checks[name] = f"count_if(NOT passes_{name})"
     counts = rows.selectExpr("count(1) AS distinct_rows", *(f"{count} AS {name}" for name, count in checks.items()))
     listed = counts.unpivot("distinct_rows", list(checks), "check_name", "failed_rows")
     return pick(listed, ["check_name", "failed_rows", "distinct_rows"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import named, pick, with_expressions
+from tillmark.operators.joins import skew_join
 from tillmark.operators.profiling import head
 from tillmark.plans.retail.lines import outlets_by_category, store_lines
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, VISIT, Scope
@@ -113,7 +114,7 @@ def rank_best_sellers(baskets: DataFrame, visits: DataFrame, count: int) -> Data
 
     The list depends on the label. To keep test rows out of a model's features, pass only training visits.
     """
-    returning = baskets.join(visits.where("will_return"), TICKET, "left_semi")
+    returning = baskets.join(pick(visits.where("will_return"), TICKET).distinct(), TICKET)
     tickets = returning.selectExpr("explode(array_distinct(skus)) AS sku").groupBy("sku").count()
     top = head(tickets.withColumn("most_first", F.negative("count")), count, ["most_first", "sku"])
     return top.selectExpr("sku", "count AS ticket_count", "row_no AS sales_rank")
@@ -155,7 +156,7 @@ def basket_features(spark: SparkSession, data_dir: str, scope: Scope = Scope())
 def repeat_products(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """For each visit, the number of its products that the customer also had on the visit before."""
     tables = Tables(spark, data_dir)
-    bought = build_visits(tables, scope).join(ticket_products(tables, scope), TICKET)
+    bought = skew_join(build_visits(tables, scope), ticket_products(tables, scope), TICKET)
     return pick(with_repeat_products(bought), [*PAYMENT, *VISIT, "repeat_products"])
 
 

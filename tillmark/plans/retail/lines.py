@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.functions.numbers import scaled_quantity
 from tillmark.functions.sql import pick
 from tillmark.operators.changes import conform, update_from
+from tillmark.operators.joins import skew_join
 from tillmark.operators.keys import drop_copies, lookup, require_unique
-from tillmark.plans.retail.payments import customer_payments
+from tillmark.plans.retail.payments import customer_tickets, store_payments
 from tillmark.plans.retail.scope import LINE, PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
 from tillmark.sources.published import StoredTable
@@ -57,10 +58,13 @@ def outlet_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Every line of a ticket once for each of its card payments, with stocking quantity, discount and outlet."""
+    """Every line of a ticket once for each of its card payments, with stocking quantity, discount and outlet.
+
+    Fails if two different lines have the same key.
+    """
     tables = Tables(spark, data_dir)
     lines = drop_copies(store_lines(tables, scope), LINE, "ticket_lines")
-    payments = require_unique(pick(customer_payments(tables, scope), PAYMENT), PAYMENT, "ticket_header")
+    payments = skew_join(store_payments(tables, scope), pick(customer_tickets(tables, scope), TICKET), TICKET)
     joined = lines.join(payments, TICKET).join(outlets_by_category(tables), [*STORE, "category"], "left")
     return joined.selectExpr(
         *PAYMENT,

@@ -6,12 +6,16 @@ use, so they collapse in the tasks that read them. The header steps also run on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmark.functions.calendar import clock_text
 from tillmark.functions.sql import pick
 from tillmark.functions.text import last_characters, last_word, normalized_name
+from tillmark.operators.joins import skew_join
 from tillmark.operators.keys import lookup
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
@@ -43,19 +47,17 @@ def identify_holders(card_payments: DataFrame) -> DataFrame:
     )
 
 
-def customer_payments(tables: Tables, scope: Scope) -> DataFrame:
-    """The store's card payments on tickets of a known station that are not an employee's."""
+def store_payments(tables: Tables, scope: Scope, columns: Sequence[str] = ()) -> DataFrame:
+    """The store's card payments in the loaded window, each once, with their key and any `columns` of the header."""
     payments = identify_holders(tables["card_payments"].where(scope.in_store() & scope.is_loaded()))
-    payments = pick(
-        payments.withColumn("ticket_time", clock_text("tkt_dt")),
-        [*PAYMENT, "str_id", "ticket_date", "ticket_time", "cc4", "cc_full_name", "cc_last_name"],
-    )
-    tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee())
-    stations = lookup(tables["station_lookup"], STATION, "station_lookup")
-    tickets = tickets.dropDuplicates(TICKET).join(stations, STATION)
-    return payments.distinct().join(
-        tickets.selectExpr(*TICKET, "sta_id", "seq AS pos_seq_no", "svc_lins AS gift_card_lines"), TICKET
-    )
+    return pick(payments.withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns]).distinct()
+
+
+def customer_tickets(tables: Tables, scope: Scope) -> DataFrame:
+    """The tickets of a known station that are not an employee's, each once."""
+    tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee()).dropDuplicates(TICKET)
+    at_stations = tickets.join(lookup(tables["station_lookup"], STATION, "station_lookup"), STATION)
+    return at_stations.selectExpr(*TICKET, "sta_id", "seq AS pos_seq_no", "svc_lins AS gift_card_lines")
 
 
 def with_station_group(payments: DataFrame, pos_stations: DataFrame) -> DataFrame:
@@ -67,9 +69,9 @@ def with_station_group(payments: DataFrame, pos_stations: DataFrame) -> DataFram
 
 def build_header(tables: Tables, scope: Scope) -> DataFrame:
     """The rows of `ticket_header`."""
-    payments = customer_payments(tables, scope)
-    *leading, gift_card_lines = payments.columns
-    return pick(with_station_group(payments, tables["pos_stations"]), [*leading, "station_group", gift_card_lines])
+    own_columns = ["str_id", "ticket_date", "ticket_time", "cc4", "cc_full_name", "cc_last_name"]
+    payments = skew_join(store_payments(tables, scope, own_columns), customer_tickets(tables, scope), TICKET)
+    return pick(with_station_group(payments, tables["pos_stations"]), StructType.fromDDL(HEADER_SCHEMA).names)
 
 
 def tickets_with_lines(tables: Tables, scope: Scope) -> DataFrame:
@@ -89,5 +91,5 @@ def drop_empty_tickets(
     tables = Tables(spark, data_dir)
     header = StoredTable(spark, f"{output_folder(spark, output_dir)}/ticket_header", HEADER_SCHEMA, PAYMENT)
     header.replace(build_header(tables, scope))
-    header.replace(header.read().join(tickets_with_lines(tables, scope), TICKET, "left_semi"))
+    header.replace(skew_join(header.read(), tickets_with_lines(tables, scope), TICKET, "left_semi"))
     return header.read()

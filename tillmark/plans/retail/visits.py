@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import percent
 from tillmark.functions.sql import pick
+from tillmark.operators.joins import skew_join
 from tillmark.operators.ordering import sequence, surrogate_keys
-from tillmark.plans.retail.payments import customer_payments, tickets_with_lines
+from tillmark.plans.retail.payments import customer_tickets, store_payments, tickets_with_lines
 from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, TICKET, VISIT, Scope
 from tillmark.sources.tables import Tables
 
@@ -21,7 +22,8 @@ VISIT_ORDER = ["ticket_date", "ticket_time", "bus_dat", "doc_id", "pmt_seq_no"]
 
 def visit_payments(tables: Tables, scope: Scope) -> DataFrame:
     """The payments that count as visits: a customer's, on a ticket with lines."""
-    return customer_payments(tables, scope).join(tickets_with_lines(tables, scope), TICKET)
+    tickets = customer_tickets(tables, scope).join(tickets_with_lines(tables, scope), TICKET)
+    return skew_join(store_payments(tables, scope, ["ticket_date", "ticket_time", *CUSTOMER]), tickets, TICKET)
 
 
 def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:
@@ -32,7 +34,7 @@ def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:
 
 def build_visits(tables: Tables, scope: Scope) -> DataFrame:
     """The visits of the loaded window, keyed, numbered and labelled by one ordering pass, and materialized."""
-    payments = visit_payments(tables, scope).drop("str_id", "cc_full_name")
+    payments = visit_payments(tables, scope)
     numbered = sequence(payments, CUSTOMER, VISIT_ORDER, lead=["ticket_date"]).selectExpr(
         *payments.columns,
         "group_no AS customer_key",

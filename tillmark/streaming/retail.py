@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillmark.functions.sql import named, pick
+from tillmark.operators.joins import skew_join
 from tillmark.operators.ordering import sequence
 from tillmark.plans.retail.baskets import BAG_REFUND, LINE_TYPES
 from tillmark.plans.retail.payments import HEADER_SCHEMA, build_header, identify_holders
@@ -75,7 +76,7 @@ def keep_return_labels(
 
     def revise(batch: DataFrame, label: str) -> None:
         arrived = materialize(batch)
-        history = table.read().join(pick(arrived, STORE_CUSTOMER).distinct(), STORE_CUSTOMER, "left_semi")
+        history = skew_join(table.read(), pick(arrived, STORE_CUSTOMER).distinct(), STORE_CUSTOMER, "left_semi")
         written = named({"written_number": "max(visit_number)", "written_label": "max(will_return)"})
         visits = history.unionByName(arrived, allowMissingColumns=True).groupBy(*facts).agg(*written)
         numbered = sequence(visits, STORE_CUSTOMER, PAYMENT_ORDER, lead=["ticket_date"])
