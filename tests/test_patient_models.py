@@ -147,6 +147,7 @@ def test_forest_beats_the_commoner_diagnosis(spark, medium_dir, tmp_path):
     assert (found["prediction"] == found[LABEL]).mean() >= found[LABEL].value_counts(normalize=True).max() + 0.03
     importances = read_stored(spark, f"{tmp_path}/diagnosis_forest_importances").orderBy("importance_rank").toPandas()
     assert importances["importance"].is_monotonic_decreasing and importances["importance"].sum() == pytest.approx(1)
+    assert classifiers.diagnosis_forest_importances(spark, medium_dir).toPandas().equals(importances)
 
 
 def test_model_comparison(spark, medium_dir, tmp_path):
@@ -177,6 +178,15 @@ def test_clusters_and_their_profile(spark, awkward_dir):
         assert all(abs(row[name] - patients[name].mean()) <= 0.05 * filled[name].std() for name in FEATURES)
 
 
+def test_cluster_silhouettes(spark, medium_dir):
+    train, _ = split(medium_dir, JOINT_SCALE)
+    clusters = in_key_order(structure.patient_clusters(spark, medium_dir).where("NOT is_test"))["cluster_no"].to_numpy()
+    exact = brute.silhouettes(train.points, clusters)
+    expected = {None: exact.mean(), **{number: exact[clusters == number].mean() for number in range(4)}}
+    found = structure.patient_cluster_silhouette(spark, medium_dir).collect()
+    assert {row.cluster_no: row.silhouette for row in found} == pytest.approx(expected, abs=0.005)
+
+
 def test_elbow(spark, medium_dir):
     train, _ = split(medium_dir, JOINT_SCALE)
     found = structure.patient_cluster_elbow(spark, medium_dir).collect()

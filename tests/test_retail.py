@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, plan_of, run_sql, tuples
-from tillmark.plans.retail import baskets, lines, sales, traffic, visit_table
+from tillmark.plans.retail import baskets, lines, sales, segments, traffic, visit_table
 from tillmark.plans.retail import duckdb_sql as sql
 from tillmark.plans.retail.audits import HISTORY_TABLES
 from tillmark.plans.retail.scope import Scope
@@ -47,6 +47,11 @@ def test_approximate_customer_counts(spark, medium_dir):
     assert {row[:3]: row[3] for row in found} == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
+def test_the_short_way_to_the_segment_features_gives_those_of_the_model_set(spark, awkward_dir):
+    rows = segments.segment_rows(spark, awkward_dir, Scope())
+    assert_same(rows, run_sql(awkward_dir, sql.OFF_HOURS_MODEL_SET).select(rows.columns))
+
+
 def test_refresh_equals_a_full_build_and_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
     history, table = Tables(spark, awkward_dir), visit_table.visit_table_in(spark, str(tmp_path))
     early = {name: history[name].where(F.col("bus_dat") < date(2015, 1, 1)) for name in HISTORY_TABLES}

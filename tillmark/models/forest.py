@@ -19,6 +19,8 @@ TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Forest:
+    """Fitted trees, and the feature columns in the order in which they know them."""
+
     features: Sequence[str]
     trees: RandomForestClassificationModel
 

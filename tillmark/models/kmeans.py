@@ -39,7 +39,9 @@ class KMeans:
     inertia: float
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], key: Sequence[str], k: int, starts: int, seed: int = 0):
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], key: Sequence[str], k: int, starts: int, seed: int = 0
+    ) -> KMeans:
         """The best of `starts` runs. There are fewer than k centres only if there are fewer different points."""
         models = _fit_all(df, features, key, [k], starts, seed, FIT_TOLERANCE)
         return models[0] if models else cls(list(features), [], 0.0)
@@ -71,7 +73,9 @@ class KMeans:
         return shares.join(F.broadcast(small_frame(assigned.sparkSession, rows, columns)), name)
 
 
-def elbow_table(df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: int, seed: int):
+def elbow_table(
+    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: int, seed: int
+) -> DataFrame:
     """`k`, `inertia` and `centres` for each number of clusters."""
     rows = ((len(m.centres), m.inertia, m.centres) for m in KMeans.sweep(df, features, key, ks, starts, seed))
     return small_frame(df.sparkSession, rows, "k int, inertia double, centres array<array<double>>")
@@ -134,7 +138,10 @@ def _starting_centres(
     return [coreset.mean[None]] * (1 in ks) + list(different.values())
 
 
-def _run_starts(points: np.ndarray, weights: np.ndarray, runs: list[tuple], batches: Iterator[pa.RecordBatch]):
+def _run_starts(
+    points: np.ndarray, weights: np.ndarray, runs: list[tuple], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's share of the `runs`, each a triple of k, seed and start number, taken to convergence on the coreset."""
     for run in (runs[number] for batch in batches for number in batch["id"].to_pylist()):
         centres = moved = _spread_out_seeds(points, weights, run[0], np.random.default_rng(run))
         for _ in range(MAX_STEPS):

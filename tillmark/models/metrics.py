@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import rounded_percent
@@ -65,7 +65,7 @@ def score(counts: np.ndarray, metric: str) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def _percent(metric: str):
+def _percent(metric: str) -> Column:
     """A metric in percent, rounded half up to two places; 0 for a zero divisor."""
     part, whole = (" + ".join(f"{w} * {name}" for w, name in zip(weights, COUNTS) if w) for weights in SCORES[metric])
     return F.coalesce(rounded_percent(part, whole), F.expr("0.00"))

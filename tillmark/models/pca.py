@@ -64,6 +64,7 @@ class Components:
 
 
 def score_columns(count: int) -> list[str]:
+    """The names of the first `count` score columns."""
     return [f"pc{no}" for no in range(1, count + 1)]
 
 

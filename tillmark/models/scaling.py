@@ -23,6 +23,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Scaler:
+        """One scan. Fit on the training rows, and transform the test rows with the same numbers."""
         moments = column_moments(df, features)
         deviations = np.where(moments.variances > 0, np.sqrt(moments.variances), 1.0)
         return cls(list(features), moments.means.tolist(), deviations.tolist())
@@ -40,5 +41,6 @@ class Scaler:
         return [value * deviation + mean for value, mean, deviation in zip(point, self.means, self.deviations)]
 
     def table(self, spark: SparkSession) -> DataFrame:
+        """Each `feature` with its `mean` and `deviation`."""
         rows = zip(self.features, self.means, self.deviations)
         return small_frame(spark, rows, "feature string, mean double, deviation double")

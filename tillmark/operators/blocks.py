@@ -1,4 +1,4 @@
-"""Matrix work inside tasks: sums over Arrow batches, and pairs of bounded tiles."""
+"""Arrow batches as matrices inside the tasks, and sums over them."""
 
 from __future__ import annotations
 
@@ -8,16 +8,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillmark.functions.sql import constant_array, quoted
+from pyspark.sql import DataFrame
 
 # The most partial sums that are added up in one place.
 FAN_IN = 64
-MIN_TILE_ROWS = 256
-TASKS_PER_CORE = 16
 
 
 def matrix(rows: pa.RecordBatch | pa.Table, column: str, width: int) -> np.ndarray:
@@ -49,80 +43,7 @@ def sum_over_batches(
     return sum((np.frombuffer(row.total).reshape(shape) for row in sums.collect()), np.zeros(shape))
 
 
-def pair_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-    left_rows: int,
-    right_rows: int,
-) -> DataFrame:
-    """Let every left row meet every right row of its `cell` once, inside `work`; no pair ever becomes a row.
-
-    Both sides have an int `cell` from a bounded range and a long `salt` that is spread evenly. A cell's
-    sides are cut by salt into shards of about `left_rows` and `right_rows`, and each pair of shards is
-    one tile, so a crowded cell becomes many tasks of the usual size. `work` sees left rows with
-    `right_shard`, the number of the shard they are meeting, and is called even if the right side is empty.
-    """
-    spark = left.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    sides = left.selectExpr("cell", "true AS is_left").union(right.selectExpr("cell", "false"))
-    sizes = sides.groupBy("cell").agg(F.expr("count_if(is_left)"), F.expr("count_if(NOT is_left)")).collect()
-    left_rows = min(left_rows, max(MIN_TILE_ROWS, math.ceil(sum(size[1] for size in sizes) / cores)))
-
-    counts = np.zeros((2, 1 + max((cell for cell, _, _ in sizes), default=0)), int)
-    for cell, lefts, rights in sizes:
-        counts[:, cell] = math.ceil(lefts / left_rows), max(1, math.ceil(rights / right_rows))
-    *first_tiles, tiles = np.cumulative_sum(counts.prod(axis=0), include_initial=True).tolist()
-    layout = {"first_tile": first_tiles, "left_shards": counts[0], "right_shards": counts[1]}
-    layout_of_cell = [f"{constant_array(values, 'long')}[cell] AS {name}" for name, values in layout.items()]
-    tasks = max(1, min(tiles, TASKS_PER_CORE * cores))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
-        shards = rows.selectExpr("*", *layout_of_cell).selectExpr(
-            "*",
-            f"pmod(salt, {own}_shards) AS {own}_shard",
-            f"explode(if(left_shards > 0, sequence(0L, {other}_shards - 1), NULL)) AS {other}_shard",
-        )
-        placed = shards.selectExpr(
-            *(quoted(name) for name in rows.columns if name not in ("cell", "salt")),
-            "right_shard",
-            "first_tile + left_shard * right_shards + right_shard AS tile",
-            f"int(tile % {tasks}) AS task",
-        )
-        return placed.toDF(*placed.columns).repartitionById(tasks, "task").groupBy("task", "tile")
-
-    paired = tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
-    return paired.applyInArrow(lambda lefts, rights: work(lefts, rights), schema)
-
-
-def mutual_tiles(
-    rows: DataFrame, count: int, work: Callable[[list[pa.Table]], pa.Table], schema: StructType, shard_rows: int
-) -> DataFrame:
-    """Let each of `count` rows meet every other once, inside `work`; no pair ever becomes a row.
-
-    Rows are cut by their long `salt` into shards of at most about `shard_rows`. `work` is called with each
-    shard alone and with each unordered pair of shards, which halves the cost of a symmetric measure.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, math.ceil(count / shard_rows), min(count // MIN_TILE_ROWS, math.isqrt(4 * cores)))
-    tasks = min(shards * (shards + 1) // 2, TASKS_PER_CORE * cores)
-    placed = rows.selectExpr("*", f"pmod(salt, {shards}) AS shard", f"explode(sequence(0L, {shards - 1})) AS partner")
-    placed = placed.selectExpr(
-        "* EXCEPT (salt, shard, partner)",
-        "sign(shard - partner) AS side",
-        "greatest(shard, partner) * (greatest(shard, partner) + 1) div 2 + least(shard, partner) AS tile",
-        f"int(tile % {tasks}) AS task",
-    )
-
-    def by_shard(tile):
-        side = tile["side"].to_numpy()
-        return work([tile.filter(side < 0), tile.filter(side > 0)] if side.any() else [tile])
-
-    return placed.repartitionById(tasks, "task").groupBy("task", "tile").applyInArrow(by_shard, schema)
-
-
-def _task_sum(statistic: Callable, shape: tuple[int, ...], batches: Iterator[pa.RecordBatch]):
+def _task_sum(statistic: Callable, shape: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(shape)
     for batch in batches:
         if batch.num_rows:

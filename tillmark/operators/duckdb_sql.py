@@ -12,6 +12,7 @@ def long_form(rows: str, keep: str, columns: Sequence[str]) -> str:
 
 
 def described(rows: str, columns: Sequence[str], by: str | None = None) -> str:
+    """The statistics of `describe`, per value of the column `by` if one is given."""
     return f"""
 SELECT {f"{by}, " if by else ""}column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value
@@ -19,12 +20,14 @@ FROM ({long_form(rows, by or "0", columns)}) GROUP BY ALL"""
 
 
 def transposed_sample(rows: str, key: str, columns: Sequence[str], count: int) -> str:
+    """The rows that `sample_rows` draws, with one row per column."""
     drawn = f"SELECT *, row_number() OVER (ORDER BY md5(concat_ws(':', 'sample', {key}))) AS place FROM ({rows})"
     values = ", ".join(f"max(x) FILTER (place = {place}) AS value_{place}" for place in range(1, count + 1))
     return f"SELECT column_name, {values} FROM ({long_form(drawn, 'place', columns)}) GROUP BY column_name"
 
 
 def correlations(rows: str, key: str, columns: Sequence[str]) -> str:
+    """The pairs of `correlation_matrix`, by joining the cells of each row with each other."""
     return f"""
 WITH cells AS ({long_form(rows, key, columns)})
 SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS n,

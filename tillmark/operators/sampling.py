@@ -86,7 +86,9 @@ def split_seeds(seed: int, splits: int) -> list[str]:
     return [f"{seed}:{split_no}" for split_no in range(splits)]
 
 
-def repeated_splits(df: DataFrame, key: Sequence[str], splits: int = 10, share: float = 0.25, seed: int = 0):
+def repeated_splits(
+    df: DataFrame, key: Sequence[str], splits: int = 10, share: float = 0.25, seed: int = 0
+) -> DataFrame:
     """One row per key and `split_no` with `held_out`. A row may be held out in several splits or in none."""
     flags = held_out_flags(df, key, split_seeds(seed, splits), share)
     return df.select(*key, F.posexplode(F.array(*flags)).alias("split_no", "held_out"))

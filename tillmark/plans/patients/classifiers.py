@@ -41,6 +41,7 @@ def bayes_on_diagnosis(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
 def coefficient_table(
     spark: SparkSession, settings: Sequence[logistic.Setting], models: Sequence[logistic.LogisticModel]
 ) -> DataFrame:
+    """One row per model and term, with its coefficient and odds ratio."""
     rows = ((s.penalty, s.class_weight, *term) for s, model in zip(settings, models) for term in model.terms())
     table = small_frame(spark, rows, "penalty string, class_weight string, term string, coefficient double")
     return table.withColumn("odds_ratio", F.exp("coefficient"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.calendar import clock_parts
-from tillmark.functions.sql import named, pick
+from tillmark.functions.sql import named, pick, with_expressions
 from tillmark.operators.sampling import hold_out
 from tillmark.plans.retail.baskets import FOOD_LINES, OUTLET_TYPES, visits_and_baskets
 from tillmark.plans.retail.scope import TICKET, VISIT, Scope
@@ -18,6 +18,8 @@ from tillmark.sources.published import Output
 from tillmark.sources.tables import Tables
 
 LABEL = "will_return"
+# The seed of every random draw in the study.
+SEED = 7
 FEATURE_TYPES = {
     "ticket_time": "double",
     "prior_visits": "int",
@@ -45,11 +47,11 @@ FEATURES = list(FEATURE_TYPES)
 FILE_TYPES = {"customer_key": "bigint", "visit_number": "int", **FEATURE_TYPES, LABEL: "boolean"}
 FEATURE_ROWS_PER_FILE = 25_000
 
-MONTH = ["ticket_year", "ticket_month"]
+MONTH = {"ticket_year": "year(ticket_date)", "ticket_month": "month(ticket_date)"}
 SPEND_KINDS = ("retail", "qsr")
-# The station group of the checkout lanes, as opposed to counters, tables and kiosks.
-FRONT_END = "Front End"
-BASKET_TRAITS = {
+# The features that follow from a visit's own row. 'Front End' is the station group of the checkout lanes.
+ROW_FEATURES = {
+    "is_front_end": "station_group <=> 'Front End'",
     "bought_produce": "produce_lines > 0",
     "total_lines": "sale_lines + return_lines",
     "product_variety": "try_divide(unique_items, sale_lines + return_lines)",
@@ -63,8 +65,7 @@ def mean_monthly_spend(visits: DataFrame) -> DataFrame:
         spenders = f"count_if(net_{kind}_amount != 0)"
         summary[f"{kind}_visits"] = spenders
         summary[f"avg_{kind}"] = f"try_divide(double(sum(net_{kind}_amount)), {spenders})"
-    months = visits.groupBy(*named({"ticket_year": "year(ticket_date)", "ticket_month": "month(ticket_date)"}))
-    return months.agg(*named(summary)).where("retail_visits + qsr_visits > 0")
+    return visits.groupBy(*named(MONTH)).agg(*named(summary)).where("retail_visits + qsr_visits > 0")
 
 
 def in_opening_hours(visits: DataFrame) -> DataFrame:
@@ -72,20 +73,25 @@ def in_opening_hours(visits: DataFrame) -> DataFrame:
     return with_calendar(visits, "ticket_date", *clock_parts("ticket_time")).where("open_hours")
 
 
+def with_row_features(visits: DataFrame, *names: str) -> DataFrame:
+    """Add some of the `ROW_FEATURES`."""
+    return with_expressions(visits, {name: ROW_FEATURES[name] for name in names})
+
+
+def with_relative_spend(visits: DataFrame) -> DataFrame:
+    """Add each kind of spend as a multiple of its month's mean. Reads `visits` twice, and broadcasts a row a month."""
+    ratios = {f"{kind}_spend_cnt": f"try_divide(double(net_{kind}_amount), avg_{kind})" for kind in SPEND_KINDS}
+    with_means = with_expressions(visits, MONTH).join(F.broadcast(mean_monthly_spend(visits)), list(MONTH), "left")
+    return with_expressions(with_means, ratios)
+
+
 def build_features(visits: DataFrame, hourly_counts: DataFrame) -> DataFrame:
-    """Key, `FEATURES` and label of the visits within opening hours. Reads `visits` twice, for the monthly means.
+    """Key, `FEATURES` and label of the visits within opening hours, without shuffling them.
 
-    Means and counts have one row per month and per hour of the analysed window, however many visits
-    there are, so they are broadcast and the visits are not shuffled.
+    The counts have at most 24 rows per analysed day, however many tickets there are, so they are broadcast.
     """
-    joined = (
-        in_opening_hours(visits)
-        .join(F.broadcast(mean_monthly_spend(visits)), MONTH, "left")
-        .join(F.broadcast(hourly_counts), HOUR, "left")
-    )
-    relative_spend = {f"{kind}_spend_cnt": f"try_divide(double(net_{kind}_amount), avg_{kind})" for kind in SPEND_KINDS}
-    derived = {**BASKET_TRAITS, **relative_spend, "is_front_end": f"station_group <=> '{FRONT_END}'"}
-    return joined.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in FILE_TYPES))
+    described = with_row_features(in_opening_hours(with_relative_spend(visits)), *ROW_FEATURES)
+    return pick(described.join(F.broadcast(hourly_counts), HOUR, "left"), FILE_TYPES)
 
 
 def features_from_history(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
@@ -107,14 +113,12 @@ def export_features(visit_export: Output, hourly_export: Output, target: Output,
 
 
 def read_features(export: Output) -> DataFrame:
+    """All published feature files as one table."""
     return read_csv(export.spark, export.folder(), ", ".join(f"{name} {kind}" for name, kind in FILE_TYPES.items()))
 
 
-def build_model_set(features: DataFrame, columns: list[str] = FEATURES, seed: int = 7) -> DataFrame:
-    """Evening and Sunday visits with `columns` as doubles, null as 0, and `is_test` for a quarter. Materialized.
-
-    People who shop on a working day behave so differently that the models leave them out.
-    """
+def build_model_set(features: DataFrame, columns: list[str] = FEATURES, seed: int = SEED) -> DataFrame:
+    """Evening and Sunday visits with `columns` as doubles, null as 0, and `is_test` for a quarter. Materialized."""
     numeric = [f"coalesce(double({name}), 0D) AS {name}" for name in columns]
     rows = materialize_evenly(features.where(OFF_HOURS).selectExpr(*VISIT, *numeric, LABEL), VISIT)
     return pick(hold_out(rows, VISIT, seed=seed), [*VISIT, "is_test", *columns, LABEL])

@@ -12,16 +12,17 @@ from tillmark.operators.profiling import describe, transpose_head
 from tillmark.operators.rates import Cut, binned_rates, rate_table
 from tillmark.operators.sampling import sample_rows
 from tillmark.plans.retail.features import (
-    BASKET_TRAITS,
     FEATURES,
     LABEL,
     features_from_history,
     in_opening_hours,
     monthly_spend_means,
     visits_with_totals,
+    with_row_features,
 )
 from tillmark.plans.retail.payments import identify_holders
 from tillmark.plans.retail.scope import CUSTOMER, STORE, VISIT, Scope
+from tillmark.plans.retail.visit_table import build_visit_table
 from tillmark.plans.retail.visits import build_visits
 from tillmark.runtime import materialize
 from tillmark.sources.tables import Tables, read_table
@@ -62,7 +63,7 @@ def overall_repeat_rates(spark: SparkSession, data_dir: str, scope: Scope = Scop
 def repeat_business_report(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Return rates by weekday and by produce purchase, in and outside business hours, and by returned bags."""
     visits = in_opening_hours(visits_with_totals(spark, data_dir, scope, ["produce_lines", "returned_bags"]))
-    visits = visits.withColumn("bought_produce", F.expr(BASKET_TRAITS["bought_produce"]))
+    visits = with_row_features(visits, "bought_produce")
     rows = (f"struct('{part}', '{name}', if({SEGMENTS[part]}, int({name}), NULL))" for part, name in RATE_TABLES)
     listed = visits.selectExpr(LABEL, f"inline(array({', '.join(rows)})) AS (segment, feature, feature_value)")
     return rate_table(listed, ["feature_value"], LABEL, within=["segment", "feature"]).selectExpr(
@@ -80,7 +81,8 @@ def repeat_business_report(spark: SparkSession, data_dir: str, scope: Scope = Sc
 
 def repeat_rate_by_bin(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Return rates over equal-width bins of best-seller lines, basket variety, season and time of day."""
-    features = features_from_history(spark, data_dir, scope)
+    visit_table = build_visit_table(Tables(spark, data_dir), scope)
+    features = with_row_features(in_opening_hours(visit_table), "product_variety")
     visits = materialize(pick(features, [LABEL, "biz_hours", *dict.fromkeys(name for _, name, _ in BINNED_TABLES)]))
     cuts = [
         Cut((segment, name), F.expr(f"if({SEGMENTS[segment]}, {name}, NULL)"), bins)

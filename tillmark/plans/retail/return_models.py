@@ -16,9 +16,9 @@ from tillmark.models.kmeans import KMeans
 from tillmark.models.metrics import confusion_by_model, with_scores
 from tillmark.models.scaling import Scaler
 from tillmark.models.validation import Trials, best_setting
-from tillmark.plans.retail.features import FEATURES, LABEL, off_hours_model_set
+from tillmark.plans.retail.features import FEATURES, LABEL, SEED, off_hours_model_set
 from tillmark.plans.retail.scope import VISIT, Scope
-from tillmark.plans.retail.segments import SEED, Segmentation
+from tillmark.plans.retail.segments import Segmentation
 from tillmark.runtime import concurrently, output_folder, small_frame
 from tillmark.sources.files import Folder
 from tillmark.sources.published import Output, store
@@ -50,6 +50,8 @@ class ReturnModel:
         return cls(segmentation, Forest.load(f"{folder}/forest", saved["inputs"]))
 
     def save(self, target: Output) -> None:
+        """Publish scaling, centres and forest as one version, so that a reader never gets a mix."""
+
         def write(folder: str) -> None:
             self.forest.save(f"{folder}/forest")
             saved = {**asdict(self.segmentation), "inputs": self.forest.features}
@@ -58,18 +60,22 @@ class ReturnModel:
         target.publish(write)
 
     def transform(self, visits: DataFrame) -> DataFrame:
+        """Add the segment, and the `probability` and `prediction` of a return, to rows of the model set."""
         return self.forest.transform(self.segmentation.transform(visits))
 
 
 def fit_forest(segmented: DataFrame) -> Forest:
+    """The return forest, from training visits that have their `segment`."""
     return Forest.fit(segmented, INPUTS, LABEL, TREES, SEED)
 
 
 def fit_lasso(segmented: DataFrame, setting: logistic.Setting = SELECTING_LASSO) -> logistic.LogisticModel:
+    """A lasso on the unscaled inputs, from training visits that have their `segment`."""
     return logistic.fit(segmented, INPUTS, LABEL, [setting])[0]
 
 
 def coefficient_table(spark: SparkSession, model: logistic.LogisticModel) -> DataFrame:
+    """One row per term, `selected` unless the penalty has driven its coefficient to 0."""
     rows = ((term, value, value != 0) for term, value in model.terms())
     return small_frame(spark, rows, "term string, coefficient double, selected boolean")
 

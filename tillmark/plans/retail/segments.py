@@ -10,8 +10,13 @@ from tillmark.functions.sql import pick
 from tillmark.models.kmeans import KMeans, elbow_table
 from tillmark.models.scaling import Scaler
 from tillmark.models.silhouette import estimate_silhouettes
-from tillmark.plans.retail.features import LABEL, build_model_set, features_from_history
-from tillmark.plans.retail.scope import VISIT, Scope
+from tillmark.plans.retail import features
+from tillmark.plans.retail.baskets import OUTLET_TYPES
+from tillmark.plans.retail.features import LABEL, SEED
+from tillmark.plans.retail.payments import with_station_group
+from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, VISIT, Scope
+from tillmark.runtime import materialize
+from tillmark.sources.tables import read_table
 
 # The features that segments are told apart by: loyalty, size and breadth of the basket, and where it was bought.
 SEGMENT_FEATURES = [
@@ -25,7 +30,7 @@ SEGMENT_FEATURES = [
     "qsr_spend_cnt",
 ]
 SCALED_FEATURES = [f"scaled_{name}" for name in SEGMENT_FEATURES]
-SEGMENTS, STARTS, SEED = 3, 100, 7
+SEGMENTS, STARTS = 3, 100
 
 
 @dataclass(frozen=True)
@@ -52,8 +57,13 @@ class Segmentation:
 
 
 def segment_rows(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    """The model set with just the segment features."""
-    return build_model_set(features_from_history(spark, data_dir, scope), SEGMENT_FEATURES)
+    """The model set with just the segment features, which need neither best sellers nor store traffic."""
+    totals = ["net_amount", *OUTLET_TYPES, "unique_items", "unique_categories", "produce_lines"]
+    visits = features.visits_with_totals(spark, data_dir, scope, totals)
+    visits = with_station_group(visits, read_table(spark, data_dir, "pos_stations"))
+    visits = features.with_relative_spend(materialize(visits.drop(*PAYMENT, *CUSTOMER)))
+    visits = features.with_row_features(features.in_opening_hours(visits), "bought_produce", "is_front_end")
+    return features.build_model_set(visits, SEGMENT_FEATURES)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

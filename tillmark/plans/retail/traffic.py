@@ -36,14 +36,17 @@ def count_hourly_tickets(tickets: DataFrame, scope: Scope) -> DataFrame:
 
 
 def hourly_counts_in(spark: SparkSession, output_dir: str) -> Output:
+    """The CSV export of one store's hourly counts in an output folder."""
     return Output(spark, f"{output_dir}/hourly_ticket_counts")
 
 
 def export_hourly_counts(tickets: DataFrame, scope: Scope, target: Output, label: str = "run") -> None:
+    """Publish the result of the stored query as CSV, in place of the last one."""
     target.publish(lambda folder: write_csv(count_hourly_tickets(tickets, scope), folder), label)
 
 
 def read_hourly_counts(export: Output) -> DataFrame:
+    """The exported counts, with columns named by position, whatever the stored query calls them."""
     return read_csv(export.spark, export.folder(), HOURLY_SCHEMA, by_position=True)
 
 
@@ -55,6 +58,7 @@ def count_store_hours(tickets: DataFrame) -> DataFrame:
 
 
 def merged_counts_in(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table of all stores' hourly counts, which deliveries are merged into, in an output folder."""
     schema = f"{STORE_HOURLY_SCHEMA}, first_batch int, last_batch int"
     return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR)
 

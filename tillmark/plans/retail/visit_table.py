@@ -36,10 +36,12 @@ def build_visit_table(tables: Tables, scope: Scope) -> DataFrame:
 
 
 def visit_table_in(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The stored visit table in an output folder."""
     return StoredTable(spark, f"{output_dir}/customer_visit_table", VISIT_TABLE_SCHEMA, PAYMENT)
 
 
 def visit_export_in(spark: SparkSession, output_dir: str) -> Output:
+    """The CSV export of the visit table in an output folder."""
     return Output(spark, f"{output_dir}/visit_extract_export")
 
 
@@ -68,6 +70,7 @@ def export_visits(source: StoredTable, target: Output, label: str = "run") -> No
 
 
 def read_visit_export(export: Output) -> DataFrame:
+    """All files of the export as one table."""
     schema = StructType([field for field in StructType.fromDDL(VISIT_TABLE_SCHEMA) if field.name not in NOT_EXPORTED])
     return read_csv(export.spark, export.folder(), schema)
 

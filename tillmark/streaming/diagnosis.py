@@ -45,10 +45,12 @@ class DiagnosisModel:
         target.publish(lambda folder: Folder(target.spark, folder).write_text("model.json", json.dumps(asdict(self))))
 
     def transform(self, screenings: DataFrame) -> DataFrame:
+        """Add the `probability` and `prediction` of a positive diagnosis."""
         return self.classifier.transform(self.scaler.transform(fill_values(measured(screenings), self.medians)))
 
 
 def quarantine_in(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table of malformed lines in an output folder."""
     return StoredTable(spark, f"{output_dir}/live_patient_quarantine", QUARANTINE_SCHEMA, LINE_KEY)
 
 

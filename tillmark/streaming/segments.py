@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillmark.models.kmeans import KMeans, cluster_sums
 from tillmark.models.scaling import Scaler
+from tillmark.plans.retail.features import SEED
 from tillmark.plans.retail.scope import VISIT
-from tillmark.plans.retail.segments import SEED, SEGMENT_FEATURES, SEGMENTS, STARTS
+from tillmark.plans.retail.segments import SEGMENT_FEATURES, SEGMENTS, STARTS
 from tillmark.runtime import materialize, small_frame
 from tillmark.sources.published import StoredTable
 from tillmark.streaming.sink import LiveTable, keep_current
