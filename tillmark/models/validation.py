@@ -78,6 +78,9 @@ class Trials:
     def __len__(self) -> int:
         return self.splits * len(self.fit_rows)
 
+    def rows_fitted(self, trial: int) -> int:
+        return self.fit_rows[trial % len(self.fit_rows)]
+
     def outcomes(
         self, predict: Callable[[int, np.ndarray], np.ndarray], settings: int, sides: Sequence[str] = (HELD_OUT,)
     ) -> np.ndarray:
