@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task functions travel with the job, so executors need numpy and pyarrow but not this package.
+# Task functions travel with the job, so executors need the dependencies but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

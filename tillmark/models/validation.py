@@ -23,6 +23,7 @@ from tillmark.runtime import materialize
 
 MAX_TRIALS = 63
 HELD_OUT, FITTED = "held_out_in", "fitted_in"
+# The shares of a split's fitting rows at which a learning curve is measured.
 CURVE_SIZES = (0.1, 0.325, 0.55, 0.775, 1.0)
 CURVE_COLUMNS = "size_no int, metric string, fit_rows bigint, train_score double, cv_score double"
 

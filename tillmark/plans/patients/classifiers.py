@@ -19,6 +19,7 @@ from tillmark.plans.patients.preparation import ModelInput, prepare, train_test_
 from tillmark.runtime import concurrently, output_folder, small_frame
 from tillmark.sources.published import store
 
+# The voters of the nearest-neighbour classifier, and the trees of the forest.
 NEIGHBORS, TREES = 9, 40
 # Skipping cells beyond this share of the search radius saves most of the work and few of the neighbours.
 APPROXIMATE_REACH = 0.6

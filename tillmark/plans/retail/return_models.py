@@ -27,6 +27,7 @@ INPUTS = [*FEATURES, "segment"]
 TREES = 30
 # So strong a penalty that only features that clearly matter keep a coefficient.
 SELECTING_LASSO = logistic.Setting("lasso", 0.001, "balanced")
+# The values of C that the grid search tries.
 GRID_STRENGTHS = np.linspace(1e-6, 1e6, 5).tolist()
 
 

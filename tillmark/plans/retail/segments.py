@@ -30,6 +30,7 @@ SEGMENT_FEATURES = [
     "qsr_spend_cnt",
 ]
 SCALED_FEATURES = [f"scaled_{name}" for name in SEGMENT_FEATURES]
+# The number of segments, and the k-means starts to choose them from.
 SEGMENTS, STARTS = 3, 100
 
 
