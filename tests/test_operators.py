@@ -62,10 +62,10 @@ def test_order_statistics_of_difficult_columns(spark):
         "holes": draw.choice([NAN, INF, -INF, 3, 4, 1.7e308, -1.7e308], 900),
     }
     df = spark.createDataFrame(pd.DataFrame(columns))
-    for name, found in order_statistics(df, list(columns), lambda n: [1, n // 3, n // 2, n]).items():
+    for name, found in order_statistics(df, list(columns), ["1", "n div 3", "n div 2", "n"]).items():
         ordered = np.sort(columns[name][np.isfinite(columns[name])])
-        assert found.count == len(ordered) and len(found.at) == 4
-        assert all(ranked.value == ordered[rank - 1] for rank, ranked in found.at.items()), name
+        n = len(ordered)
+        assert [ranked[:3] for ranked in found] == [(n, rank, ordered[rank - 1]) for rank in (1, n // 3, n // 2, n)]
     assert column_medians(df.where("false"), ["tied"]) == {"tied": None}
 
 

@@ -105,6 +105,15 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path,
     assert table.has("step-1") and table.has("compaction") and not table.has("step-6")
 
 
+def test_appends_are_merged_without_rewriting_older_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), "id int")
+    for step in range(5):
+        table.append(spark.range(step, step + 1))
+    assert tuples(table.read()) == [(step,) for step in range(5)]
+    assert [len(table.record()[part]) for part in ("folders", "recent")] == [2, 1]
+
+
 def test_database_extract_is_the_same_for_any_number_of_readers(spark, mixed, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     database = Database("jdbc:derby:memory:extract;create=true")

@@ -6,7 +6,6 @@ which trials it is fitted and in which it is held out, so one scan serves all tr
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -54,13 +53,12 @@ class Trials:
         if splits * len(sizes) > MAX_TRIALS:
             raise ValueError(f"splits times sizes may not exceed {MAX_TRIALS}")
 
-        def ends(total: int) -> list[int]:
-            held_out = math.ceil(exact_share(total, share))
-            parts = (max(1, math.floor(exact_share(total - held_out, size))) for size in sizes)
-            return [held_out, *(min(total, held_out + part) for part in parts)]
-
+        held_count = f"ceil({exact_share(share)})"
+        parts = (f"greatest(1, floor({exact_share(size, f'n - {held_count}')}))" for size in sizes)
+        counts = [held_count, *(f"least(n, {held_count} + {part})" for part in parts)]
         seeds = split_seeds(seed, splits)
-        total, limits = shuffle_limits(df, key, seeds, ends, share)
+        total, (held_out, *size_ends), limits = shuffle_limits(df, key, seeds, counts, near=share)
+
         held_out_when, fitted_when = [], []
         for split, (held_limit, *size_limits) in enumerate(limits):
             for size_limit in size_limits:
@@ -73,7 +71,6 @@ class Trials:
             f"{_mask(held_out_when)} AS {HELD_OUT}",
             f"{_mask(fitted_when)} AS {FITTED}",
         )
-        held_out, *size_ends = ends(total)
         return cls(materialize(rows), list(features), total, splits, [end - held_out for end in size_ends])
 
     def __len__(self) -> int:

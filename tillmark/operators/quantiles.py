@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.sql import as_double, named, quoted
+from tillmark.functions.sql import as_double, literal, named, quoted
 from tillmark.operators.ordering import sequence
-from tillmark.operators.selection import ColumnRanks, order_statistics
+from tillmark.operators.selection import Ranked, order_statistics
 
 # The rank of an approximate quantile is off by at most one in this many values.
 SKETCH_ACCURACY = 10_000
@@ -27,17 +26,14 @@ def column_quantiles(
         sketched = df.selectExpr(*(approximate_quantiles(as_double(name), fractions) for name in columns)).first()
         return {name: values or nothing for name, values in zip(columns, sketched)}
 
-    def ranks_beside(count: int) -> list[int]:
-        return [side(fraction * (count - 1)) + 1 for fraction in fractions for side in (math.floor, math.ceil)]
-
-    def interpolated(found: ColumnRanks, fraction: float) -> float:
-        place = fraction * (found.count - 1)
-        below, above = found.at[math.floor(place) + 1].value, found.at[math.ceil(place) + 1].value
-        return below if below == above else below * (1 - place % 1) + above * (place % 1)
+    def interpolated(fraction: float, below: Ranked, above: Ranked) -> float:
+        part = fraction * (below.n - 1) % 1
+        return below.value if below.value == above.value else below.value * (1 - part) + above.value * part
 
+    beside = [f"{side}({literal(fraction)} * (n - 1)) + 1" for fraction in fractions for side in ("floor", "ceil")]
     return {
-        name: [interpolated(found, fraction) for fraction in fractions] if found.count else nothing
-        for name, found in order_statistics(df, columns, ranks_beside).items()
+        name: list(map(interpolated, fractions, found[::2], found[1::2])) or nothing
+        for name, found in order_statistics(df, columns, beside).items()
     }
 
 

@@ -7,9 +7,9 @@ without sorting: an order statistic gives the digest where they end, and a compa
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,14 @@ DIGEST_DIGITS = 32
 LEADING_DIGITS = 13
 
 
+class Limits(NamedTuple):
+    """Of `total` rows, exactly `counts[i]` have a digest of at most `digests[seed number][i]`."""
+
+    total: int
+    counts: list[int]
+    digests: list[list[str]]
+
+
 def digest(key: Sequence[str], seed: int | str) -> Column:
     """A row's place in the shuffle of a seed, as lower-case hex text."""
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *key))
@@ -31,9 +39,9 @@ def uniform(key: Sequence[str], seed: int | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(str(seed)), *key), 11) / float(2**53)
 
 
-def exact_share(count: int, share: float) -> Fraction:
-    """share * count without binary rounding, so that 0.1 of 30 is 3 and nothing beside it."""
-    return Fraction(str(share)) * count
+def exact_share(share: float, count: str = "n") -> str:
+    """Expression for share * count in decimal arithmetic, where 0.1 of 30 is 3 and nothing beside it."""
+    return f"{Decimal(str(share)):f} * ({count})"
 
 
 def sample_rows(df: DataFrame, count: int, key: Sequence[str], seed: int | str = "sample") -> DataFrame:
@@ -42,9 +50,9 @@ def sample_rows(df: DataFrame, count: int, key: Sequence[str], seed: int | str =
 
 
 def shuffle_limits(
-    df: DataFrame, key: Sequence[str], seeds: Sequence[int | str], counts: Callable[[int], Sequence[int]], near: float
-) -> tuple[int, list[list[str]]]:
-    """The row count n and, per seed and m in `counts(n)`, a text that exactly m digests do not exceed.
+    df: DataFrame, key: Sequence[str], seeds: Sequence[int | str], counts: Sequence[str], near: float
+) -> Limits:
+    """Where the first rows of each seed's shuffle end; `counts` are expressions from 1 to `n`, the number of rows.
 
     The search looks closest at the share `near` of the rows and mostly finds a limit there in one scan.
     """
@@ -62,17 +70,17 @@ def shuffle_limits(
         alike = df.select(digest(key, seed).alias("digest")).where(F.col("digest").startswith(leading))
         return alike.orderBy("digest").offset(ranked.cuts_ties_at - 1).first()[0]
 
-    total = found[0].count
-    return total, [
-        [limit(seed, ranks.at[count]) if total else "" for count in counts(total)] for seed, ranks in zip(seeds, found)
-    ]
+    if not found[0]:
+        return Limits(0, [0] * len(counts), [[""] * len(counts) for _ in seeds])
+    digests = [[limit(seed, ranked) for ranked in own] for seed, own in zip(seeds, found)]
+    return Limits(found[0][0].n, [ranked.rank for ranked in found[0]], digests)
 
 
 def held_out_flags(df: DataFrame, key: Sequence[str], seeds: Sequence[int | str], share: float) -> list[Column]:
     """Per seed, a condition that holds for exactly `share` of the rows of `df`, rounded up. Keys must be unique."""
     if not 0 < share < 1:
         raise ValueError(f"the held-out share must lie between 0 and 1: {share}")
-    _, limits = shuffle_limits(df, key, seeds, lambda total: [math.ceil(exact_share(total, share))], share)
+    limits = shuffle_limits(df, key, seeds, [f"ceil({exact_share(share)})"], near=share).digests
     return [digest(key, seed) <= limit for seed, (limit,) in zip(seeds, limits)]
 
 

@@ -1,20 +1,17 @@
 """Exact order statistics of whole columns, without sorting or shuffling their values.
 
-One scan counts each column into buckets and notes every bucket's lowest and highest value. That settles
-a rank which falls on the end of a bucket or in a bucket of equal values, however large. For any other
-rank the next scan cuts only its bucket finer. Each scan narrows the range some thousand times, and only
-bucket counts, a bounded number per column, leave the tasks.
+One scan counts each column into a bounded number of buckets and notes every bucket's lowest and highest
+value. Running totals over the buckets show which one holds a rank. That settles a rank which falls on
+the end of its bucket or in a bucket of equal values, however large. For any other rank the next scan
+cuts only its bucket finer, some thousand times. Just one row per column and rank is ever collected.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import named, vector
@@ -22,71 +19,59 @@ from tillmark.runtime import small_frame
 
 # The first scan knows no range, so its buckets are logarithmic: 512 per doubling from 2^-20 to 2^64.
 FIRST_BUCKET = "bigint(sign(value) * 512 * (20 + log2(least(greatest(abs(value), pow(2, -20)), pow(2, 64)))))"
-FINER_BUCKET = "bigint((value * shrink - lo * shrink) / (hi * shrink - lo * shrink) * 4096)"
+FINER_BUCKET = "bigint((value - lo) / (hi - lo) * 4096)"
+# A rank of a column with `n` values: the `place`-th of the `count` values from `lo` to `hi`.
+SEARCH = "column_no int, rank_no int, n long, rank long, place long, count long, lo double, hi double"
 
 
 class Ranked(NamedTuple):
-    """The value at a rank. If later ranks hold it too, `cuts_ties_at` tells how many of its copies reach this rank."""
+    """The `value` at a `rank` among `n`. If later ranks hold it too, `cuts_ties_at` counts its copies up to here."""
 
+    n: int
+    rank: int
     value: float
     cuts_ties_at: int | None
 
 
-@dataclass
-class ColumnRanks:
-    """A column's number of values, and the values at the ranks asked for."""
+def order_statistics(df: DataFrame, columns: Sequence[str], ranks: Sequence[str]) -> dict[str, list[Ranked]]:
+    """Each column's values at `ranks`, expressions from 1 to `n`, its number of finite values; none if n is 0."""
+    values = df.selectExpr(f"posexplode({vector(columns)}) AS (column_no, value)").where("abs(value) < double('inf')")
+    buckets = _buckets(values, ["column_no"], FIRST_BUCKET).withColumnRenamed("total", "n")
+    whole_ranks = ", ".join(f"bigint({rank})" for rank in ranks)
+    wanted = buckets.selectExpr("*", f"posexplode(array({whole_ranks})) AS (rank_no, rank)")
+    searches = _holding_bucket(wanted.withColumn("place", F.col("rank")))
 
-    count: int = 0
-    at: dict[int, Ranked] = field(default_factory=dict)
+    while unsettled := [search for search in searches if not _is_settled(search)]:
+        ranges = small_frame(df.sparkSession, unsettled, SEARCH)
+        inside = values.join(F.broadcast(ranges), "column_no").where("value BETWEEN lo AND hi")
+        finer = _buckets(inside, ["column_no", "rank_no", "n", "rank", "place"], FINER_BUCKET)
+        searches = [*filter(_is_settled, searches), *_holding_bucket(finer)]
 
+    found: dict[str, list[Ranked]] = {name: [] for name in columns}
+    for search in sorted(searches):
+        cut = search.place if search.place < search["count"] else None
+        found[columns[search.column_no]].append(Ranked(search.n, search.rank, search.hi, cut))
+    return found
 
-class _Range(NamedTuple):
-    column_no: int
-    lo: float
-    hi: float
-    values_below: int
 
+def _buckets(values: DataFrame, series: Sequence[str], bucket: str) -> DataFrame:
+    """Each bucket's `count`, `lo` and `hi`, the number of values `below` it, and the `total` of its series."""
+    summary = named({"count": "count(1)", "lo": "min(value)", "hi": "max(value)"})
+    own_series = f"PARTITION BY {', '.join(series)} ORDER BY lo ROWS BETWEEN UNBOUNDED PRECEDING"
+    buckets = values.groupBy(*series, F.expr(bucket).alias("bucket")).agg(*summary)
+    return buckets.selectExpr(
+        "*",
+        f"sum(count) OVER ({own_series} AND CURRENT ROW) - count AS below",
+        f"sum(count) OVER ({own_series} AND UNBOUNDED FOLLOWING) AS total",
+    )
 
-def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
-) -> dict[str, ColumnRanks]:
-    """For each column, its values at the ranks (from 1) that `ranks` names given its number of finite values."""
-    values = df.selectExpr(f"posexplode({vector(columns)}) AS (column_no, value)").where("abs(value) < double('inf')")
-    results = [ColumnRanks() for _ in columns]
-    histograms = _histograms(values.withColumnRenamed("column_no", "range_no"), FIRST_BUCKET, len(columns))
-    wanted = {}
-    for column_no, (result, (_, _, counts)) in enumerate(zip(results, histograms)):
-        result.count = int(counts.sum())
-        wanted[_Range(column_no, -math.inf, math.inf, 0)] = set(ranks(result.count)) if result.count else set()
-
-    while wanted := _settle(wanted, histograms, results):
-        rows = [(no, r.column_no, r.lo, r.hi, 0.5 if math.isinf(r.hi - r.lo) else 1.0) for no, r in enumerate(wanted)]
-        ranges = small_frame(df.sparkSession, rows, "range_no int, column_no int, lo double, hi double, shrink double")
-        inside = values.join(F.broadcast(ranges), "column_no").where("value BETWEEN lo AND hi")
-        histograms = _histograms(inside, FINER_BUCKET, len(wanted))
-    return dict(zip(columns, results))
-
-
-def _histograms(values: DataFrame, bucket: str, ranges: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per range, the lowest value, highest value and count of its buckets, in ascending order."""
-    summary = named({"lowest": "min(value)", "highest": "max(value)", "count": "count(1)"})
-    buckets = values.groupBy("range_no", F.expr(bucket).alias("bucket")).agg(*summary).toArrow().sort_by("lowest")
-    range_no, *parts = (buckets[name].to_numpy() for name in ("range_no", "lowest", "highest", "count"))
-    return [tuple(part[range_no == no] for part in parts) for no in range(ranges)]
-
-
-def _settle(wanted: dict[_Range, set[int]], histograms: list, results: list[ColumnRanks]) -> dict[_Range, set[int]]:
-    """Record the ranks that the histograms decide; return the narrower ranges that hold the others."""
-    narrower: dict[_Range, set[int]] = {}
-    for (searched, ranks), (lowest, highest, counts) in zip(wanted.items(), histograms):
-        last_ranks = searched.values_below + np.cumsum(counts)
-        for rank in ranks:
-            bucket = np.searchsorted(last_ranks, rank)
-            lo, hi, below = float(lowest[bucket]), float(highest[bucket]), int(last_ranks[bucket] - counts[bucket])
-            if rank == last_ranks[bucket]:
-                results[searched.column_no].at[rank] = Ranked(hi, None)
-            elif lo == hi:
-                results[searched.column_no].at[rank] = Ranked(hi, rank - below)
-            else:
-                narrower.setdefault(_Range(searched.column_no, lo, hi, below), set()).add(rank)
-    return narrower
+
+def _holding_bucket(buckets: DataFrame) -> list[Row]:
+    """One `SEARCH` row per rank, narrowed to the bucket that holds its place."""
+    holding = buckets.where("place > below AND place <= below + count")
+    narrowed = holding.selectExpr("column_no", "rank_no", "n", "rank", "place - below AS place", "count", "lo", "hi")
+    return narrowed.collect()
+
+
+def _is_settled(search: Row) -> bool:
+    return search.place == search["count"] or search.lo == search.hi

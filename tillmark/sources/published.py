@@ -50,13 +50,14 @@ class Output:
         return self._records.last_name(f"*.{_checked(label)}.json") is not None
 
     def record(self) -> dict[str, Any]:
-        """What the current version consists of; empty before the first."""
+        """The current version's `folders`, and those of its `recent` additions and upserted `changes`."""
         name = self._records.last_name("*.json")
-        return json.loads(self._records.read_text(name)) if name else {}
+        written = json.loads(self._records.read_text(name)) if name else {}
+        return {"folders": [], "recent": [], "changes": [], **written}
 
     def folder(self) -> str:
         """The folder of an output that `publish` wrote."""
-        folders = self.record().get("folders")
+        folders = self.record()["folders"]
         if not folders:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return f"{self.path}/{folders[0]}"
@@ -64,7 +65,7 @@ class Output:
     def superseded(self) -> list[str]:
         """The folders of earlier and failed writes that the current version does not use, for a retention job."""
         version, record = self.version(), self.record()
-        used = {*record.get("folders", []), *record.get("changes", [])}
+        used = {*record["folders"], *record["recent"], *record["changes"]}
         written = filter(None, map(VERSION_FOLDER.fullmatch, Folder(self.spark, self.path).names("v*")))
         return [f"{self.path}/{name[0]}" for name in written if name[0] not in used and int(name[1]) <= version]
 
@@ -108,8 +109,8 @@ class StoredTable(Output):
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first write. Later writes do not change the frame."""
         record = self.record()
-        base = self._scan(record.get("folders", []), self.schema)
-        if not record.get("changes"):
+        base = self._scan(record["folders"] + record["recent"], self.schema)
+        if not record["changes"]:
             return base
         changes = self._scan(record["changes"], StructType(list(self.schema)).add("_version", "long"))
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
@@ -128,8 +129,12 @@ class StoredTable(Output):
         self.publish(write, label)
 
     def append(self, rows: DataFrame, label: str = "run") -> None:
-        """Add rows whose keys are new to the table."""
-        self._extend("folders", self._declared(rows), label)
+        """Add rows whose keys are new to the table. When recent additions pile up, they are merged into one."""
+        self._extend("recent", self._declared(rows), label)
+        record = self.record()
+        if len(record["recent"]) >= MAX_CHANGE_SETS:
+            merged = self._fill(self._scan(record["recent"], self.schema).write.parquet)
+            self._commit({**record, "folders": [*record["folders"], merged], "recent": []}, "compaction")
 
     def upsert(self, rows: DataFrame, label: str = "run") -> None:
         """Insert `rows`, one per key, over any with the same key. Change sets are folded in when they pile up."""
@@ -148,7 +153,7 @@ class StoredTable(Output):
 
     def _extend(self, part: str, rows: DataFrame, label: str) -> None:
         record = self.record()
-        self._commit({**record, part: [*record.get(part, []), self._fill(rows.write.parquet)]}, label)
+        self._commit({**record, part: [*record[part], self._fill(rows.write.parquet)]}, label)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         types = {quoted(field.name): field.dataType.simpleString() for field in self.schema}
