@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm import decontamination, jaccard_join, line_dedup, mixing, quality_rules, sharding
+from tillmark.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    sharding,
+    token_counts,
+)
 from tillmark.llm.frames import word_count
 from tillmark.llm.tables import read_corpus
 from tillmark.runtime import output_folder
 
 MIX = {"weights": mixing.repeating_weights(5, 2, 1), "scale": 1.5, "max_epochs": 2}
 SHARDS = 64
+MIN_QUALITY = 0.3
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of four fifths of the documents, and score every text."""
+    docs, held_out = _texts(spark, data_dir), _fold(5) == 0
+    model = quality_classifier.fit_quality_classifier(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +56,50 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count each text's tokens and tell how much of it fits 512. The tokenizer's folder defaults to TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_counts.count_tokens(_texts(spark, data_dir), path).select(
+        "doc_id",
+        "n_bytes",
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+        token_counts.chars_within(TOKEN_LIMIT).alias("chars_within_limit"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict that of every text."""
+    held_out = _fold(4) == 2
+    model = language_id.fit_language_model(read_corpus(spark, data_dir).where(~held_out))
+    predicted = language_id.identify_language(_texts(spark, data_dir), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of 150% of all words, with sources weighing 5, 2, 1 in turn and none read more than twice."""
     plan = mixing.plan_mix(read_corpus(spark, data_dir), word_count("text"), **MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets in each text, with counts and a digest of those that the three base rules find."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return secret_scan.find_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        _digest(spelled(of_kind(*base_kinds))).alias("base_sha256"),
+        F.array_join(spelled(F.col("secrets")), ",").alias("spans"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents as 64 shards and return them as stored."""
     placed = sharding.assign_shards(read_corpus(spark, data_dir), SHARDS)
@@ -62,5 +124,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _digest(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)

@@ -61,9 +61,9 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, scale: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+    docs: DataFrame, weights: Weights, scale: float = 1.0, max_epochs: float = 1.0, seed: int = 0, epoch: str = "epoch"
 ) -> DataFrame:
-    """The mix of `plan_mix`, counted in words: one row for each `epoch`, from 0, in which a document is taken.
+    """The mix of `plan_mix`, counted in words: a document's row once per epoch that takes it, numbered in `epoch`.
 
     The text at a source's cut ends with the last word of the budget, and its `n_chars` follows. Documents without
     words add nothing to a mix and are left out.
@@ -71,8 +71,8 @@ def mix_sources(
     name = free_name(docs, "plan")
     plan = F.col(name)
     planned = _with_plan(docs, name, word_count("text"), weights, scale, max_epochs, seed).where(plan.taken > 0)
-    rows = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), ((plan.taken - 1) / plan.size).cast("int"))))
-    words_left = plan.taken - F.col("epoch") * plan.size
+    rows = planned.withColumn(epoch, F.explode(F.sequence(F.lit(0), ((plan.taken - 1) / plan.size).cast("int"))))
+    words_left = plan.taken - F.col(epoch) * plan.size
     pieces = F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*{WORD}"), 0)
     beginning = F.array_join(F.slice(pieces, 1, words_left.cast("int")), "")
     return with_text(rows, F.when(words_left < plan.size, beginning).otherwise(F.col("text"))).drop(name)
