@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.functions.sql import pick
 from tillmark.llm.decontamination import remove_contamination
+from tillmark.llm.frames import free_name
 from tillmark.llm.jaccard_join import drop_near_duplicates
 from tillmark.llm.jobs import MIX, SHARDS
 from tillmark.llm.mixing import mix_sources
@@ -36,7 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source to its word budget. A document comes once per epoch that takes it, and none without words."""
-    return pick(mix_sources(docs, **MIX), docs.columns)
+    epoch = free_name(docs, "epoch")
+    return mix_sources(docs, **MIX, epoch=epoch).drop(epoch)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
