@@ -107,6 +107,39 @@ def chances(terms, points):
     return (1 + np.tanh((terms[0] + points @ terms[1:]) / 2)) / 2
 
 
+def forest(train: Rows, points, trees=40, max_depth=30, min_leaf_rows=1):
+    """Probabilities and importances of a textbook random forest, with exact thresholds and its own random draws."""
+    random, width = np.random.default_rng(0), train.points.shape[1]
+    chances, importances = np.zeros(len(points)), np.zeros(width)
+
+    def impurity(positives, rows):
+        return 2 * positives * (rows - positives) / rows
+
+    def grow(rows, asking, depth, gains):
+        x, y, best = train.points[rows], train.labels[rows], None
+        if depth < max_depth and 0 < y.sum() < len(y):
+            for feature in random.permutation(np.flatnonzero(np.ptp(x, axis=0)))[: int(width**0.5)]:
+                order = np.argsort(x[:, feature])
+                values, left, sizes = x[order, feature], y[order].cumsum()[:-1], np.arange(1, len(y))
+                after = impurity(left, sizes) + impurity(y.sum() - left, len(y) - sizes)
+                after[(values[1:] == values[:-1]) | (np.minimum(sizes, len(y) - sizes) < min_leaf_rows)] = np.inf
+                if after.min() < (best[0] if best else np.inf):
+                    best = after.min(), feature, values[after.argmin() :][:2].mean()
+        if best is None:
+            chances[asking] += y.mean() / trees
+            return
+        after, feature, threshold = best
+        gains[feature] += impurity(y.sum(), len(y)) - after
+        for side in (np.less_equal, np.greater):
+            grow(rows[side(x[:, feature], threshold)], asking[side(points[asking, feature], threshold)], depth + 1, gains)
+
+    for _ in range(trees):
+        gains = np.zeros(width)
+        grow(random.integers(len(train.labels), size=len(train.labels)), np.arange(len(points)), 0, gains)
+        importances += gains / (gains.sum() or 1) / trees
+    return chances, importances
+
+
 def inertia(points, centres):
     return (distances(np.array(centres), points).min(axis=0) ** 2).sum()
 

@@ -6,6 +6,12 @@ from tests import awkward_data
 from tillmark.session import build_session, session_settings
 
 
+def sample_data(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample data set {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -25,12 +31,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,9 +6,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from tests import brute_force as brute
-from tillmark.models import kmeans, logistic, silhouette
-from tillmark.models.forest import Forest
-from tillmark.models.kmeans import KMeans
+from tillmark.models import forest, kmeans, logistic, newton, silhouette
+from tillmark.models.kmeans import KMeans, Starts
 from tillmark.models.metrics import confusion, with_scores
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.pca import Components
@@ -48,7 +47,7 @@ def test_classifiers_that_saw_one_label_predict_it(spark, label):
     rows = frame(spark, np.eye(3), [label] * 3)
     (regression,) = logistic.fit(rows, XYZ, "label", [logistic.Setting()])
     assert regression.terms() == []
-    for model in (regression, NaiveBayes.fit(rows, XYZ, "label"), Forest.fit(rows, XYZ, "label", trees=5)):
+    for model in (regression, NaiveBayes.fit(rows, XYZ, "label"), forest.Setting(5).fit(rows, XYZ, "label", ["id"])):
         assert {(row.probability, row.prediction) for row in model.transform(rows).collect()} == {(label, label)}
 
 
@@ -89,25 +88,46 @@ def test_flat_components_score_zero(spark):
     assert tuple(constant) == (1, 0, None, None, None)
 
 
-def test_k_means_finds_a_tiny_remote_cluster_from_a_small_coreset(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "CORESET_ROWS", 100)
+@pytest.mark.parametrize("starts", [Starts(5), Starts(5, batch_rows=100)])
+def test_k_means_finds_a_tiny_remote_cluster(spark, starts):
     random = np.random.default_rng(3)
     centres = np.repeat([[0, 0, 0], [5, 0, 0], [0, 900, 0]], [4000, 2000, 3], axis=0)
     points = 1e6 + random.normal(size=centres.shape) + centres
     rows = frame(spark, points)
-    model = KMeans.fit(rows, XYZ, ["id"], 3, starts=5)
+    model = KMeans.fit(rows, XYZ, ["id"], 3, starts)
     assert model.inertia == pytest.approx(brute.inertia(points, model.centres))
     assert model.inertia <= 1.001 * brute.best_inertia(points, 3)
-    again = KMeans.fit(materialize(rows.repartition(5)), XYZ, ["id"], 3, starts=5)
+    again = KMeans.fit(materialize(rows.repartition(5)), XYZ, ["id"], 3, starts)
     assert np.array(again.centres) == pytest.approx(np.array(model.centres), abs=1e-6)
 
 
-def test_k_means_has_no_more_centres_than_different_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "CORESET_ROWS", 20)
+def test_k_means_on_many_rows_matches_the_best_of_independent_converged_runs(spark):
+    random = np.random.default_rng(6)
+    points = random.normal(size=(20_000, 3)) * [1, 2, 0.5] + 3 * random.integers(0, 2, (20_000, 3))
+    for model in KMeans.sweep(frame(spark, points), XYZ, ["id"], [2, 4, 7], Starts(10)):
+        centres = np.array(model.centres)
+        nearest = brute.distances(centres, points).argmin(axis=0)
+        assert model.inertia <= 1.02 * brute.best_inertia(points, len(centres), starts=3)
+        assert all(np.linalg.norm(points[nearest == no].mean(axis=0) - own) < 0.05 for no, own in enumerate(centres))
+
+
+def test_fits_that_do_not_converge_raise(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    monkeypatch.setattr(newton, "MAX_SCANS", 1)
+    points = np.random.default_rng(7).normal(size=(200, 3))
+    rows = frame(spark, points, points[:, 0] > 0)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        KMeans.fit(rows, XYZ, ["id"], 3, Starts(2))
+    with pytest.raises(ArithmeticError, match="not converged"):
+        logistic.fit(rows, XYZ, "label", [logistic.Setting()])
+
+
+@pytest.mark.parametrize("starts", [Starts(2), Starts(2, batch_rows=20)])
+def test_k_means_has_no_more_centres_than_different_points(spark, starts):
     rows = frame(spark, [[0, 0, 0]] * 500 + [[9, 0, 0]] * 500 + [[4, 0, 0]])
-    models = KMeans.sweep(rows, XYZ, ["id"], range(1, 6), starts=2)
+    models = KMeans.sweep(rows, XYZ, ["id"], range(1, 6), starts)
     assert [len(model.centres) for model in models] == [1, 2, 3] and models[-1].inertia == 0
-    assert KMeans.fit(rows.limit(0), XYZ, ["id"], 3, starts=2).centres == []
+    assert KMeans.fit(rows.limit(0), XYZ, ["id"], 3, starts).centres == []
 
 
 def test_silhouettes_over_many_tiles(spark, monkeypatch):

@@ -7,11 +7,13 @@ import pytest
 
 from tests import brute_force as brute
 from tests.support import assert_same, run_sql
+from tillmark.models import forest
 from tillmark.models.logistic import Setting
 from tillmark.plans.patients import classifiers, structure, tuning
 from tillmark.plans.patients.duckdb_sql import JOINT_SCALE, KNN_NEIGHBORS, PATIENT_MEDIAN_FILL, STANDARD_SCALE
 from tillmark.plans.patients.load import FEATURES, KEY, LABEL, read_patients
 from tillmark.plans.patients.preparation import approx_median_fill, measured, standard_scale
+from tillmark.runtime import small_frame
 from tillmark.sources.published import Output, read_stored
 
 
@@ -64,11 +66,11 @@ def test_baseline_guesses_at_the_training_rate_whatever_the_truth(spark, medium_
     assert_same(guesses, classifiers.stratified_baseline(spark, medium_dir))
 
 
-def test_approximate_neighbors_are_nearly_all_the_nearest(spark, medium_dir):
+def test_approximate_neighbors_are_nearly_all_the_nearest_across_many_cells(spark, medium_dir):
     exact = run_sql(medium_dir, KNN_NEIGHBORS).to_pandas()
-    found = classifiers.approx_knn_neighbors(spark, medium_dir).toPandas()
+    found = classifiers.approx_knn_neighbors(spark, medium_dir, cell_rows=50).toPandas()
     assert len(found.drop_duplicates([KEY, "neighbor_id"])) == len(exact)
-    assert (found["distance"] <= found[KEY].map(exact.groupby(KEY)["distance"].max()) + 1e-6).mean() >= 0.95
+    assert 0.95 <= (found["distance"] <= found[KEY].map(exact.groupby(KEY)["distance"].max()) + 1e-6).mean() < 1
 
 
 def test_knn_grid_search(spark, awkward_dir, tmp_path):
@@ -115,9 +117,9 @@ def test_ridge_probabilities(spark, awkward_dir):
     assert found["prediction"].tolist() == (expected > 0.5).tolist()
 
 
-def test_logistic_grid_search_and_its_learning_curves(spark, awkward_dir):
+def test_logistic_grid_search_and_its_learning_curves(spark, awkward_dir, tmp_path):
     train, _ = split(awkward_dir)
-    found = tuning.logistic_grid_search(spark, awkward_dir).collect()
+    found = tuning.logistic_grid_search(spark, awkward_dir, str(tmp_path)).collect()
     assert len(found) == 800
     for row in (row for row in found if row.c_no in (0, 1, 199)):
         setting, surely, possibly = Setting(row.penalty, row.c, row.class_weight), [], []
@@ -134,6 +136,9 @@ def test_logistic_grid_search_and_its_learning_curves(spark, awkward_dir):
         best = min(own, key=lambda row: (-round(row.mean_accuracy, 9), row.c_no, row.class_weight != "none"))
         assert [row for row in own if row.is_best] == [best]
         setting = Setting(penalty, best.c, best.class_weight)
+        stored = read_stored(spark, f"{tmp_path}/tuned_logistic_coefficients").where(f"penalty = '{penalty}'")
+        terms = stored.toPandas().set_index("term")["coefficient"][["intercept", *FEATURES]].to_numpy()
+        assert terms == pytest.approx(brute.logistic(train, setting), abs=1e-5)
         expected = expected_curves(
             train, lambda rows, points, setting=setting: brute.chances(brute.logistic(rows, setting), points) > 0.5
         )
@@ -148,6 +153,36 @@ def test_forest_beats_the_commoner_diagnosis(spark, medium_dir, tmp_path):
     importances = read_stored(spark, f"{tmp_path}/diagnosis_forest_importances").orderBy("importance_rank").toPandas()
     assert importances["importance"].is_monotonic_decreasing and importances["importance"].sum() == pytest.approx(1)
     assert classifiers.diagnosis_forest_importances(spark, medium_dir).toPandas().equals(importances)
+    train, test = split(medium_dir)
+    chances, shares = brute.forest(train, test.points)
+    assert importances.set_index("feature")["importance"][FEATURES].to_numpy() == pytest.approx(shares, abs=0.025)
+    assert np.abs(found.sort_values(KEY)["probability"] - chances).mean() < 0.08
+
+
+def test_forest_grid_search_agrees_with_an_independent_forest(spark, medium_dir, tmp_path):
+    train, test = split(medium_dir)
+    grid = [tuning.FOREST_GRID[1], tuning.FOREST_GRID[4]]
+    found = tuning.forest_grid_search(spark, medium_dir, str(tmp_path), grid).collect()
+    assert [row[:2] for row in found] == [(4, 10), (30, 1)] and found[1].train_f1 >= 0.97 > found[0].train_f1
+    for row in found:
+        scores = []
+        for held_out, others in brute.validation_splits(train, 0):
+            chances, _ = brute.forest(train.where(others), train.points[held_out], 20, *row[:2])
+            scores.append(brute.score("f1", train.labels[held_out], chances > 0.5))
+        assert row.mean_f1 == pytest.approx(np.mean(scores), abs=0.04)
+    (best,) = (setting for setting, row in zip(grid, found) if row.is_best)
+    assert max(found, key=lambda row: row.mean_f1).is_best
+    refitted = classifiers.diagnosis_forest_predict(spark, medium_dir, trees=best)
+    assert_same(read_stored(spark, f"{tmp_path}/tuned_forest_predictions"), refitted)
+
+
+def test_forest_learning_curves_agree_with_an_independent_forest(spark, medium_dir):
+    train, _ = split(medium_dir)
+    expected = expected_curves(train, lambda rows, points: brute.forest(rows, points, trees=5)[0] > 0.5)
+    found = tuning.forest_learning_curves(spark, medium_dir, forest.Setting(trees=5)).collect()
+    assert len(found) == 10
+    for size_no, metric, *values in found:
+        assert values == pytest.approx(expected[size_no, metric], abs=0.05 if values[0] >= 300 else 0.1)
 
 
 def test_model_comparison(spark, medium_dir, tmp_path):
@@ -178,6 +213,16 @@ def test_clusters_and_their_profile(spark, awkward_dir):
         assert all(abs(row[name] - patients[name].mean()) <= 0.05 * filled[name].std() for name in FEATURES)
 
 
+def test_clusters_are_named_by_their_traits_in_turn(spark):
+    columns = ", ".join(f"{name} double" for name in ("cluster_no", "patient_count", "positive_pct", *FEATURES))
+    traits = {0: (1, 100, 25), 1: (8, 190, 50), 2: (2, 150, 30), 3: (2, 150, 45)}
+    rows = [(no, 10 + no, 50, births, sugar, 0, 0, 0, bmi, 0, 0) for no, (births, sugar, bmi) in traits.items()]
+    for profile, numbers in [(rows, (1, 2, 3, 0)), (rows[::-1], (1, 2, 3, 0)), (rows[:2], (1, 0, None, None))]:
+        table = {row.measure: row[1:] for row in structure.name_clusters(small_frame(spark, profile, columns)).collect()}
+        assert len(table) == 11 and table["cluster_no"] == numbers
+        assert table["bmi"] == tuple(None if no is None else traits[no][2] for no in numbers)
+
+
 def test_cluster_silhouettes(spark, medium_dir):
     train, _ = split(medium_dir, JOINT_SCALE)
     clusters = in_key_order(structure.patient_clusters(spark, medium_dir).where("NOT is_test"))["cluster_no"].to_numpy()
@@ -216,15 +261,28 @@ def test_principal_components(spark, awkward_dir):
     assert np.array(structure.pca_explained_variance(spark, awkward_dir).collect()) == pytest.approx(expected)
 
 
-def test_feature_set_comparison(spark, awkward_dir):
+def test_feature_set_comparison(spark, awkward_dir, tmp_path):
     rows, is_test = brute.load(awkward_dir, JOINT_SCALE, [KEY], FEATURES, LABEL)
-    scores, _ = brute.whitened(rows.points[~is_test], rows.points)
+    scores, variances = brute.whitened(rows.points[~is_test], rows.points)
     clusters = in_key_order(structure.patient_clusters(spark, awkward_dir))["cluster_no"]
     with_cluster = np.column_stack([rows.points, clusters])
     sets = {"base": rows.points, "cluster": with_cluster, "pc5": scores[:, :5], "pc6": scores[:, :6]}
-    found = structure.diagnosis_feature_set_comparison(spark, awkward_dir).collect()
+    found = structure.diagnosis_feature_set_comparison(spark, awkward_dir, str(tmp_path)).collect()
     assert len(found) == 8
     for row in found:
         own = rows._replace(points=sets[row.feature_set])
         guesses = getattr(brute, row.model)(own.where(~is_test), own.points[is_test])
         assert (row.tp, row.fp, row.fn, row.tn) == brute.confusion(rows.labels[is_test], guesses), row
+    stored = Output(spark, f"{tmp_path}/diagnosis_feature_sets")
+    assert [row[1] for row in sorted(stored.table("components").collect())] == pytest.approx(variances)
+    assert_same(stored.table("clusters"), structure.patient_cluster_profile(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [tuning.diagnosis_model_comparison, structure.diagnosis_feature_set_comparison])
+def test_comparisons_read_patients_from_csv_files(spark, tmp_path, job):
+    # Made-up screenings in which every feature gives the diagnosis away, and one line corrupted on purpose.
+    random = np.random.default_rng(0)
+    lines = [",".join(map(str, [*random.integers(1, 9, 8) + 50 * (no % 2), no % 2])) for no in range(120)]
+    (tmp_path / "screenings.csv").write_text("\n".join([*lines, "1;2;3"]))
+    for row in job(spark, "", csv_path=str(tmp_path)).where("model = 'naive_bayes'").collect():
+        assert (row.test_rows, row.accuracy_pct) == (30, 100)

@@ -8,13 +8,13 @@ from tests.support import assert_same, run_sql
 from tillmark.plans.retail import duckdb_sql as sql
 from tillmark.plans.retail import features, traffic
 from tillmark.plans.retail.scope import SOURCES, Scope
-from tillmark.plans.retail.study import Study, return_study_run
+from tillmark.plans.retail.study import Study, return_study
 from tillmark.sources.published import Output
 from tillmark.sources.tables import read_table
 
 
 def test_study_runs_every_stage_once_and_its_models_beat_the_commoner_label(spark, medium_dir, tmp_path):
-    summary = return_study_run(spark, medium_dir, str(tmp_path)).orderBy("stage_no").collect()
+    summary = return_study(spark, medium_dir, str(tmp_path)).orderBy("stage_no").collect()
     tables = (run_sql(medium_dir, query) for query in (sql.CUSTOMER_VISIT_TABLE, sql.VISIT_FEATURE_TABLE))
     visits, described = ((table.num_rows, sum(table["will_return"].to_pylist())) for table in tables)
     hours = run_sql(medium_dir, sql.HOURLY_TICKET_COUNTS).num_rows

@@ -119,13 +119,13 @@ def test_lines_are_scored_by_the_stored_model_or_quarantined(spark, deliver, tmp
     assert tuples(quarantine_in(spark, str(tmp_path)).read()) == [("f", 2, "field_count", "not;a;record")]
 
 
-def test_segment_centres_are_the_means_of_all_their_visits(spark, tmp_path):
+def test_segment_centres_are_the_means_of_their_visits_whatever_scaler_a_restart_brings(spark, tmp_path):
     schema = ", ".join(["customer_key bigint, visit_number int", *(f"{name} double" for name in SEGMENT_FEATURES)])
-    scaler = Scaler(SEGMENT_FEATURES, [5.0] * 8, [2.0] * 8)
     for batch, values in enumerate([[0], [2, 100, 200], [4, 104, 106, 210]]):
         rows = ((batch, no, *[float(value)] * 8) for no, value in enumerate(values))
         small_frame(spark, rows, schema).write.parquet(f"{tmp_path}/in", mode="append")
         visits = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        scaler = Scaler(SEGMENT_FEATURES, [5.0 + 40 * batch] * 8, [2.0 + batch] * 8)
         centres = keep_segments(visits, scaler, str(tmp_path)).caught_up()
     found = sorted((row.net_amount, row.visit_count) for row in centres.collect())
     assert np.array(found) == pytest.approx(np.array([(2, 3), (310 / 3, 3), (205, 2)]))

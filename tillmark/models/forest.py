@@ -1,87 +1,172 @@
-"""MLlib's random forest behind the same interface as the other classifiers."""
+"""Random forests of fully grown trees.
+
+Such trees are as large as their training data, so the forest is a table of nodes and never has to fit one machine.
+While a node has more rows than one task should take, Spark sums its histogram and its split is chosen from that.
+Each smaller node is then grown to its leaves in a task of its own. Both ways give the same splits, and all random
+draws are hashes of row keys and node numbers, so the forest depends on neither partitions nor the size of the cluster.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import accumulate
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.sql import as_double, quoted, vector
+from tillmark.functions.sql import literal, named, quoted, vector
+from tillmark.models.trees import LEAF, NODE_SCHEMA, FlatTrees, Grower, bin_edges
+from tillmark.operators.blocks import matrix
+from tillmark.operators.joins import skew_join
+from tillmark.operators.keys import lookup
+from tillmark.operators.sampling import uniform
 from tillmark.runtime import materialize, small_frame
 
-# Declaring both classes saves MLlib a scan, and lets it fit rows that happen to hold only one.
-TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# The deepest level whose node numbers fit 31 bits.
+FULL_DEPTH = 30
+# These two choose between plans with the same result: the most rows of a node that one task grows to its leaves,
+# and the most nodes of a forest that is sent to the scoring tasks rather than joined.
+TASK_ROWS = 1 << 18
+MAX_BROADCAST_NODES = 1 << 21
+NODE = ["tree", "node"]
+
+
+@dataclass(frozen=True)
+class Setting:
+    """Trees grow until their leaves are pure, unless `max_depth` or `min_leaf_rows` stops them earlier.
+
+    Every split is chosen on all rows of its node, among 255 quantiles of each feature. Those quantiles are estimated
+    from a repeatable sample of about `quantile_rows` rows.
+    """
+
+    trees: int
+    seed: int = 0
+    max_depth: int = FULL_DEPTH
+    min_leaf_rows: int = 1
+    quantile_rows: int = 50_000
+
+    def __post_init__(self) -> None:
+        if min(self.trees, self.min_leaf_rows, self.quantile_rows) < 1 or not 0 <= self.max_depth <= FULL_DEPTH:
+            raise ValueError(f"not a valid setting: {self}")
+
+    def fit(self, df: DataFrame, features: Sequence[str], label: str, key: Sequence[str]) -> Forest:
+        """Grow each tree on its own bootstrap sample, splitting on Gini among the square root of the features."""
+        count = df.count()
+        sample = df.where(uniform(key, "quantiles") < self.quantile_rows / max(count, 1))
+        points = matrix(sample.selectExpr(f"{vector(features)} AS point").toArrow(), "point", len(features))
+        grower = Grower(np.array([*map(bin_edges, points.T)]), self.seed, self.max_depth, self.min_leaf_rows)
+
+        rows, levels = self._bootstrap(df, features, label, key, grower), []
+        while count > TASK_ROWS and not (level := _split_large_nodes(rows, grower)).isEmpty():
+            rows = materialize(_hand_down(rows, level))
+            levels.append(level)
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(count * self.trees / TASK_ROWS / 8))
+        dealt = rows.withColumn("task", F.expr(f"int(pmod(tree + hash(node), {tasks}))")).repartitionById(tasks, "task")
+        subtrees = dealt.groupBy("task", *NODE).applyInArrow(lambda node: grower.grow_subtree(node), NODE_SCHEMA)
+        return Forest(list(features), materialize(reduce(DataFrame.union, levels, subtrees)))
+
+    def _bootstrap(
+        self, df: DataFrame, features: Sequence[str], label: str, key: Sequence[str], grower: Grower
+    ) -> DataFrame:
+        """Each row at the root of every tree that draws it, with a Poisson `weight` for how often."""
+
+        def bins(points: np.ndarray) -> pa.Array:
+            offsets = np.arange(len(points) + 1, dtype=np.int32) * len(features)
+            return pa.ListArray.from_arrays(offsets, grower.bins(points).astype(np.int16).ravel())
+
+        chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(12))
+        weight = " + ".join(f"int(draw >= {literal(chance)})" for chance in chances)
+        binned = df.select(
+            _over_points(bins, "array<short>", features).alias("bins"),
+            F.col(quoted(label)).cast("int").alias("label"),
+            F.xxhash64(*key).alias("row"),
+        )
+        drawn = binned.selectExpr("*", f"explode(sequence(0L, {self.trees - 1})) AS tree", "1L AS node")
+        weighed = drawn.withColumn("draw", uniform(["row", "tree"], self.seed)).withColumn("weight", F.expr(weight))
+        return weighed.where("weight > 0").selectExpr(*NODE, "bins", "weight", "weight * label AS positives")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees, and the feature columns in the order in which they know them."""
+    """The table of all `nodes`, whose `feature` numbers refer to `features`."""
 
     features: Sequence[str]
-    trees: RandomForestClassificationModel
+    nodes: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        df: DataFrame,
-        features: Sequence[str],
-        label: str,
-        trees: int,
-        seed: int = 0,
-        max_depth: int = 8,
-        min_leaf_rows: int = 3,
-    ) -> Forest:
-        """Grow each tree on its own bootstrap sample, splitting on Gini among the square root of the features.
-
-        `max_depth` bounds the model's size and the number of scans, which would otherwise grow with the data.
-        Without rows, which MLlib refuses, the forest always says 0, as the other classifiers do.
-        """
-        if df.isEmpty():
-            df = df.sparkSession.range(1).selectExpr(*(f"0 AS {quoted(name)}" for name in (*features, label)))
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = materialize(df.repartition(cores).sortWithinPartitions(*features, label))
-        estimator = RandomForestClassifier(
-            featuresCol="_point",
-            labelCol="_label",
-            probabilityCol="_chances",
-            predictionCol="_class",
-            rawPredictionCol="_votes",
-            numTrees=trees,
-            featureSubsetStrategy="sqrt",
-            maxDepth=max_depth,
-            minInstancesPerNode=min_leaf_rows,
-            seed=seed,
-        )
-        labels = F.expr(as_double(label)).alias("_label", metadata=TWO_CLASSES)
-        return cls(list(features), estimator.fit(_with_point(df, features).select("_point", labels)))
-
-    @classmethod
-    def load(cls, folder: str, features: Sequence[str]) -> Forest:
-        return cls(list(features), RandomForestClassificationModel.load(folder))
+    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Forest:
+        return cls(list(features), spark.read.schema(NODE_SCHEMA).parquet(folder))
 
     def save(self, folder: str) -> None:
-        self.trees.save(folder)
+        self.nodes.write.parquet(folder)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the trees' mean `probability` of label 1, and the `prediction`, which is 1 if that exceeds 0.5."""
-        scored = self.trees.transform(_with_point(df, self.features))
-        scored = scored.withColumn("probability", vector_to_array("_chances")[1])
-        return scored.withColumn("prediction", F.expr("int(probability > 0.5)")).drop(
-            "_point", "_chances", "_class", "_votes"
-        )
+        """Add the trees' mean `probability` of label 1, and the `prediction`, which is 1 if that exceeds 0.5.
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each `feature`'s share of the decrease in impurity, with `importance_rank` from 1 for the highest."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist())
-        ranked = enumerate(sorted(shares, key=lambda share: (-share[1], share[0])), 1)
-        rows = ((name, share, rank) for rank, (name, share) in ranked)
-        return small_frame(spark, rows, "feature string, importance double, importance_rank int")
-
-
-def _with_point(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    return df.withColumn("_point", array_to_vector(F.expr(vector(features))))
+        A forest that was fitted on no rows always says 0, as the other classifiers do.
+        """
+        if flat := self._flat:
+            score = _over_points(lambda points: pa.array(flat.probabilities(points)), "double", self.features)
+            scored = df.withColumn("probability", score)
+        else:
+            rows = df.withColumn("_point", F.expr(vector(self.features)))
+            scored = skew_join(rows, self._descend_by_joins(rows.select("_point").distinct()), ["_point"]).drop("_point")
+        return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
+
+    def importances(self) -> DataFrame:
+        """Each `feature`'s share of a tree's decrease in impurity, averaged, with `importance_rank` from 1."""
+        sums = self.nodes.where("gain > 0").groupBy("tree", "feature").agg(F.sum("gain")).collect()
+        gains = np.zeros((1 + max((row.tree for row in sums), default=0), len(self.features)))
+        for tree, feature, gain in sums:
+            gains[tree, feature] = gain
+        gains = gains[gains.any(axis=1)]
+        means = (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
+        ranked = sorted(zip(self.features, means.round(14).tolist()), key=lambda share: (-share[1], share[0]))
+        rows = ((name, share, rank) for rank, (name, share) in enumerate(ranked, 1))
+        return small_frame(self.nodes.sparkSession, rows, "feature string, importance double, importance_rank int")
+
+    @cached_property
+    def _flat(self) -> FlatTrees | None:
+        return FlatTrees(self.nodes.toArrow()) if self.nodes.count() <= MAX_BROADCAST_NODES else None
+
+    def _descend_by_joins(self, points: DataFrame) -> DataFrame:
+        """Each `_point` with its `probability`, by one join with the nodes per level."""
+        trees = [row.tree for row in self.nodes.where("node = 1").select("tree").collect()]
+        moving, leaves = points.select("_point", F.explode(F.lit(trees)).alias("tree"), F.lit(1).alias("node")), []
+        moving = moving.withColumns({name: F.col(name).cast("long") for name in NODE})
+        while not leaves or not moving.isEmpty():
+            reached = materialize(moving.join(self.nodes.drop("last_bin", "gain"), NODE))
+            leaves.append(reached.where(f"feature = {LEAF}"))
+            child = "2 * node + int(_point[feature] > threshold) AS node"
+            moving = reached.where(f"feature != {LEAF}").selectExpr("_point", "tree", child)
+        return reduce(DataFrame.union, leaves).groupBy("_point").agg(F.avg("probability").alias("probability"))
+
+
+def _split_large_nodes(rows: DataFrame, grower: Grower) -> DataFrame:
+    """The nodes with over `TASK_ROWS` rows. Only their partial histograms are shuffled."""
+    large = materialize(rows.groupBy(*NODE).count().where(F.col("count") > TASK_ROWS).drop("count"))
+    cells = rows.join(lookup(large, NODE, "the nodes"), NODE).select("*", F.posexplode("bins").alias("feature", "bin"))
+    sums = named({"rows": "count(1)", "weight": "sum(weight)", "positives": "sum(positives)"})
+    histograms = cells.groupBy(*NODE, "feature", "bin").agg(*sums).groupBy(*NODE)
+    return materialize(histograms.applyInArrow(lambda histogram: grower.split_node(histogram), NODE_SCHEMA))
+
+
+def _hand_down(rows: DataFrame, level: DataFrame) -> DataFrame:
+    """Move the rows of the nodes of `level` to their children. Those in a leaf are done."""
+    splits = lookup(level.select(*NODE, "feature", "last_bin"), NODE, "the nodes")
+    going_on = rows.join(splits, NODE, "left").where(f"feature IS DISTINCT FROM {LEAF}")
+    return going_on.withColumn("node", F.expr("nvl(2 * node + int(bins[feature] > last_bin), node)")).select(rows.columns)
+
+
+def _over_points(function: Callable[[np.ndarray], pa.Array], kind: str, features: Sequence[str]) -> Column:
+    """A column that `function` computes in the tasks from batches of feature rows."""
+
+    def apply(points: pa.Array) -> pa.Array:
+        return function(points.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(features)))
+
+    return F.arrow_udf(apply, kind)(F.expr(vector(features)))

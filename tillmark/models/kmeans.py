@@ -1,15 +1,15 @@
 """k-means for many starts and many values of k in the same few scans.
 
-MLlib would run each start of each k on its own, some twenty scans apiece. Here the starts run in
-parallel tasks on a coreset. One scan then measures them all on the whole table, and the best of each k
-goes on with Lloyd steps over all rows, again sharing every scan.
+MLlib would run each start of each k on its own, some twenty scans apiece. Here every scan serves them all:
+first to draw the next k-means++ seed of each start, then for one Lloyd step of each start that still moves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,25 @@ from tillmark.models.scaling import Scaler
 from tillmark.operators.blocks import matrix, row_ranges, sum_over_batches
 from tillmark.runtime import small_frame
 
-CORESET_ROWS = 4096
-MAX_STEPS = 100
+MAX_STEPS = 1000
 # Lloyd steps end when no centre would move by more than this share of the deviation within the clusters.
-# A sweep compares inertias, which settle long before the centres do.
-FIT_TOLERANCE, SWEEP_TOLERANCE = 0.02, 0.2
+TOLERANCE = 0.02
+
+# Centres with their `cluster_sums`.
+Run = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Starts:
+    """How many runs to choose from. Each is seeded from all rows and taken to convergence on all rows.
+
+    With `batch_rows`, the runs learn from a weighted sample of about that size instead, which suits very many of
+    them. They are still compared on all rows, and the best goes on to convergence there.
+    """
+
+    count: int
+    seed: int = 0
+    batch_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -39,20 +53,17 @@ class KMeans:
     inertia: float
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, features: Sequence[str], key: Sequence[str], k: int, starts: int, seed: int = 0
-    ) -> KMeans:
-        """The best of `starts` runs. There are fewer than k centres only if there are fewer different points."""
-        models = _fit_all(df, features, key, [k], starts, seed, FIT_TOLERANCE)
+    def fit(cls, df: DataFrame, features: Sequence[str], key: Sequence[str], k: int, starts: Starts) -> KMeans:
+        """The best of the runs. There are fewer than k centres only if there are fewer different points."""
+        models = _fit_all(df, features, key, [k], starts)
         return models[0] if models else cls(list(features), [], 0.0)
 
     @classmethod
     def sweep(
-        cls, df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: int, seed: int = 0
+        cls, df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: Starts
     ) -> list[KMeans]:
         """One model for each k that does not exceed the number of different points."""
-        models = _fit_all(df, features, key, ks, starts, seed, SWEEP_TOLERANCE)
-        return [model for model in models if len(model.centres) in ks]
+        return [model for model in _fit_all(df, features, key, ks, starts) if len(model.centres) in ks]
 
     def transform(self, df: DataFrame, name: str) -> DataFrame:
         """Add `name`, the nearest centre's number from 0 (the first on a tie), and the `squared_distance` to it."""
@@ -74,50 +85,96 @@ class KMeans:
 
 
 def elbow_table(
-    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: int, seed: int
+    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: Starts
 ) -> DataFrame:
     """`k`, `inertia` and `centres` for each number of clusters."""
-    rows = ((len(m.centres), m.inertia, m.centres) for m in KMeans.sweep(df, features, key, ks, starts, seed))
+    rows = ((len(m.centres), m.inertia, m.centres) for m in KMeans.sweep(df, features, key, ks, starts))
     return small_frame(df.sparkSession, rows, "k int, inertia double, centres array<array<double>>")
 
 
 def cluster_sums(df: DataFrame, features: Sequence[str], candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One scan for many sets of centres. Per centre: its rows, their inertia, and their summed offsets from it."""
+    return _cluster_sums(df.selectExpr(f"{vector(features)} AS point"), candidates)
+
+
+def _cluster_sums(points: DataFrame, candidates: Sequence[np.ndarray]) -> list[np.ndarray]:
     sizes = [len(centres) for centres in candidates]
-    points = df.selectExpr(f"{vector(features)} AS point")
-    sums = sum_over_batches(points, partial(_batch_sums, candidates), (sum(sizes), len(features) + 2))
+    sums = sum_over_batches(points, partial(_batch_sums, candidates), (sum(sizes), candidates[0].shape[1] + 2))
     return np.split(sums, np.cumsum(sizes)[:-1])
 
 
 def _fit_all(
-    df: DataFrame,
-    features: Sequence[str],
-    key: Sequence[str],
-    ks: Iterable[int],
-    starts: int,
-    seed: int,
-    tolerance: float,
+    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: Starts
 ) -> list[KMeans]:
-    best: dict[int, KMeans] = {}
-    candidates = _starting_centres(df, features, key, list(ks), starts, seed)
+    measure = partial(_cluster_sums, df.selectExpr(f"{vector(features)} AS point"))
+    if starts.batch_rows is None:
+        candidates = _seeds_from_all_rows(df, features, key, ks, starts)
+    elif candidates := _centres_from_a_batch(df, features, key, ks, starts):
+        candidates = [centres for centres, _ in _best_of_each_k(zip(candidates, measure(candidates)))]
+    best = _best_of_each_k(_converged(candidates, measure))
+    return [KMeans(list(features), _in_order(centres).tolist(), float(sums[:, 1].sum())) for centres, sums in best]
+
+
+def _converged(candidates: list[np.ndarray], measure: Callable) -> Iterator[Run]:
+    """Lloyd steps for all candidates side by side, until each has settled."""
     for _ in range(MAX_STEPS):
         if not candidates:
+            return
+        runs, candidates = zip(candidates, measure(candidates)), []
+        for centres, sums in runs:
+            if (moved := _lloyd_step(centres, sums)) is None:
+                yield centres, sums
+            else:
+                candidates.append(moved)
+    if candidates:
+        raise ArithmeticError(f"{len(candidates)} k-means runs have not converged after {MAX_STEPS} steps")
+
+
+def _best_of_each_k(runs: Iterable[Run]) -> list[Run]:
+    """The lowest inertia, in ascending order of k; a run with an empty cluster only if there is no other."""
+    ranked = sorted(runs, key=lambda run: (len(run[0]), not run[1][:, 0].all(), run[1][:, 1].sum()))
+    return [next(alike) for _, alike in groupby(ranked, key=lambda run: len(run[0]))]
+
+
+def _seeds_from_all_rows(
+    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: Starts
+) -> list[np.ndarray]:
+    """k-means++: each scan draws every start's next seed by the rows' squared distance to its seeds so far.
+
+    The first k seeds of a start serve for that k. Seeds run out when every row lies on one.
+    """
+    draws = f"transform(sequence(1, {starts.count}), start -> xxhash64(_row, start))"
+    seeds = np.empty((starts.count, 0, len(features)))
+    for step in range(max(ks)):
+        rows = df.withColumn("_row", F.xxhash64(F.lit(starts.seed), F.lit(step), *key))
+        rows = rows.selectExpr(f"{vector(features)} AS point", f"{draws} AS draws")
+        entries = rows.mapInArrow(partial(_race, seeds), "start long, time double, point array<double>")
+        winners = sorted(entries.groupBy("start").agg(F.min_by("point", "time")).collect())
+        if not winners:
             break
-        moving = {}
-        for centres, sums in zip(candidates, cluster_sums(df, features, candidates)):
-            k, inertia = len(centres), float(sums[:, 1].sum())
-            if k not in best or (inertia < best[k].inertia and sums[:, 0].all()):
-                best[k] = KMeans(list(features), _in_order(centres).tolist(), inertia)
-                moving[k] = _lloyd_step(centres, sums, tolerance)
-        candidates = [centres for centres in moving.values() if centres is not None]
-    return [best[k] for k in sorted(best)]
-
-
-def _starting_centres(
-    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: list[int], starts: int, seed: int
+        seeds = np.concatenate([seeds, np.array([[point] for _, point in winners])], axis=1)
+    sizes = {min(k, seeds.shape[1]) for k in ks} - {0}
+    return [own[:k] for k in sorted(sizes) for own in (seeds if k > 1 else seeds[:1])]
+
+
+def _race(seeds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each start's first row to finish, when a row takes an exponential time whose rate is its weight."""
+    for batch in filter(len, batches):
+        points = matrix(batch, "point", seeds.shape[2])
+        times = -np.log((matrix(batch, "draws", len(seeds)).T.view(np.uint64) + 0.5) / 2.0**64)
+        for start, own in enumerate(seeds):
+            distances = (np.einsum("ij,ij->i", offsets, offsets) for offsets in (points - seed for seed in own))
+            with np.errstate(divide="ignore"):
+                times[start] /= reduce(np.minimum, distances) if len(own) else 1
+        entries = {"start": range(len(seeds)), "time": times.min(axis=1), "point": list(points[times.argmin(axis=1)])}
+        yield pa.record_batch(entries).filter(np.isfinite(entries["time"]))
+
+
+def _centres_from_a_batch(
+    df: DataFrame, features: Sequence[str], key: Sequence[str], ks: Sequence[int], starts: Starts
 ) -> list[np.ndarray]:
     """The different outcomes of all starts on a coreset; k is lowered to the number of different points."""
-    coreset = draw_coresets(df, features, key, CORESET_ROWS, seed).get(0)
+    coreset = draw_coresets(df, features, key, starts.batch_rows, starts.seed).get(0)
     if coreset is None:
         return []
     points, weights = coreset.points, coreset.weights
@@ -129,7 +186,7 @@ def _starting_centres(
     weights = np.bincount(copy_of, weights)
 
     ks = sorted({min(k, len(points)) for k in ks})
-    runs = [(k, seed, start) for start in range(starts) for k in ks if k > 1]
+    runs = [(k, starts.seed, start) for start in range(starts.count) for k in ks if k > 1]
     spark = df.sparkSession
     tasks = spark.range(len(runs), numPartitions=max(1, min(len(runs), spark.sparkContext.defaultParallelism)))
     found = tasks.mapInArrow(partial(_run_starts, points, weights, runs), "centres array<double>").collect()
@@ -142,15 +199,9 @@ def _run_starts(
     points: np.ndarray, weights: np.ndarray, runs: list[tuple], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's share of the `runs`, each a triple of k, seed and start number, taken to convergence on the coreset."""
-    for run in (runs[number] for batch in batches for number in batch["id"].to_pylist()):
-        centres = moved = _spread_out_seeds(points, weights, run[0], np.random.default_rng(run))
-        for _ in range(MAX_STEPS):
-            sums = _nearest_sums(points, weights, moved)
-            if not sums[:, 0].all():
-                break
-            centres, moved = moved, _lloyd_step(moved, sums, FIT_TOLERANCE)
-            if moved is None:
-                break
+    own = (runs[number] for batch in batches for number in batch["id"].to_pylist())
+    seeds = [_spread_out_seeds(points, weights, run[0], np.random.default_rng(run)) for run in own]
+    for centres, _ in _converged(seeds, lambda moving: [_nearest_sums(points, weights, one) for one in moving]):
         yield pa.record_batch({"centres": [_in_order(centres).ravel()]})
 
 
@@ -186,11 +237,11 @@ def _nearest_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray)
     return sums
 
 
-def _lloyd_step(centres: np.ndarray, sums: np.ndarray, tolerance: float) -> np.ndarray | None:
+def _lloyd_step(centres: np.ndarray, sums: np.ndarray) -> np.ndarray | None:
     """The centres moved to the means of their rows, or None if they have settled."""
     shifts = sums[:, 2:] / np.maximum(sums[:, :1], 1)
     variance = sums[:, 1].sum() / sums[:, 0].sum() / centres.shape[1]
-    return centres + shifts if (shifts**2).sum(axis=1).max() > tolerance**2 * variance else None
+    return centres + shifts if (shifts**2).sum(axis=1).max() > TOLERANCE**2 * variance else None
 
 
 def _in_order(centres: np.ndarray) -> np.ndarray:

@@ -33,6 +33,7 @@ class Trials:
 
     rows: DataFrame
     features: Sequence[str]
+    key: Sequence[str]
     row_count: int
     splits: int
     fit_rows: Sequence[int]
@@ -71,7 +72,7 @@ class Trials:
             f"{_mask(held_out_when)} AS {HELD_OUT}",
             f"{_mask(fitted_when)} AS {FITTED}",
         )
-        return cls(materialize(rows), list(features), total, splits, [end - held_out for end in size_ends])
+        return cls(materialize(rows), list(features), list(key), total, splits, [end - held_out for end in size_ends])
 
     def __len__(self) -> int:
         return self.splits * len(self.fit_rows)
@@ -93,10 +94,10 @@ class Trials:
         """A metric averaged over the splits, sizes x settings, from the counts of one side."""
         return score(counts, metric).reshape(self.splits, len(self.fit_rows), -1).mean(axis=0)
 
-    def curve(self, counts: np.ndarray, setting: int = 0, metrics: Sequence[str] = ("accuracy", "recall")) -> Iterator:
+    def curve(self, counts: np.ndarray, metrics: Sequence[str]) -> Iterator[tuple]:
         """The `CURVE_COLUMNS` rows of one setting, from counts over the sides (`FITTED`, `HELD_OUT`)."""
         for metric in metrics:
-            train, validation = (self.mean_scores(side, metric)[:, setting] for side in counts)
+            train, validation = (self.mean_scores(side, metric)[:, 0] for side in counts)
             for size_no, rows in enumerate(self.fit_rows):
                 yield size_no + 1, metric, rows, float(train[size_no]), float(validation[size_no])
 
@@ -112,7 +113,7 @@ def members(masks: np.ndarray, trial: int | np.ndarray) -> np.ndarray:
     return (masks & (np.int64(1) << trial)) != 0
 
 
-def best_setting(scores: np.ndarray) -> int:
+def best_setting(scores: Sequence[float]) -> int:
     """The position of the highest score at nine decimals; the first on a tie."""
     return int(np.argmax(np.round(scores, 9)))
 

@@ -9,17 +9,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.functions.sql import constant_array, named, quoted
+from tillmark.functions.sql import named, quoted
+from tillmark.operators.keys import MAX_BROADCAST_ROWS
+from tillmark.runtime import materialize
 
 # Small inputs are cut finer to keep all cores busy, but not into shards smaller than this.
 MIN_SHARD_ROWS = 256
-TASKS_PER_CORE = 16
+TASKS_PER_CORE, MAX_TILES_PER_TASK = 16, 64
 
 
 def pair_tiles(
@@ -32,24 +33,19 @@ def pair_tiles(
 ) -> DataFrame:
     """Let every left row meet every right row of its `cell` once, inside `work`.
 
-    Both sides have an int `cell` from a bounded range and a long `salt` that is spread evenly. A cell's
+    Both sides have a long `cell` and a long `salt` that is spread evenly. A cell's
     sides are cut by salt into shards of about `left_rows` and `right_rows`, so a crowded cell becomes many
     tiles of the usual size. `work` sees left rows with `right_shard`, the number of the shard they are
     meeting, and is called even if the right side is empty.
     """
-    left_shards, right_shards = _shards_per_cell(left, right, left_rows, right_rows)
-    *first_tiles, tiles = np.cumulative_sum(left_shards * right_shards, include_initial=True).tolist()
-    layout = {"first_tile": first_tiles, "left_shards": left_shards, "right_shards": right_shards}
-    layout_of_cell = [f"{constant_array(values, 'long')}[cell] AS {name}" for name, values in layout.items()]
+    layout, tiles = _shards_per_cell(left, right, left_rows, right_rows)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
-        sharded = rows.selectExpr("*", *layout_of_cell).selectExpr(
-            "*",
-            f"pmod(salt, {own}_shards) AS {own}_shard",
-            f"explode(if(left_shards > 0, sequence(0L, {other}_shards - 1), NULL)) AS {other}_shard",
+        sharded = rows.join(layout, "cell").selectExpr(
+            "*", f"pmod(salt, {own}_shards) AS {own}_shard", f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard"
         )
-        kept = (quoted(name) for name in rows.columns if name not in ("cell", "salt"))
-        tile = "first_tile + left_shard * right_shards + right_shard AS tile"
+        kept = (quoted(name) for name in rows.columns if name != "salt")
+        tile = "left_shard * right_shards + right_shard AS tile"
         return _by_tile(sharded.selectExpr(*kept, "right_shard", tile), tiles)
 
     paired = in_tiles(left, "left", "right").cogroup(in_tiles(right, "right", "left"))
@@ -68,6 +64,7 @@ def mutual_tiles(
     sharded = rows.selectExpr("*", f"pmod(salt, {shards}) AS shard", f"explode(sequence(0L, {shards - 1})) AS partner")
     placed = sharded.selectExpr(
         "* EXCEPT (salt, shard, partner)",
+        "0L AS cell",
         "sign(shard - partner) AS side",
         "greatest(shard, partner) * (greatest(shard, partner) + 1) div 2 + least(shard, partner) AS tile",
     )
@@ -75,26 +72,25 @@ def mutual_tiles(
     return tiles.applyInArrow(lambda tile: work(_sides(tile)), schema)
 
 
-def _shards_per_cell(left: DataFrame, right: DataFrame, left_rows: int, right_rows: int) -> np.ndarray:
-    """The number of left and of right shards, as two arrays indexed by cell."""
+def _shards_per_cell(left: DataFrame, right: DataFrame, left_rows: int, right_rows: int) -> tuple[DataFrame, int]:
+    """A table of the `left_shards` and `right_shards` of each cell that has left rows, and about how many tiles."""
     sides = left.selectExpr("cell", "true AS is_left").union(right.selectExpr("cell", "false"))
-    sizes = sides.groupBy("cell").agg(*named({"lefts": "count_if(is_left)", "rights": "count_if(NOT is_left)"}))
-    cells = sizes.collect()
-    share_per_core = math.ceil(sum(cell.lefts for cell in cells) / _cores(left))
-    left_rows = min(left_rows, max(MIN_SHARD_ROWS, share_per_core))
+    counts = {"lefts": "count_if(is_left)", "right_shards": f"greatest(1, ceil(count_if(NOT is_left) / {right_rows}))"}
+    sizes = materialize(sides.groupBy("cell").agg(*named(counts)).where("lefts > 0"))
+    totals = sizes.selectExpr("count(1)", "sum(lefts)", "sum(right_shards)", "sum(lefts * right_shards)").first()
+    cells, lefts, right_shards, visits = (total or 0 for total in totals)
 
-    shards = np.zeros((2, 1 + max((cell.cell for cell in cells), default=0)), int)
-    for cell, lefts, rights in cells:
-        shards[:, cell] = math.ceil(lefts / left_rows), max(1, math.ceil(rights / right_rows))
-    return shards
+    left_rows = min(left_rows, max(MIN_SHARD_ROWS, math.ceil(lefts / _cores(left))))
+    layout = sizes.selectExpr("cell", f"ceil(lefts / {left_rows}) AS left_shards", "right_shards")
+    return F.broadcast(layout) if cells <= MAX_BROADCAST_ROWS else layout, max(right_shards, -(-visits // left_rows))
 
 
 def _by_tile(rows: DataFrame, tiles: int) -> GroupedData:
-    """Deal the tiles out to the tasks in turn. They are small but costly, so Spark would otherwise lump them."""
-    tasks = max(1, min(tiles, TASKS_PER_CORE * _cores(rows)))
-    dealt = rows.withColumn("task", F.expr(f"int(tile % {tasks})"))
+    """Deal each cell's tiles out to the tasks in turn. They are small but costly, so Spark would lump them."""
+    tasks = max(1, min(tiles, TASKS_PER_CORE * _cores(rows)), tiles // MAX_TILES_PER_TASK)
+    dealt = rows.withColumn("task", F.expr(f"int(pmod(hash(cell) + tile, {tasks}))"))
     # Naming the columns afresh keeps the two sides of a cogroup apart when both come from the same frame.
-    return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "tile")
+    return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "cell", "tile")
 
 
 def _sides(tile: pa.Table) -> list[pa.Table]:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import pick, vector
-from tillmark.models import knn, logistic
+from tillmark.models import forest, knn, logistic
 from tillmark.models.baseline import majority_guess, stratified_guess
-from tillmark.models.forest import Forest
 from tillmark.models.metrics import confusion_by_model, score_table
 from tillmark.models.naive_bayes import NaiveBayes
 from tillmark.models.neighbors import nearest_neighbors
@@ -19,10 +18,12 @@ from tillmark.plans.patients.preparation import ModelInput, prepare, train_test_
 from tillmark.runtime import concurrently, output_folder, small_frame
 from tillmark.sources.published import store
 
-# The voters of the nearest-neighbour classifier, and the trees of the forest.
-NEIGHBORS, TREES = 9, 40
+# The voters of the nearest-neighbour classifier.
+NEIGHBORS = 9
+DIAGNOSIS_FOREST = forest.Setting(trees=40)
 # Skipping cells beyond this share of the search radius saves most of the work and few of the neighbours.
-APPROXIMATE_REACH = 0.6
+# A query then visits so few cells that they can be small.
+APPROXIMATE_REACH, APPROXIMATE_CELL_ROWS = 0.6, 1024
 PREDICTION_COLUMNS = [KEY, LABEL, "probability", "prediction"]
 
 
@@ -59,9 +60,11 @@ def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked_neighbors(prepare(read_patients(spark, data_dir)).materialized(), reach=1.0)
 
 
-def approx_knn_neighbors(spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
+def approx_knn_neighbors(
+    spark: SparkSession, data_dir: str, reach: float = APPROXIMATE_REACH, cell_rows: int = APPROXIMATE_CELL_ROWS
+) -> DataFrame:
     """Nine near training patients of every test patient, nearly all of them the nearest, from a narrower search."""
-    return _ranked_neighbors(prepare(read_patients(spark, data_dir)).materialized(), reach)
+    return _ranked_neighbors(prepare(read_patients(spark, data_dir)).materialized(), reach, cell_rows)
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,23 +102,27 @@ def ridge_logistic_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick(model.transform(patients.test), PREDICTION_COLUMNS)
 
 
-def diagnosis_forest_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each test patient's diagnosis by a random forest of 40 trees. Stores the features' importances."""
+def diagnosis_forest_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: forest.Setting = DIAGNOSIS_FOREST
+) -> DataFrame:
+    """Each test patient's diagnosis by a random forest of 40 fully grown trees. Stores the features' importances."""
     patients = prepare(read_patients(spark, data_dir)).materialized()
-    forest = Forest.fit(patients.train, FEATURES, LABEL, TREES)
-    store(forest.importances(spark), f"{output_folder(spark, output_dir)}/diagnosis_forest_importances")
-    return pick(forest.transform(patients.test), PREDICTION_COLUMNS)
+    model = trees.fit(patients.train, FEATURES, LABEL, [KEY])
+    store(model.importances(), f"{output_folder(spark, output_dir)}/diagnosis_forest_importances")
+    return pick(model.transform(patients.test), PREDICTION_COLUMNS)
 
 
-def diagnosis_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnosis_forest_importances(
+    spark: SparkSession, data_dir: str, trees: forest.Setting = DIAGNOSIS_FOREST
+) -> DataFrame:
     """The features ranked by their importance in the diagnosis forest."""
     train = prepare(read_patients(spark, data_dir)).materialized().train
-    return Forest.fit(train, FEATURES, LABEL, TREES).importances(spark)
+    return trees.fit(train, FEATURES, LABEL, [KEY]).importances()
 
 
-def _ranked_neighbors(patients: ModelInput, reach: float) -> DataFrame:
+def _ranked_neighbors(patients: ModelInput, reach: float, cell_rows: int | None = None) -> DataFrame:
     test, train = (rows.selectExpr(KEY, f"{vector(FEATURES)} AS point") for rows in (patients.test, patients.train))
-    found = nearest_neighbors(test, train, KEY, len(FEATURES), NEIGHBORS, reach=reach)
+    found = nearest_neighbors(test, train, KEY, len(FEATURES), NEIGHBORS, reach=reach, cell_rows=cell_rows)
     return found.selectExpr(KEY, "posexplode(neighbors)").selectExpr(
         KEY, "pos + 1 AS neighbor_rank", "col.id AS neighbor_id", "col.distance AS distance"
     )

@@ -10,21 +10,21 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.sql import pick
-from tillmark.models import logistic
-from tillmark.models.forest import Forest
+from tillmark.models import forest, logistic
 from tillmark.models.kmeans import KMeans
 from tillmark.models.metrics import confusion_by_model, with_scores
 from tillmark.models.scaling import Scaler
-from tillmark.models.validation import Trials, best_setting
+from tillmark.models.search import best_of, grid_search
+from tillmark.models.validation import Trials
 from tillmark.plans.retail.features import FEATURES, LABEL, SEED, off_hours_model_set
 from tillmark.plans.retail.scope import VISIT, Scope
 from tillmark.plans.retail.segments import Segmentation
-from tillmark.runtime import concurrently, output_folder, small_frame
+from tillmark.runtime import concurrently, materialize, output_folder, small_frame
 from tillmark.sources.files import Folder
 from tillmark.sources.published import Output, store
 
 INPUTS = [*FEATURES, "segment"]
-TREES = 30
+RETURN_FOREST = forest.Setting(trees=30, seed=SEED)
 # So strong a penalty that only features that clearly matter keep a coefficient.
 SELECTING_LASSO = logistic.Setting("lasso", 0.001, "balanced")
 # The values of C that the grid search tries.
@@ -36,38 +36,38 @@ class ReturnModel:
     """All it takes to score a visit: the segmentation and the forest that uses it."""
 
     segmentation: Segmentation
-    forest: Forest
+    trees: forest.Forest
 
     @classmethod
-    def fit(cls, train: DataFrame) -> ReturnModel:
+    def fit(cls, train: DataFrame, trees: forest.Setting = RETURN_FOREST) -> ReturnModel:
         segmentation = Segmentation.fit(train)
-        return cls(segmentation, fit_forest(segmentation.transform(train)))
+        return cls(segmentation, fit_forest(segmentation.transform(train), trees))
 
     @classmethod
     def load(cls, source: Output) -> ReturnModel:
         folder = source.folder()
         saved = json.loads(Folder(source.spark, folder).read_text("model.json"))
         segmentation = Segmentation(Scaler(**saved["scaler"]), KMeans(**saved["clusters"]))
-        return cls(segmentation, Forest.load(f"{folder}/forest", saved["inputs"]))
+        return cls(segmentation, forest.Forest.load(source.spark, f"{folder}/forest", saved["inputs"]))
 
     def save(self, target: Output) -> None:
         """Publish scaling, centres and forest as one version, so that a reader never gets a mix."""
 
         def write(folder: str) -> None:
-            self.forest.save(f"{folder}/forest")
-            saved = {**asdict(self.segmentation), "inputs": self.forest.features}
+            self.trees.save(f"{folder}/forest")
+            saved = {**asdict(self.segmentation), "inputs": self.trees.features}
             Folder(target.spark, folder).write_text("model.json", json.dumps(saved))
 
         target.publish(write)
 
     def transform(self, visits: DataFrame) -> DataFrame:
         """Add the segment, and the `probability` and `prediction` of a return, to rows of the model set."""
-        return self.forest.transform(self.segmentation.transform(visits))
+        return self.trees.transform(self.segmentation.transform(visits))
 
 
-def fit_forest(segmented: DataFrame) -> Forest:
+def fit_forest(segmented: DataFrame, trees: forest.Setting) -> forest.Forest:
     """The return forest, from training visits that have their `segment`."""
-    return Forest.fit(segmented, INPUTS, LABEL, TREES, SEED)
+    return trees.fit(segmented, INPUTS, LABEL, VISIT)
 
 
 def fit_lasso(segmented: DataFrame, setting: logistic.Setting = SELECTING_LASSO) -> logistic.LogisticModel:
@@ -81,24 +81,40 @@ def coefficient_table(spark: SparkSession, model: logistic.LogisticModel) -> Dat
     return small_frame(spark, rows, "term string, coefficient double, selected boolean")
 
 
-def train_and_score(model_set: DataFrame) -> dict[str, DataFrame]:
-    """Fit segments, forest and lasso on the training rows; return their test `scores` and what each has learnt."""
-    spark = model_set.sparkSession
-    train = model_set.where("NOT is_test")
-    segmentation = Segmentation.fit(train)
-    segmented = pick(segmentation.transform(model_set), ["is_test", *INPUTS, LABEL])
-    fitting, test = segmented.where("NOT is_test"), segmented.where("is_test")
-    forest, lasso = concurrently(spark, lambda: fit_forest(fitting), lambda: fit_lasso(fitting))
+@dataclass(frozen=True)
+class Training:
+    """Segments, forest and lasso, fitted on the training rows of a model set."""
 
-    predictions = {"forest": forest.transform(test), "lasso": lasso.transform(test)}
-    scores = with_scores(confusion_by_model(predictions, LABEL))
-    train_rows = train.selectExpr("count(1)").scalar().alias("train_rows")
-    return {
-        "scores": scores.select("model", train_rows, *scores.columns[1:]),
-        "segments": segmentation.profile(train),
-        "forest_importances": forest.importances(spark),
-        "lasso_coefficients": coefficient_table(spark, lasso),
-    }
+    model_set: DataFrame
+    model: ReturnModel
+    lasso: logistic.LogisticModel
+
+    @classmethod
+    def run(cls, model_set: DataFrame, trees: forest.Setting = RETURN_FOREST) -> Training:
+        train = model_set.where("NOT is_test")
+        segmentation = Segmentation.fit(train)
+        fitting = materialize(pick(segmentation.transform(train), [*VISIT, *INPUTS, LABEL]))
+        grown, lasso = concurrently(train.sparkSession, lambda: fit_forest(fitting, trees), lambda: fit_lasso(fitting))
+        return cls(model_set, ReturnModel(segmentation, grown), lasso)
+
+    def reports(self) -> dict[str, DataFrame]:
+        """The test `scores` of both models, and what each part has learnt."""
+        train = self.model_set.where("NOT is_test")
+        test = self.model.segmentation.transform(self.model_set.where("is_test"))
+        predictions = {"forest": self.model.trees.transform(test), "lasso": self.lasso.transform(test)}
+        scores = with_scores(confusion_by_model(predictions, LABEL))
+        train_rows = train.selectExpr("count(1)").scalar().alias("train_rows")
+        return {
+            "scores": scores.select("model", train_rows, *scores.columns[1:]),
+            "segments": self.model.segmentation.profile(train),
+            "forest_importances": self.model.trees.importances(),
+            "lasso_coefficients": coefficient_table(train.sparkSession, self.lasso),
+        }
+
+    def probabilities(self) -> DataFrame:
+        """The model set with each row's `segment`, `forest_probability` and `lasso_probability`."""
+        by_forest = self.model.transform(self.model_set).withColumnRenamed("probability", "forest_probability")
+        return self.lasso.transform(by_forest).withColumnRenamed("probability", "lasso_probability")
 
 
 def return_lasso_coefficients(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -106,9 +122,11 @@ def return_lasso_coefficients(spark: SparkSession, data_dir: str, scope: Scope =
     return coefficient_table(spark, fit_lasso(_segmented_training_rows(spark, data_dir, scope)))
 
 
-def return_forest_importances(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def return_forest_importances(
+    spark: SparkSession, data_dir: str, scope: Scope = Scope(), trees: forest.Setting = RETURN_FOREST
+) -> DataFrame:
     """The inputs of the return forest, ranked by their importance."""
-    return fit_forest(_segmented_training_rows(spark, data_dir, scope)).importances(spark)
+    return fit_forest(_segmented_training_rows(spark, data_dir, scope), trees).importances()
 
 
 def return_logistic_grid(
@@ -120,22 +138,25 @@ def return_logistic_grid(
 ) -> DataFrame:
     """The lasso's mean accuracy on ten validation splits per C and class weighting. Stores the best one's refit."""
     train = _segmented_training_rows(spark, data_dir, scope)
-    grid = logistic.grid("lasso", strengths)
     trials = Trials.draw(train, INPUTS, LABEL, VISIT, seed=SEED)
-    accuracy = trials.mean_scores(logistic.trial_outcomes(trials, grid)[0], "accuracy")[0]
-    best = best_setting(accuracy)
-    store(coefficient_table(spark, fit_lasso(train, grid[best])), f"{output_folder(spark, output_dir)}/tuned_lasso")
-    rows = ((strengths.index(s.c), s.class_weight, s.c, accuracy[no], no == best) for no, s in enumerate(grid))
+    scores = grid_search(trials, logistic.grid("lasso", strengths), "accuracy")
+    best = best_of(scores)
+    store(coefficient_table(spark, fit_lasso(train, best)), f"{output_folder(spark, output_dir)}/tuned_lasso")
+    rows = ((strengths.index(s.c), s.class_weight, s.c, accuracy, s == best) for s, accuracy, _ in scores)
     return small_frame(spark, rows, "c_no int, class_weight string, c double, mean_accuracy double, is_best boolean")
 
 
 def return_batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = Scope()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scope: Scope = Scope(),
+    trees: forest.Setting = RETURN_FOREST,
 ) -> DataFrame:
     """Fit and store the return model, then score every evening and Sunday visit from the stored copy."""
     output_dir = output_folder(spark, output_dir)
     visits, stored = off_hours_model_set(spark, data_dir, scope), Output(spark, f"{output_dir}/return_model")
-    ReturnModel.fit(visits.where("NOT is_test")).save(stored)
+    ReturnModel.fit(visits.where("NOT is_test"), trees).save(stored)
     scored = ReturnModel.load(stored).transform(visits)
     predictions = scored.selectExpr(*VISIT, "is_test", LABEL, "probability", "boolean(prediction) AS prediction")
     return store(predictions, f"{output_dir}/return_predictions")

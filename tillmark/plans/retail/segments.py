@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.sql import pick
-from tillmark.models.kmeans import KMeans, elbow_table
+from tillmark.models.kmeans import KMeans, Starts, elbow_table
 from tillmark.models.scaling import Scaler
 from tillmark.models.silhouette import estimate_silhouettes
 from tillmark.plans.retail import features
@@ -30,8 +30,8 @@ SEGMENT_FEATURES = [
     "qsr_spend_cnt",
 ]
 SCALED_FEATURES = [f"scaled_{name}" for name in SEGMENT_FEATURES]
-# The number of segments, and the k-means starts to choose them from.
-SEGMENTS, STARTS = 3, 100
+# The number of segments, and the k-means starts to choose them from, which learn from a small batch.
+SEGMENTS, STARTS = 3, Starts(100, SEED, batch_rows=4096)
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Segmentation:
     def fit(cls, train: DataFrame) -> Segmentation:
         scaler = Scaler.fit(train, SEGMENT_FEATURES)
         scaled = scaler.transform(train, SCALED_FEATURES)
-        return cls(scaler, KMeans.fit(scaled, SCALED_FEATURES, VISIT, SEGMENTS, STARTS, SEED))
+        return cls(scaler, KMeans.fit(scaled, SCALED_FEATURES, VISIT, SEGMENTS, STARTS))
 
     def transform(self, visits: DataFrame) -> DataFrame:
         """Add `SCALED_FEATURES`, the `segment` and the `squared_distance` to its centre."""
@@ -83,7 +83,7 @@ def customer_segment_profile(spark: SparkSession, data_dir: str, scope: Scope =
 def customer_segment_elbow(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Inertia and centres for 1 to 7 segments of the unscaled training visits, to choose their number."""
     train = segment_rows(spark, data_dir, scope).where("NOT is_test")
-    return elbow_table(train, SEGMENT_FEATURES, VISIT, range(1, 8), STARTS, SEED)
+    return elbow_table(train, SEGMENT_FEATURES, VISIT, range(1, 8), STARTS)
 
 
 def approx_segment_silhouette(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:

@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.models import forest
 from tillmark.operators.stacking import append_by_name
 from tillmark.plans.retail import features, traffic, visit_table
-from tillmark.plans.retail.return_models import train_and_score
+from tillmark.plans.retail.return_models import RETURN_FOREST, Training
 from tillmark.plans.retail.scope import SOURCES, Scope
 from tillmark.runtime import output_folder
 from tillmark.sources.published import Output, StoredTable
@@ -32,9 +33,16 @@ class Study:
     A stage counts as finished once its output is published under a label made from the study's arguments.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, scope: Scope = Scope()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str,
+        scope: Scope = Scope(),
+        trees: forest.Setting = RETURN_FOREST,
+    ):
         self.tables = tables = Tables(spark, data_dir)
-        self.label = f"study-{hashlib.sha256(repr((data_dir, scope)).encode()).hexdigest()[:16]}"
+        self.label = f"study-{hashlib.sha256(repr((data_dir, scope, trees)).encode()).hexdigest()[:16]}"
         visits = visit_table.visit_table_in(spark, output_dir)
         export = visit_table.visit_export_in(spark, output_dir)
         counts = traffic.hourly_counts_in(spark, output_dir)
@@ -54,7 +62,7 @@ class Study:
                 feature_files, partial(features.export_features, export, counts), features.read_features
             ),
             "return_model_training": Stage(
-                models, partial(_train_models, feature_files), partial(Output.table, name="scores")
+                models, partial(_train_models, feature_files, trees), partial(Output.table, name="scores")
             ),
         }
 
@@ -111,18 +119,13 @@ def return_model_training(
     return _run_afresh("return_model_training", spark, data_dir, output_dir, scope)
 
 
-def return_study_run(
+def return_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
-    """Run or resume the study and sum up its stages.
-
-    It runs in two sittings, the extract and then the analysis, which share nothing but the output folder.
-    """
-    output_dir = output_folder(spark, output_dir)
-    Study(spark, data_dir, output_dir, scope).run(until="visit_extract_export")
-    resumed = Study(spark, data_dir, output_dir, scope)
-    resumed.run()
-    return resumed.summary()
+    """Run the study, or resume it at its first unfinished stage, and sum up its stages."""
+    study = Study(spark, data_dir, output_folder(spark, output_dir), scope)
+    study.run()
+    return study.summary()
 
 
 def _run_afresh(stage: str, spark: SparkSession, data_dir: str, output_dir: str | None, scope: Scope) -> DataFrame:
@@ -131,5 +134,6 @@ def _run_afresh(stage: str, spark: SparkSession, data_dir: str, output_dir: str
     return study.result(stage)
 
 
-def _train_models(feature_files: Output, target: Output, label: str) -> None:
-    target.publish_tables(train_and_score(features.build_model_set(features.read_features(feature_files))), label)
+def _train_models(feature_files: Output, trees: forest.Setting, target: Output, label: str) -> None:
+    model_set = features.build_model_set(features.read_features(feature_files))
+    target.publish_tables(Training.run(model_set, trees).reports(), label)

@@ -7,23 +7,28 @@ from pyspark.sql import DataFrame
 
 from tillmark.models.kmeans import KMeans, cluster_sums
 from tillmark.models.scaling import Scaler
-from tillmark.plans.retail.features import SEED
 from tillmark.plans.retail.scope import VISIT
 from tillmark.plans.retail.segments import SEGMENT_FEATURES, SEGMENTS, STARTS
 from tillmark.runtime import materialize, small_frame
 from tillmark.sources.published import StoredTable
 from tillmark.streaming.sink import LiveTable, keep_current
 
+SCALING_COLUMNS = ["scaled_centre", "feature_means", "feature_deviations"]
 CENTRE_SCHEMA = ", ".join(
-    ["segment int, visit_count bigint", *(f"{name} double" for name in SEGMENT_FEATURES), "scaled_centre array<double>"]
+    [
+        "segment int, visit_count bigint",
+        *(f"{name} double" for name in SEGMENT_FEATURES),
+        *(f"{name} array<double>" for name in SCALING_COLUMNS),
+    ]
 )
 
 
 def keep_segments(visits: DataFrame, scaler: Scaler, output_dir: str, every: str | None = None) -> LiveTable:
-    """One row per segment with its visits so far and its centre, in original units and in those of `scaler`.
+    """One row per segment with its visits so far and its centre, in original and in scaled units.
 
     The first batch is clustered in full. After that each visit joins the nearest centre and moves it, so
     that a centre is always the mean of all the visits it has been given (Sculley, 2010).
+    `scaler` serves a new table only. It is stored with the centres, and later batches and restarts use that copy.
     """
     spark = visits.sparkSession
     table = StoredTable(spark, f"{output_dir}/live_segments", CENTRE_SCHEMA, ["segment"])
@@ -31,18 +36,23 @@ def keep_segments(visits: DataFrame, scaler: Scaler, output_dir: str, every: str
     def absorb(batch: DataFrame, label: str) -> None:
         known = sorted(table.read().take(SEGMENTS))
         centres = [segment.scaled_centre for segment in known]
+        units = Scaler(SEGMENT_FEATURES, known[0].feature_means, known[0].feature_deviations) if known else scaler
+        batch = units.transform(batch)
         if len(centres) < SEGMENTS:
             batch = materialize(batch)
-            centres = _completed(centres, KMeans.fit(batch, SEGMENT_FEATURES, VISIT, SEGMENTS, STARTS, SEED).centres)
+            centres = _completed(centres, KMeans.fit(batch, SEGMENT_FEATURES, VISIT, SEGMENTS, STARTS).centres)
         if not centres:
             return
         (sums,) = cluster_sums(batch, SEGMENT_FEATURES, [np.array(centres)])
         counts = sums[:, 0] + np.pad([segment.visit_count for segment in known], (0, len(centres) - len(known)))
         moved = (centres + sums[:, 2:] / np.maximum(counts, 1)[:, None]).tolist()
-        rows = ((no, int(counts[no]), *scaler.restore(centre), centre) for no, centre in enumerate(moved))
+        rows = (
+            (no, int(counts[no]), *units.restore(centre), centre, units.means, units.deviations)
+            for no, centre in enumerate(moved)
+        )
         table.replace(small_frame(spark, rows, CENTRE_SCHEMA), label)
 
-    return keep_current(scaler.transform(visits), table, absorb, "append", every)
+    return keep_current(visits, table, absorb, "append", every)
 
 
 def _completed(centres: list, proposed: list) -> list:
