@@ -1,6 +1,7 @@
 """Writing input tables, running DuckDB over them, and comparing results."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -53,3 +54,7 @@ def assert_same(actual, expected, tolerance=1e-9):
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles(plan: str) -> int:
+    return len(re.findall(r"- Exchange ", plan))

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan_of, tuples
-from tillmark.operators import blocks, sampling
+from tests.support import assert_same, plan_of, shuffles, tuples
+from tillmark.operators import blocks, ordering, sampling
 from tillmark.operators.changes import classify_changes, update_from
 from tillmark.operators.cleaning import split_by
 from tillmark.operators.correlation import correlation_matrix
@@ -47,6 +47,13 @@ def test_sequence_spreads_one_group_over_tasks(spark, like_a_cluster):
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 5000
 
 
+def test_sequence_shuffles_its_rows_once(spark, like_a_cluster, monkeypatch):
+    plans, materialize = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    numbered = sequence(spark.range(500).selectExpr("id", "id % 7 AS g"), ["g"], ["id"], lead=["id"])
+    assert [shuffles(plan) for plan in (*plans, plan_of(numbered))] == [1, 0]
+
+
 def test_number_rows_leaves_no_gaps(spark):
     uneven = spark.range(0, 300, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 50 AND 150")
     numbered, total = number_rows(uneven, "n")

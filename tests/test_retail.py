@@ -1,17 +1,15 @@
-"""Estimates, incremental loads and safeguards of the retail jobs."""
-
-from datetime import date
+"""Estimates, stored side results, plans and safeguards of the retail jobs."""
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, plan_of, run_sql, tuples
-from tillmark.plans.retail import baskets, lines, sales, segments, traffic, visit_table
+from tests.support import assert_same, plan_of, run_sql, shuffles, tuples
+from tillmark.plans.retail import audits, baskets, lines, payments, sales, segments, traffic, visit_table, visits
 from tillmark.plans.retail import duckdb_sql as sql
-from tillmark.plans.retail.audits import HISTORY_TABLES
 from tillmark.plans.retail.scope import Scope
 from tillmark.runtime import small_frame
+from tillmark.sources.published import read_stored
 from tillmark.sources.tables import Tables, read_table
 
 
@@ -52,22 +50,27 @@ def test_the_short_way_to_the_segment_features_gives_those_of_the_model_set(spar
     assert_same(rows, run_sql(awkward_dir, sql.OFF_HOURS_MODEL_SET).select(rows.columns))
 
 
-def test_refresh_equals_a_full_build_and_changes_nothing_the_second_time(spark, awkward_dir, tmp_path):
-    history, table = Tables(spark, awkward_dir), visit_table.visit_table_in(spark, str(tmp_path))
-    early = {name: history[name].where(F.col("bus_dat") < date(2015, 1, 1)) for name in HISTORY_TABLES}
-    visit_table.store_visit_table(Tables(spark, awkward_dir, **early), Scope(), table)
-    for kinds in ({"inserted", "updated"}, {"unchanged"}):
-        refreshed = visit_table.refresh_visit_table(history, Scope(), table).toArrow()
-        assert set(refreshed["change_kind"].to_pylist()) | {"unchanged"} == kinds | {"unchanged"}
-        assert_same(refreshed.drop_columns("change_kind"), run_sql(awkward_dir, sql.CUSTOMER_VISIT_TABLE))
+def test_dropped_payments_are_stored_with_their_reason(spark, awkward_dir, tmp_path):
+    audits.payment_exclusion_audit(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(awkward_dir, f"FROM ({sql.PAYMENT_EXCLUSION_AUDIT}) WHERE outcome != 'kept'")
+    assert_same(read_stored(spark, f"{tmp_path}/dropped_payments"), expected)
+
+
+def test_tickets_are_stored_apart_by_business_hours(spark, awkward_dir, tmp_path):
+    traffic.ticket_calendar_features(spark, awkward_dir, str(tmp_path))
+    for name, condition in {"business_hours_tickets": "biz_hours", "other_hours_tickets": "NOT biz_hours"}.items():
+        expected = run_sql(awkward_dir, f"FROM ({sql.TICKET_CALENDAR_FEATURES}) WHERE {condition}")
+        assert_same(read_stored(spark, f"{tmp_path}/{name}"), expected)
 
 
-def test_merged_counts_equal_one_pass_whatever_the_order_of_batches(spark, awkward_dir, tmp_path):
-    tickets, counts = read_table(spark, awkward_dir, "tickets"), traffic.merged_counts_in(spark, str(tmp_path))
-    merged = [traffic.merge_hourly_counts(counts, tickets.where(f"doc_id % 3 = {no}"), no) for no in (2, 0, 2, 1)]
-    assert merged == [True, True, False, True]
-    assert_same(counts.read().drop("first_batch", "last_batch"), run_sql(awkward_dir, sql.STORE_HOURLY_COUNTS))
-    assert counts.read().where("first_batch > last_batch").isEmpty()
+def test_the_header_takes_one_shuffle(spark, medium_dir, like_a_cluster):
+    assert shuffles(plan_of(payments.ticket_header(spark, medium_dir))) == 1
+
+
+def test_visits_take_their_tickets_from_the_baskets_and_not_from_the_lines(spark, medium_dir, like_a_cluster):
+    tables = Tables(spark, medium_dir)
+    paid = visits.visit_payments(tables, Scope(), baskets.build_baskets(tables, Scope()))
+    assert shuffles(plan_of(paid)) == 1 and not any("ticket_lines" in name for name in paid.inputFiles())
 
 
 def test_a_visit_key_with_two_different_rows_is_never_published(spark, awkward_dir, tmp_path):

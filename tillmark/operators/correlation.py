@@ -23,9 +23,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n` and `r` for every ordered pair `column_a`, `column_b`, over the rows where both values are finite.
 
     `r` is null if either column is constant among those rows. Values are taken relative to their column's
-    median, which keeps the sums accurate despite large offsets and outliers. Scans `df` several times.
+    approximate median, which keeps the sums accurate despite large offsets and outliers. Scans `df` twice.
     """
-    centre = np.array([median or 0.0 for median in column_medians(df, columns).values()])
+    centre = np.array([median or 0.0 for median in column_medians(df, columns, exact=False).values()])
     width = len(columns)
     points = df.selectExpr(f"{vector(columns)} AS point")
     count, total, squares, products = sum_over_batches(points, partial(_pair_sums, centre), (4, width, width))

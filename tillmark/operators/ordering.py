@@ -1,24 +1,26 @@
 """Numbering in sort order, without ever giving one task a whole group.
 
 A window partitioned by customer puts all rows of the busiest customer into one task, and a global rank
-does that with the whole table. Here rows are range-partitioned into slices on the *full* sort key, so a
-hot group spreads over as many slices as it needs. Windows run inside the slices, and one summary row per
-slice tells how each slice continues the one before.
+does that with the whole table. Here rows are cut into range slices of the *full* sort key, so a hot
+group spreads over as many slices as it needs. One shuffle gives each slice a task, windows run inside the
+slices, and one summary row per slice tells how each slice continues the one before.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.functions.sql import constant_array, quoted
 from tillmark.runtime import materialize, small_frame
 
+SLICE_ROWS, SAMPLE_PER_SLICE = 1 << 21, 32
 CARRY = "_slice int, _groups_before long, _rows_before long, _first_size long, _last_rank int, _last_size long"
 
 
@@ -34,7 +36,11 @@ def sequence(
 
     With no `group` columns the table is one group. The result is materialized and cheap to use repeatedly.
     """
-    sliced = materialize(_numbered_slices(df, group, order, weight, lead))
+    rows = df.select("*").persist()
+    try:
+        sliced = materialize(_numbered_slices(_in_slices(rows, [*group, *order]), group, order, weight, lead))
+    finally:
+        rows.unpersist()
     carry_schema = StructType.fromDDL(CARRY)
     for name in lead:
         carry_schema.add(f"_after_{name}", df.schema[name].dataType)
@@ -69,6 +75,27 @@ def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     return marked.selectExpr(*map(quoted, df.columns), f"_id + {shift}[_slice] AS {quoted(name)}"), total
 
 
+def _in_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows shuffled by `_slice`, the number of the range of `key` they lie in. A sample gives the bounds."""
+    count = rows.count()
+    slices = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / SLICE_ROWS))
+    place, stride = F.struct(*map(quoted, key)), max(1, count // (slices * SAMPLE_PER_SLICE))
+    sample = rows.where(F.xxhash64(place) % stride == 0).agg(F.array_sort(F.collect_set(place)).alias("sample"))
+    evenly = f"transform(sequence(1L, {slices}), no -> get(sample, int(no * size(sample) div {slices})))"
+    # As JSON, bounds of any type are one literal. Were a digit lost on the way, the slices would still be ranges.
+    bounds = F.from_json(F.lit(sample.selectExpr(f"to_json({evenly})").first()[0]), sample.schema[0].dataType)
+    return rows.withColumn("_slice", _bounds_below(place, bounds, slices)).repartitionById(slices, "_slice")
+
+
+def _bounds_below(place: Column, bounds: Column, slices: int) -> Column:
+    """How many of the ascending `bounds` are at most `place`, by bisection."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) <= place, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(slices.bit_length()))]), F.lit(0), advance)
+
+
 def _numbered_slices(
     df: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None, lead: Sequence[str]
 ) -> DataFrame:
@@ -78,23 +105,18 @@ def _numbered_slices(
     piece = f"PARTITION BY _rank, _slice ORDER BY {', '.join(map(quoted, order))}"
     amount = f"sum({quoted(weight)})" if weight else "count(1)"
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (
-        df.repartitionByRange(*group, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .selectExpr("*", f"{rank} AS _rank")
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({piece}) AS _row",
-            f"count(1) OVER ({piece} {whole}) AS _rows",
-            f"{amount} OVER ({piece} ROWS UNBOUNDED PRECEDING) AS _running",
-            f"{amount} OVER ({piece} {whole}) AS _size",
-            *(f"lead({quoted(name)}) OVER ({piece}) AS {quoted(f'_lead_{name}')}" for name in lead),
-        )
+    return df.selectExpr("*", f"{rank} AS _rank").selectExpr(
+        "*",
+        f"row_number() OVER ({piece}) AS _row",
+        f"count(1) OVER ({piece} {whole}) AS _rows",
+        f"{amount} OVER ({piece} ROWS UNBOUNDED PRECEDING) AS _running",
+        f"{amount} OVER ({piece} {whole}) AS _size",
+        *(f"lead({quoted(name)}) OVER ({piece}) AS {quoted(f'_lead_{name}')}" for name in lead),
     )
 
 
 def _slice_ends(sliced: DataFrame, group: Sequence[str], lead: Sequence[str]) -> list[dict[str, Any]]:
-    """The first and last piece of every slice, in order: one row per shuffle partition."""
+    """The first and last piece of every slice, in order: one row per slice."""
     fields = ["_rank", "_size", *(f"{quoted(name)} AS _group_{i}" for i, name in enumerate(group)), *map(quoted, lead)]
     piece = F.expr(f"struct({', '.join(fields)})")
     ends = sliced.where("_row = 1").groupBy("_slice").agg(F.min(piece).alias("first"), F.max(piece).alias("last"))

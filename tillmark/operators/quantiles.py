@@ -23,7 +23,8 @@ def column_quantiles(
     """
     nothing = [None] * len(fractions)
     if not exact:
-        sketched = df.selectExpr(*(approximate_quantiles(as_double(name), fractions) for name in columns)).first()
+        finite = (f"if(abs({value}) < double('inf'), {value}, NULL)" for value in map(as_double, columns))
+        sketched = df.selectExpr(*(approximate_quantiles(value, fractions) for value in finite)).first()
         return {name: values or nothing for name, values in zip(columns, sketched)}
 
     def interpolated(fraction: float, below: Ranked, above: Ranked) -> float:

@@ -30,13 +30,14 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_tail_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first and last five ticket lines in key order.
 
-    They lie on the first and last five business days, so only those days' lines are cleared of copies.
+    They lie on the first and last five business days, so the second scan is filtered down to those days.
     """
     day = ["db_key", "bus_dat"]
     lines = pick(read_table(spark, data_dir, "ticket_lines"), [*LINE, "item_no", "ext_prc"])
-    days = pick(lines, day).distinct()
-    outer_days = head(days, count, day).union(tail(days, count, day))
-    candidates = lines.join(F.broadcast(outer_days), day, "left_semi").distinct()
+    days = materialize(pick(lines, day).distinct())
+    outer_days = head(days, count, day).union(tail(days, count, day)).collect()
+    on_outer_day = " OR ".join(f"db_key = {row.db_key} AND bus_dat = DATE '{row.bus_dat}'" for row in outer_days)
+    candidates = materialize(lines.where(on_outer_day or "false").distinct())
     return stack({"head": head(candidates, count, LINE), "tail": tail(candidates, count, LINE)}, "side")
 
 

@@ -17,7 +17,7 @@ from tillmark.operators.profiling import head
 from tillmark.plans.retail.lines import outlets_by_category, store_lines
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, VISIT, Scope
 from tillmark.plans.retail.visits import build_visits
-from tillmark.runtime import concurrently, materialize
+from tillmark.runtime import materialize
 from tillmark.sources.tables import Tables
 
 # The codes of the point-of-sale system that a basket is described by.
@@ -94,38 +94,46 @@ def summarize_baskets(packed: DataFrame) -> DataFrame:
     return with_expressions(packed, summary).drop("entries")
 
 
-def visits_and_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> list[DataFrame]:
-    """The visits and the tickets' baskets, or just some `columns` of those, materialized side by side."""
+def build_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> DataFrame:
+    """The basket of every ticket with lines, or just some `columns` of it. Materialized."""
+    baskets = summarize_baskets(pack_lines(store_lines(tables, scope), outlets_by_category(tables)))
+    return materialize(pick(baskets, [*TICKET, *columns]) if columns else baskets)
 
-    def build_baskets() -> DataFrame:
-        baskets = summarize_baskets(pack_lines(store_lines(tables, scope), outlets_by_category(tables)))
-        return materialize(pick(baskets, [*TICKET, *columns]) if columns else baskets)
 
-    return concurrently(tables.spark, lambda: build_visits(tables, scope), build_baskets)
+def visits_and_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The visits and the tickets' baskets, for which the lines are read once."""
+    baskets = build_baskets(tables, scope, columns)
+    return build_visits(tables, scope, baskets), baskets
 
 
-def ticket_products(tables: Tables, scope: Scope) -> DataFrame:
-    """Just the `skus` of every ticket, of which it cannot have more than the store sells."""
-    return store_lines(tables, scope).groupBy(*TICKET).agg(F.collect_set("sku").alias("skus"))
+def visits_and_products(tables: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
+    """The visits and just the `skus` of every ticket, of which it cannot have more than the store sells."""
+    products = materialize(store_lines(tables, scope).groupBy(*TICKET).agg(F.collect_set("sku").alias("skus")))
+    return build_visits(tables, scope, products), products
 
 
-def rank_best_sellers(baskets: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """The `count` products on most tickets of the `visits` that led to a return.
-
-    The list depends on the label. To keep test rows out of a model's features, pass only training visits.
-    """
-    returning = baskets.join(pick(visits.where("will_return"), TICKET).distinct(), TICKET)
-    tickets = returning.selectExpr("explode(array_distinct(skus)) AS sku").groupBy("sku").count()
-    top = head(tickets.withColumn("most_first", F.negative("count")), count, ["most_first", "sku"])
+def top_products(tickets: DataFrame, count: int) -> DataFrame:
+    """The `count` products among the `skus` of most `tickets`, ties to the lower code."""
+    counts = tickets.selectExpr("explode(array_distinct(skus)) AS sku").groupBy("sku").count()
+    top = head(counts.withColumn("most_first", F.negative("count")), count, ["most_first", "sku"])
     return top.selectExpr("sku", "count AS ticket_count", "row_no AS sales_rank")
 
 
-def with_baskets(visits: DataFrame, baskets: DataFrame, top_items: int) -> DataFrame:
-    """Add to each visit its ticket's basket and `top_item_lines`, its lines of the `top_items` best sellers."""
-    best = [row.sku for row in rank_best_sellers(baskets, visits, top_items).collect()]
+def rank_best_sellers(visits: DataFrame, baskets: DataFrame, count: int) -> DataFrame:
+    """The `count` products on most tickets of the `visits` that led to a return, so the list depends on the label."""
+    return top_products(baskets.join(pick(visits.where("will_return"), TICKET).distinct(), TICKET), count)
+
+
+def with_top_item_lines(bought: DataFrame, best_sellers: DataFrame) -> DataFrame:
+    """Add to rows with `skus` and `sku_lines` their `top_item_lines`, the lines of a short list of best sellers."""
+    best = [row.sku for row in best_sellers.collect()]
     top_lines = F.zip_with("skus", "sku_lines", lambda sku, lines: F.when(sku.isin(best), lines).otherwise(0))
-    total = F.aggregate(top_lines, F.lit(0), lambda so_far, lines: so_far + lines)
-    return visits.join(baskets, TICKET).withColumn("top_item_lines", total)
+    return bought.withColumn("top_item_lines", F.aggregate(top_lines, F.lit(0), lambda so_far, lines: so_far + lines))
+
+
+def with_baskets(visits: DataFrame, baskets: DataFrame, top_items: int) -> DataFrame:
+    """Add to each visit its ticket's basket and its lines of the `top_items` best sellers."""
+    return with_top_item_lines(visits.join(baskets, TICKET), rank_best_sellers(visits, baskets, top_items))
 
 
 def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFrame:
@@ -142,8 +150,7 @@ def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFr
 
 def best_sellers(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The 100 products that appear on most tickets of customers who came back."""
-    tables = Tables(spark, data_dir)
-    return rank_best_sellers(ticket_products(tables, scope), build_visits(tables, scope), scope.top_items)
+    return rank_best_sellers(*visits_and_products(Tables(spark, data_dir), scope), scope.top_items)
 
 
 def basket_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -155,8 +162,7 @@ def basket_features(spark: SparkSession, data_dir: str, scope: Scope = Scope())
 
 def repeat_products(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """For each visit, the number of its products that the customer also had on the visit before."""
-    tables = Tables(spark, data_dir)
-    bought = skew_join(build_visits(tables, scope), ticket_products(tables, scope), TICKET)
+    bought = skew_join(*visits_and_products(Tables(spark, data_dir), scope), TICKET)
     return pick(with_repeat_products(bought), [*PAYMENT, *VISIT, "repeat_products"])
 
 

@@ -9,7 +9,7 @@ from tillmark.functions.sql import pick
 from tillmark.operators.changes import conform, update_from
 from tillmark.operators.joins import skew_join
 from tillmark.operators.keys import drop_copies, lookup, require_unique
-from tillmark.plans.retail.payments import customer_tickets, store_payments
+from tillmark.plans.retail.payments import customer_payments
 from tillmark.plans.retail.scope import LINE, PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
 from tillmark.sources.published import StoredTable
@@ -64,8 +64,8 @@ def payment_lines(spark: SparkSession, data_dir: str, scope: Scope = Scope()) ->
     """
     tables = Tables(spark, data_dir)
     lines = drop_copies(store_lines(tables, scope), LINE, "ticket_lines")
-    payments = skew_join(store_payments(tables, scope), pick(customer_tickets(tables, scope), TICKET), TICKET)
-    joined = lines.join(payments, TICKET).join(outlets_by_category(tables), [*STORE, "category"], "left")
+    payments = pick(customer_payments(tables, scope), PAYMENT)
+    joined = skew_join(lines, payments, TICKET).join(outlets_by_category(tables), [*STORE, "category"], "left")
     return joined.selectExpr(
         *PAYMENT,
         *(name for name in lines.columns if name not in TICKET),

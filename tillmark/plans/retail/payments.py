@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tillmark.functions.calendar import clock_text
 from tillmark.functions.sql import pick
 from tillmark.functions.text import last_characters, last_word, normalized_name
-from tillmark.operators.joins import skew_join
+from tillmark.operators.joins import gather_join, skew_join
 from tillmark.operators.keys import lookup
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
@@ -27,6 +27,8 @@ HEADER_SCHEMA = """db_key int, bus_dat date, doc_id bigint, pmt_seq_no int, str_
     station_group string, gift_card_lines int"""
 HAS_CARD = "cr_card_no_msk IS NOT NULL AND cr_card_nam IS NOT NULL"
 STATION = [*STORE, "sta_id"]
+# Payments numbered beyond this are not gathered with the rest of their ticket.
+LAST_PACKED_PAYMENT = 63
 
 
 def is_employee() -> Column:
@@ -47,15 +49,32 @@ def identify_holders(card_payments: DataFrame) -> DataFrame:
     )
 
 
-def store_payments(tables: Tables, scope: Scope, columns: Sequence[str] = ()) -> DataFrame:
-    """The store's card payments in the loaded window, each once, with their key and any `columns` of the header."""
-    payments = identify_holders(tables["card_payments"].where(scope.in_store() & scope.is_loaded()))
-    return pick(payments.withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns]).distinct()
-
-
-def customer_tickets(tables: Tables, scope: Scope) -> DataFrame:
-    """The tickets of a known station that are not an employee's, each once."""
-    tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee()).dropDuplicates(TICKET)
+def customer_payments(
+    tables: Tables, scope: Scope, columns: Sequence[str] = (), among: DataFrame | None = None
+) -> DataFrame:
+    """The store's card payments on customers' tickets, each once, with their station and any `columns` of the header.
+
+    `among` narrows them to some tickets. Payments and tickets are gathered by ticket, which removes copies and joins
+    them in one shuffle. That row stays bounded: only the payments past `LAST_PACKED_PAYMENT`, which a hot ticket
+    would have, take a join that Spark can split. Parquet's statistics tell at once if there are none.
+    """
+    delivered = tables["card_payments"].where(scope.in_store() & scope.is_loaded())
+    payments = pick(identify_holders(delivered).withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns])
+    tickets = _customer_tickets(tables, scope)
+    if payments.isStreaming:
+        return payments.distinct().join(tickets.distinct(), TICKET)
+
+    is_packed = F.col("pmt_seq_no").between(0, LAST_PACKED_PAYMENT)
+    matched = gather_join(payments.where(is_packed), tickets, TICKET, among)
+    if delivered.where(~is_packed).isEmpty():
+        return matched
+    tickets = tickets.distinct() if among is None else tickets.distinct().join(pick(among, TICKET).distinct(), TICKET)
+    return matched.unionByName(skew_join(payments.where(~is_packed).distinct(), tickets, TICKET))
+
+
+def _customer_tickets(tables: Tables, scope: Scope) -> DataFrame:
+    """The tickets of a known station that are not an employee's. Copies are still among them."""
+    tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee())
     at_stations = tickets.join(lookup(tables["station_lookup"], STATION, "station_lookup"), STATION)
     return at_stations.selectExpr(*TICKET, "sta_id", "seq AS pos_seq_no", "svc_lins AS gift_card_lines")
 
@@ -70,13 +89,13 @@ def with_station_group(payments: DataFrame, pos_stations: DataFrame) -> DataFram
 def build_header(tables: Tables, scope: Scope) -> DataFrame:
     """The rows of `ticket_header`."""
     own_columns = ["str_id", "ticket_date", "ticket_time", "cc4", "cc_full_name", "cc_last_name"]
-    payments = skew_join(store_payments(tables, scope, own_columns), customer_tickets(tables, scope), TICKET)
+    payments = customer_payments(tables, scope, own_columns)
     return pick(with_station_group(payments, tables["pos_stations"]), StructType.fromDDL(HEADER_SCHEMA).names)
 
 
 def tickets_with_lines(tables: Tables, scope: Scope) -> DataFrame:
-    """The keys of the tickets that have a line in the store and the loaded window."""
-    return pick(tables["ticket_lines"].where(scope.in_store() & scope.is_loaded()), TICKET).distinct()
+    """The ticket key of every line in the store and the loaded window."""
+    return pick(tables["ticket_lines"].where(scope.in_store() & scope.is_loaded()), TICKET)
 
 
 def ticket_header(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -91,5 +110,5 @@ def drop_empty_tickets(
     tables = Tables(spark, data_dir)
     header = StoredTable(spark, f"{output_folder(spark, output_dir)}/ticket_header", HEADER_SCHEMA, PAYMENT)
     header.replace(build_header(tables, scope))
-    header.replace(skew_join(header.read(), tickets_with_lines(tables, scope), TICKET, "left_semi"))
+    header.replace(skew_join(header.read(), tickets_with_lines(tables, scope).distinct(), TICKET, "left_semi"))
     return header.read()

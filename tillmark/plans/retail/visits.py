@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import percent
 from tillmark.functions.sql import pick
-from tillmark.operators.joins import skew_join
 from tillmark.operators.ordering import sequence, surrogate_keys
-from tillmark.plans.retail.payments import customer_tickets, store_payments, tickets_with_lines
-from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, TICKET, VISIT, Scope
+from tillmark.plans.retail.payments import customer_payments, tickets_with_lines
+from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, VISIT, Scope
 from tillmark.sources.tables import Tables
 
 VISIT_ORDER = ["ticket_date", "ticket_time", "bus_dat", "doc_id", "pmt_seq_no"]
 
 
-def visit_payments(tables: Tables, scope: Scope) -> DataFrame:
-    """The payments that count as visits: a customer's, on a ticket with lines."""
-    tickets = customer_tickets(tables, scope).join(tickets_with_lines(tables, scope), TICKET)
-    return skew_join(store_payments(tables, scope, ["ticket_date", "ticket_time", *CUSTOMER]), tickets, TICKET)
+def visit_payments(tables: Tables, scope: Scope, baskets: DataFrame | None = None) -> DataFrame:
+    """The payments that count as visits: a customer's, on a ticket with lines. `baskets` save reading the lines."""
+    with_lines = tickets_with_lines(tables, scope) if baskets is None else baskets
+    return customer_payments(tables, scope, ["ticket_date", "ticket_time", *CUSTOMER], with_lines)
 
 
 def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:
@@ -32,9 +31,13 @@ def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:
     return gaps.withColumn("will_return", F.expr(f"coalesce(days_to_next < {return_days}, false)"))
 
 
-def build_visits(tables: Tables, scope: Scope) -> DataFrame:
-    """The visits of the loaded window, keyed, numbered and labelled by one ordering pass, and materialized."""
-    payments = visit_payments(tables, scope)
+def build_visits(tables: Tables, scope: Scope, baskets: DataFrame | None = None) -> DataFrame:
+    """The numbered visits of the loaded window."""
+    return number_visits(visit_payments(tables, scope, baskets), scope)
+
+
+def number_visits(payments: DataFrame, scope: Scope) -> DataFrame:
+    """All visits of some customers, keyed, numbered and labelled by one ordering pass, and materialized."""
     numbered = sequence(payments, CUSTOMER, VISIT_ORDER, lead=["ticket_date"]).selectExpr(
         *payments.columns,
         "group_no AS customer_key",
