@@ -9,10 +9,11 @@ from tests.support import assert_same, tuples
 from tillmark.plans.patients.load import read_patients
 from tillmark.runtime import shared_folder, small_frame
 from tillmark.session import session_settings
-from tillmark.sources import published
+from tillmark.sources import csv_files, published
 from tillmark.sources.csv_files import read_csv, write_csv, write_numbered_csv
 from tillmark.sources.csv_lines import read_lines
-from tillmark.sources.database import Database, extract_table
+from tillmark.sources.database import Database, extract_csv, extract_table
+from tillmark.sources.files import Folder
 from tillmark.sources.published import Output, StoredTable, read_stored
 
 TEXTS = [None, "", " ", " pad ", 'a,"b"', '"', '""', "back\\slash\\", "\\N", "null", "#x"]
@@ -49,6 +50,17 @@ def test_numbered_files_are_full_but_for_the_last(spark, tmp_path, rows, sizes):
     assert tuples(read_csv(spark, f"{tmp_path}/out", "id bigint")) == [(no,) for no in range(rows)]
 
 
+@pytest.mark.parametrize("tasks_reach_the_files", [True, False])
+def test_files_are_numbered_by_tasks_wherever_they_can_be(spark, tmp_path, monkeypatch, tasks_reach_the_files):
+    if tasks_reach_the_files:
+        monkeypatch.delattr(Folder, "rename")
+    else:
+        monkeypatch.setattr(csv_files, "_arrow_sees", lambda *_: False)
+    write_numbered_csv(spark.range(130), f"{tmp_path}/two words", 1)
+    names = {path.name for path in (tmp_path / "two words").iterdir() if "SUCCESS" not in path.name}
+    assert names == {name for no in range(130) for name in (f"data_{no:03d}.csv", f".data_{no:03d}.csv.crc")}
+
+
 def test_a_shorter_export_shows_no_stale_file_and_removes_nothing(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("not ours")
     output = Output(spark, str(tmp_path))
@@ -102,7 +114,32 @@ def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, tmp_path,
         table.upsert(small_frame(spark, changes.items(), table.schema), f"step-{step}")
         expected |= changes
         assert tuples(table.read()) == tuples(read_stored(spark, str(tmp_path))) == sorted(expected.items())
-    assert table.has("step-1") and table.has("compaction") and not table.has("step-6")
+    assert table.has("step-1") and not table.has("step-6") and len(table.record()["changes"]) == 2
+
+
+def test_changes_read_write_and_compact_only_their_own_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(published, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, str(tmp_path), "id int, step int", ["id"], "id div 10")
+    table.upsert(spark.range(40).selectExpr("id", "0 AS step"))
+    first = set(table.read().inputFiles())
+    for step in (1, 2):
+        change = small_frame(spark, [(20 + step, step)], table.schema)
+        assert all("_partition=2/" in name for name in table.read_around(change).inputFiles())
+        table.upsert(change)
+    assert not table.record()["changes"]
+    assert {name.split("/")[-2] for name in first ^ set(table.read().inputFiles())} == {"_partition=2"}
+    assert tuples(read_stored(spark, str(tmp_path))) == [(no, {21: 1, 22: 2}.get(no, 0)) for no in range(40)]
+    with pytest.raises(ValueError, match="is partitioned by id div 10"):
+        StoredTable(spark, str(tmp_path), table.schema, ["id"], "id div 20")
+
+
+def test_the_newest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    writer, reader = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
+    for version in range(1, 40):
+        writer.publish(lambda folder: None, f"label-{version}")
+        assert reader.version() == Output(spark, str(tmp_path)).version() == version
+    assert reader.label() == "label-39"
 
 
 def test_appends_are_merged_without_rewriting_older_ones(spark, tmp_path, monkeypatch):
@@ -122,6 +159,9 @@ def test_database_extract_is_the_same_for_any_number_of_readers(spark, mixed, tm
         assert_same(extract_table(spark, database, "mixed", f"{tmp_path}/out", split_by, readers=3), mixed, tolerance=0)
     (tmp_path / "few.sql").write_text("-- the first rows\nSELECT ID FROM mixed WHERE ID < 2;\n")
     assert tuples(database.read(spark, str(tmp_path / "few.sql"), "ID")) == [(0,), (1,)]
+    as_csv = extract_csv(spark, database, "mixed", f"{tmp_path}/csv", without=["FLAG"], rows_per_file=10)
+    assert_same(as_csv, mixed.drop("FLAG"), tolerance=0)
+    assert sorted(name.rpartition("/")[2] for name in as_csv.inputFiles()) == ["data_000.csv", "data_001.csv"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

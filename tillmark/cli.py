@@ -12,12 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans.catalog import JOBS
+from tillmark.plans.ingest import ingest_csv_folders
+from tillmark.plans.retail.incremental import IncrementalVisits, business_days
+from tillmark.plans.retail.outlook import rank_customers
 from tillmark.plans.retail.scope import Scope
 from tillmark.plans.retail.traffic import merge_hourly_counts, merged_counts_in
-from tillmark.plans.retail.visit_table import refresh_visit_table, visit_table_in
 from tillmark.session import build_session
-from tillmark.sources.database import Database, extract_table
-from tillmark.sources.published import store
+from tillmark.sources.database import Database, extract_csv, extract_table
+from tillmark.sources.published import Output, store
 from tillmark.sources.tables import Tables, read_table, stream_table, table_path
 from tillmark.streaming import retail
 
@@ -50,9 +52,21 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Bring the stored visit table up to the history in --data, and count what changed."""
-    table = visit_table_in(spark, options.output)
-    return refresh_visit_table(Tables(spark, options.data), _scope(options), table).groupBy("change_kind").count()
+    """Merge the business days of --delivery, or all days, of the history in --data into the incremental visit table."""
+    visits = IncrementalVisits(spark, options.output, _scope(options))
+    visits.merge(Tables(spark, options.data), business_days(Tables(spark, options.delivery or options.data)))
+    return visits.read()
+
+
+def _rank(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rank the customers seen on the --analysed days by a stored return model."""
+    scope = _scope(options)
+    return rank_customers(spark, options.data, Output(spark, options.model), scope.analysed, options.output, scope)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load folders of passenger and patient CSV files, store the survival report, and account for every file."""
+    return ingest_csv_folders(spark, options.passengers, options.patients, options.output)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -79,7 +93,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Copy a database table, or the result of the query in a .sql file, to --output."""
     database = Database(options.url, json.loads(options.settings.read_text()) if options.settings else {})
-    return extract_table(spark, database, options.source, options.output, options.split_by, options.readers)
+    extract = extract_csv if options.format == "csv" else extract_table
+    return extract(spark, database, options.source, options.output, options.split_by, options.readers)
 
 
 def _scope(options: argparse.Namespace) -> Scope:
@@ -109,8 +124,12 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--csv", help="read the patients from headerless CSV files at this path")
-    command(_refresh)
+    run.add_argument("--csv", help="read the passengers or patients from the CSV files at this path")
+    command(_refresh).add_argument("--delivery", help="folder with just the rows that were added to --data")
+    command(_rank).add_argument("--model", required=True, help="folder of the stored return model")
+    ingest = command(_ingest, reads_tables=False, scoped=False)
+    for feed in ("passengers", "patients"):
+        ingest.add_argument(f"--{feed}", required=True, help=f"folder of CSV files of {feed}")
     command(_merge, scoped=False).add_argument("batch", type=int, help="number of the delivery")
     stream = command(_stream)
     stream.add_argument("table", choices=[*STREAMS, "ticket_header"])
@@ -121,5 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--url", required=True, help="JDBC URL")
     extract.add_argument("--settings", type=Path, help="JSON file with further JDBC options, such as the login")
     extract.add_argument("--split-by", help="number or date column whose ranges the readers share")
+    extract.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     extract.add_argument("--readers", type=int, default=8)
     return parser

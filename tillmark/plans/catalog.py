@@ -9,6 +9,7 @@ from tillmark.plans.retail import (
     baskets,
     features,
     lines,
+    outlook,
     payments,
     reports,
     return_models,
@@ -26,7 +27,7 @@ JOBS = {
     for job in (
         study.visit_feature_table,
         study.return_model_training,
-        study.return_study_run,
+        study.return_study,
         visit_table.customer_visit_table,
         visit_table.visit_extract_export,
         payments.ticket_header,
@@ -70,6 +71,8 @@ JOBS = {
         return_models.return_logistic_grid,
         return_models.return_forest_importances,
         return_models.return_batch_scoring,
+        outlook.return_model_without_leak,
+        outlook.customer_return_outlook,
         passenger_load.passenger_csv_load,
         survival.passenger_survival_report,
         survival.common_titles,
@@ -104,11 +107,14 @@ JOBS = {
         tuning.diagnosis_model_comparison,
         tuning.knn_grid_search,
         tuning.logistic_grid_search,
+        tuning.forest_grid_search,
         tuning.learning_curves,
+        tuning.forest_learning_curves,
         tuning.logistic_learning_curves,
         structure.diagnosis_feature_set_comparison,
         structure.patient_clusters,
         structure.patient_cluster_profile,
+        structure.named_patient_clusters,
         structure.patient_cluster_silhouette,
         structure.patient_cluster_elbow,
         structure.silhouette_sweep,

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.keys import lookup
 from tillmark.runtime import output_folder
-from tillmark.sources.csv_lines import GOOD, LINE_KEY, quoted_fields, store_load, unquoted, with_status
-from tillmark.sources.tables import read_table
+from tillmark.sources.csv_lines import GOOD, LINE_KEY, delivered_lines, quoted_fields, store_load, unquoted, with_status
 
 # The header name, column and type of every field but the id, which comes first under any name.
 FIELDS = [
@@ -49,7 +48,9 @@ def check_passenger_lines(lines: DataFrame) -> DataFrame:
     return with_status(texts, types, f"if(complete AND passenger_id IS NOT NULL AND valid, '{GOOD}', 'bad')")
 
 
-def passenger_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def passenger_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load passenger files with differing headers into one typed table, and quarantine malformed lines."""
-    checked = check_passenger_lines(read_table(spark, data_dir, "passenger_csv"))
+    checked = check_passenger_lines(delivered_lines(spark, data_dir, "passenger_csv", csv_path))
     return store_load(checked, f"{output_folder(spark, output_dir)}/passenger_load")

@@ -101,10 +101,17 @@ def high_survival_groups(spark: SparkSession, data_dir: str, above_count: int =
     return high.selectExpr(*group, *SURVIVAL_COLUMNS)
 
 
-def passenger_survival_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def passenger_survival_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """From raw passenger files to nine survival tables. Also stores the load and its share of missing values."""
     output_dir = output_folder(spark, output_dir)
-    loaded = passenger_csv_load(spark, data_dir, output_dir).where(F.col("status") == GOOD).drop(*LINE_KEY, "status")
+    return report_on_load(passenger_csv_load(spark, data_dir, output_dir, csv_path), output_dir)
+
+
+def report_on_load(load: DataFrame, output_dir: str) -> DataFrame:
+    """The survival tables of the good lines of a load. Stores their share of missing values."""
+    spark, loaded = load.sparkSession, load.where(F.col("status") == GOOD).drop(*LINE_KEY, "status")
     cleaned, _ = concurrently(
         spark, lambda: clean(loaded), lambda: store(missing_profile(loaded), f"{output_dir}/passenger_missing_values")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.sql import pick
 from tillmark.operators.ordering import surrogate_keys
 from tillmark.runtime import materialize, output_folder
-from tillmark.sources.csv_lines import GOOD, LINE_KEY, read_lines, store_load, with_status
+from tillmark.sources.csv_lines import GOOD, LINE_KEY, delivered_lines, read_lines, store_load, with_status
 from tillmark.sources.tables import read_table
 
 KEY, LABEL = "patient_id", "diagnosis"
@@ -51,7 +51,9 @@ def read_patients(spark: SparkSession, data_dir: str, csv_path: str | None = Non
     return pick(surrogate_keys(good.drop("status", "line_text"), LINE_KEY, KEY), [KEY, *FIELD_TYPES])
 
 
-def patient_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def patient_csv_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Load headerless patient files into a typed table, and quarantine malformed lines with the reason."""
-    checked = check_patient_lines(read_table(spark, data_dir, "patient_csv"))
+    checked = check_patient_lines(delivered_lines(spark, data_dir, "patient_csv", csv_path))
     return store_load(checked, f"{output_folder(spark, output_dir)}/patient_load")

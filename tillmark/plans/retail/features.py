@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,19 +87,20 @@ def with_relative_spend(visits: DataFrame) -> DataFrame:
     return with_expressions(with_means, ratios)
 
 
-def build_features(visits: DataFrame, hourly_counts: DataFrame) -> DataFrame:
-    """Key, `FEATURES` and label of the visits within opening hours, without shuffling them.
+def build_features(visits: DataFrame, hourly_counts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Key, `FEATURES`, label and the columns `also` of the visits within opening hours, without shuffling them.
 
     The counts have at most 24 rows per analysed day, however many tickets there are, so they are broadcast.
     """
     described = with_row_features(in_opening_hours(with_relative_spend(visits)), *ROW_FEATURES)
-    return pick(described.join(F.broadcast(hourly_counts), HOUR, "left"), FILE_TYPES)
+    return pick(described.join(F.broadcast(hourly_counts), HOUR, "left"), [*FILE_TYPES, *also])
 
 
-def features_from_history(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+def features_from_history(spark: SparkSession, data_dir: str, scope: Scope, also: Sequence[str] = ()) -> DataFrame:
     """The feature table straight from the sources, without the files in between."""
     tables = Tables(spark, data_dir)
-    return build_features(materialize(build_visit_table(tables, scope)), count_hourly_tickets(tables["tickets"], scope))
+    visits = materialize(build_visit_table(tables, scope))
+    return build_features(visits, count_hourly_tickets(tables["tickets"], scope), also)
 
 
 def visits_with_totals(spark: SparkSession, data_dir: str, scope: Scope, columns: list[str]) -> DataFrame:
@@ -117,10 +120,15 @@ def read_features(export: Output) -> DataFrame:
     return read_csv(export.spark, export.folder(), ", ".join(f"{name} {kind}" for name, kind in FILE_TYPES.items()))
 
 
-def build_model_set(features: DataFrame, columns: list[str] = FEATURES, seed: int = SEED) -> DataFrame:
-    """Evening and Sunday visits with `columns` as doubles, null as 0, and `is_test` for a quarter. Materialized."""
+def off_hours_inputs(features: DataFrame, columns: Sequence[str] = FEATURES, also: Sequence[str] = ()) -> DataFrame:
+    """The evening and Sunday visits with their key, `columns` as doubles with null as 0, and the columns `also`."""
     numeric = [f"coalesce(double({name}), 0D) AS {name}" for name in columns]
-    rows = materialize_evenly(features.where(OFF_HOURS).selectExpr(*VISIT, *numeric, LABEL), VISIT)
+    return features.where(OFF_HOURS).selectExpr(*VISIT, *numeric, *also)
+
+
+def build_model_set(features: DataFrame, columns: list[str] = FEATURES, seed: int = SEED) -> DataFrame:
+    """The `off_hours_inputs` with their label, and `is_test` for a quarter of them. Materialized."""
+    rows = materialize_evenly(off_hours_inputs(features, columns, [LABEL]), VISIT)
     return pick(hold_out(rows, VISIT, seed=seed), [*VISIT, "is_test", *columns, LABEL])
 
 

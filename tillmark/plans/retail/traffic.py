@@ -13,7 +13,7 @@ from tillmark.operators.cleaning import split_by
 from tillmark.plans.retail.scope import STORE, TICKET, Scope
 from tillmark.runtime import concurrently, materialize, output_folder
 from tillmark.sources.csv_files import read_csv, write_csv
-from tillmark.sources.published import Output, StoredTable, store
+from tillmark.sources.published import Output, StoredTable, month_of, store
 from tillmark.sources.tables import read_table
 
 # Times are decimal hours and weekdays run from Monday 1. Saturday before 17:00 is neither business nor off hours.
@@ -25,6 +25,7 @@ HOUR = ["ticket_date", "ticket_hour"]
 STORE_HOUR = [*STORE, *HOUR]
 HOURLY_SCHEMA = "ticket_date date, ticket_hour int, ticket_count bigint"
 STORE_HOURLY_SCHEMA = f"db_key int, str_id string, {HOURLY_SCHEMA}"
+CLAIM_SCHEMA = "db_key int, bus_dat date, doc_id bigint, batch int"
 
 
 def count_hourly_tickets(tickets: DataFrame, scope: Scope) -> DataFrame:
@@ -60,20 +61,26 @@ def count_store_hours(tickets: DataFrame) -> DataFrame:
 def merged_counts_in(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table of all stores' hourly counts, which deliveries are merged into, in an output folder."""
     schema = f"{STORE_HOURLY_SCHEMA}, first_batch int, last_batch int"
-    return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR)
+    return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR, month_of("ticket_date"))
 
 
 def merge_hourly_counts(counts: StoredTable, tickets: DataFrame, batch: int) -> bool:
     """Add a numbered delivery of tickets to the stored counts; False if that number has been merged before.
 
-    The counts and the record of the batch are published in one step, so a restart can neither lose nor
-    double it. Different batches must hold different tickets, as they do when cut by business day.
+    A ticket counts for the first batch that brings it: the batch claims its new tickets in a table of keys, and
+    counts those that no other has claimed. The counts and the record of the batch are published in one step, so a
+    restart can neither lose nor double it. Only the months that the delivery touches are read.
     """
     label = f"batch-{batch}"
     if counts.has(label):
         return False
-    added = count_store_hours(tickets).withColumnRenamed("ticket_count", "added")
-    merged = added.join(counts.read(), STORE_HOUR, "left").selectExpr(
+    claims = StoredTable(counts.spark, f"{counts.path}/_tickets", CLAIM_SCHEMA, TICKET, month_of("bus_dat"))
+    keys = pick(tickets, TICKET)
+    earlier = claims.read_around(keys)
+    claims.append(keys.distinct().join(earlier, TICKET, "left_anti").withColumn("batch", F.lit(batch)), label)
+    own = tickets.join(earlier.where(F.col("batch") != batch), TICKET, "left_anti")
+    added = materialize(count_store_hours(own).withColumnRenamed("ticket_count", "added"))
+    merged = added.join(counts.read_around(added), STORE_HOUR, "left").selectExpr(
         *STORE_HOUR,
         "added + coalesce(ticket_count, 0) AS ticket_count",
         f"least(first_batch, {batch}) AS first_batch",

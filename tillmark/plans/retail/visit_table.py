@@ -1,4 +1,4 @@
-"""The stored customer visit table: building it, refreshing it, and exporting it as CSV."""
+"""The stored customer visit table: building it and exporting it as CSV."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillmark.functions.sql import pick
-from tillmark.operators.changes import changed_rows, classify_changes
 from tillmark.operators.keys import check_unique
 from tillmark.plans.retail.baskets import visits_and_baskets, with_baskets, with_repeat_products
 from tillmark.plans.retail.payments import with_station_group
 from tillmark.plans.retail.scope import PAYMENT, Scope
-from tillmark.runtime import materialize, output_folder
+from tillmark.runtime import output_folder
 from tillmark.sources.csv_files import read_csv, write_numbered_csv
 from tillmark.sources.published import Output, StoredTable
 from tillmark.sources.tables import Tables
@@ -28,11 +27,16 @@ NOT_EXPORTED = [*PAYMENT, "visit_count"]
 EXPORT_ROWS_PER_FILE = 50_000
 
 
-def build_visit_table(tables: Tables, scope: Scope) -> DataFrame:
-    """The rows of the visit table. All is worked out over the loaded window before the cut to the analysed one."""
+def describe_visits(tables: Tables, scope: Scope) -> DataFrame:
+    """The analysed visits with all that is known of them. It is worked out over the loaded window before the cut."""
     visits, baskets = visits_and_baskets(tables, scope)
     described = with_repeat_products(with_baskets(visits, baskets, scope.top_items)).where(scope.is_analysed())
-    return pick(with_station_group(described, tables["pos_stations"]), StructType.fromDDL(VISIT_TABLE_SCHEMA).names)
+    return with_station_group(described, tables["pos_stations"])
+
+
+def build_visit_table(tables: Tables, scope: Scope) -> DataFrame:
+    """The rows of the visit table."""
+    return pick(describe_visits(tables, scope), StructType.fromDDL(VISIT_TABLE_SCHEMA).names)
 
 
 def visit_table_in(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -50,19 +54,6 @@ def store_visit_table(tables: Tables, scope: Scope, target: StoredTable, label:
     target.replace(build_visit_table(tables, scope), label, check=_check_key)
 
 
-def refresh_visit_table(tables: Tables, scope: Scope, target: StoredTable) -> DataFrame:
-    """Bring the stored table up to a history that has grown; return it with each visit's `change_kind`.
-
-    One late ticket can renumber the customers and reorder the best sellers, so visits are worked out from
-    the whole history, and only those that differ are written. A new `customer_key` alone is written too,
-    but does not count as an update.
-    """
-    before, current = target.read(), materialize(build_visit_table(tables, scope))
-    _check_key(current)
-    target.upsert(changed_rows(current, before, PAYMENT))
-    return classify_changes(target.read(), before, PAYMENT, ignore=["customer_key"])
-
-
 def export_visits(source: StoredTable, target: Output, label: str = "run") -> None:
     """Publish the stored visits as numbered CSV files, in a folder that holds nothing else."""
     rows = source.read().drop(*NOT_EXPORTED)

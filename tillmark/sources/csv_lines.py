@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.sql import quoted, with_expressions
 from tillmark.operators.ordering import sequence
-from tillmark.runtime import materialize
+from tillmark.runtime import materialize, small_frame
 from tillmark.sources.published import Output
+from tillmark.sources.tables import read_table
 
 LINE_KEY = ["file_name", "line_no"]
 GOOD = "ok"
@@ -26,7 +27,7 @@ QUOTED_OR_PLAIN_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at `path`, named in full, as numbered lines. Many tasks read and number a large file."""
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name",
+        f"{_plain_path('_metadata.file_path')} AS file_name",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         "value AS line_text",
@@ -36,6 +37,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def delivered_lines(spark: SparkSession, data_dir: str, table: str, csv_path: str | None) -> DataFrame:
+    """The lines of the files at `csv_path`, or without one those of an input table of lines."""
+    return read_table(spark, data_dir, table) if csv_path is None else read_lines(spark, csv_path)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of every file that `read_lines` reads at `path`, empty ones included."""
+    uris = small_frame(spark, ((uri,) for uri in spark.read.text(path).inputFiles()), "uri string")
+    return uris.selectExpr(f"{_plain_path('uri')} AS file_name")
+
+
 def quoted_fields(line: str) -> Column:
     """A line's fields, still in their quotes; null if a quote is unclosed or stray."""
     closed = F.concat(line, F.lit(","))
@@ -79,6 +91,11 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != GOOD).select(*LINE_KEY, "status", "line_text")
 
 
+def _plain_path(uri: str) -> str:
+    """Expression for a URI without percent escapes and without an empty host."""
+    return f"url_decode(replace(replace({uri}, '+', '%2B'), ':///', ':/'))"
+
+
 def _typed(text: str, kind: str) -> str:
     """Expression for a field as `kind`; null if it is empty, or is not a plain decimal number that fits."""
     if kind == "string":

@@ -17,14 +17,16 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._system.makeQualified(self._root).toUri().toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(self._root, pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The highest name that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(self._root, name))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self._root, name))
@@ -46,6 +48,3 @@ class Folder:
         target = self._path(self._root, new_name)
         if self._system.exists(target) or not self._system.rename(self._path(self._root, name), target):
             raise OSError(f"cannot rename {name} to {new_name} in {self._root.toString()}")
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(self._root, pattern)) or []

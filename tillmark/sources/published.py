@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -24,9 +25,14 @@ from tillmark.functions.sql import quoted
 from tillmark.runtime import concurrently, small_frame
 from tillmark.sources.files import Folder
 
-MAX_CHANGE_SETS = 32
+MAX_CHANGE_SETS = 8
 VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{12}")
 
+# A record lists the settled `folders`, `recent` additions and upserted `changes`. A partition's folders end in
+# "/_partition=<number>"; those of a table without partitions have no such part.
+KINDS = ("folders", "recent", "changes")
+PARTITION = "_partition"
+
 
 class Output:
     """The published versions under one path. A version may carry a label, such as the batch that made it."""
@@ -35,25 +41,31 @@ class Output:
         self.spark = spark
         self.path = path
         self._records = Folder(spark, f"{path}/_published")
+        self._version = 0
 
     def version(self) -> int:
-        """How many versions have been published."""
-        return int((self._records.last_name("*.json") or "0").partition(".")[0])
+        """How many versions have been published. Records are numbered without gaps, so a few probes find the last."""
+        step = 1
+        while step:
+            if self._records.exists(_record_name(self._version + step)):
+                self._version, step = self._version + step, 2 * step
+            else:
+                step //= 2
+        return self._version
 
     def label(self) -> str | None:
         """The label of the current version."""
-        name = self._records.last_name("*.json")
-        return name and name.split(".")[1]
+        return self.record().get("label")
 
     def has(self, label: str) -> bool:
-        """Whether any version was published under this label."""
-        return self._records.last_name(f"*.{_checked(label)}.json") is not None
+        """Whether any version was published under this label. Reads the records from the newest back."""
+        return any(self.record(version)["label"] == label for version in range(self.version(), 0, -1))
 
-    def record(self) -> dict[str, Any]:
-        """The current version's `folders`, and those of its `recent` additions and upserted `changes`."""
-        name = self._records.last_name("*.json")
-        written = json.loads(self._records.read_text(name)) if name else {}
-        return {"folders": [], "recent": [], "changes": [], **written}
+    def record(self, version: int | None = None) -> dict[str, Any]:
+        """The record of a version, by default of the current one."""
+        version = version or self.version()
+        written = json.loads(self._records.read_text(_record_name(version))) if version else {}
+        return {**{kind: [] for kind in KINDS}, **written}
 
     def folder(self) -> str:
         """The folder of an output that `publish` wrote."""
@@ -65,7 +77,7 @@ class Output:
     def superseded(self) -> list[str]:
         """The folders of earlier and failed writes that the current version does not use, for a retention job."""
         version, record = self.version(), self.record()
-        used = {*record["folders"], *record["recent"], *record["changes"]}
+        used = {folder.partition("/")[0] for kind in KINDS for folder in record[kind]}
         written = filter(None, map(VERSION_FOLDER.fullmatch, Folder(self.spark, self.path).names("v*")))
         return [f"{self.path}/{name[0]}" for name in written if name[0] not in used and int(name[1]) <= version]
 
@@ -94,66 +106,93 @@ class Output:
 
     def _commit(self, record: dict[str, Any], label: str) -> None:
         draft = f"{uuid.uuid4().hex}.draft"
-        self._records.write_text(draft, json.dumps(record))
-        self._records.rename(draft, f"{self.version() + 1:010d}.{_checked(label)}.json")
+        self._records.write_text(draft, json.dumps({**record, "label": label}))
+        self._records.rename(draft, _record_name(self.version() + 1))
 
 
 class StoredTable(Output):
-    """A Parquet table with a declared schema. With a `key` it takes upserts, which write only the rows given."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str] = ()):
+    """A Parquet table with a declared schema. With a `key` it takes upserts, which write only the rows given.
+
+    `partition` is a SQL expression for a whole number that never changes for a key, such as a row's month. Each
+    partition has its own folders, so a change reads, writes and compacts only the partitions that it touches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        key: Sequence[str] = (),
+        partition: str | None = None,
+    ):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.partition = partition
+        if partition and self.record().get("partition", partition) != partition:
+            raise ValueError(f"{path} is partitioned by {self.record()['partition']}, not by {partition}")
 
     def read(self) -> DataFrame:
         """The rows of the current version; none before the first write. Later writes do not change the frame."""
-        record = self.record()
-        base = self._scan(record["folders"] + record["recent"], self.schema)
-        if not record["changes"]:
-            return base
-        changes = self._scan(record["changes"], StructType(list(self.schema)).add("_version", "long"))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        kept = base.join(changes, self.key, "left_anti")
-        return self._declared(kept.unionByName(latest.drop("_version", "_age")))
+        return self._rows(self.record())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just the partitions in which `rows` would lie."""
+        touched = {str(number) for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+        return self._rows(_within(self.record(), touched))
 
     def replace(self, rows: DataFrame, label: str = "run", check: Callable[[DataFrame], Any] | None = None) -> None:
         """Make `rows` the whole table. `check` sees the written rows and can refuse them by raising."""
-
-        def write(folder: str) -> None:
-            self._declared(rows).write.parquet(folder)
-            if check:
-                check(self.spark.read.schema(self.schema).parquet(folder))
-
-        self.publish(write, label)
+        folders = self._write(self._declared(rows))
+        if check:
+            check(self._scan(folders, self.schema))
+        self._commit({"folders": folders}, label)
 
     def append(self, rows: DataFrame, label: str = "run") -> None:
         """Add rows whose keys are new to the table. When recent additions pile up, they are merged into one."""
-        self._extend("recent", self._declared(rows), label)
         record = self.record()
-        if len(record["recent"]) >= MAX_CHANGE_SETS:
-            merged = self._fill(self._scan(record["recent"], self.schema).write.parquet)
-            self._commit({**record, "folders": [*record["folders"], merged], "recent": []}, "compaction")
+        record["recent"] += self._write(self._declared(rows))
+        self._commit(self._compacted(record, "recent", ["recent"]), label)
 
     def upsert(self, rows: DataFrame, label: str = "run") -> None:
-        """Insert `rows`, one per key, over any with the same key. Change sets are folded in when they pile up."""
+        """Insert `rows`, one per key, over any with the same key. Change sets are folded in where they pile up."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        version = self.version()
-        if version == 0:
-            self.replace(rows, label)
-            return
-        self._extend("changes", self._declared(rows).withColumn("_version", F.lit(version).cast("long")), label)
-        if len(self.record()["changes"]) >= MAX_CHANGE_SETS:
-            self.replace(self.read(), "compaction")
+        record = self.record()
+        filled = {_partition_of(folder) for kind in KINDS for folder in record[kind]}
+        for folder in self._write(self._declared(rows).withColumn("_version", F.lit(self.version()).cast("long"))):
+            record["changes" if _partition_of(folder) in filled else "folders"].append(folder)
+        self._commit(self._compacted(record, "changes", KINDS), label)
+
+    def _compacted(self, record: dict[str, Any], piling: str, merged: Sequence[str]) -> dict[str, Any]:
+        """The record after rewriting the `merged` kinds of folders of the partitions with too many `piling` ones."""
+        piles = Counter(map(_partition_of, record[piling]))
+        crowded = _within(record, {number for number in piles if piles[number] >= MAX_CHANGE_SETS}, merged)
+        if not crowded[piling]:
+            return record
+        kept = {kind: [folder for folder in record[kind] if folder not in crowded[kind]] for kind in KINDS}
+        return {**kept, "folders": kept["folders"] + self._write(self._rows(crowded))}
+
+    def _rows(self, record: Mapping[str, Any]) -> DataFrame:
+        base = self._scan(record["folders"] + record["recent"], self.schema)
+        if not record["changes"]:
+            return base
+        changes = self._scan(record["changes"], StructType(list(self.schema)).add("_version", "long"))
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
+        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        kept = base.join(changes, self.key, "left_anti")
+        return self._declared(kept.unionByName(latest.drop("_version", "_age")))
 
-    def _commit(self, record: dict[str, Any], label: str) -> None:
-        super()._commit({**record, "schema": self.schema.jsonValue(), "key": self.key}, label)
+    def _write(self, rows: DataFrame) -> list[str]:
+        if self.partition is None:
+            return [self._fill(rows.write.parquet)]
+        gathered = rows.withColumn(PARTITION, F.expr(self.partition)).hint("rebalance", PARTITION)
+        name = self._fill(gathered.write.partitionBy(PARTITION).parquet)
+        return [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").names(f"{PARTITION}=*")]
 
-    def _extend(self, part: str, rows: DataFrame, label: str) -> None:
-        record = self.record()
-        self._commit({**record, part: [*record[part], self._fill(rows.write.parquet)]}, label)
+    def _commit(self, record: dict[str, Any], label: str) -> None:
+        layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition": self.partition}
+        super()._commit({**record, **layout}, label)
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         types = {quoted(field.name): field.dataType.simpleString() for field in self.schema}
@@ -165,6 +204,16 @@ class StoredTable(Output):
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
+def month_of(day: str) -> str:
+    """The `partition` expression for the month of a date column, such as 201405."""
+    return f"100 * year({day}) + month({day})"
+
+
+def bucket_of(columns: Sequence[str], buckets: int) -> str:
+    """The `partition` expression for one of `buckets` hash buckets. A table must keep its number of buckets."""
+    return f"pmod(xxhash64({', '.join(map(quoted, columns))}), {buckets})"
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Publish `rows` as the Parquet table at `path` and return them as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
@@ -180,7 +229,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable(spark, path, StructType.fromJson(record["schema"]), record["key"]).read()
 
 
-def _checked(label: str) -> str:
-    if not re.fullmatch(r"[\w-]+", label):
-        raise ValueError(f"a label takes letters, digits, '_' and '-' only: {label!r}")
-    return label
+def _record_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
+def _within(record: Mapping[str, Any], partitions: set[str], kinds: Iterable[str] = KINDS) -> dict[str, list[str]]:
+    """A record of just the folders of some partitions and kinds."""
+    return {kind: [f for f in record[kind] if kind in kinds and _partition_of(f) in partitions] for kind in KINDS}

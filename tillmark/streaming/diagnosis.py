@@ -64,7 +64,7 @@ def keep_diagnosis_scores(
 
     def score(batch: DataFrame, label: str) -> None:
         checked = materialize(batch)
-        if not quarantine.has(label):
+        if quarantine.label() != label:
             quarantine.append(quarantined(checked), label)
         scores.append(model.transform(checked.where(F.col("status") == GOOD)), label)
 

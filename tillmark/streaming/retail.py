@@ -13,7 +13,7 @@ from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, STORE, TICKET, Scope
 from tillmark.plans.retail.traffic import STORE_HOUR, STORE_HOURLY_SCHEMA, count_store_hours
 from tillmark.plans.retail.visits import with_return_label
 from tillmark.runtime import materialize
-from tillmark.sources.published import StoredTable
+from tillmark.sources.published import StoredTable, bucket_of, month_of
 from tillmark.sources.tables import Tables
 from tillmark.streaming.sink import LiveTable, keep_current
 
@@ -27,7 +27,8 @@ PAYMENT_ORDER = ["ticket_date", "tkt_dt", "bus_dat", "doc_id", "pmt_seq_no"]
 
 def keep_hourly_counts(tickets: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Tickets per store and hour. Only the hours that a batch changes are written."""
-    table = StoredTable(tickets.sparkSession, f"{output_dir}/live_hourly_counts", STORE_HOURLY_SCHEMA, STORE_HOUR)
+    path = f"{output_dir}/live_hourly_counts"
+    table = StoredTable(tickets.sparkSession, path, STORE_HOURLY_SCHEMA, STORE_HOUR, month_of("ticket_date"))
     return keep_current(count_store_hours(tickets), table, table.upsert, "update", every)
 
 
@@ -59,24 +60,28 @@ def keep_basket_totals(lines: DataFrame, output_dir: str, every: str | None = No
         "unique_categories": "count_if(kind = 'category')",
         "returned_bags": f"bool_or(kind = 'category' AND value = '{BAG_REFUND}')",
     }
-    table = StoredTable(lines.sparkSession, f"{output_dir}/live_basket_totals", BASKET_SCHEMA, TICKET)
+    path = f"{output_dir}/live_basket_totals"
+    table = StoredTable(lines.sparkSession, path, BASKET_SCHEMA, TICKET, month_of("bus_dat"))
     return keep_current(new_facts.groupBy(*TICKET).agg(*named(totals)), table, table.upsert, "update", every)
 
 
 def keep_return_labels(
-    card_payments: DataFrame, output_dir: str, return_days: int = 90, every: str | None = None
+    card_payments: DataFrame, output_dir: str, return_days: int = 90, every: str | None = None, buckets: int = 16
 ) -> LiveTable:
     """Every store's payments with their visit number and return label, revised when an earlier visit turns up.
 
-    The table itself is the state, since a busy card's history would not fit one state row. A batch
-    renumbers only the customers in it, and writes only the visits that are new or have changed.
+    The table itself is the state, since a busy card's history would not fit one state row. It is kept in
+    `buckets` by customer. A batch reads only the buckets of its customers, renumbers only those customers, and
+    writes only the visits that are new or have changed.
     """
-    table = StoredTable(card_payments.sparkSession, f"{output_dir}/live_return_labels", LABEL_SCHEMA, PAYMENT)
+    path = f"{output_dir}/live_return_labels"
+    table = StoredTable(card_payments.sparkSession, path, LABEL_SCHEMA, PAYMENT, bucket_of(STORE_CUSTOMER, buckets))
     facts = [*STORE_CUSTOMER, *PAYMENT_ORDER]
 
     def revise(batch: DataFrame, label: str) -> None:
         arrived = materialize(batch)
-        history = skew_join(table.read(), pick(arrived, STORE_CUSTOMER).distinct(), STORE_CUSTOMER, "left_semi")
+        customers = pick(arrived, STORE_CUSTOMER).distinct()
+        history = skew_join(table.read_around(arrived), customers, STORE_CUSTOMER, "left_semi")
         written = named({"written_number": "max(visit_number)", "written_label": "max(will_return)"})
         visits = history.unionByName(arrived, allowMissingColumns=True).groupBy(*facts).agg(*written)
         numbered = sequence(visits, STORE_CUSTOMER, PAYMENT_ORDER, lead=["ticket_date"])

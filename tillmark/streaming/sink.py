@@ -38,14 +38,14 @@ def keep_current(
 ) -> LiveTable:
     """Hand each micro-batch to `write`, which publishes it in `table` under the label it is given.
 
-    Spark runs a batch again if it stopped before noting it as done. The label shows that the table
+    Spark runs the last batch again if it stopped before noting it as done. The label shows that the table
     already has it, so only the query's own state is brought up to date.
     """
 
     def write_once(batch: DataFrame, batch_no: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         label = f"{query_id}-{batch_no}"
-        if table.has(label):
+        if table.label() == label:
             batch.write.format("noop").mode("append").save()
         else:
             write(batch, label)
