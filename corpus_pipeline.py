@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet and read again, so no
 stage depends on an executor that worked on an earlier one.
+
+Every stage reads whole texts, keeps extra columns whatever their names, and turns an empty table into an empty one.
+A null source is a source of its own, and other nulls outside the text change nothing. Rows that share an id are
+reduced to one when duplicates are dropped; the other stages treat each such row alike. Ties go to the lower id among
+duplicates, and share the last words of a budget in the mix.
 """
 
 from __future__ import annotations
