@@ -25,6 +25,7 @@ LENGTH_CLASS = 8
 BUCKET_LINES = 256
 
 PLACE = ["doc_id", "line_no"]
+FINGERPRINT = ["first_hash", "second_hash"]
 
 
 def dedup_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -62,37 +63,40 @@ def duplicate_lines(
     docs = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
     keyed = settle(_keyed_lines(docs, edits, min_chars))
 
-    copies = keyed.groupBy("fingerprint").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
-    repeats = skew_join(keyed.select(*PLACE, "fingerprint"), copies.where("copies > 1"), ["fingerprint"])
-    repeats = settle(repeats.where(F.struct(*PLACE) > F.col("first")).select(*PLACE).distinct())
+    firsts = keyed.groupBy(*FINGERPRINT).agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
+    marked = skew_join(keyed, firsts.where("copies > 1"), FINGERPRINT, "left")
+    is_repeat = F.coalesce(F.struct(*PLACE) > F.col("first"), F.lit(False))
+    marked = settle(marked.select(*PLACE, is_repeat.alias("exact"), F.when(~is_repeat, F.col("keys")).alias("keys")))
 
-    entries = keyed.select(*PLACE, F.posexplode("keys").alias("key_no", "key"))
+    entries = marked.select(*PLACE, F.posexplode("keys").alias("key_no", "key"))
     entries = entries.select(*PLACE, "key", (F.col("key_no") <= edits).alias("indexed"))
-    entries = settle(_in_shared_buckets(entries).drop("bucket_size").join(repeats, PLACE, "anti").distinct())
-    candidates = settle(_with_lines(_in_shared_buckets(entries), docs))
+    candidates = settle(_with_lines(settle(_in_shared_buckets(entries).distinct()), docs))
     near = settle(_near_repeats(candidates, edits, bucket_lines))
-    return repeats.withColumn("exact", F.lit(True)).union(near.withColumn("exact", F.lit(False)))
+    return marked.where("exact").drop("keys").union(near.withColumn("exact", F.lit(False)))
 
 
 def _keyed_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Each line's 128-bit `fingerprint` and the `keys` it probes; it is indexed under the first `edits` + 1 of them."""
+    """Each line's 128-bit `FINGERPRINT` and the `keys` it probes; it is indexed under the first `edits` + 1 of them."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("length", F.length("line"))
+    lines = lines.where((F.ascii("line") > 32) | F.col("line").rlike(WORD)).withColumn("length", F.length("line"))
     own_class = F.expr(f"length DIV {LENGTH_CLASS}")
     shifts = [(i, shift) for i in range(edits + 1) for shift in range(-min(i, edits - i), min(i, edits - i) + 1)]
     shifts.sort(key=lambda probe: probe[1] != 0)
 
-    keys = [_segment_key(own_class, segment, shift, edits) for segment, shift in shifts]
+    def probes(length_class: Column) -> Column:
+        return F.array(*(_segment_key(length_class, segment, shift, edits) for segment, shift in shifts))
+
+    keys = [probes(own_class)]
     reach = -(-edits // LENGTH_CLASS)
     for step in (*range(-reach, 0), *range(1, reach + 1)):
         shortest = (own_class + step) * LENGTH_CLASS
         longest = shortest + LENGTH_CLASS - 1
         within_reach = F.col("length").between(shortest - edits, longest + edits) & (longest >= min_chars)
-        keys += [F.when(within_reach, _segment_key(own_class + step, *probe, edits)) for probe in shifts]
+        keys.append(F.when(within_reach, probes(own_class + step)).otherwise(F.array()))
     return lines.select(
         *PLACE,
-        F.unhex(F.md5("line")).alias("fingerprint"),
-        F.when(F.col("length") >= min_chars, F.array_compact(F.array(*keys))).alias("keys"),
+        *(F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(FINGERPRINT)),
+        F.when(F.col("length") >= min_chars, F.concat(*keys)).alias("keys"),
     )
 
 
