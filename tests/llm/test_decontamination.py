@@ -40,7 +40,7 @@ def test_findings_equal_a_search_for_every_window(spark, limits, block_bytes):
     def text(length):
         return "".join(rng.choices(["a ", "B, ", "é😀-", "b\n", "zz_"], [9, 5, 1, 4, 0.3], k=length))
 
-    items = list(enumerate([*(text(length) for length in [7, 8, 9, 10, 11, 12, 15, 20, 30, 40, 50, 60]), "zz", "", None]))
+    items = list(enumerate([*map(text, [7, 8, 9, 10, 11, 12, 15, 20, 30, 40, 50, 60]), "zz", "", None]))
     items += [items[3], (99, items[4][1]), (None, text(25))]
     texts = [*ODD_TEXTS, *(item for _, item in items), *(text(rng.randint(1, 80)) for _ in range(150)), text(9000)]
     found = by_id(find_contamination(numbered(spark, texts), benchmark(spark, items), limits, block_bytes))
@@ -51,18 +51,20 @@ def test_findings_equal_a_search_for_every_window(spark, limits, block_bytes):
 
 def test_no_match_runs_from_one_text_or_item_into_the_next(spark):
     first, second = "a b c d e f g h i j", "k l m n o p q r s t"
-    docs = small_frame(spark, enumerate([first[:9], first[10:], f"{first[10:]} {second[:9]}"]), "doc_id long, text string")
+    texts = [first[:9], first[10:], f"{first[10:]} {second[:9]}"]
+    docs = small_frame(spark, enumerate(texts), "doc_id long, text string")
     found = find_contamination(docs.coalesce(1), benchmark(spark, [(1, first), (2, second)]))
     assert [row.n_hit for row in found.collect()] == [0, 0, 0]
 
 
-def test_spans_are_cut_out_and_clean_rows_stay(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 25])
+def test_spans_are_cut_out_and_clean_rows_stay(spark, block_bytes):
     own = prose(random.Random(0), 30)
     clean = [(1, own), (1, own), (None, own), (2, None), (3, "")]
     leaked = [(4, f"{own}: {QUESTION.upper()} Ünd more"), (5, f"So. {QUESTION}"), (6, f"{own} red {QUESTION} fox")]
     rows = [(i, text, len(text or ""), "kept") for i, text in clean + leaked]
     docs = documents(spark, rows, "n_chars long, found string")
-    result = remove_contamination(docs, benchmark(spark, [(1, QUESTION), (2, "red fox")]))
+    result = remove_contamination(docs, benchmark(spark, [(1, QUESTION), (2, "red fox")]), block_bytes=block_bytes)
     cut = f"{own}: \n? Ünd more"
     assert result.columns == docs.columns
     assert Counter(map(tuple, result.collect())) == Counter([*rows[:5], (4, cut, len(cut), "kept")])

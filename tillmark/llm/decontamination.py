@@ -1,7 +1,8 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The items become a suffix automaton that travels to the tasks, and each document's words are streamed through it.
-The corpus is scanned once and never shuffled. A benchmark too large for one automaton is taken in blocks.
+The corpus is scanned once and never shuffled. A benchmark too large for one automaton is taken in blocks: each
+costs a scan, of which only the hits are kept, and those are joined to the documents at the end.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import math
 import string
 from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.chunks import Chunk, Words, byte_class, hash_words, scan_texts
-from tillmark.llm.frames import free_name, let, settle, with_fields, with_text
+from tillmark.llm.frames import free_name, settle, with_fields, with_text
 from tillmark.llm.suffix_automaton import SuffixAutomaton
+from tillmark.operators.joins import skew_join
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
 WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
@@ -133,12 +136,21 @@ class _Benchmark:
 
 def _scan(docs: DataFrame, text: Column, name: str, benchmark: _Benchmark) -> DataFrame:
     """Add the `FINDINGS` for `text` as the struct `name`. Blocks take turns, so a task holds one automaton."""
-    for block in range(benchmark.blocks):
-        findings = scan_texts(benchmark.matcher(block).scan, FINDINGS, text)
-        if block:
-            docs, findings = settle(docs), _combined(F.col(name), findings)
-        docs = with_fields(docs, F.struct(findings.alias(name)))
-    return docs
+
+    def with_findings(block: int) -> DataFrame:
+        return with_fields(docs, F.struct(scan_texts(benchmark.matcher(block).scan, FINDINGS, text).alias(name)))
+
+    if benchmark.blocks == 1:
+        return with_findings(0)
+    digest, more = free_name(docs, "digest"), free_name(docs, "more")
+    hits = (
+        settle(with_findings(block).where(F.size(F.col(name)["spans"]) > 0).select(F.md5(text).alias(digest), name))
+        for block in range(1, benchmark.blocks)
+    )
+    by_text = reduce(DataFrame.union, hits).groupBy(digest).agg(F.collect_set(name).alias(more))
+    joined = skew_join(with_findings(0).withColumn(digest, F.md5(text)), by_text, [digest], "left")
+    findings = F.coalesce(F.aggregate(more, F.col(name), _combined), F.col(name))
+    return with_fields(joined, F.struct(findings.alias(name))).drop(digest, more)
 
 
 def _combined(one: Column, other: Column) -> Column:
