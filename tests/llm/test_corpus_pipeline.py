@@ -31,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
         assert stage.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(by_id(passed)) == [*range(30), 32, 33, 34]
     assert sorted(by_id(distinct)) == sorted(by_id(clean)) == [*range(30), 34]
-    assert {i: row.text for i, row in by_id(clean).items() if row.text != texts[i]} == {34: texts[34].replace(QUESTION, "\n")}
+    changed = {i: row.text for i, row in by_id(clean).items() if row.text != texts[i]}
+    assert changed == {34: texts[34].replace(QUESTION, "\n")}
 
     words = Counter()
     for row in mixed.collect():

@@ -46,12 +46,14 @@ def paired(result, corpus):
 def test_quality_scores_agree_with_held_out_labels_that_they_never_saw(spark, medium_dir, corpus, tmp_path):
     labels = table(medium_dir, "labels")
     flipped = [{**label, "quality": label["quality"] ^ (fold(label["doc_id"], 5) == 0)} for label in labels]
-    pq.write_table(pa.Table.from_pylist(flipped, pq.read_schema(f"{medium_dir}/labels.parquet")), tmp_path / "labels.parquet")
+    schema = pq.read_schema(f"{medium_dir}/labels.parquet")
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     scores = by_id(jobs.quality_scores(spark, medium_dir))
     assert scores == by_id(jobs.quality_scores(spark, str(tmp_path))) and len(scores) == len(corpus)
     assert all(row.held_out == (fold(i, 5) == 0) and row.predicted == (row.score >= 0.3) for i, row in scores.items())
-    right = [scores[label["doc_id"]].predicted == label["quality"] for label in labels if scores[label["doc_id"]].held_out]
+    held_out = [label for label in labels if scores[label["doc_id"]].held_out]
+    right = [scores[label["doc_id"]].predicted == label["quality"] for label in held_out]
     assert sum(right) >= 0.97 * len(right) > 0
 
 
@@ -64,7 +66,8 @@ def test_languages_of_held_out_documents(spark, medium_dir, corpus):
 
 def test_near_duplicate_components(spark, medium_dir, corpus):
     expected = all_pairs_join([doc["text"] for doc in corpus], 3, 90)
-    for (row, _), (_, size, root, links) in zip(paired(jobs.near_duplicate_components(spark, medium_dir), corpus), expected):
+    pairs = paired(jobs.near_duplicate_components(spark, medium_dir), corpus)
+    for (row, _), (_, size, root, links) in zip(pairs, expected):
         assert row[1:] == (size, corpus[root]["doc_id"], links)
 
 

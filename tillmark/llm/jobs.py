@@ -35,7 +35,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), _fold(5) == 0
     model = quality_classifier.fit_quality_classifier(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return quality_classifier.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = quality_classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

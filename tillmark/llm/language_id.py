@@ -39,7 +39,7 @@ FAMILIES = {
 }
 
 MAX_ROWS_PER_LANGUAGE = 1500
-MAX_LANGUAGES = 256
+MAX_LANGUAGES, MAX_MACHINES = 1024, 4096
 FEATURE_BITS = 12
 LONGEST_GRAM = 4
 SVM_COST = 1000.0
@@ -92,6 +92,8 @@ def fit_language_model(
 
     contests = [groups, *([(language,) for language in group] for group in groups)]
     duels = [list(combinations(sides, 2)) for sides in contests]
+    if sum(map(len, duels)) > MAX_MACHINES:
+        raise ValueError(f"the model would need over {MAX_MACHINES} machines; group the languages into families")
     weights = _train(examples, [duel for contest in duels for duel in contest], max_rows)
     between, *within = np.split(weights, np.cumsum([len(contest) for contest in duels])[:-1])
     return LanguageModel(groups, between, within)

@@ -93,7 +93,8 @@ def _with_plan(
     )
     share = F.call_function("div", sized.cast("decimal(19,0)") * cut.left_at_cut, cut.size_at_cut)
     last_epoch = F.when(key < cut.key, sized).when(key == cut.key, share).otherwise(0)
-    plan = {"size": sized, "source_size": cut.source_size, "target": cut.target, "taken": cut.epochs * sized + last_epoch}
+    taken = cut.epochs * sized + last_epoch
+    plan = {"size": sized, "source_size": cut.source_size, "target": cut.target, "taken": taken}
     return joined.select(
         *map(quoted, docs.columns), F.struct(*(value.alias(field) for field, value in plan.items())).alias(name)
     )

@@ -25,7 +25,7 @@ def fit_quality_classifier(
     """
     draw = uniform_draw(F.lit("quality"), "doc_id")
     known = labels.select("doc_id", "quality").where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1)).distinct()
-    sampled = known.where(draw < thinning_rate(known.count(), max_rows))
+    sampled = known.where(draw < thinning_rate(known.count(), max_rows)).orderBy(draw, "quality").limit(max_rows)
     measured = scan_texts(lambda chunk: [list(text_statistics(chunk))], "row array<double>")["row"].alias("row")
     examples = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id").select("doc_id", "quality", measured)
     table = examples.distinct().orderBy(draw, "quality", "row").limit(max_rows).toArrow()

@@ -50,7 +50,7 @@ BASE_RULES = (
 # Published formats of keys and tokens.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([\w+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
     SecretRule("github", r"\bgh[opsur]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
