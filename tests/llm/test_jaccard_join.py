@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, numbered, prose, random_words, words_of
+from tillmark.llm import jaccard_join as module
 from tillmark.llm import prefix_tree
 from tillmark.llm.chunks import Chunk
 from tillmark.llm.components import connected_components
@@ -32,7 +33,7 @@ def all_pairs_join(texts, n, percent):
 
 
 def families(rng):
-    """Chains of edits, a crowd of near copies, exact copies, and a passage that unrelated texts share."""
+    """Chains of edits, a crowd of near copies, filled-in templates, exact copies, and a widely shared passage."""
     texts, passage = list(ODD_TEXTS) * 2, prose(rng, 25)
     for length, size, chained in [(12, 8, True), (60, 25, True), (90, 60, False), (400, 12, True), (3000, 3, False)]:
         base = random_words(rng, length)
@@ -44,6 +45,10 @@ def families(rng):
             texts.append(" ".join(words))
             base = words if chained else base
     texts += [f"{passage} {prose(rng, rng.randint(0, 30))}" for _ in range(40)]
+    for own_words, with_bare_template in [(2, False), (9, False), (9, True), (20, False), (20, True)]:
+        template = prose(rng, 100)
+        texts += [" ".join([template, *(f"id{rng.random()}" for _ in range(own_words))]) for _ in range(4)]
+        texts += [texts[-1], *[template] * with_bare_template]
     texts += [texts[-1].replace(" ", "\n").replace("ka", "KA"), "ONE", "two  WORDS"]
     rng.shuffle(texts)
     return texts
@@ -62,15 +67,25 @@ def test_ties_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(1, ten), (2, ten[:-2]), (2, ten[:-2]), (3, ten[:-4]), (None, ten), (4, None), (5, None)]
     docs = documents(spark, [(*row, 0, 0) for row in rows], "size int, component_id int")
     found = sorted(map(tuple, jaccard_join(docs, n=1, percent=90).collect()), key=lambda row: row[0] or 0)
-    assert found == [(None, 10, None, 0), (1, 10, 1, 1), (2, 9, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0)]
+    assert found[:4] == [(None, 10, None, 0), (1, 10, 1, 1), (2, 9, 1, 1), (2, 9, 1, 1)]
+    assert found[4:] == [(3, 8, 3, 0), (4, 0, 4, 0), (5, 0, 5, 0)]
 
 
-def test_one_document_of_each_group_stays_with_its_columns(spark):
+def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(1), 200)
-    docs = documents(spark, [(9, text, "a"), (4, text + " more", "b"), (7, None, "c"), (8, "other", "d")], "size string")
+    rows = [(9, text, "a"), (4, text + " more", "b"), (7, None, "c"), (8, "other", "d")]
+    docs = documents(spark, [*rows, rows[0], rows[1]], "size string")
     assert sorted(drop_near_duplicates(docs).collect()) == [(4, text + " more", "b"), (7, None, "c"), (8, "other", "d")]
 
 
+def test_pages_from_one_template_are_joined_as_one(spark, monkeypatch):
+    tile_rows, tiles = [], module._tiles
+    monkeypatch.setattr(module, "_tiles", lambda *given: tile_rows.append(tiles(*given).count()) or tiles(*given))
+    pages = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(random.Random(0), 40)} page ' || id AS text")
+    assert jaccard_join(pages).select("component_id", "n_links").distinct().collect() == [(0, 19_999)]
+    assert tile_rows == [0]
+
+
 def test_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 

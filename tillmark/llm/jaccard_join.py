@@ -5,8 +5,9 @@
    than that have no partner and go no further; that is most of a corpus.
 3. The other sets are put in one global order, rarest n-gram first. The first n-gram that two similar sets share
    then lies in a short prefix of both, and that n-gram names the block in which they meet.
-4. Large blocks are cut into tiles of bounded size, and each tile is joined by a prefix tree.
-5. A tile returns link counts and a spanning forest, never its pairs. Components are merged across tiles by Spark.
+4. Twins, which differ only in n-grams of their own as pages from one template do, are joined through one leader.
+5. Large blocks are cut into tiles of bounded size, and each tile is joined by a prefix tree.
+6. A tile returns link counts and a spanning forest, never its pairs. Components are merged across tiles by Spark.
 """
 
 from __future__ import annotations
@@ -57,13 +58,11 @@ def jaccard_join(
 
     candidates = settle(_possibly_linked(docs, members, n, percent))
     ordered = settle(_ordered_sets(filter_by_ids(docs, candidates, "semi"), sets, n, percent))
-    tiles = _tiles(ordered, tile_sets).groupBy("block", "stored", "probing")
+    twins = settle(_twins(ordered, percent))
+    tiles = _tiles(ordered, twins, tile_sets).groupBy("block", "stored", "probing")
     found = settle(tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "node long, parent long, links long"))
 
-    components = connected_components(found.where("parent < node")).selectExpr("node", "parent", "0L AS links")
-    outcome = found.union(components).groupBy(F.col("node").alias("set_id"))
-    outcome = outcome.agg(F.min("parent").alias("root"), F.sum("links").alias("links"))
-    answers = skew_join(members, outcome, ["set_id"], "left").groupBy("doc_id")
+    answers = skew_join(members, _roots_and_links(found, twins), ["set_id"], "left").groupBy("doc_id")
     answers = answers.agg(
         F.min(F.coalesce("root", "set_id")).alias("root"), F.expr("max(copies - 1 + coalesce(links, 0)) AS links")
     )
@@ -73,9 +72,16 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Keep of each component the document with the smallest id, with all its columns; see `jaccard_join`."""
-    duplicates = settle(jaccard_join(docs, n, percent).where("component_id < doc_id").select("doc_id"))
-    return filter_by_ids(docs, duplicates, "anti")
+    """Keep of each component of `jaccard_join` the document with the smallest id, once, with all its columns.
+
+    Documents without words and rows with a null id belong to no group and all stay.
+    """
+    by_id = jaccard_join(docs, n, percent).where(F.isnotnull("doc_id")).groupBy("doc_id", "component_id").count()
+    surplus = settle(by_id.where("component_id < doc_id OR count > 1"))
+    kept, repeated = filter_by_ids(docs, surplus, "anti"), surplus.where("component_id = doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(filter_by_ids(docs, repeated, "semi").dropDuplicates(["doc_id"]))
 
 
 def _spare(percent: int) -> Column:
@@ -119,20 +125,32 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Dat
     return tokens.join(sets, "doc_id").withColumn("prefix", prefix.cast("int")).where("prefix > 0")
 
 
-def _tiles(ordered: DataFrame, tile_sets: int) -> DataFrame:
-    """Send each set to its blocks, and within a block of several parts to every pair of parts that includes its own.
+def _twins(ordered: DataFrame, percent: int) -> DataFrame:
+    """Sets of one size and the same tokens: their `leader`, their `crowd` of documents, and the links within that."""
+    shape = {f"shape_{seed}": F.xxhash64(F.lit(seed), "size", "tokens") for seed in (0, 1)}
+    shaped = ordered.withColumns({**shape, "overlap": F.size("tokens").cast("long")}).drop("tokens")
+    crowds = shaped.groupBy(*shape).agg(F.min("doc_id").alias("leader"), F.sum("copies").alias("crowd"))
+    inner_links = f"if(overlap * {100 + percent} >= {percent} * 2 * size, crowd - copies, 0) AS inner_links"
+    return skew_join(shaped, crowds, list(shape)).selectExpr("doc_id", "leader", "crowd", inner_links)
+
+
+def _tiles(ordered: DataFrame, twins: DataFrame, tile_sets: int) -> DataFrame:
+    """Send each leader to its blocks, and in a block of several parts to every pair of parts that includes its own.
 
     A token's block is the smallest id among the sets with that token in their prefix. Near copies share most of
     their prefix, so they travel to a few blocks rather than once per token.
     """
-    prefixes = ordered.selectExpr("doc_id", "size(tokens) AS weight", "explode(slice(tokens, 1, prefix)) AS token")
+    leaders = twins.where("doc_id = leader").selectExpr("doc_id", "crowd AS copies")
+    prefixes = ordered.selectExpr("doc_id", "size(tokens) AS weight", "slice(tokens, 1, prefix) AS prefix")
+    prefixes = prefixes.join(leaders, "doc_id").select("doc_id", "weight", "copies", F.explode("prefix").alias("token"))
     homes = prefixes.groupBy("token").agg(F.min("doc_id").alias("block"), F.count("*").alias("sets")).where("sets > 1")
-    visits = skew_join(prefixes, homes, ["token"]).groupBy("block", "doc_id", "weight")
+    visits = skew_join(prefixes, homes, ["token"]).groupBy("block", "doc_id", "weight", "copies")
     visits = settle(visits.agg(F.collect_list("token").alias("openers")))
     parts = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("weight") / TILE_TOKENS)).alias("parts")
-    placed = skew_join(visits, visits.groupBy("block").agg(parts), ["block"]).join(ordered, "doc_id")
+    placed = skew_join(visits, visits.groupBy("block").agg(parts), ["block"])
     return (
-        placed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        placed.join(ordered.select("doc_id", "size", "tokens"), "doc_id")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"stored": F.least("part", "other"), "probing": F.greatest("part", "other")})
         .select("block", "stored", "probing", "part", "doc_id", "size", "copies", "tokens", "openers")
@@ -157,3 +175,14 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
                 merged = np.append(roots[partners], roots[row])
                 roots[np.isin(roots, merged)] = merged.min()
     return pa.table({"node": ids.astype(np.int64), "parent": roots, "links": links}).filter(links > 0)
+
+
+def _roots_and_links(found: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each linked `set_id` with the `root` of its component and its `links`. A twin has all links of its leader."""
+    of_leaders = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
+    linked = skew_join(twins, of_leaders, ["leader"], "left")
+    linked = linked.selectExpr("doc_id AS node", "leader AS parent", "inner_links + coalesce(links, 0) AS links")
+    linked = settle(linked.where("links > 0"))
+    stars = connected_components(found.union(linked).where("parent < node")).withColumn("links", F.lit(0))
+    by_set = linked.union(stars).groupBy(F.col("node").alias("set_id"))
+    return by_set.agg(F.min("parent").alias("root"), F.sum("links").alias("links"))
