@@ -131,7 +131,8 @@ def forest(train: Rows, points, trees=40, max_depth=30, min_leaf_rows=1):
         after, feature, threshold = best
         gains[feature] += impurity(y.sum(), len(y)) - after
         for side in (np.less_equal, np.greater):
-            grow(rows[side(x[:, feature], threshold)], asking[side(points[asking, feature], threshold)], depth + 1, gains)
+            going = side(x[:, feature], threshold), side(points[asking, feature], threshold)
+            grow(rows[going[0]], asking[going[1]], depth + 1, gains)
 
     for _ in range(trees):
         gains = np.zeros(width)

@@ -66,5 +66,6 @@ def test_search_serves_a_classifier_that_it_does_not_know(noisy):
             return naive_bayes.NaiveBayes.fit(rows, features, label)
 
     trials = Trials.draw(noisy, XYZ, "label", ["id"], splits=3, sizes=(0.5, 1.0))
-    refitted, shared = (search.trial_outcomes(trials, [one], (FITTED, HELD_OUT)) for one in (Homemade(), naive_bayes.Setting()))
+    settings = Homemade(), naive_bayes.Setting()
+    refitted, shared = (search.trial_outcomes(trials, [setting], (FITTED, HELD_OUT)) for setting in settings)
     assert np.array_equal(refitted, shared) and shared[1, 0].sum() == 225

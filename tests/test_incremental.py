@@ -16,7 +16,8 @@ from tillmark.sources.tables import Tables, read_table
 
 
 def part_of(history, **conditions):
-    return Tables(history.spark, history.data_dir, **{name: history[name].where(own) for name, own in conditions.items()})
+    parts = {name: history[name].where(condition) for name, condition in conditions.items()}
+    return Tables(history.spark, history.data_dir, **parts)
 
 
 def days_of(history, condition):
@@ -37,14 +38,15 @@ def test_merged_visits_equal_a_full_build_even_if_tickets_come_in_pieces(spark,
 
 
 def test_a_small_delivery_touches_only_its_own_days_and_customers(spark, medium_dir, tmp_path, monkeypatch):
-    history, visits, day = Tables(spark, medium_dir), IncrementalVisits(spark, str(tmp_path), buckets=32), date(2014, 6, 3)
+    history, visits = Tables(spark, medium_dir), IncrementalVisits(spark, str(tmp_path), buckets=32)
+    day = date(2014, 6, 3)
     on_day = F.col("bus_dat") == day
     before = days_of(history, ~on_day)
     visits.merge(before, business_days(before))
 
     read, scan = [], StoredTable._scan
     with monkeypatch.context() as watched:
-        watched.setattr(StoredTable, "_scan", lambda self, folders, schema: read.extend(folders) or scan(self, folders, schema))
+        watched.setattr(StoredTable, "_scan", lambda table, *given: read.extend(given[0]) or scan(table, *given))
         visits.merge(days_of(history, on_day), [day])
     assert_same(visits.read(), run_sql(medium_dir, sql.CUSTOMER_VISIT_TABLE))
 

@@ -10,8 +10,9 @@ from tillmark.plans.passengers.survival import passenger_survival_report
 from tillmark.sources.published import Output, read_stored
 
 HEADER = "Id,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Embarked\n"
+OPEN_QUOTE = '2,0,3,"Open,male,9,0,0,S'
 FILES = {
-    "passengers/day 1+2.csv": f'{HEADER}1,1,1,"Lee, Mrs. A",female,30,0,0,S\n\n2,0,3,"Open,male,9,0,0,S\n3,0,3,B,male,,0,0,C',
+    "passengers/day 1+2.csv": f'{HEADER}1,1,1,"Lee, Mrs. A",female,30,0,0,S\n\n{OPEN_QUOTE}\n3,0,3,B,male,,0,0,C',
     "passengers/header.csv": HEADER,
     "passengers/empty.csv": "",
     "patients/a.csv": "1;2\n1,100,70,0,,30.5,0.2,30,1\n1,100,70,0,,30.5,0.2,41,0\n",
@@ -37,17 +38,20 @@ def test_every_file_is_accounted_for_and_a_rerun_doubles_nothing(spark, folders)
     ]
     load = Output(spark, f"{out}/passenger_load")
     assert tuples(load.table("rows").select("passenger_id")) == [(1,), (3,)]
-    assert tuples(load.table("quarantine")) == [(f"file:{passengers}/day 1+2.csv", 4, "bad", '2,0,3,"Open,male,9,0,0,S')]
+    assert tuples(load.table("quarantine")) == [(f"file:{passengers}/day 1+2.csv", 4, "bad", OPEN_QUOTE)]
     assert Output(spark, f"{out}/patient_load").table("quarantine").first()[1:] == (1, "field_count", "1;2")
     assert [(row[0], row[-1]) for row in tuples(read_stored(spark, f"{out}/passenger_missing_values"))] == [
         ("age", 50),
         ("cabin", 100),
     ]
-    assert read_stored(spark, f"{out}/passenger_survival_report").where("grouped_by = 'all'").first().survival_rate == 50
+    report = read_stored(spark, f"{out}/passenger_survival_report")
+    assert report.where("grouped_by = 'all'").first().survival_rate == 50
 
 
 def test_the_report_from_files_equals_that_from_the_table_of_lines(spark, awkward_dir, tmp_path):
     for name, lines in run_sql(awkward_dir, "FROM passenger_csv").to_pandas().groupby("file_name"):
         texts = dict(zip(lines["line_no"], lines["line_text"]))
-        (tmp_path / name).write_text("".join(f"{texts.get(no + 1, '')}\n" for no in range(max(texts))), encoding="utf-8")
-    assert_same(passenger_survival_report(spark, "", csv_path=str(tmp_path)), run_sql(awkward_dir, PASSENGER_SURVIVAL_REPORT))
+        content = "".join(f"{texts.get(no + 1, '')}\n" for no in range(max(texts)))
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    from_files = passenger_survival_report(spark, "", csv_path=str(tmp_path))
+    assert_same(from_files, run_sql(awkward_dir, PASSENGER_SURVIVAL_REPORT))

@@ -42,9 +42,10 @@ def test_models_without_the_leak_learn_and_never_see_a_test_label(spark, medium_
 def test_later_customers_are_ranked_by_the_stored_model(spark, medium_dir, tmp_path, monkeypatch):
     ranked = outlook.customer_return_outlook(spark, medium_dir, str(tmp_path))
     later = sql.OFF_HOURS_MODEL_SET.replace("2015-12-03", "2016-03-03").replace("2013-12-01", "2015-12-04")
-    last_visits = f"""SELECT customer_key, visit_number, retail_spend_cnt, qsr_spend_cnt, ticket_count::BIGINT AS ticket_count
+    shown = [*VISIT, "retail_spend_cnt", "qsr_spend_cnt"]
+    last_visits = f"""SELECT {", ".join(shown)}, ticket_count::BIGINT AS ticket_count
                       FROM ({later}) QUALIFY visit_number = max(visit_number) OVER (PARTITION BY customer_key)"""
-    assert_same(ranked.select(*VISIT, "retail_spend_cnt", "qsr_spend_cnt", "ticket_count"), run_sql(medium_dir, last_visits))
+    assert_same(ranked.select(*shown, "ticket_count"), run_sql(medium_dir, last_visits))
 
     rows = ranked.toPandas().sort_values(["probability", "customer_key"], ascending=[False, True])
     assert rows["return_rank"].tolist() == list(range(1, len(rows) + 1))

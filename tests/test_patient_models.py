@@ -218,7 +218,8 @@ def test_clusters_are_named_by_their_traits_in_turn(spark):
     traits = {0: (1, 100, 25), 1: (8, 190, 50), 2: (2, 150, 30), 3: (2, 150, 45)}
     rows = [(no, 10 + no, 50, births, sugar, 0, 0, 0, bmi, 0, 0) for no, (births, sugar, bmi) in traits.items()]
     for profile, numbers in [(rows, (1, 2, 3, 0)), (rows[::-1], (1, 2, 3, 0)), (rows[:2], (1, 0, None, None))]:
-        table = {row.measure: row[1:] for row in structure.name_clusters(small_frame(spark, profile, columns)).collect()}
+        named = structure.name_clusters(small_frame(spark, profile, columns))
+        table = {row.measure: row[1:] for row in named.collect()}
         assert len(table) == 11 and table["cluster_no"] == numbers
         assert table["bmi"] == tuple(None if no is None else traits[no][2] for no in numbers)
 

@@ -14,7 +14,7 @@ from tillmark.plans.patients.load import FEATURES
 from tillmark.plans.retail.segments import SEGMENT_FEATURES
 from tillmark.runtime import small_frame
 from tillmark.session import session_settings
-from tillmark.sources.published import Output
+from tillmark.sources.published import Output, StoredTable
 from tillmark.sources.tables import SCHEMAS, Tables, stream_table
 from tillmark.streaming import retail
 from tillmark.streaming.diagnosis import DiagnosisModel, keep_diagnosis_scores, quarantine_in
@@ -107,6 +107,24 @@ def test_a_late_payment_revises_numbers_and_labels(deliver, tmp_path):
     assert run(late) == [(1, 1, True), (2, 3, False), (3, 2, False), (8, 1, False)]
 
 
+def test_a_batch_of_payments_reads_only_the_buckets_of_its_customers(deliver, tmp_path, monkeypatch):
+    def run(rows):
+        retail.keep_return_labels(deliver("card_payments", rows), str(tmp_path)).query.awaitTermination()
+
+    run([payment(no, name=f"Name{no}") for no in range(100)])
+    read, scan = [], StoredTable._scan
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, *given: read.extend(given[0]) or scan(table, *given))
+    run([payment(100, 1, "Name7")])
+    assert len(read) == 1
+
+
+def test_copies_of_a_row_are_thinned_before_they_reach_the_state(deliver, tmp_path):
+    live = retail.keep_hourly_counts(deliver("tickets", [ticket(1)] * 5000), str(tmp_path))
+    assert tuples(live.caught_up()) == [(1, "1", DAY, 12, 1)]
+    (dedupe,) = (state for state in live.query.recentProgress[0].stateOperators if state.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_lines_are_scored_by_the_stored_model_or_quarantined(spark, deliver, tmp_path):
     stored, ones = Output(spark, f"{tmp_path}/model"), [1.0] * 8
     classifier = NaiveBayes(FEATURES, [1, 1], [[0.0] * 8, ones], [ones, ones])

@@ -13,7 +13,7 @@ from tests.support import tuples, write_table
 from tillmark.plans.retail import baskets, payments, traffic, visit_table, visits
 
 START = date(2014, 1, 6)
-TICKETS = {1: (0, "18:00:00"), 2: (89, "23:59:59.500"), 3: (179, "09:30:00"), 4: (89, "12:00:00.499"), 6: (1, "12:00:00")}
+TICKETS = {1: (0, "18:00"), 2: (89, "23:59:59.500"), 3: (179, "09:30"), 4: (89, "12:00:00.499"), 6: (1, "12:00")}
 PAYMENTS = [(1, 1, "Ann Lee"), (1, 2, " ANN LEE"), (2, 1, "a. lee"), (2, 2, "Bo Fox"), (3, 1, "Lee"), (4, 1, "Bo Fox")]
 # Ticket 1 has the products 000 to 100, and 050 twice.
 LINES = [*((1, f"{no:03d}") for no in [*range(101), 50]), (2, "100"), (2, "x"), (3, "099"), (3, "x"), (4, "098")]
@@ -34,7 +34,8 @@ def history(spark, tmp_path_factory):
             for doc_id, no, name in [*PAYMENTS, PAYMENTS[0], (6, 1, "Ann Lee")]
         ],
         "ticket_lines": [
-            dict(ticket(doc_id), **sold, lin_seq_no=no, item_no=sku, qty_sold=one) for no, (doc_id, sku) in enumerate(LINES)
+            dict(ticket(doc_id), **sold, lin_seq_no=no, item_no=sku, qty_sold=one)
+            for no, (doc_id, sku) in enumerate(LINES)
         ],
         "station_lookup": [(1, "1", "a", 1)],
         "pos_stations": [(1, 1, "a", 1, "Front End")],
@@ -69,11 +70,13 @@ def test_day_89_is_a_return_and_day_90_is_not(spark, history):
 
 
 def test_a_tie_at_rank_100_goes_to_the_lower_code(spark, history):
-    assert tuples(baskets.best_sellers(spark, history)) == [*((f"{no:03d}", 1, no + 2) for no in range(99)), ("100", 2, 1)]
+    on_one_ticket = [(f"{no:03d}", 1, no + 2) for no in range(99)]
+    assert tuples(baskets.best_sellers(spark, history)) == [*on_one_ticket, ("100", 2, 1)]
 
 
 def test_each_card_on_a_ticket_is_a_visit_with_the_whole_basket(spark, history):
-    columns = ["doc_id", "pmt_seq_no", "net_amount", "discount_amount", "unique_items", "top_item_lines", "repeat_products"]
+    columns = ["doc_id", "pmt_seq_no", "net_amount", "discount_amount"]
+    columns += ["unique_items", "top_item_lines", "repeat_products"]
     assert tuples(visit_table.customer_visit_table(spark, history).select(columns)) == [
         (1, 1, 204, 51, 101, 101, 0),
         (1, 2, 204, 51, 101, 101, 101),

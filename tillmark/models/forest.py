@@ -115,7 +115,8 @@ class Forest:
             scored = df.withColumn("probability", score)
         else:
             rows = df.withColumn("_point", F.expr(vector(self.features)))
-            scored = skew_join(rows, self._descend_by_joins(rows.select("_point").distinct()), ["_point"]).drop("_point")
+            by_point = self._descend_by_joins(rows.select("_point").distinct())
+            scored = skew_join(rows, by_point, ["_point"]).drop("_point")
         return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
 
     def importances(self) -> DataFrame:
@@ -160,7 +161,8 @@ def _hand_down(rows: DataFrame, level: DataFrame) -> DataFrame:
     """Move the rows of the nodes of `level` to their children. Those in a leaf are done."""
     splits = lookup(level.select(*NODE, "feature", "last_bin"), NODE, "the nodes")
     going_on = rows.join(splits, NODE, "left").where(f"feature IS DISTINCT FROM {LEAF}")
-    return going_on.withColumn("node", F.expr("nvl(2 * node + int(bins[feature] > last_bin), node)")).select(rows.columns)
+    child = F.expr("coalesce(2 * node + int(bins[feature] > last_bin), node)")
+    return going_on.withColumn("node", child).select(rows.columns)
 
 
 def _over_points(function: Callable[[np.ndarray], pa.Array], kind: str, features: Sequence[str]) -> Column:

@@ -69,7 +69,8 @@ class Grower:
             splits = level["feature"] != LEAF
             going = np.flatnonzero(splits[member])
             parent = member[going]
-            child = 2 * (np.cumsum(splits) - 1)[parent] + (bins[going, level["feature"][parent]] > level["last_bin"][parent])
+            goes_right = bins[going, level["feature"][parent]] > level["last_bin"][parent]
+            child = 2 * (np.cumsum(splits) - 1)[parent] + goes_right
             order = np.argsort(child)
             nodes = (2 * nodes[splits, None] + [0, 1]).ravel()
             member, bins, sums = child[order], bins[going[order]], sums[:, going[order]]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,21 @@ def drop_copies(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     return _one_per_key(df, key, f"min({content}) = max({content})", table)
 
 
+def without_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Each row, or each `key`, once, for a table or a stream.
+
+    Spark thins a table's copies before it shuffles them, but sends all those of a stream to one task. So a stream's
+    copies are first removed within each batch that a task reads.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    thinned = df.mapInArrow(thin, df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates(list(key or df.columns))
+
+
 def check_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
     """Look for a repeated key now, and raise if there is one."""
     repeated = df.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()

@@ -42,7 +42,9 @@ def pair_tiles(
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         sharded = rows.join(layout, "cell").selectExpr(
-            "*", f"pmod(salt, {own}_shards) AS {own}_shard", f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard"
+            "*",
+            f"pmod(salt, {own}_shards) AS {own}_shard",
+            f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",
         )
         kept = (quoted(name) for name in rows.columns if name != "salt")
         tile = "left_shard * right_shards + right_shard AS tile"

@@ -44,7 +44,8 @@ class IncrementalVisits:
     def __init__(self, spark: SparkSession, output_dir: str, scope: Scope = Scope(), buckets: int = CUSTOMER_BUCKETS):
         self.scope = scope
         self.columns = StructType.fromDDL(VISIT_TABLE_SCHEMA)
-        stored = [*(field for field in self.columns if field.name not in OF_ALL_VISITS), *StructType.fromDDL(KEPT_FOR_LATER)]
+        fields = StructType.fromDDL(f"{VISIT_TABLE_SCHEMA}, {KEPT_FOR_LATER}")
+        stored = [field for field in fields if field.name not in OF_ALL_VISITS]
         self.stored = StoredTable(
             spark, f"{output_dir}/incremental_visits", StructType(stored), PAYMENT, bucket_of(CUSTOMER, buckets)
         )

@@ -53,7 +53,8 @@ def return_model_without_leak(
     output = Output(spark, f"{output_folder(spark, output_dir)}/return_model_without_leak")
     output.publish_tables({**training.reports(), "best_sellers": best})
     inputs = ["int(top_item_lines) AS top_item_lines", "segment"]
-    return training.probabilities().selectExpr(*VISIT, "is_test", LABEL, *inputs, "forest_probability", "lasso_probability")
+    scored = training.probabilities()
+    return scored.selectExpr(*VISIT, "is_test", LABEL, *inputs, "forest_probability", "lasso_probability")
 
 
 def rank_customers(
@@ -69,7 +70,8 @@ def rank_customers(
     scored = ReturnModel.load(model).transform(latest)
     shown = ["ticket_date", "retail_spend_cnt", "qsr_spend_cnt", "bigint(ticket_count) AS ticket_count", "segment"]
     outlook = scored.selectExpr(*VISIT, *shown, "probability", "-probability AS likeliest_first")
-    return store(surrogate_keys(outlook, ["likeliest_first", "customer_key"], "return_rank").drop("likeliest_first"), target)
+    ranked = surrogate_keys(outlook, ["likeliest_first", "customer_key"], "return_rank")
+    return store(ranked.drop("likeliest_first"), target)
 
 
 def customer_return_outlook(

@@ -16,7 +16,7 @@ from tillmark.functions.calendar import clock_text
 from tillmark.functions.sql import pick
 from tillmark.functions.text import last_characters, last_word, normalized_name
 from tillmark.operators.joins import gather_join, skew_join
-from tillmark.operators.keys import lookup
+from tillmark.operators.keys import lookup, without_copies
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
 from tillmark.sources.published import StoredTable
@@ -62,7 +62,7 @@ def customer_payments(
     payments = pick(identify_holders(delivered).withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns])
     tickets = _customer_tickets(tables, scope)
     if payments.isStreaming:
-        return payments.distinct().join(tickets.distinct(), TICKET)
+        return without_copies(payments).join(without_copies(tickets), TICKET)
 
     is_packed = F.col("pmt_seq_no").between(0, LAST_PACKED_PAYMENT)
     matched = gather_join(payments.where(is_packed), tickets, TICKET, among)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillmark.functions.calendar import decimal_hour, month_decimal, weekday_number
 from tillmark.functions.sql import pick
 from tillmark.operators.cleaning import split_by
+from tillmark.operators.keys import without_copies
 from tillmark.plans.retail.scope import STORE, TICKET, Scope
 from tillmark.runtime import concurrently, materialize, output_folder
 from tillmark.sources.csv_files import read_csv, write_csv
-from tillmark.sources.published import Output, StoredTable, month_of, store
+from tillmark.sources.published import PERIOD_DAYS, Output, StoredTable, period_of, store
 from tillmark.sources.tables import read_table
 
 # Times are decimal hours and weekdays run from Monday 1. Saturday before 17:00 is neither business nor off hours.
@@ -55,26 +56,26 @@ def count_store_hours(tickets: DataFrame) -> DataFrame:
     """The `ticket_count` of every store and hour, for a table or a stream of tickets."""
     dated = tickets.where("ticket_date_calc IS NOT NULL")
     hours = dated.selectExpr(*TICKET, "str_id", "ticket_date_calc AS ticket_date", "hour(tkt_dt) AS ticket_hour")
-    return hours.distinct().groupBy(*STORE_HOUR).agg(F.count("*").alias("ticket_count"))
+    return without_copies(hours).groupBy(*STORE_HOUR).agg(F.count("*").alias("ticket_count"))
 
 
 def merged_counts_in(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table of all stores' hourly counts, which deliveries are merged into, in an output folder."""
     schema = f"{STORE_HOURLY_SCHEMA}, first_batch int, last_batch int"
-    return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR, month_of("ticket_date"))
+    return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR, period_of("ticket_date"))
 
 
-def merge_hourly_counts(counts: StoredTable, tickets: DataFrame, batch: int) -> bool:
+def merge_hourly_counts(counts: StoredTable, tickets: DataFrame, batch: int, days: int = PERIOD_DAYS) -> bool:
     """Add a numbered delivery of tickets to the stored counts; False if that number has been merged before.
 
     A ticket counts for the first batch that brings it: the batch claims its new tickets in a table of keys, and
     counts those that no other has claimed. The counts and the record of the batch are published in one step, so a
-    restart can neither lose nor double it. Only the months that the delivery touches are read.
+    restart can neither lose nor double it. Only the periods of `days` that the delivery touches are read.
     """
     label = f"batch-{batch}"
     if counts.has(label):
         return False
-    claims = StoredTable(counts.spark, f"{counts.path}/_tickets", CLAIM_SCHEMA, TICKET, month_of("bus_dat"))
+    claims = StoredTable(counts.spark, f"{counts.path}/_tickets", CLAIM_SCHEMA, TICKET, period_of("bus_dat", days))
     keys = pick(tickets, TICKET)
     earlier = claims.read_around(keys)
     claims.append(keys.distinct().join(earlier, TICKET, "left_anti").withColumn("batch", F.lit(batch)), label)

@@ -26,6 +26,7 @@ from tillmark.runtime import concurrently, small_frame
 from tillmark.sources.files import Folder
 
 MAX_CHANGE_SETS = 8
+PERIOD_DAYS = 64
 VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{12}")
 
 # A record lists the settled `folders`, `recent` additions and upserted `changes`. A partition's folders end in
@@ -113,7 +114,7 @@ class Output:
 class StoredTable(Output):
     """A Parquet table with a declared schema. With a `key` it takes upserts, which write only the rows given.
 
-    `partition` is a SQL expression for a whole number that never changes for a key, such as a row's month. Each
+    `partition` is a SQL expression for a whole number that never changes for a key, such as a row's period. Each
     partition has its own folders, so a change reads, writes and compacts only the partitions that it touches.
     """
 
@@ -204,9 +205,9 @@ class StoredTable(Output):
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
-def month_of(day: str) -> str:
-    """The `partition` expression for the month of a date column, such as 201405."""
-    return f"100 * year({day}) + month({day})"
+def period_of(day: str, days: int = PERIOD_DAYS) -> str:
+    """The `partition` expression for the period of a date column. The larger the table, the fewer `days` suit it."""
+    return f"unix_date({day}) div {days}"
 
 
 def bucket_of(columns: Sequence[str], buckets: int) -> str:

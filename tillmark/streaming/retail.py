@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.sql import named, pick
 from tillmark.operators.joins import skew_join
+from tillmark.operators.keys import without_copies
 from tillmark.operators.ordering import sequence
 from tillmark.plans.retail.baskets import BAG_REFUND, LINE_TYPES
 from tillmark.plans.retail.payments import HEADER_SCHEMA, build_header, identify_holders
@@ -13,7 +14,7 @@ from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, STORE, TICKET, Scope
 from tillmark.plans.retail.traffic import STORE_HOUR, STORE_HOURLY_SCHEMA, count_store_hours
 from tillmark.plans.retail.visits import with_return_label
 from tillmark.runtime import materialize
-from tillmark.sources.published import StoredTable, bucket_of, month_of
+from tillmark.sources.published import PERIOD_DAYS, StoredTable, bucket_of, period_of
 from tillmark.sources.tables import Tables
 from tillmark.streaming.sink import LiveTable, keep_current
 
@@ -28,7 +29,7 @@ PAYMENT_ORDER = ["ticket_date", "tkt_dt", "bus_dat", "doc_id", "pmt_seq_no"]
 def keep_hourly_counts(tickets: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Tickets per store and hour. Only the hours that a batch changes are written."""
     path = f"{output_dir}/live_hourly_counts"
-    table = StoredTable(tickets.sparkSession, path, STORE_HOURLY_SCHEMA, STORE_HOUR, month_of("ticket_date"))
+    table = StoredTable(tickets.sparkSession, path, STORE_HOURLY_SCHEMA, STORE_HOUR, period_of("ticket_date"))
     return keep_current(count_store_hours(tickets), table, table.upsert, "update", every)
 
 
@@ -38,8 +39,10 @@ def keep_ticket_header(tables: Tables, output_dir: str, scope: Scope = Scope(),
     return keep_current(build_header(tables, scope), table, table.append, "append", every)
 
 
-def keep_basket_totals(lines: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
-    """Each ticket's amounts, line counts and variety.
+def keep_basket_totals(
+    lines: DataFrame, output_dir: str, every: str | None = None, days: int = PERIOD_DAYS
+) -> LiveTable:
+    """Each ticket's amounts, line counts and variety, stored in periods of `days`.
 
     Streams cannot count distinct values, and a set per ticket would have no bound. So a line states three
     facts, that its ticket has this line, this item and this category, and each fact counts when first seen.
@@ -51,7 +54,7 @@ def keep_basket_totals(lines: DataFrame, output_dir: str, every: str | None = No
         "gross_ext_prc",
         "explode(map('line', string(lin_seq_no), 'item', item_no, 'category', max_category)) AS (kind, value)",
     )
-    new_facts = facts.where("value IS NOT NULL").dropDuplicates([*TICKET, "kind", "value"])
+    new_facts = without_copies(facts.where("value IS NOT NULL"), [*TICKET, "kind", "value"])
     totals = {
         "net_amount": "sum(if(kind = 'line', ext_prc, NULL))",
         "discount_amount": "sum(if(kind = 'line', gross_ext_prc - ext_prc, NULL))",
@@ -61,7 +64,7 @@ def keep_basket_totals(lines: DataFrame, output_dir: str, every: str | None = No
         "returned_bags": f"bool_or(kind = 'category' AND value = '{BAG_REFUND}')",
     }
     path = f"{output_dir}/live_basket_totals"
-    table = StoredTable(lines.sparkSession, path, BASKET_SCHEMA, TICKET, month_of("bus_dat"))
+    table = StoredTable(lines.sparkSession, path, BASKET_SCHEMA, TICKET, period_of("bus_dat", days))
     return keep_current(new_facts.groupBy(*TICKET).agg(*named(totals)), table, table.upsert, "update", every)
 
 
