@@ -11,6 +11,8 @@ duplicates, and share the last words of a budget in the mix.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.llm.decontamination import remove_contamination
@@ -22,6 +24,7 @@ from tillmark.llm.quality_rules import keep_passing
 from tillmark.llm.sharding import assign_shards, gather_shards
 from tillmark.llm.tables import read_corpus
 from tillmark.runtime import output_folder
+from tillmark.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{folder}/{name}", partitionBy="shard" if stage is shard else None)
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the results of the stages")
+    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    options = parser.parse_args()
+    print(f"{run(build_session(options.master), options.data, options.output).count()} rows written to the shards")
