@@ -19,12 +19,16 @@ SMALL_PARTITIONS_COUNT_AS_SKEWED = {
 JOBS_BY_HOT_TABLE = [
     ("card_payments", payments.ticket_header),
     ("card_payments", lambda spark, data_dir: visits.visit_payments(Tables(spark, data_dir), Scope())),
-    ("card_payments", baskets.repeat_products),
+    ("card_payments", lambda spark, data_dir: payments_with_products(Tables(spark, data_dir))),
     ("ticket_lines", lines.payment_lines),
     ("ticket_lines", audits.pos_key_audit),
 ]
 
 
+def payments_with_products(tables):
+    return visits.visit_payments(tables, Scope(), baskets.ticket_products(tables, Scope()))
+
+
 @pytest.fixture(scope="module")
 def hot_dirs(spark, medium_dir, tmp_path_factory):
     """Per table of `NUMBERED_BY`, a copy of the history where that table has the hot ticket."""

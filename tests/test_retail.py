@@ -67,10 +67,12 @@ def test_the_header_takes_one_shuffle(spark, medium_dir, like_a_cluster):
     assert shuffles(plan_of(payments.ticket_header(spark, medium_dir))) == 1
 
 
-def test_visits_take_their_tickets_from_the_baskets_and_not_from_the_lines(spark, medium_dir, like_a_cluster):
+def test_payments_meet_their_baskets_without_another_scan_or_shuffle_of_the_lines(spark, medium_dir, like_a_cluster):
     tables = Tables(spark, medium_dir)
-    paid = visits.visit_payments(tables, Scope(), baskets.build_baskets(tables, Scope()))
-    assert shuffles(plan_of(paid)) == 1 and not any("ticket_lines" in name for name in paid.inputFiles())
+    bought = baskets.build_baskets(tables, Scope())
+    alone, joined = plan_of(bought), plan_of(visits.visit_payments(tables, Scope(), bought))
+    assert shuffles(joined) == shuffles(alone) + 1
+    assert joined.count("FileScan") == alone.count("FileScan") + len(["card_payments", "tickets"])
 
 
 def test_a_visit_key_with_two_different_rows_is_never_published(spark, awkward_dir, tmp_path):

@@ -22,19 +22,15 @@ def skew_join(many: DataFrame, other: DataFrame, key: Sequence[str], how: str =
     return sides[0].join(sides[1], ["_key_hash", *key], how).drop("_key_hash")
 
 
-def gather_join(left: DataFrame, right: DataFrame, key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-    """The inner join of the distinct rows of both sides, for the keys that `among` has too, in a single shuffle.
+def gather_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join of the distinct rows of both sides, in a single shuffle. The result stays partitioned by key.
 
     All rows of a key are gathered in one, so each side must have a bounded number of different rows per key, and
     the key no nulls. Copies, however many, fall together in the task that reads them.
     """
     sides = {"left": left, "right": right}
     parts = [rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name)) for name, rows in sides.items()]
-    if among is not None:
-        parts.append(among.select(*key, F.lit(True).alias("listed")))
-    listed = F.lit(True) if among is None else F.bool_or("listed")
-    sets = (F.collect_set(name).alias(name) for name in sides)
-    gathered = append_by_name(parts).groupBy(*key).agg(*sets, listed.alias("listed")).where("listed")
+    gathered = append_by_name(parts).groupBy(*key).agg(*(F.collect_set(name).alias(name) for name in sides))
     return gathered.select(*key, F.inline("left"), "right").select("*", F.inline("right")).drop("right")
 
 

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.sql import named, pick, with_expressions
-from tillmark.operators.joins import skew_join
 from tillmark.operators.profiling import head
 from tillmark.plans.retail.lines import outlets_by_category, store_lines
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, VISIT, Scope
 from tillmark.plans.retail.visits import build_visits
-from tillmark.runtime import materialize
 from tillmark.sources.tables import Tables
 
 # The codes of the point-of-sale system that a basket is described by.
@@ -42,7 +40,7 @@ VISITS_PER_RUN = 1024
 
 
 def pack_lines(lines: DataFrame, outlets: DataFrame, last_packed: int = LAST_PACKED_LINE) -> DataFrame:
-    """One row per ticket with its `entries`, each standing for a number of `lines` of one product.
+    """One row per ticket with its `entries` in line order, each standing for a number of `lines` of one product.
 
     Copies of a line are equal entries and fall together, already in the task that reads them. However
     large a ticket is, its row stays bounded: lines past `last_packed` go through an ordinary distributed
@@ -64,7 +62,7 @@ def pack_lines(lines: DataFrame, outlets: DataFrame, last_packed: int = LAST_PAC
     alike = coded.where(f"NOT {is_packed}").distinct().groupBy(*TICKET, *traits, F.isnull("gross_amount"))
     folded = alike.agg(*named({"lin_seq_no": "min(lin_seq_no)", "lines": "int(count(1))", **sums}))
     entries = coded.where(is_packed).union(pick(folded, coded.columns))
-    return entries.groupBy(*TICKET).agg(F.expr(f"collect_set(struct({', '.join(entry)})) AS entries"))
+    return entries.groupBy(*TICKET).agg(F.sort_array(F.collect_set(F.struct(*entry))).alias("entries"))
 
 
 def summarize_baskets(packed: DataFrame) -> DataFrame:
@@ -94,36 +92,33 @@ def summarize_baskets(packed: DataFrame) -> DataFrame:
     return with_expressions(packed, summary).drop("entries")
 
 
-def build_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> DataFrame:
-    """The basket of every ticket with lines, or just some `columns` of it. Materialized."""
-    baskets = summarize_baskets(pack_lines(store_lines(tables, scope), outlets_by_category(tables)))
-    return materialize(pick(baskets, [*TICKET, *columns]) if columns else baskets)
+def build_baskets(tables: Tables, scope: Scope) -> DataFrame:
+    """The basket of every ticket with lines."""
+    return summarize_baskets(pack_lines(store_lines(tables, scope), outlets_by_category(tables)))
 
 
-def visits_and_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The visits and the tickets' baskets, for which the lines are read once."""
-    baskets = build_baskets(tables, scope, columns)
-    return build_visits(tables, scope, baskets), baskets
+def visits_with_baskets(tables: Tables, scope: Scope, columns: list[str] | None = None) -> DataFrame:
+    """The numbered visits, each with its ticket's basket or just some `columns` of that. Materialized."""
+    baskets = build_baskets(tables, scope)
+    return build_visits(tables, scope, pick(baskets, [*TICKET, *columns]) if columns else baskets)
 
 
-def visits_and_products(tables: Tables, scope: Scope) -> tuple[DataFrame, DataFrame]:
-    """The visits and just the `skus` of every ticket, of which it cannot have more than the store sells."""
-    products = materialize(store_lines(tables, scope).groupBy(*TICKET).agg(F.collect_set("sku").alias("skus")))
-    return build_visits(tables, scope, products), products
+def ticket_products(tables: Tables, scope: Scope) -> DataFrame:
+    """Just the `skus` of every ticket, of which it cannot have more than the store sells."""
+    return store_lines(tables, scope).groupBy(*TICKET).agg(F.sort_array(F.collect_set("sku")).alias("skus"))
 
 
-def top_products(tickets: DataFrame, count: int) -> DataFrame:
-    """The `count` products among the `skus` of most `tickets`, ties to the lower code."""
+def rank_best_sellers(visits: DataFrame, count: int) -> DataFrame:
+    """The `count` products among the `skus` of most tickets of the `visits` that led to a return.
+
+    The list depends on the label. To keep test rows out of a model's features, pass only training visits.
+    """
+    tickets = pick(visits.where("will_return"), [*TICKET, "skus"]).distinct()
     counts = tickets.selectExpr("explode(array_distinct(skus)) AS sku").groupBy("sku").count()
     top = head(counts.withColumn("most_first", F.negative("count")), count, ["most_first", "sku"])
     return top.selectExpr("sku", "count AS ticket_count", "row_no AS sales_rank")
 
 
-def rank_best_sellers(visits: DataFrame, baskets: DataFrame, count: int) -> DataFrame:
-    """The `count` products on most tickets of the `visits` that led to a return, so the list depends on the label."""
-    return top_products(baskets.join(pick(visits.where("will_return"), TICKET).distinct(), TICKET), count)
-
-
 def with_top_item_lines(bought: DataFrame, best_sellers: DataFrame) -> DataFrame:
     """Add to rows with `skus` and `sku_lines` their `top_item_lines`, the lines of a short list of best sellers."""
     best = [row.sku for row in best_sellers.collect()]
@@ -131,11 +126,6 @@ def with_top_item_lines(bought: DataFrame, best_sellers: DataFrame) -> DataFrame
     return bought.withColumn("top_item_lines", F.aggregate(top_lines, F.lit(0), lambda so_far, lines: so_far + lines))
 
 
-def with_baskets(visits: DataFrame, baskets: DataFrame, top_items: int) -> DataFrame:
-    """Add to each visit its ticket's basket and its lines of the `top_items` best sellers."""
-    return with_top_item_lines(visits.join(baskets, TICKET), rank_best_sellers(visits, baskets, top_items))
-
-
 def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFrame:
     """Add `repeat_products`: how many of a visit's `skus` the customer also had on the visit before.
 
@@ -150,19 +140,23 @@ def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFr
 
 def best_sellers(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The 100 products that appear on most tickets of customers who came back."""
-    return rank_best_sellers(*visits_and_products(Tables(spark, data_dir), scope), scope.top_items)
+    tables = Tables(spark, data_dir)
+    return rank_best_sellers(build_visits(tables, scope, ticket_products(tables, scope)), scope.top_items)
 
 
 def basket_features(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Each payment's basket: money, variety, lines by type and food category, and lines of best sellers."""
-    visits, baskets = visits_and_baskets(Tables(spark, data_dir), scope)
-    described = with_baskets(pick(visits, [*PAYMENT, "will_return"]), baskets, scope.top_items)
-    return described.drop("will_return", "skus", "sku_lines")
+    tables = Tables(spark, data_dir)
+    baskets = build_baskets(tables, scope)
+    visits = build_visits(tables, scope, baskets)
+    described = with_top_item_lines(visits, rank_best_sellers(visits, scope.top_items))
+    return pick(described, [*PAYMENT, *baskets.drop(*TICKET, "skus", "sku_lines").columns, "top_item_lines"])
 
 
 def repeat_products(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """For each visit, the number of its products that the customer also had on the visit before."""
-    bought = skew_join(*visits_and_products(Tables(spark, data_dir), scope), TICKET)
+    tables = Tables(spark, data_dir)
+    bought = build_visits(tables, scope, ticket_products(tables, scope))
     return pick(with_repeat_products(bought), [*PAYMENT, *VISIT, "repeat_products"])
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.calendar import clock_parts
 from tillmark.functions.sql import named, pick, with_expressions
 from tillmark.operators.sampling import hold_out
-from tillmark.plans.retail.baskets import FOOD_LINES, OUTLET_TYPES, visits_and_baskets
-from tillmark.plans.retail.scope import TICKET, VISIT, Scope
+from tillmark.plans.retail.baskets import FOOD_LINES, OUTLET_TYPES, visits_with_baskets
+from tillmark.plans.retail.scope import VISIT, Scope
 from tillmark.plans.retail.traffic import HOUR, OFF_HOURS, count_hourly_tickets, read_hourly_counts, with_calendar
 from tillmark.plans.retail.visit_table import build_visit_table, read_visit_export
 from tillmark.runtime import materialize, materialize_evenly
@@ -105,8 +105,7 @@ def features_from_history(spark: SparkSession, data_dir: str, scope: Scope, also
 
 def visits_with_totals(spark: SparkSession, data_dir: str, scope: Scope, columns: list[str]) -> DataFrame:
     """The analysed visits with some basket `columns`: a short way for reports that need no product history."""
-    visits, baskets = visits_and_baskets(Tables(spark, data_dir), scope, columns)
-    return visits.where(scope.is_analysed()).join(baskets, TICKET)
+    return visits_with_baskets(Tables(spark, data_dir), scope, columns).where(scope.is_analysed())
 
 
 def export_features(visit_export: Output, hourly_export: Output, target: Output, label: str = "run") -> None:

@@ -25,7 +25,7 @@ from tillmark.operators.stacking import append_by_name
 from tillmark.plans.retail import baskets
 from tillmark.plans.retail.audits import HISTORY_TABLES
 from tillmark.plans.retail.payments import with_station_group
-from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, TICKET, Scope
+from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, Scope
 from tillmark.plans.retail.visit_table import VISIT_TABLE_SCHEMA
 from tillmark.plans.retail.visits import number_visits, visit_payments
 from tillmark.runtime import materialize
@@ -69,19 +69,14 @@ class IncrementalVisits:
         """The rows that a full build of `customer_visit_table` would give for the days merged so far."""
         visits = self.stored.read()
         customers = surrogate_keys(pick(visits.where("visit_number = 1"), CUSTOMER), CUSTOMER, "customer_key")
-        tickets = pick(visits.where("will_return"), [*TICKET, "skus"]).distinct()
-        best = baskets.top_products(tickets, self.scope.top_items)
+        best = baskets.rank_best_sellers(visits, self.scope.top_items)
         keyed = skew_join(visits.where(self.scope.is_analysed()), customers, CUSTOMER)
         return pick(baskets.with_top_item_lines(keyed, best), self.columns.names)
 
     def _payments_with_baskets(self, tables: Tables) -> DataFrame:
-        bought = baskets.build_baskets(tables, self.scope)
-        paid = skew_join(visit_payments(tables, self.scope, bought), bought, TICKET)
-        # In one order, so that a basket that is built again compares as unchanged.
-        products = F.sort_array(F.arrays_zip("skus", "sku_lines"))
-        ordered = paid.withColumns({"skus": products["skus"], "sku_lines": products["sku_lines"]})
+        paid = visit_payments(tables, self.scope, baskets.build_baskets(tables, self.scope))
         own_columns = [name for name in self.stored.schema.names if name not in OF_THE_CUSTOMER]
-        return pick(with_station_group(ordered, tables["pos_stations"]), own_columns)
+        return pick(with_station_group(paid, tables["pos_stations"]), own_columns)
 
 
 def business_days(delivery: Tables) -> list[date]:

@@ -28,8 +28,7 @@ def without_leak(model_set: DataFrame, bought: DataFrame, top_items: int) -> tup
     `bought` has each visit's ticket, `skus` and `sku_lines`.
     """
     rows = materialize(model_set.join(pick(bought, [*VISIT, *TICKET, "skus", "sku_lines"]), VISIT))
-    tickets = pick(rows.where(f"{LABEL} AND NOT is_test"), [*TICKET, "skus"]).distinct()
-    best = materialize(baskets.top_products(tickets, top_items))
+    best = materialize(baskets.rank_best_sellers(rows.where("NOT is_test"), top_items))
     recounted = baskets.with_top_item_lines(rows, best).withColumn("top_item_lines", F.expr("double(top_item_lines)"))
     return materialize_evenly(pick(recounted, model_set.columns), VISIT), best
 

@@ -50,13 +50,14 @@ def identify_holders(card_payments: DataFrame) -> DataFrame:
 
 
 def customer_payments(
-    tables: Tables, scope: Scope, columns: Sequence[str] = (), among: DataFrame | None = None
+    tables: Tables, scope: Scope, columns: Sequence[str] = (), baskets: DataFrame | None = None
 ) -> DataFrame:
     """The store's card payments on customers' tickets, each once, with their station and any `columns` of the header.
 
-    `among` narrows them to some tickets. Payments and tickets are gathered by ticket, which removes copies and joins
-    them in one shuffle. That row stays bounded: only the payments past `LAST_PACKED_PAYMENT`, which a hot ticket
-    would have, take a join that Spark can split. Parquet's statistics tell at once if there are none.
+    Payments and tickets are gathered by ticket, which removes copies and joins them in one shuffle; `baskets`, with
+    one row per ticket, are joined where they lie. The gathered row stays bounded: the payments past
+    `LAST_PACKED_PAYMENT`, which a hot ticket would have, take a join that Spark can split. Parquet's statistics tell
+    at once if there are none.
     """
     delivered = tables["card_payments"].where(scope.in_store() & scope.is_loaded())
     payments = pick(identify_holders(delivered).withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns])
@@ -65,10 +66,11 @@ def customer_payments(
         return without_copies(payments).join(without_copies(tickets), TICKET)
 
     is_packed = F.col("pmt_seq_no").between(0, LAST_PACKED_PAYMENT)
-    matched = gather_join(payments.where(is_packed), tickets, TICKET, among)
+    matched, tickets = gather_join(payments.where(is_packed), tickets, TICKET), tickets.distinct()
+    if baskets is not None:
+        matched, tickets = matched.join(baskets, TICKET), tickets.join(baskets, TICKET)
     if delivered.where(~is_packed).isEmpty():
         return matched
-    tickets = tickets.distinct() if among is None else tickets.distinct().join(pick(among, TICKET).distinct(), TICKET)
     return matched.unionByName(skew_join(payments.where(~is_packed).distinct(), tickets, TICKET))
 
 
@@ -94,8 +96,8 @@ def build_header(tables: Tables, scope: Scope) -> DataFrame:
 
 
 def tickets_with_lines(tables: Tables, scope: Scope) -> DataFrame:
-    """The ticket key of every line in the store and the loaded window."""
-    return pick(tables["ticket_lines"].where(scope.in_store() & scope.is_loaded()), TICKET)
+    """The keys of the tickets that have a line in the store and the loaded window."""
+    return pick(tables["ticket_lines"].where(scope.in_store() & scope.is_loaded()), TICKET).distinct()
 
 
 def ticket_header(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -110,5 +112,5 @@ def drop_empty_tickets(
     tables = Tables(spark, data_dir)
     header = StoredTable(spark, f"{output_folder(spark, output_dir)}/ticket_header", HEADER_SCHEMA, PAYMENT)
     header.replace(build_header(tables, scope))
-    header.replace(skew_join(header.read(), tickets_with_lines(tables, scope).distinct(), TICKET, "left_semi"))
+    header.replace(skew_join(header.read(), tickets_with_lines(tables, scope), TICKET, "left_semi"))
     return header.read()

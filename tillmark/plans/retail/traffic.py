@@ -26,6 +26,8 @@ HOUR = ["ticket_date", "ticket_hour"]
 STORE_HOUR = [*STORE, *HOUR]
 HOURLY_SCHEMA = "ticket_date date, ticket_hour int, ticket_count bigint"
 STORE_HOURLY_SCHEMA = f"db_key int, str_id string, {HOURLY_SCHEMA}"
+# A year of a store's hours is still few rows.
+HOURLY_PARTITION = period_of("ticket_date", 365)
 CLAIM_SCHEMA = "db_key int, bus_dat date, doc_id bigint, batch int"
 
 
@@ -62,7 +64,7 @@ def count_store_hours(tickets: DataFrame) -> DataFrame:
 def merged_counts_in(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table of all stores' hourly counts, which deliveries are merged into, in an output folder."""
     schema = f"{STORE_HOURLY_SCHEMA}, first_batch int, last_batch int"
-    return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR, period_of("ticket_date"))
+    return StoredTable(spark, f"{output_dir}/merged_hourly_counts", schema, STORE_HOUR, HOURLY_PARTITION)
 
 
 def merge_hourly_counts(counts: StoredTable, tickets: DataFrame, batch: int, days: int = PERIOD_DAYS) -> bool:

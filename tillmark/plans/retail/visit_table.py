@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from tillmark.functions.sql import pick
 from tillmark.operators.keys import check_unique
-from tillmark.plans.retail.baskets import visits_and_baskets, with_baskets, with_repeat_products
+from tillmark.plans.retail import baskets
 from tillmark.plans.retail.payments import with_station_group
 from tillmark.plans.retail.scope import PAYMENT, Scope
 from tillmark.runtime import output_folder
@@ -29,8 +29,9 @@ EXPORT_ROWS_PER_FILE = 50_000
 
 def describe_visits(tables: Tables, scope: Scope) -> DataFrame:
     """The analysed visits with all that is known of them. It is worked out over the loaded window before the cut."""
-    visits, baskets = visits_and_baskets(tables, scope)
-    described = with_repeat_products(with_baskets(visits, baskets, scope.top_items)).where(scope.is_analysed())
+    visits = baskets.visits_with_baskets(tables, scope)
+    counted = baskets.with_top_item_lines(visits, baskets.rank_best_sellers(visits, scope.top_items))
+    described = baskets.with_repeat_products(counted).where(scope.is_analysed())
     return with_station_group(described, tables["pos_stations"])
 
 

@@ -20,7 +20,7 @@ VISIT_ORDER = ["ticket_date", "ticket_time", "bus_dat", "doc_id", "pmt_seq_no"]
 
 
 def visit_payments(tables: Tables, scope: Scope, baskets: DataFrame | None = None) -> DataFrame:
-    """The payments that count as visits: a customer's, on a ticket with lines. `baskets` save reading the lines."""
+    """The payments that count as visits: a customer's, on a ticket with lines, or with one of `baskets`."""
     with_lines = tickets_with_lines(tables, scope) if baskets is None else baskets
     return customer_payments(tables, scope, ["ticket_date", "ticket_time", *CUSTOMER], with_lines)
 
@@ -32,7 +32,7 @@ def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:
 
 
 def build_visits(tables: Tables, scope: Scope, baskets: DataFrame | None = None) -> DataFrame:
-    """The numbered visits of the loaded window."""
+    """The numbered visits of the loaded window, with the columns of their ticket's row in `baskets`."""
     return number_visits(visit_payments(tables, scope, baskets), scope)
 
 

@@ -11,7 +11,7 @@ from tillmark.operators.ordering import sequence
 from tillmark.plans.retail.baskets import BAG_REFUND, LINE_TYPES
 from tillmark.plans.retail.payments import HEADER_SCHEMA, build_header, identify_holders
 from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, STORE, TICKET, Scope
-from tillmark.plans.retail.traffic import STORE_HOUR, STORE_HOURLY_SCHEMA, count_store_hours
+from tillmark.plans.retail.traffic import HOURLY_PARTITION, STORE_HOUR, STORE_HOURLY_SCHEMA, count_store_hours
 from tillmark.plans.retail.visits import with_return_label
 from tillmark.runtime import materialize
 from tillmark.sources.published import PERIOD_DAYS, StoredTable, bucket_of, period_of
@@ -29,7 +29,7 @@ PAYMENT_ORDER = ["ticket_date", "tkt_dt", "bus_dat", "doc_id", "pmt_seq_no"]
 def keep_hourly_counts(tickets: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
     """Tickets per store and hour. Only the hours that a batch changes are written."""
     path = f"{output_dir}/live_hourly_counts"
-    table = StoredTable(tickets.sparkSession, path, STORE_HOURLY_SCHEMA, STORE_HOUR, period_of("ticket_date"))
+    table = StoredTable(tickets.sparkSession, path, STORE_HOURLY_SCHEMA, STORE_HOUR, HOURLY_PARTITION)
     return keep_current(count_store_hours(tickets), table, table.upsert, "update", every)
 
 
