@@ -179,10 +179,10 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 def _roots_and_links(found: DataFrame, twins: DataFrame) -> DataFrame:
     """Each linked `set_id` with the `root` of its component and its `links`. A twin has all links of its leader."""
-    of_leaders = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
-    linked = skew_join(twins, of_leaders, ["leader"], "left")
-    linked = linked.selectExpr("doc_id AS node", "leader AS parent", "inner_links + coalesce(links, 0) AS links")
-    linked = settle(linked.where("links > 0"))
-    stars = connected_components(found.union(linked).where("parent < node")).withColumn("links", F.lit(0))
-    by_set = linked.union(stars).groupBy(F.col("node").alias("set_id"))
-    return by_set.agg(F.min("parent").alias("root"), F.sum("links").alias("links"))
+    stars = connected_components(found.where("parent < node")).withColumn("links", F.lit(0))
+    of_leaders = found.union(stars).groupBy(F.col("node").alias("leader"))
+    of_leaders = of_leaders.agg(F.min("parent").alias("root"), F.sum("links").alias("links"))
+    linked = skew_join(twins, of_leaders, ["leader"], "left").selectExpr(
+        "doc_id AS set_id", "coalesce(root, leader) AS root", "inner_links + coalesce(links, 0) AS links"
+    )
+    return linked.where("links > 0")
