@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.frames import settle
+from tillmark.llm.frames import settle_compactly
 from tillmark.operators.joins import skew_join
 
 
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node gets no row. Neighbours are reduced by partial aggregates and hot nodes are split in the
     joins, so no task holds a component. The number of passes is at most the squared logarithm of the node count.
     """
-    links = settle(links.select("node", "parent").distinct())
+    links = settle_compactly(links.select("node", "parent").distinct())
     while not _all_stars(links):
-        links = settle(_small_star(_large_star(links)))
+        links = settle_compactly(_small_star(_large_star(links)))
     return links
 
 

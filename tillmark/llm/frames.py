@@ -13,6 +13,7 @@ from tillmark.session import session_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 2_000_000
+MIN_TASK_ROWS = 2000
 
 
 def word_count(text: Column | str) -> Column:
@@ -31,6 +32,12 @@ def settle(df: DataFrame) -> DataFrame:
         return materialize(df.select("*"))
 
 
+def settle_compactly(df: DataFrame) -> DataFrame:
+    """`settle` for a result that may be far smaller than its input: nearly empty partitions are read together."""
+    settled, cores = settle(df), df.sparkSession.sparkContext.defaultParallelism
+    return settled.coalesce(max(cores, settled.coalesce(cores).count() // MIN_TASK_ROWS))
+
+
 def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing columns of the same names.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.components import connected_components
-from tillmark.llm.frames import filter_by_ids, settle, with_fields
+from tillmark.llm.frames import filter_by_ids, settle_compactly, with_fields
 from tillmark.llm.prefix_tree import PrefixTree
 from tillmark.llm.shingles import set_members, set_summary
 from tillmark.operators.joins import skew_join
@@ -50,17 +50,19 @@ def jaccard_join(
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("n must be positive and percent between 1 and 100")
     docs = docs.select("doc_id", "text")
-    rows = settle(with_fields(docs, set_summary(n)).drop("text"))
+    rows = settle_compactly(with_fields(docs, set_summary(n)).drop("text"))
     linkable = rows.where("size > 0 AND doc_id IS NOT NULL").distinct()
     classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    members = settle(skew_join(linkable, classes, ["digest"]).drop("digest"))
+    members = settle_compactly(skew_join(linkable, classes, ["digest"]).drop("digest"))
     sets = members.where("doc_id = set_id").drop("set_id")
 
-    candidates = settle(_possibly_linked(docs, members, n, percent))
-    ordered = settle(_ordered_sets(filter_by_ids(docs, candidates, "semi"), sets, n, percent))
-    twins = settle(_twins(ordered, percent))
+    candidates = settle_compactly(_possibly_linked(docs, members, n, percent))
+    ordered = settle_compactly(_ordered_sets(filter_by_ids(docs, candidates, "semi"), sets, n, percent))
+    twins = settle_compactly(_twins(ordered, percent))
     tiles = _tiles(ordered, twins, tile_sets).groupBy("block", "stored", "probing")
-    found = settle(tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "node long, parent long, links long"))
+    found = settle_compactly(
+        tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "node long, parent long, links long")
+    )
 
     answers = skew_join(members, _roots_and_links(found, twins), ["set_id"], "left").groupBy("doc_id")
     answers = answers.agg(
@@ -77,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int =
     Documents without words and rows with a null id belong to no group and all stay.
     """
     by_id = jaccard_join(docs, n, percent).where(F.isnotnull("doc_id")).groupBy("doc_id", "component_id").count()
-    surplus = settle(by_id.where("component_id < doc_id OR count > 1"))
+    surplus = settle_compactly(by_id.where("component_id < doc_id OR count > 1"))
     kept, repeated = filter_by_ids(docs, surplus, "anti"), surplus.where("component_id = doc_id")
     if repeated.isEmpty():
         return kept
@@ -115,7 +117,7 @@ def _ordered_sets(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Dat
     A token is a shingle hash with its top byte given to the logarithm of its frequency, so that tokens sort rarest
     first. Shingles of a single set would come before all those; they count towards `size` but are not stored.
     """
-    shingled = settle(docs.select("doc_id", set_members(n).alias("shingles")))
+    shingled = settle_compactly(docs.select("doc_id", set_members(n).alias("shingles")))
     occurrences = shingled.select("doc_id", F.explode("shingles").alias("shingle"))
     shared = occurrences.groupBy("shingle").count().where("count > 1")
     token = F.expr("shiftleft(least(ceil(3 * log2(count)), 127), 56) | shiftrightunsigned(shingle, 8)")
@@ -145,7 +147,7 @@ def _tiles(ordered: DataFrame, twins: DataFrame, tile_sets: int) -> DataFrame:
     prefixes = prefixes.join(leaders, "doc_id").select("doc_id", "weight", "copies", F.explode("prefix").alias("token"))
     homes = prefixes.groupBy("token").agg(F.min("doc_id").alias("block"), F.count("*").alias("sets")).where("sets > 1")
     visits = skew_join(prefixes, homes, ["token"]).groupBy("block", "doc_id", "weight", "copies")
-    visits = settle(visits.agg(F.collect_list("token").alias("openers")))
+    visits = settle_compactly(visits.agg(F.collect_list("token").alias("openers")))
     parts = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("weight") / TILE_TOKENS)).alias("parts")
     placed = skew_join(visits, visits.groupBy("block").agg(parts), ["block"])
     return (
