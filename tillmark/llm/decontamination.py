@@ -1,8 +1,9 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The items become a suffix automaton that travels to the tasks, and each document's words are streamed through it.
-The corpus is scanned once and never shuffled. A benchmark too large for one automaton is taken in blocks: each
-costs a scan, of which only the hits are kept, and those are joined to the documents at the end.
+The corpus is scanned once and never shuffled. A benchmark too large for one automaton is taken in blocks. One more
+scan, however many blocks there are, then sets aside the texts that a Bloom filter of all windows cannot clear. Only
+those meet the further automata, and their hits are joined to the documents at the end.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 import string
 from collections.abc import Hashable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.chunks import Chunk, Words, byte_class, hash_words, scan_texts
 from tillmark.llm.frames import free_name, settle, with_fields, with_text
 from tillmark.llm.suffix_automaton import SuffixAutomaton
+from tillmark.llm.window_filter import WindowFilter
 from tillmark.operators.joins import skew_join
 
 # Words are runs of ASCII letters, digits and any characters beyond ASCII.
@@ -126,33 +128,57 @@ class _Benchmark:
     def __init__(self, benchmark: DataFrame, limits: Limits, block_bytes: int):
         self.limits = limits
         self.items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-        total_bytes = self.items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        self.blocks = max(1, math.ceil(total_bytes / block_bytes))
+        self.total_bytes = self.items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        self.blocks = max(1, math.ceil(self.total_bytes / block_bytes))
 
     def matcher(self, block: int) -> _Matcher:
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.blocks)) == block
-        return _Matcher(self.items.where(in_block).toArrow(), self.limits)
+        return _Matcher(self._block(block), self.limits)
+
+    @cached_property
+    def windows(self) -> WindowFilter:
+        """The shortest runs of all items that reach the limits. Every longer run holds one of them."""
+        windows = WindowFilter(self.total_bytes)
+        for block in range(self.blocks):
+            words, hashes = _hashed_words(Chunk(self._block(block)["text"].combine_chunks()))
+            lengths = np.array([self.limits.window(count) for count in words.counts], int)[words.owners]
+            fits = np.arange(len(hashes)) + lengths <= words.bounds[words.owners + 1]
+            windows.add(hashes, lengths * fits)
+        return windows
+
+    def _block(self, block: int) -> pa.Table:
+        return self.items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(self.blocks)) == block).toArrow()
 
 
 def _scan(docs: DataFrame, text: Column, name: str, benchmark: _Benchmark) -> DataFrame:
     """Add the `FINDINGS` for `text` as the struct `name`. Blocks take turns, so a task holds one automaton."""
 
-    def with_findings(block: int) -> DataFrame:
-        return with_fields(docs, F.struct(scan_texts(benchmark.matcher(block).scan, FINDINGS, text).alias(name)))
+    def with_findings(rows: DataFrame, scanned: Column, block: int) -> DataFrame:
+        return with_fields(rows, F.struct(scan_texts(benchmark.matcher(block).scan, FINDINGS, scanned).alias(name)))
 
+    after_first = with_findings(docs, text, 0)
     if benchmark.blocks == 1:
-        return with_findings(0)
+        return after_first
     digest, more = free_name(docs, "digest"), free_name(docs, "more")
-    hits = (
-        settle(with_findings(block).where(F.size(F.col(name)["spans"]) > 0).select(F.md5(text).alias(digest), name))
-        for block in range(1, benchmark.blocks)
-    )
-    by_text = reduce(DataFrame.union, hits).groupBy(digest).agg(F.collect_set(name).alias(more))
-    joined = skew_join(with_findings(0).withColumn(digest, F.md5(text)), by_text, [digest], "left")
+    is_suspect = scan_texts(partial(_screen, benchmark.windows), "suspect boolean")["suspect"]
+    suspects = settle(docs.select(text.alias("text")).where(is_suspect).distinct())
+
+    def hits(block: int) -> DataFrame:
+        found = with_findings(suspects, F.col("text"), block).where(F.size(F.col(name)["spans"]) > 0)
+        return settle(found.select(F.md5("text").alias(digest), name))
+
+    further = reduce(DataFrame.union, map(hits, range(1, benchmark.blocks)))
+    by_text = further.groupBy(digest).agg(F.collect_set(name).alias(more))
+    joined = skew_join(after_first.withColumn(digest, F.md5(text)), by_text, [digest], "left")
     findings = F.coalesce(F.aggregate(more, F.col(name), _combined), F.col(name))
     return with_fields(joined, F.struct(findings.alias(name))).drop(digest, more)
 
 
+def _screen(windows: WindowFilter, chunk: Chunk) -> list:
+    """For each text, whether it may hold one of the windows."""
+    words, hashes = _hashed_words(chunk)
+    return [np.bincount(words.owners[windows.may_begin(hashes)], minlength=len(chunk)) > 0]
+
+
 def _combined(one: Column, other: Column) -> Column:
     def absorb(merged: Column, span: Column) -> Column:
         last = F.try_element_at(merged, F.lit(-1))
