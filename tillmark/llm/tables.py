@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.sources.tables import table_path
 
@@ -16,3 +17,9 @@ SCHEMAS = {
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A corpus table under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def files_fingerprint(table: DataFrame) -> int:
+    """A number that changes when a file with rows of a stored table is added, removed or rewritten. Reads no column."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0] or 0
