@@ -1,7 +1,7 @@
 """From a raw corpus to sharded training data: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet and read again, so no
-stage depends on an executor that worked on an earlier one.
+stage depends on an executor that worked on an earlier one, and a stopped run need not repeat what it had finished.
 
 Every stage reads whole texts, keeps extra columns whatever their names, and turns an empty table into an empty one.
 A null source is a source of its own, and other nulls outside the text change nothing. Rows that share an id are
@@ -12,6 +12,7 @@ duplicates, and share the last words of a budget in the mix.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,10 @@ from tillmark.llm.jobs import MIX, SHARDS
 from tillmark.llm.mixing import mix_sources
 from tillmark.llm.quality_rules import keep_passing
 from tillmark.llm.sharding import assign_shards, gather_shards
-from tillmark.llm.tables import read_corpus
+from tillmark.llm.tables import SCHEMAS, files_fingerprint, read_corpus
 from tillmark.runtime import output_folder
 from tillmark.session import build_session
+from tillmark.sources.published import Output
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,19 +65,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the stored documents. Each writes a new folder of its name under `output`."""
+    """Apply the stages to the stored documents. Each publishes its result under its name in `output`.
+
+    A result is labelled with what it was made from. Given the same `output`, a run therefore resumes at the first
+    unfinished stage, and starts afresh if the files of the documents or the benchmark have changed.
+    """
     folder, docs = output_folder(spark, output), read_corpus(spark, sf_dir)
+    made_from = f"{files_fingerprint(docs)},{files_fingerprint(read_corpus(spark, sf_dir, 'benchmark'))}"
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}", partitionBy="shard" if stage is shard else None)
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        stored, is_sharded = Output(spark, f"{folder}/{name}"), stage is shard
+        if stored.label() != made_from:
+            result = stage(spark, docs, sf_dir)
+            stored.publish(partial(result.write.parquet, partitionBy="shard" if is_sharded else None), made_from)
+        made_from = stored.folder()
+        docs = spark.read.schema(SCHEMAS["documents"] + (", shard int" if is_sharded else "")).parquet(made_from)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("--output", required=True, help="new folder for the results of the stages")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages; give it again to resume")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     options = parser.parse_args()
     print(f"{run(build_session(options.master), options.data, options.output).count()} rows written to the shards")
