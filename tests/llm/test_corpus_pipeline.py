@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, by_id, prose, words_of
 from tillmark.llm.tables import SCHEMAS
 from tillmark.runtime import small_frame
+from tillmark.sources.published import Output
 
 QUESTION = "Which of the twelve rivers runs north through the old salt valley"
 
@@ -26,7 +27,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     small_frame(spark, rows, SCHEMAS["documents"]).write.parquet(f"{data_dir}/documents.parquet")
 
     sharded = corpus_pipeline.run(spark, data_dir, f"{data_dir}/out").collect()
-    passed, distinct, clean, mixed = (spark.read.parquet(f"{data_dir}/out/{n}") for n, _ in corpus_pipeline.STAGES[:4])
+    folders = [Output(spark, f"{data_dir}/out/{name}").folder() for name, _ in corpus_pipeline.STAGES]
+    passed, distinct, clean, mixed = map(spark.read.parquet, folders[:4])
     for stage in (passed, distinct, clean, mixed):
         assert stage.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(by_id(passed)) == [*range(30), 32, 33, 34]
@@ -42,6 +44,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert Counter(row[:-1] for row in sharded) == Counter(map(tuple, mixed.collect()))
 
 
+def test_a_stopped_run_resumes_and_new_input_starts_it_afresh(spark, data_dir, monkeypatch):
+    def deliver(doc_id):
+        row = (doc_id, prose(random.Random(doc_id), 50), "en", "a", 1)
+        small_frame(spark, [row], SCHEMAS["documents"]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+
+    def run(last_stage):
+        stages = [("first", corpus_pipeline.filter_quality), ("last", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        ids = sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir, f"{data_dir}/out").collect())
+        return ids, [Output(spark, f"{data_dir}/out/{name}").version() for name, _ in stages]
+
+    deliver(1)
+    with pytest.raises(Exception, match="power cut"):
+        run(lambda spark, docs, sf_dir: docs.where("isnull(assert_true(doc_id < 0, 'power cut'))"))
+    assert run(corpus_pipeline.shard) == run(corpus_pipeline.shard) == ([1], [1, 1])
+    deliver(2)
+    assert run(corpus_pipeline.shard) == ([1, 2], [2, 2])
+    small_frame(spark, [(2, "new")], SCHEMAS["benchmark"]).write.parquet(f"{data_dir}/benchmark.parquet", mode="append")
+    assert run(corpus_pipeline.shard) == ([1, 2], [3, 3])
+
+
+def test_an_empty_corpus_gives_empty_shards(spark, data_dir):
+    small_frame(spark, [], SCHEMAS["documents"]).write.parquet(f"{data_dir}/documents.parquet")
+    sharded = corpus_pipeline.run(spark, data_dir)
+    assert sharded.collect() == [] and sharded.columns[-1] == "shard"
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, data_dir, name, stage):
     long_text = prose(random.Random(0), 60_000)
