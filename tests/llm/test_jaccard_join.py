@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, numbered, prose, random_words, words_of
-from tillmark.llm import jaccard_join as module
 from tillmark.llm import prefix_tree
+from tillmark.llm.block_join import BlockJoin
 from tillmark.llm.chunks import Chunk
 from tillmark.llm.components import connected_components
-from tillmark.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tillmark.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_join
 from tillmark.llm.shingles import shingle_sets
 from tillmark.runtime import small_frame
 
@@ -54,6 +54,19 @@ def families(rng):
     return texts
 
 
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The number of rows that each join of blocks sends to its tiles."""
+    sent, join = [], BlockJoin._join
+
+    def counting(self, dealt):
+        sent.append(dealt.selectExpr("coalesce(sum(meets), 0)").first()[0])
+        return join(self, dealt)
+
+    monkeypatch.setattr(BlockJoin, "_join", counting)
+    return sent
+
+
 @pytest.mark.parametrize(("n", "percent", "tile_sets"), [(3, 90, 1024), (5, 80, 7)])
 def test_components_and_link_counts_equal_an_all_pairs_join(spark, like_a_cluster, n, percent, tile_sets):
     texts = families(random.Random(n))
@@ -62,6 +75,28 @@ def test_components_and_link_counts_equal_an_all_pairs_join(spark, like_a_cluste
     assert sorted(map(tuple, jaccard_join(numbered(spark, texts), n, percent, tile_sets).collect())) == expected
 
 
+def test_components_alone_lose_no_link_to_the_spared_tiles(spark, tile_rows):
+    texts = families(random.Random(3))
+    expected = [row[:3] for row in all_pairs_join(texts, 3, 90)]
+    assert sorted(map(tuple, jaccard_components(numbered(spark, texts), 3, 90, tile_sets=2).collect())) == expected
+    assert len(tile_rows) == 2 and all(tile_rows)
+
+
+def test_sets_outside_a_crowd_still_meet_each_other_and_every_member(spark, tile_rows):
+    crowd = {member: [*range(20), 100 + member] for member in range(200)}
+    hangers_on = {200 + member: [*range(18), 100 + member] for member in range(0, 200, 40)}
+    couples = {400 + one: [0, *range(1000 + one // 2 * 20, 1020 + one // 2 * 20)] for one in range(4)}
+    # A hanger-on has two elements of its own. It reaches 19 of 23 with one member, and 18 of 24 with all other sets.
+    rows = [(doc_id, 21, tokens) for doc_id, tokens in (crowd | hangers_on | couples).items()]
+    sets = small_frame(spark, rows, "doc_id long, size long, tokens array<long>")
+    visits = sets.selectExpr("0L AS block", "doc_id", "size AS weight", "1L AS copies", "array(0L) AS openers")
+
+    found = BlockJoin(sets, visits, 80, tile_sets=10).spanning_links()
+    expected = dict.fromkeys(crowd | hangers_on, 0) | {400: 400, 401: 400, 402: 402, 403: 402}
+    assert dict(found.groupBy("node").min("parent").collect()) == expected
+    assert sum(tile_rows) < 5 * len(rows), "all tiles would take 21 rows a set"
+
+
 def test_ties_null_ids_repeated_rows_and_clashing_columns(spark):
     ten = "a b c d e f g h i j"
     rows = [(1, ten), (2, ten[:-2]), (2, ten[:-2]), (3, ten[:-4]), (None, ten), (4, None), (5, None)]
@@ -78,9 +113,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(drop_near_duplicates(docs).collect()) == [(4, text + " more", "b"), (7, None, "c"), (8, "other", "d")]
 
 
-def test_pages_from_one_template_are_joined_as_one(spark, monkeypatch):
-    tile_rows, tiles = [], module._tiles
-    monkeypatch.setattr(module, "_tiles", lambda *given: tile_rows.append(tiles(*given).count()) or tiles(*given))
+def test_pages_from_one_template_are_joined_as_one(spark, tile_rows):
     pages = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(random.Random(0), 40)} page ' || id AS text")
     assert jaccard_join(pages).select("component_id", "n_links").distinct().collect() == [(0, 19_999)]
     assert tile_rows == [0]

@@ -8,28 +8,25 @@
 4. Twins, which differ only in n-grams of their own as pages from one template do, are joined through one leader.
 5. Large blocks are cut into tiles of bounded size, and each tile is joined by a prefix tree.
 6. A tile returns link counts and a spanning forest, never its pairs. Components are merged across tiles by Spark.
+
+Where only the components are wanted, step 5 spares the tiles between sets that are already connected.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.components import connected_components
+from tillmark.llm.block_join import TILE_SETS, BlockJoin
 from tillmark.llm.frames import filter_by_ids, settle_compactly, with_fields
-from tillmark.llm.prefix_tree import PrefixTree
 from tillmark.llm.shingles import set_members, set_summary
 from tillmark.operators.joins import skew_join
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 
-# The average size of either side of a tile.
-TILE_SETS = 1024
-TILE_TOKENS = 1 << 20
-
 # Step 2 counts a slice of the hash range, this many times the share of a set that must prove to be its own.
 SLICE_MARGIN = 2.0
 
@@ -47,6 +44,30 @@ def jaccard_join(
     `doc_id` are taken to be copies of one document and get the same answer; a row with a null id is linked with
     nothing. An empty table gives an empty result. Other columns are ignored.
     """
+    return _link(docs, n, percent, tile_sets, BlockJoin.all_links)
+
+
+def jaccard_components(
+    docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, tile_sets: int = TILE_SETS
+) -> DataFrame:
+    """The result of `jaccard_join` without `n_links`, for which a crowd of near copies takes linear work."""
+    return _link(docs, n, percent, tile_sets, BlockJoin.spanning_links).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Keep of each component of `jaccard_join` the document with the smallest id, once, with all its columns.
+
+    Documents without words and rows with a null id belong to no group and all stay.
+    """
+    by_id = jaccard_components(docs, n, percent).where(F.isnotnull("doc_id")).groupBy("doc_id", "component_id").count()
+    surplus = settle_compactly(by_id.where("component_id < doc_id OR count > 1"))
+    kept, repeated = filter_by_ids(docs, surplus, "anti"), surplus.where("component_id = doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(filter_by_ids(docs, repeated, "semi").dropDuplicates(["doc_id"]))
+
+
+def _link(docs: DataFrame, n: int, percent: int, tile_sets: int, join: Callable[[BlockJoin], DataFrame]) -> DataFrame:
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("n must be positive and percent between 1 and 100")
     docs = docs.select("doc_id", "text")
@@ -59,10 +80,7 @@ def jaccard_join(
     candidates = settle_compactly(_possibly_linked(docs, members, n, percent))
     ordered = settle_compactly(_ordered_sets(filter_by_ids(docs, candidates, "semi"), sets, n, percent))
     twins = settle_compactly(_twins(ordered, percent))
-    tiles = _tiles(ordered, twins, tile_sets).groupBy("block", "stored", "probing")
-    found = settle_compactly(
-        tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "node long, parent long, links long")
-    )
+    found = join(BlockJoin(ordered, _visits(ordered, twins), percent, tile_sets))
 
     answers = skew_join(members, _roots_and_links(found, twins), ["set_id"], "left").groupBy("doc_id")
     answers = answers.agg(
@@ -73,19 +91,6 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Keep of each component of `jaccard_join` the document with the smallest id, once, with all its columns.
-
-    Documents without words and rows with a null id belong to no group and all stay.
-    """
-    by_id = jaccard_join(docs, n, percent).where(F.isnotnull("doc_id")).groupBy("doc_id", "component_id").count()
-    surplus = settle_compactly(by_id.where("component_id < doc_id OR count > 1"))
-    kept, repeated = filter_by_ids(docs, surplus, "anti"), surplus.where("component_id = doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(filter_by_ids(docs, repeated, "semi").dropDuplicates(["doc_id"]))
-
-
 def _spare(percent: int) -> Column:
     """How many of a set's `size` elements a partner may lack."""
     return F.expr(f"size * {100 - percent} DIV 100")
@@ -136,8 +141,8 @@ def _twins(ordered: DataFrame, percent: int) -> DataFrame:
     return skew_join(shaped, crowds, list(shape)).selectExpr("doc_id", "leader", "crowd", inner_links)
 
 
-def _tiles(ordered: DataFrame, twins: DataFrame, tile_sets: int) -> DataFrame:
-    """Send each leader to its blocks, and in a block of several parts to every pair of parts that includes its own.
+def _visits(ordered: DataFrame, twins: DataFrame) -> DataFrame:
+    """Send each leader to the blocks of the tokens in its prefix.
 
     A token's block is the smallest id among the sets with that token in their prefix. Near copies share most of
     their prefix, so they travel to a few blocks rather than once per token.
@@ -147,42 +152,12 @@ def _tiles(ordered: DataFrame, twins: DataFrame, tile_sets: int) -> DataFrame:
     prefixes = prefixes.join(leaders, "doc_id").select("doc_id", "weight", "copies", F.explode("prefix").alias("token"))
     homes = prefixes.groupBy("token").agg(F.min("doc_id").alias("block"), F.count("*").alias("sets")).where("sets > 1")
     visits = skew_join(prefixes, homes, ["token"]).groupBy("block", "doc_id", "weight", "copies")
-    visits = settle_compactly(visits.agg(F.collect_list("token").alias("openers")))
-    parts = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("weight") / TILE_TOKENS)).alias("parts")
-    placed = skew_join(visits, visits.groupBy("block").agg(parts), ["block"])
-    return (
-        placed.join(ordered.select("doc_id", "size", "tokens"), "doc_id")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"stored": F.least("part", "other"), "probing": F.greatest("part", "other")})
-        .select("block", "stored", "probing", "part", "doc_id", "size", "copies", "tokens", "openers")
-    )
-
-
-def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """For each linked set of a tile, the smallest id it is connected with there and the documents it is linked with."""
-    ids, sizes, copies, part = (tile[name].to_numpy() for name in ("doc_id", "size", "copies", "part"))
-    stored, probing = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("stored", "probing"))
-    tokens = tile["tokens"].to_numpy()
-    roots, links = ids.astype(np.int64), np.zeros(len(ids), np.int64)
-    if len(stored) and len(probing):
-        openers = np.unique(tile["openers"].combine_chunks().flatten().to_numpy())
-        tree = PrefixTree(tokens[stored], sizes[stored])
-        for number, matched in tree.join(tokens[probing], sizes[probing], percent, openers):
-            row, partners = stored[number], probing[matched]
-            partners = partners[(part[partners] != part[row]) | (partners > row)]
-            links[row] += copies[partners].sum()
-            links[partners] += copies[row]
-            if (roots[partners] != roots[row]).any():
-                merged = np.append(roots[partners], roots[row])
-                roots[np.isin(roots, merged)] = merged.min()
-    return pa.table({"node": ids.astype(np.int64), "parent": roots, "links": links}).filter(links > 0)
+    return settle_compactly(visits.agg(F.collect_list("token").alias("openers")))
 
 
 def _roots_and_links(found: DataFrame, twins: DataFrame) -> DataFrame:
     """Each linked `set_id` with the `root` of its component and its `links`. A twin has all links of its leader."""
-    stars = connected_components(found.where("parent < node")).withColumn("links", F.lit(0))
-    of_leaders = found.union(stars).groupBy(F.col("node").alias("leader"))
+    of_leaders = found.groupBy(F.col("node").alias("leader"))
     of_leaders = of_leaders.agg(F.min("parent").alias("root"), F.sum("links").alias("links"))
     linked = skew_join(twins, of_leaders, ["leader"], "left").selectExpr(
         "doc_id AS set_id", "coalesce(root, leader) AS root", "inner_links + coalesce(links, 0) AS links"
