@@ -1,5 +1,7 @@
 from collections import Counter
+from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
@@ -44,5 +46,15 @@ def test_written_shards_hold_every_row_once(spark, tmp_path):
     assert {path.name for path in tmp_path.glob("shards/shard=*")} == {f"shard={row.shard}" for row in stored}
 
 
+def test_the_epochs_of_a_document_lie_apart_in_a_repeatable_order(spark, tmp_path):
+    def stored_order(name):
+        write_shards(assign_shards(spark.range(2000).selectExpr("id DIV 2 AS doc_id"), 2), str(tmp_path / name))
+        return pq.read_table(tmp_path / name)["doc_id"].to_pylist()
+
+    ids = stored_order("first")
+    assert sorted(ids) == [row // 2 for row in range(2000)] and ids == stored_order("second")
+    assert sum(one == following for one, following in pairwise(ids)) < 20
+
+
 def test_empty_table(spark, tmp_path):
     assert write_shards(assign_shards(documents(spark, []), 4), str(tmp_path / "shards")).collect() == []

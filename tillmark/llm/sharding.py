@@ -49,8 +49,14 @@ def assign_shards(docs: DataFrame, shards: int | Sequence[int], table_size: int
 
 
 def gather_shards(placed: DataFrame) -> DataFrame:
-    """Bring each shard's rows together, in a repeatable random order. Spark splits large shards over several tasks."""
-    return placed.hint("rebalance", "shard").sortWithinPartitions("shard", F.xxhash64("doc_id"))
+    """Bring each shard's rows together, in a random order. Spark splits large shards over several tasks.
+
+    The order is drawn from a row's id and its place in the input, so the epochs of a document do not follow each other,
+    and the same input gives the same order.
+    """
+    draw = free_name(placed, "draw")
+    drawn = placed.withColumn(draw, F.xxhash64("doc_id", F.monotonically_increasing_id()))
+    return drawn.hint("rebalance", "shard").sortWithinPartitions("shard", draw).drop(draw)
 
 
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
