@@ -44,8 +44,8 @@ def ticket(doc_id, moment=NOON, day=DAY, account="WALKIN"):
     return 1, DAY, doc_id, "1", "a", 0, account, day, moment
 
 
-def payment(doc_id, days_later=0, name="Ann Lee"):
-    return 1, DAY, doc_id, 1, "1", DAY + timedelta(days=days_later), NOON, "XXXX1234", name
+def payment(doc_id, days_later=0, name="Ann Lee", number=1):
+    return 1, DAY, doc_id, number, "1", DAY + timedelta(days=days_later), NOON, "XXXX1234", name
 
 
 def line(line_no, item, category, gross, net, kind="S"):
@@ -86,6 +86,30 @@ def test_payments_and_tickets_wait_for_each_other(spark, deliver, awkward_dir, t
     assert later == [(1, "LEE", "Front End"), (2, "LEE", "Front End")]
 
 
+def test_a_hot_ticket_keeps_few_payments_in_state_and_survives_a_crash(
+    spark, deliver, awkward_dir, tmp_path, monkeypatch
+):
+    def start(payments, tickets):
+        streams = {"card_payments": deliver("card_payments", payments), "tickets": deliver("tickets", tickets)}
+        return retail.keep_ticket_header(Tables(spark, awkward_dir, **streams), str(tmp_path))
+
+    def crash_after_setting_aside(table, *arguments, commit=Output._commit):
+        if not table.path.endswith("_waiting"):
+            raise OSError("power cut")
+        commit(table, *arguments)
+
+    hot = [payment(1, number=number) for number in range(-5, 500)]
+    live = start(hot * 2, [ticket(2)])
+    assert live.caught_up().isEmpty()
+    assert max(state.numRowsUpdated for state in live.query.recentProgress[0].stateOperators) == 64 + 1
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        broken.setattr(Output, "_commit", crash_after_setting_aside)
+        start([payment(2, number=99), payment(3, number=99)], [ticket(1)]).caught_up()
+    header = start([*hot, payment(1, number=500)], [ticket(1), ticket(2)]).caught_up()
+    expected = [*((1, number, "Front End") for number in range(-5, 501)), (2, 99, "Front End")]
+    assert tuples(header.select("doc_id", "pmt_seq_no", "station_group")) == expected
+
+
 def test_a_basket_grows_over_batches(deliver, tmp_path):
     def run(rows):
         return retail.keep_basket_totals(deliver("ticket_lines", rows), str(tmp_path)).caught_up().first()[3:]
@@ -96,6 +120,20 @@ def test_a_basket_grows_over_batches(deliver, tmp_path):
     assert run(more) == (Decimal("7.95"), 1, 2, 1, 2, 2, True)
 
 
+def test_a_long_basket_takes_a_state_row_per_block_and_counts_across_them(deliver, tmp_path):
+    def run(rows):
+        live = retail.keep_basket_totals(deliver("ticket_lines", rows), str(tmp_path))
+        (totals,) = tuples(live.caught_up())
+        return totals[3:], sum(state.numRowsUpdated for state in live.query.recentProgress[0].stateOperators)
+
+    short = [line(number, str(number), "MEAT", None, "1.00") for number in range(10)]
+    assert run(short) == ((10, None, 10, 0, 10, 1, False), 1)
+    more = [line(number, str(number % 100), None, None, "1.00") for number in range(1024, 3024)]
+    assert run([*more, *more, line(-1, "7", "MEAT", "3.00", "1.00")]) == ((2011, 2, 2011, 0, 100, 1, False), 4)
+    refund = line(10, "bag", "BAGREUSE", None, "-1.00", "R")
+    assert run([refund, *short]) == ((2010, 2, 2011, 1, 101, 2, True), 1)
+
+
 def test_a_late_payment_revises_numbers_and_labels(deliver, tmp_path):
     def run(rows):
         labels = retail.keep_return_labels(deliver("card_payments", rows), str(tmp_path)).caught_up()

@@ -1,7 +1,7 @@
 """Card payments and who made them.
 
 The feed delivers some rows more than once. Copies are removed before every join, on just the columns in
-use, so they collapse in the tasks that read them. The header steps also run on streams.
+use, so they collapse in the tasks that read them. The steps before the join also run on streams.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from tillmark.sources.tables import Tables
 HEADER_SCHEMA = """db_key int, bus_dat date, doc_id bigint, pmt_seq_no int, str_id string, ticket_date date,
     ticket_time string, cc4 string, cc_full_name string, cc_last_name string, sta_id string, pos_seq_no int,
     station_group string, gift_card_lines int"""
+PAYMENT_DETAILS = ["str_id", "ticket_date", "ticket_time", "cc4", "cc_full_name", "cc_last_name"]
 HAS_CARD = "cr_card_no_msk IS NOT NULL AND cr_card_nam IS NOT NULL"
 STATION = [*STORE, "sta_id"]
 # Payments numbered beyond this are not gathered with the rest of their ticket.
 LAST_PACKED_PAYMENT = 63
+IS_PACKED_PAYMENT = f"pmt_seq_no BETWEEN 0 AND {LAST_PACKED_PAYMENT}"
 
 
 def is_employee() -> Column:
@@ -59,22 +61,21 @@ def customer_payments(
     `LAST_PACKED_PAYMENT`, which a hot ticket would have, take a join that Spark can split. Parquet's statistics tell
     at once if there are none.
     """
-    delivered = tables["card_payments"].where(scope.in_store() & scope.is_loaded())
-    payments = pick(identify_holders(delivered).withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns])
-    tickets = _customer_tickets(tables, scope)
-    if payments.isStreaming:
-        return without_copies(payments).join(without_copies(tickets), TICKET)
-
-    is_packed = F.col("pmt_seq_no").between(0, LAST_PACKED_PAYMENT)
-    matched, tickets = gather_join(payments.where(is_packed), tickets, TICKET), tickets.distinct()
+    payments, tickets = store_payments(tables, scope, columns), customer_tickets(tables, scope)
+    matched, tickets = gather_join(payments.where(IS_PACKED_PAYMENT), tickets, TICKET), tickets.distinct()
     if baskets is not None:
         matched, tickets = matched.join(baskets, TICKET), tickets.join(baskets, TICKET)
-    if delivered.where(~is_packed).isEmpty():
-        return matched
-    return matched.unionByName(skew_join(payments.where(~is_packed).distinct(), tickets, TICKET))
+    further = payments.where(f"NOT {IS_PACKED_PAYMENT}")
+    return matched if further.isEmpty() else matched.unionByName(skew_join(further.distinct(), tickets, TICKET))
+
+
+def store_payments(tables: Tables, scope: Scope, columns: Sequence[str] = PAYMENT_DETAILS) -> DataFrame:
+    """The key and some `columns` of the store's card payments in the loaded window. Copies are still among them."""
+    delivered = tables["card_payments"].where(scope.in_store() & scope.is_loaded())
+    return pick(identify_holders(delivered).withColumn("ticket_time", clock_text("tkt_dt")), [*PAYMENT, *columns])
 
 
-def _customer_tickets(tables: Tables, scope: Scope) -> DataFrame:
+def customer_tickets(tables: Tables, scope: Scope) -> DataFrame:
     """The tickets of a known station that are not an employee's. Copies are still among them."""
     tickets = tables["tickets"].where((F.col("db_key") == scope.db_key) & ~is_employee())
     at_stations = tickets.join(lookup(tables["station_lookup"], STATION, "station_lookup"), STATION)
@@ -90,8 +91,7 @@ def with_station_group(payments: DataFrame, pos_stations: DataFrame) -> DataFram
 
 def build_header(tables: Tables, scope: Scope) -> DataFrame:
     """The rows of `ticket_header`."""
-    own_columns = ["str_id", "ticket_date", "ticket_time", "cc4", "cc_full_name", "cc_last_name"]
-    payments = customer_payments(tables, scope, own_columns)
+    payments = customer_payments(tables, scope, PAYMENT_DETAILS)
     return pick(with_station_group(payments, tables["pos_stations"]), StructType.fromDDL(HEADER_SCHEMA).names)
 
 

@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillmark.functions.sql import named, pick
+from tillmark.functions.sql import named, pick, with_expressions
+from tillmark.operators.cleaning import split_by
 from tillmark.operators.joins import skew_join
 from tillmark.operators.keys import without_copies
 from tillmark.operators.ordering import sequence
+from tillmark.operators.stacking import stack
 from tillmark.plans.retail.baskets import BAG_REFUND, LINE_TYPES
-from tillmark.plans.retail.payments import HEADER_SCHEMA, build_header, identify_holders
+from tillmark.plans.retail.payments import (
+    HEADER_SCHEMA,
+    IS_PACKED_PAYMENT,
+    customer_tickets,
+    identify_holders,
+    store_payments,
+    with_station_group,
+)
 from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, STORE, TICKET, Scope
 from tillmark.plans.retail.traffic import HOURLY_PARTITION, STORE_HOUR, STORE_HOURLY_SCHEMA, count_store_hours
 from tillmark.plans.retail.visits import with_return_label
@@ -20,10 +30,13 @@ from tillmark.streaming.sink import LiveTable, keep_current
 
 BASKET_SCHEMA = """db_key int, bus_dat date, doc_id bigint, net_amount decimal(18,2), discount_amount decimal(18,2),
     sale_lines int, return_lines int, unique_items int, unique_categories int, returned_bags boolean"""
+BLOCK_SCHEMA = """db_key int, bus_dat date, doc_id bigint, block int, lines array<struct<lin_seq_no: int,
+    lin_typ: string, item_no: string, max_category: string, ext_prc: decimal(18,2), gross_ext_prc: decimal(18,2)>>"""
 LABEL_SCHEMA = """db_key int, bus_dat date, doc_id bigint, pmt_seq_no int, str_id string, cc4 string,
     cc_last_name string, ticket_date date, tkt_dt timestamp_ntz, visit_number int, will_return boolean"""
 STORE_CUSTOMER = [*STORE, *CUSTOMER]
 PAYMENT_ORDER = ["ticket_date", "tkt_dt", "bus_dat", "doc_id", "pmt_seq_no"]
+BLOCK_LINES = 1024
 
 
 def keep_hourly_counts(tickets: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
@@ -33,10 +46,41 @@ def keep_hourly_counts(tickets: DataFrame, output_dir: str, every: str | None =
     return keep_current(count_store_hours(tickets), table, table.upsert, "update", every)
 
 
-def keep_ticket_header(tables: Tables, output_dir: str, scope: Scope = Scope(), every: str | None = None) -> LiveTable:
-    """The ticket header, from `tables` whose payments and tickets are streams. Each waits in state for the other."""
+def keep_ticket_header(
+    tables: Tables, output_dir: str, scope: Scope = Scope(), every: str | None = None, days: int = PERIOD_DAYS
+) -> LiveTable:
+    """The ticket header, from `tables` whose payments and tickets are streams. Each waits for the other.
+
+    A stream's state cannot split a hot key, so only a ticket's packed payments, a bounded number, wait there. Further
+    ones wait in a table, beside the tickets and in periods of `days`, and take a join that Spark can split.
+    """
     table = StoredTable(tables.spark, f"{output_dir}/live_ticket_header", HEADER_SCHEMA, PAYMENT)
-    return keep_current(build_header(tables, scope), table, table.append, "append", every)
+    schema = f"{HEADER_SCHEMA}, kind string, batch string"
+    waiting = StoredTable(tables.spark, f"{table.path}/_waiting", schema, partition=period_of("bus_dat", days))
+    payments, tickets = store_payments(tables, scope), customer_tickets(tables, scope)
+    tickets = with_station_group(tickets, tables["pos_stations"])
+    kinds = {
+        "matched": without_copies(payments.where(IS_PACKED_PAYMENT)).join(without_copies(tickets), TICKET),
+        "payment": payments.where(f"NOT {IS_PACKED_PAYMENT}"),
+        "ticket": tickets,
+    }
+
+    def append(batch: DataFrame, label: str) -> None:
+        arrived = materialize(batch)
+        matched, unmatched = split_by(arrived, F.col("kind") == "matched")
+        waiting.append(unmatched.withColumn("batch", F.lit(label)), label)
+        nearby = waiting.read_around(unmatched)
+
+        def once(kind: str) -> DataFrame:
+            rows = nearby.where(F.col("kind") == kind).groupBy(*kinds[kind].columns)
+            return rows.agg(F.bool_and(F.col("batch") == label).alias(f"is_new_{kind}"))
+
+        if not nearby.where("kind = 'payment'").isEmpty():
+            further = skew_join(once("payment"), once("ticket"), TICKET).where("is_new_payment OR is_new_ticket")
+            matched = further.unionByName(matched, allowMissingColumns=True)
+        table.append(matched, label)
+
+    return keep_current(stack(kinds, "kind"), table, append, "append", every)
 
 
 def keep_basket_totals(
@@ -44,28 +88,23 @@ def keep_basket_totals(
 ) -> LiveTable:
     """Each ticket's amounts, line counts and variety, stored in periods of `days`.
 
-    Streams cannot count distinct values, and a set per ticket would have no bound. So a line states three
-    facts, that its ticket has this line, this item and this category, and each fact counts when first seen.
+    The state has one row per block of line numbers, so an ordinary ticket is one row that gives its totals at once,
+    and a hot ticket spreads over many tasks. The blocks of such a long ticket are also stored, and totalled from there.
     """
-    facts = lines.selectExpr(
-        *TICKET,
-        "lin_typ",
-        "ext_prc",
-        "gross_ext_prc",
-        "explode(map('line', string(lin_seq_no), 'item', item_no, 'category', max_category)) AS (kind, value)",
-    )
-    new_facts = without_copies(facts.where("value IS NOT NULL"), [*TICKET, "kind", "value"])
-    totals = {
-        "net_amount": "sum(if(kind = 'line', ext_prc, NULL))",
-        "discount_amount": "sum(if(kind = 'line', gross_ext_prc - ext_prc, NULL))",
-        **{name: f"count_if(kind = 'line' AND lin_typ = '{code}')" for name, code in LINE_TYPES.items()},
-        "unique_items": "count_if(kind = 'item')",
-        "unique_categories": "count_if(kind = 'category')",
-        "returned_bags": f"bool_or(kind = 'category' AND value = '{BAG_REFUND}')",
-    }
-    path = f"{output_dir}/live_basket_totals"
-    table = StoredTable(lines.sparkSession, path, BASKET_SCHEMA, TICKET, period_of("bus_dat", days))
-    return keep_current(new_facts.groupBy(*TICKET).agg(*named(totals)), table, table.upsert, "update", every)
+    spark, period = lines.sparkSession, period_of("bus_dat", days)
+    table = StoredTable(spark, f"{output_dir}/live_basket_totals", BASKET_SCHEMA, TICKET, period)
+    blocks = StoredTable(spark, f"{table.path}/_long_tickets", BLOCK_SCHEMA, [*TICKET, "block"], period)
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        changed, totals = split_by(materialize(batch), F.col("is_long"))
+        if not changed.isEmpty():
+            blocks.upsert(changed, label)
+            whole = skew_join(blocks.read_around(changed), changed.where("block = 0"), TICKET, "left_semi")
+            totals = _ticket_totals(whole).unionByName(totals, allowMissingColumns=True)
+        table.upsert(totals, label)
+
+    totalled = _with_block_totals(_line_blocks(lines)).withColumn("lines", F.expr("if(is_long, lines, NULL)"))
+    return keep_current(totalled, table, upsert, "update", every)
 
 
 def keep_return_labels(
@@ -92,3 +131,43 @@ def keep_return_labels(
         table.upsert(labelled.where("NOT (visit_number <=> written_number AND will_return <=> written_label)"), label)
 
     return keep_current(pick(identify_holders(card_payments), facts), table, revise, "append", every)
+
+
+def _line_blocks(lines: DataFrame) -> DataFrame:
+    """The different `lines` in each block of a ticket. Block 0 hears of all others, so each knows if it `is_long`."""
+    line = "struct(lin_seq_no, lin_typ, item_no, max_category, ext_prc, gross_ext_prc) AS line"
+    placed = lines.selectExpr(*TICKET, line, f"int(floor(lin_seq_no / {BLOCK_LINES})) AS own")
+    sent = placed.selectExpr("*", "explode(if(own = 0, array(0), array(0, own))) AS block")
+    gathered = {"lines": "collect_set(if(block = own, line, NULL))", "is_long": "bool_or(own != 0)"}
+    return sent.groupBy(*TICKET, "block").agg(*named(gathered))
+
+
+def _with_block_totals(blocks: DataFrame) -> DataFrame:
+    """Add the basket totals of each block by itself, without a shuffle."""
+
+    def total(amount: str) -> str:
+        add = f"(total, l) -> CAST(coalesce(total + ({amount}), total, {amount}) AS decimal(28,2))"
+        return f"aggregate(lines, CAST(NULL AS decimal(28,2)), {add})"
+
+    totals = {
+        "net_amount": total("l.ext_prc"),
+        "discount_amount": total("l.gross_ext_prc - l.ext_prc"),
+        **{name: f"size(filter(lines, l -> l.lin_typ = '{code}'))" for name, code in LINE_TYPES.items()},
+        "unique_items": "size(array_except(lines.item_no, array(NULL)))",
+        "unique_categories": "size(array_except(lines.max_category, array(NULL)))",
+        "returned_bags": f"array_contains(lines.max_category, '{BAG_REFUND}') IS TRUE",
+    }
+    return with_expressions(blocks, totals)
+
+
+def _ticket_totals(blocks: DataFrame) -> DataFrame:
+    """The basket totals over all blocks of each ticket. Spark spreads a ticket's distinct counts over its values."""
+    totals = {
+        "net_amount": "sum(ext_prc)",
+        "discount_amount": "sum(gross_ext_prc - ext_prc)",
+        **{name: f"count_if(lin_typ = '{code}')" for name, code in LINE_TYPES.items()},
+        "unique_items": "count(DISTINCT item_no)",
+        "unique_categories": "count(DISTINCT max_category)",
+        "returned_bags": f"bool_or(max_category <=> '{BAG_REFUND}')",
+    }
+    return blocks.select(*TICKET, F.inline("lines")).groupBy(*TICKET).agg(*named(totals))
