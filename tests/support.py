@@ -58,3 +58,16 @@ def plan_of(df) -> str:
 
 def shuffles(plan: str) -> int:
     return len(re.findall(r"- Exchange ", plan))
+
+
+def checkpointed_rows(df, monkeypatch) -> list[int]:
+    """A list that receives the row count of every checkpoint from now on."""
+    counts, checkpoint = [], type(df).checkpoint
+
+    def counted(rows):
+        stored = checkpoint(rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(df), "checkpoint", counted)
+    return counts

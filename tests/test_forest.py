@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_same
+from tests.support import assert_same, checkpointed_rows, plan_of
 from tests.test_models import XYZ, frame
-from tillmark.models import forest, naive_bayes, search
+from tillmark.models import forest, naive_bayes, scoring, search
 from tillmark.models.validation import FITTED, HELD_OUT, Trials
 from tillmark.runtime import materialize
 
@@ -54,6 +54,22 @@ def test_histograms_and_joins_give_what_single_tasks_do(noisy, monkeypatch):
     assert_same(distributed.transform(noisy), expected)
 
 
+def test_a_large_forest_is_grown_and_read_without_storing_a_row_per_tree(noisy, monkeypatch):
+    setting = forest.Setting(12, max_depth=5)
+    expected = setting.fit(noisy, XYZ, "label", ["id"]).transform(noisy).toArrow()
+    monkeypatch.setattr(forest, "TASK_ROWS", 400)
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(scoring, "TOP_DEPTH", 2)
+    monkeypatch.setattr(scoring, "PART_NODES", 15)
+    monkeypatch.setattr(scoring, "BLOCKS_PER_PART", 0.2)
+    stored = checkpointed_rows(noisy, monkeypatch)
+    model = setting.fit(noisy, XYZ, "label", ["id"])
+    scored = model.transform(noisy)
+    assert_same(scored, expected, tolerance=0)
+    assert sum(stored) < 900 and "Broadcast" not in plan_of(scored)
+    assert model.transform(noisy.limit(0)).isEmpty()
+
+
 def test_forest_without_rows_says_no(noisy):
     model = forest.Setting(3).fit(noisy.limit(0), XYZ, "label", ["id"])
     assert model.transform(noisy).where("probability != 0").isEmpty()

@@ -8,32 +8,29 @@ draws are hashes of row keys and node numbers, so the forest depends on neither
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import accumulate
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.sql import literal, named, quoted, vector
-from tillmark.models.trees import LEAF, NODE_SCHEMA, FlatTrees, Grower, bin_edges
+from tillmark.functions.sql import quoted, vector
+from tillmark.models.growth import Growth, bootstrap_blocks
+from tillmark.models.scoring import flat_trees, score_in_parts
+from tillmark.models.trees import NODE_SCHEMA, FlatTree, Grower, bin_edges, mean_vote
 from tillmark.operators.blocks import matrix
-from tillmark.operators.joins import skew_join
-from tillmark.operators.keys import lookup
 from tillmark.operators.sampling import uniform
 from tillmark.runtime import materialize, small_frame
 
 # The deepest level whose node numbers fit 31 bits.
 FULL_DEPTH = 30
 # These two choose between plans with the same result: the most rows of a node that one task grows to its leaves,
-# and the most nodes of a forest that is sent to the scoring tasks rather than joined.
+# and the most nodes of a forest that is sent to the scoring tasks rather than cut into parts.
 TASK_ROWS = 1 << 18
 MAX_BROADCAST_NODES = 1 << 21
-NODE = ["tree", "node"]
 
 
 @dataclass(frozen=True)
@@ -57,38 +54,22 @@ class Setting:
     def fit(self, df: DataFrame, features: Sequence[str], label: str, key: Sequence[str]) -> Forest:
         """Grow each tree on its own bootstrap sample, splitting on Gini among the square root of the features."""
         count = df.count()
+        growth, blocks = self._start(df, count, vector(features), len(features), label, key)
+        nodes = growth.subtrees(blocks, count)
+        if growth.crown:
+            nodes = nodes.union(df.sparkSession.createDataFrame(growth.crown, NODE_SCHEMA).coalesce(1))
+        return Forest(list(features), materialize(nodes))
+
+    def _start(
+        self, df: DataFrame, count: int, point: str, width: int, label: str, key: Sequence[str]
+    ) -> tuple[Growth, DataFrame]:
+        """The trees' crowns, and the blocks of rows to grow the rest from."""
         sample = df.where(uniform(key, "quantiles") < self.quantile_rows / max(count, 1))
-        points = matrix(sample.selectExpr(f"{vector(features)} AS point").toArrow(), "point", len(features))
+        points = matrix(sample.selectExpr(f"{point} AS point").toArrow(), "point", width)
         grower = Grower(np.array([*map(bin_edges, points.T)]), self.seed, self.max_depth, self.min_leaf_rows)
-
-        rows, levels = self._bootstrap(df, features, label, key, grower), []
-        while count > TASK_ROWS and not (level := _split_large_nodes(rows, grower)).isEmpty():
-            rows = materialize(_hand_down(rows, level))
-            levels.append(level)
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(count * self.trees / TASK_ROWS / 8))
-        dealt = rows.withColumn("task", F.expr(f"int(pmod(tree + hash(node), {tasks}))")).repartitionById(tasks, "task")
-        subtrees = dealt.groupBy("task", *NODE).applyInArrow(lambda node: grower.grow_subtree(node), NODE_SCHEMA)
-        return Forest(list(features), materialize(reduce(DataFrame.union, levels, subtrees)))
-
-    def _bootstrap(
-        self, df: DataFrame, features: Sequence[str], label: str, key: Sequence[str], grower: Grower
-    ) -> DataFrame:
-        """Each row at the root of every tree that draws it, with a Poisson `weight` for how often."""
-
-        def bins(points: np.ndarray) -> pa.Array:
-            offsets = np.arange(len(points) + 1, dtype=np.int32) * len(features)
-            return pa.ListArray.from_arrays(offsets, grower.bins(points).astype(np.int16).ravel())
-
-        chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(12))
-        weight = " + ".join(f"int(draw >= {literal(chance)})" for chance in chances)
-        binned = df.select(
-            _over_points(bins, "array<short>", features).alias("bins"),
-            F.col(quoted(label)).cast("int").alias("label"),
-            F.xxhash64(*key).alias("row"),
-        )
-        drawn = binned.selectExpr("*", f"explode(sequence(0L, {self.trees - 1})) AS tree", "1L AS node")
-        weighed = drawn.withColumn("draw", uniform(["row", "tree"], self.seed)).withColumn("weight", F.expr(weight))
-        return weighed.where("weight > 0").selectExpr(*NODE, "bins", "weight", "weight * label AS positives")
+        columns = F.expr(f"{point} AS point"), F.expr(f"int({quoted(label)}) <=> 1 AS label")
+        blocks = bootstrap_blocks(df.select(*columns, F.xxhash64(*key).alias("row")), grower, self.trees)
+        return Growth(grower, self.trees, TASK_ROWS).with_crown(blocks, count), blocks
 
 
 @dataclass(frozen=True)
@@ -110,13 +91,11 @@ class Forest:
 
         A forest that was fitted on no rows always says 0, as the other classifiers do.
         """
-        if flat := self._flat:
-            score = _over_points(lambda points: pa.array(flat.probabilities(points)), "double", self.features)
+        if self._node_count <= MAX_BROADCAST_NODES:
+            score = _over_points(partial(_probabilities, self._flat), "double", self.features)
             scored = df.withColumn("probability", score)
         else:
-            rows = df.withColumn("_point", F.expr(vector(self.features)))
-            by_point = self._descend_by_joins(rows.select("_point").distinct())
-            scored = skew_join(rows, by_point, ["_point"]).drop("_point")
+            scored = score_in_parts(df, F.expr(vector(self.features)), len(self.features), self.nodes, self._node_count)
         return scored.withColumn("prediction", F.expr("int(probability > 0.5)"))
 
     def importances(self) -> DataFrame:
@@ -132,37 +111,18 @@ class Forest:
         return small_frame(self.nodes.sparkSession, rows, "feature string, importance double, importance_rank int")
 
     @cached_property
-    def _flat(self) -> FlatTrees | None:
-        return FlatTrees(self.nodes.toArrow()) if self.nodes.count() <= MAX_BROADCAST_NODES else None
-
-    def _descend_by_joins(self, points: DataFrame) -> DataFrame:
-        """Each `_point` with its `probability`, by one join with the nodes per level."""
-        trees = [row.tree for row in self.nodes.where("node = 1").select("tree").collect()]
-        moving, leaves = points.select("_point", F.explode(F.lit(trees)).alias("tree"), F.lit(1).alias("node")), []
-        moving = moving.withColumns({name: F.col(name).cast("long") for name in NODE})
-        while not leaves or not moving.isEmpty():
-            reached = materialize(moving.join(self.nodes.drop("last_bin", "gain"), NODE))
-            leaves.append(reached.where(f"feature = {LEAF}"))
-            child = "2 * node + int(_point[feature] > threshold) AS node"
-            moving = reached.where(f"feature != {LEAF}").selectExpr("_point", "tree", child)
-        return reduce(DataFrame.union, leaves).groupBy("_point").agg(F.avg("probability").alias("probability"))
-
-
-def _split_large_nodes(rows: DataFrame, grower: Grower) -> DataFrame:
-    """The nodes with over `TASK_ROWS` rows. Only their partial histograms are shuffled."""
-    large = materialize(rows.groupBy(*NODE).count().where(F.col("count") > TASK_ROWS).drop("count"))
-    cells = rows.join(lookup(large, NODE, "the nodes"), NODE).select("*", F.posexplode("bins").alias("feature", "bin"))
-    sums = named({"rows": "count(1)", "weight": "sum(weight)", "positives": "sum(positives)"})
-    histograms = cells.groupBy(*NODE, "feature", "bin").agg(*sums).groupBy(*NODE)
-    return materialize(histograms.applyInArrow(lambda histogram: grower.split_node(histogram), NODE_SCHEMA))
-
-
-def _hand_down(rows: DataFrame, level: DataFrame) -> DataFrame:
-    """Move the rows of the nodes of `level` to their children. Those in a leaf are done."""
-    splits = lookup(level.select(*NODE, "feature", "last_bin"), NODE, "the nodes")
-    going_on = rows.join(splits, NODE, "left").where(f"feature IS DISTINCT FROM {LEAF}")
-    child = F.expr("coalesce(2 * node + int(bins[feature] > last_bin), node)")
-    return going_on.withColumn("node", child).select(rows.columns)
+    def _node_count(self) -> int:
+        return self.nodes.count()
+
+    @cached_property
+    def _flat(self) -> list[FlatTree]:
+        return list(flat_trees(self.nodes).values())
+
+
+def _probabilities(trees: Sequence[FlatTree], points: np.ndarray) -> pa.Array:
+    """The mean over the trees of the leaf that each point reaches; 0 without trees."""
+    votes = [tree.probability[tree.descend(points, tree.threshold)] for tree in trees]
+    return pa.array(mean_vote(np.reshape(votes, (len(trees), len(points)))))
 
 
 def _over_points(function: Callable[[np.ndarray], pa.Array], kind: str, features: Sequence[str]) -> Column:

@@ -12,9 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillmark.operators.blocks import matrix, row_ranges
-
 BINS = 256
+# A row's tally is twice its bootstrap weight, plus its label. `TALLY_SUMS` is what each tally adds to the three sums.
+TALLY_BITS = 5
+TALLIES = 1 << TALLY_BITS
+TALLY_SUMS = np.array([(1, tally // 2, tally // 2 * (tally % 2)) for tally in range(TALLIES)]).T
 LEAF = -1
 NODE_SCHEMA = "tree long, node long, feature long, last_bin long, threshold double, probability double, gain double"
 
@@ -39,41 +41,40 @@ class Grower:
     max_depth: int
     min_leaf_rows: int
 
-    def bins(self, points: np.ndarray) -> np.ndarray:
-        return np.column_stack([edges[:-1].searchsorted(values) for edges, values in zip(self.edges, points.T)])
-
-    def split_node(self, histogram: pa.Table) -> pa.Table:
-        """One node, from its sums per `feature` and `bin`."""
-        tree, nodes = histogram["tree"][0].as_py(), histogram["node"].to_numpy()[:1]
-        feature, bins = histogram["feature"].to_numpy(), histogram["bin"].to_numpy()
-        sums = np.array([histogram[name].to_numpy() for name in ("rows", "weight", "positives")])
-        tried = self._features_to_try(tree, nodes, np.bincount(feature)[None] > 1)
-        cell, place = np.nonzero(feature[:, None] == tried)
-        totals = sums[:, feature == 0].sum(axis=1, keepdims=True)
-        return pa.table(self._split(tree, nodes, totals, tried, place * BINS + bins[cell], cell, sums))
-
-    def grow_subtree(self, rows: pa.Table) -> pa.Table:
-        """A node and all below it, a level at a time, from its rows' `bins`, `weight` and `positives`."""
-        tree, nodes = rows["tree"][0].as_py(), rows["node"].to_numpy()[:1]
-        bins, member = matrix(rows, "bins", len(self.edges)), np.zeros(len(rows), int)
-        sums = np.array([np.ones(len(rows), int), rows["weight"].to_numpy(), rows["positives"].to_numpy()])
-        levels = []
-        while len(nodes):
-            starts = member.searchsorted(np.arange(len(nodes)))
-            tried = self._features_to_try(tree, nodes, np.logical_or.reduceat(bins != bins[starts[member]], starts))
-            width = tried.shape[1]
-            keys = (member[:, None] * width + np.arange(width)) * BINS + np.take_along_axis(bins, tried[member], 1)
-            totals, row = np.add.reduceat(sums, starts, axis=1), np.arange(keys.size) // width
-            levels.append(level := self._split(tree, nodes, totals, tried, keys.ravel(), row, sums))
-
-            splits = level["feature"] != LEAF
-            going = np.flatnonzero(splits[member])
-            parent = member[going]
-            goes_right = bins[going, level["feature"][parent]] > level["last_bin"][parent]
-            child = 2 * (np.cumsum(splits) - 1)[parent] + goes_right
-            order = np.argsort(child)
-            nodes = (2 * nodes[splits, None] + [0, 1]).ravel()
-            member, bins, sums = child[order], bins[going[order]], sums[:, going[order]]
+    def split_node(self, tree: int, node: int, sums: np.ndarray) -> pa.Table:
+        """One node, from its `histogram`."""
+        nodes = np.array([node])
+        tried = self._features_to_try(tree, nodes, np.count_nonzero(sums[0], axis=1)[None] > 1)
+        of_tried = sums[:, tried[0]].reshape(3, -1)
+        cells, totals = np.flatnonzero(of_tried[0]), sums[:, 0].sum(axis=1, keepdims=True)
+        level = self._leaves(tree, nodes, totals)
+        if self._may_split(nodes, totals)[0]:
+            self._split(level, np.arange(1), totals, tried, cells, of_tried[:, cells].cumsum(axis=1))
+        return pa.table(level)
+
+    def grow_subtree(self, tree: int, root: int, bins: np.ndarray, tallies: np.ndarray) -> pa.Table:
+        """A node and all below it, a level at a time. `rows` always lists the rows of one open node after another."""
+        words = np.ascontiguousarray(np.pad(bins, ((0, 0), (0, -bins.shape[1] % 8)))).view(np.uint64)
+        nodes, totals = np.array([root]), TALLY_SUMS @ np.bincount(tallies, minlength=TALLIES)[:, None]
+        levels, is_open = [self._leaves(tree, nodes, totals)], self._may_split(nodes, totals)
+        rows = np.arange(len(bins))
+        while is_open.any():
+            places, nodes, totals = np.flatnonzero(is_open), nodes[is_open], totals[:, is_open]
+            counts, offsets = totals[0], rows * bins.shape[1]
+            tried = self._features_to_try(tree, nodes, _varying(words.take(rows, axis=0), counts)[:, : bins.shape[1]])
+            tried_bins = [bins.take(offsets + feature.repeat(counts)) for feature in tried.T]
+            cells, running = _running_sums(tried_bins, tallies.take(rows), counts)
+            split, left = self._split(levels[-1], places, totals, tried, cells, running)
+
+            feature, last_bin = (levels[-1][name][places] for name in ("feature", "last_bin"))
+            goes_right = bins.take(offsets + feature.repeat(counts)) > last_bin.astype(np.uint8).repeat(counts)
+            nodes = np.concatenate([2 * nodes[split], 2 * nodes[split] + 1])
+            totals = np.hstack([left, totals[:, split] - left])
+            levels.append(self._leaves(tree, nodes, totals))
+            is_open, goes_on = self._may_split(nodes, totals), np.zeros((2, len(counts)), bool)
+            goes_on[:, split] = is_open.reshape(2, -1)
+            sides = zip((~goes_right, goes_right), goes_on)
+            rows = np.concatenate([rows.compress(side & child.repeat(counts)) for side, child in sides])
         return pa.table({name: np.concatenate([level[name] for level in levels]) for name in levels[0]})
 
     def _features_to_try(self, tree: int, nodes: np.ndarray, varies: np.ndarray) -> np.ndarray:
@@ -83,61 +84,111 @@ class Grower:
         draws = _mix(draws[:, None] + np.arange(width, dtype=np.uint64)) / 2.0**64
         return np.argsort(draws - 2 * varies, axis=1)[:, : math.isqrt(width)]
 
-    def _split(self, tree, nodes, totals, tried, keys, entries, sums) -> dict[str, np.ndarray]:
-        """The `NODE_SCHEMA` columns of some nodes. Each key names a node, a tried feature and the bin of an entry."""
-        order, width = np.argsort(keys), tried.shape[1]
-        run, bins = np.divmod(keys[order], BINS)
-        cuts = np.flatnonzero((run[1:] == run[:-1]) & (bins[1:] != bins[:-1]))
-        run_totals = np.repeat(totals, width, axis=1)
-        right = run_totals.cumsum(axis=1)[:, run[cuts]] - sums[:, entries[order]].cumsum(axis=1)[:, cuts]
-        node = run[cuts] // width
-        left = totals[:, node] - right
-
-        may_split = (nodes < 1 << self.max_depth) & (totals[2] > 0) & (totals[2] < totals[1])
-        allowed = may_split[node] & (np.minimum(left[0], right[0]) >= self.min_leaf_rows)
-        gains = 2 * (left[2] / left[1] - right[2] / right[1]) ** 2 * left[1] * (right[1] / totals[1, node])
-        best_gain = np.zeros(len(nodes))
-        np.maximum.at(best_gain, node[allowed], gains[allowed])
-        winners = np.flatnonzero(allowed & (gains == best_gain[node]))
-        split, first = np.unique(node[winners], return_index=True)
-        chosen = cuts[winners[first]]
-
-        feature, last_bin = np.full(len(nodes), LEAF), np.zeros(len(nodes), int)
-        feature[split], last_bin[split] = tried.ravel()[run[chosen]], (bins[chosen] + bins[chosen + 1] - 1) // 2
+    def _may_split(self, nodes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        is_mixed = (totals[2] > 0) & (totals[2] < totals[1])
+        return is_mixed & (nodes < 1 << self.max_depth) & (totals[0] >= 2 * self.min_leaf_rows)
+
+    def _leaves(self, tree: int, nodes: np.ndarray, totals: np.ndarray) -> dict[str, np.ndarray]:
+        """The `NODE_SCHEMA` columns of some nodes before they are split."""
         return {
             "tree": np.full(len(nodes), tree),
             "node": nodes,
-            "feature": feature,
-            "last_bin": last_bin,
-            "threshold": self.edges[feature, last_bin],
+            "feature": np.full(len(nodes), LEAF),
+            "last_bin": np.zeros(len(nodes), int),
+            "threshold": np.full(len(nodes), self.edges[LEAF, 0]),
             "probability": totals[2] / totals[1],
-            "gain": best_gain,
+            "gain": np.zeros(len(nodes)),
         }
 
-
-class FlatTrees:
-    """All nodes of a forest as arrays, for scoring inside a task."""
+    def _split(self, level, places, totals, tried, cells, running) -> tuple[np.ndarray, np.ndarray]:
+        """Enter the best splits of the nodes at `places` in `level`. Returns which have one, and their left sums.
+
+        Each of the ascending `cells` names a node, a tried feature and a bin with rows; `running` sums up to there.
+        """
+        width, run = tried.shape[1], cells // BINS
+        run_ends = np.flatnonzero(np.append(run[1:] != run[:-1], True))
+        lengths = np.diff(run_ends, prepend=-1)
+        per_node = lengths.reshape(-1, width).sum(axis=1)
+        left = [sums - np.append(0, sums[run_ends[:-1]]).repeat(lengths) for sums in running]
+        whole = [total.repeat(per_node) for total in totals]
+        right = [total - part for total, part in zip(whole, left)]
+
+        with np.errstate(invalid="ignore"):
+            gains = 2 * (left[2] / left[1] - right[2] / right[1]) ** 2 * left[1] * (right[1] / whole[1])
+        gains = np.where(np.minimum(left[0], right[0]) >= self.min_leaf_rows, gains, -1)
+        starts = np.cumsum(per_node) - per_node
+        best_gain = np.maximum.reduceat(gains, starts)
+        winners, split = np.flatnonzero(gains == best_gain.repeat(per_node)), np.flatnonzero(best_gain >= 0)
+        chosen = winners[winners.searchsorted(starts[split])]
+
+        feature, last_bin = tried.ravel()[run[chosen]], (cells[chosen] % BINS + cells[chosen + 1] % BINS - 1) // 2
+        found = feature, last_bin, self.edges[feature, last_bin], best_gain[split]
+        for name, values in zip(("feature", "last_bin", "threshold", "gain"), found):
+            level[name][places[split]] = values
+        return split, np.array([sums[chosen] for sums in left])
+
+
+class FlatTree:
+    """A tree, or a connected part of one, as arrays for reading inside a task."""
 
     def __init__(self, nodes: pa.Table):
-        nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-        tree, node, self.feature, self.threshold, self.probability = (
-            nodes[name].to_numpy() for name in ("tree", "node", "feature", "threshold", "probability")
+        order = np.argsort(nodes["node"].to_numpy())
+        self.node, self.feature, self.last_bin, self.threshold, self.probability = (
+            nodes[name].to_numpy()[order] for name in ("node", "feature", "last_bin", "threshold", "probability")
         )
-        self.roots = np.flatnonzero(node == 1)
-        self.left_child = (tree << 32 | node).searchsorted(tree << 32 | 2 * node)
-
-    def probabilities(self, points: np.ndarray) -> np.ndarray:
-        """The mean over the trees of the leaf that each point reaches; 0 without trees."""
-        result, trees = np.zeros(len(points)), len(self.roots)
-        for part in row_ranges(len(points) if trees else 0, trees):
-            at = np.tile(self.roots, len(result[part]))
-            moving = np.arange(len(at))
-            while len(moving := moving[self.feature[at[moving]] != LEAF]):
-                node = at[moving]
-                goes_right = points[part][moving // trees, self.feature[node]] > self.threshold[node]
-                at[moving] = self.left_child[node] + goes_right
-            result[part] = self.probability[at].reshape(-1, trees).mean(axis=1)
-        return result
+        self.left_child = self.node.searchsorted(2 * self.node)
+        self.has_children = self.node.take(self.left_child, mode="clip") == 2 * self.node
+        self.node, self.feature = self.node.astype(np.int32), self.feature.astype(np.int32)
+        self.last_bin = self.last_bin.astype(np.uint8)
+
+    def descend(self, values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The place of the last node that each row reaches. It goes right where its value exceeds the node's limit."""
+        values, reached = np.ascontiguousarray(values), np.zeros(len(values), int)
+        rows, at = np.arange(len(values)), reached.copy()
+        while len(rows):
+            if not (moving := self.has_children.take(at)).all():
+                reached[rows] = at
+                rows, at = rows.compress(moving), at.compress(moving)
+            goes_right = values.take(rows * values.shape[1] + self.feature.take(at)) > limits.take(at)
+            at = self.left_child.take(at) + goes_right
+        return reached
+
+
+def to_bins(edges: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Each value as the number of its bin, in one byte."""
+    return np.column_stack([own[:-1].searchsorted(values).astype(np.uint8) for own, values in zip(edges, points.T)])
+
+
+def histogram(bins: np.ndarray, tallies: np.ndarray) -> np.ndarray:
+    """The three sums over some rows, as sums x features x bins."""
+    offsets = tallies.astype(int) * BINS
+    counts = np.array([np.bincount(offsets + feature, minlength=TALLIES * BINS) for feature in bins.T], float)
+    return (TALLY_SUMS @ counts.reshape(-1, TALLIES, BINS)).swapaxes(0, 1).astype(int)
+
+
+def mean_vote(votes: np.ndarray) -> np.ndarray:
+    """The mean over trees x rows, added up in the same order wherever the votes were cast; 0 without trees."""
+    return np.ascontiguousarray(votes.T).sum(axis=1) / max(len(votes), 1)
+
+
+def _varying(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which features differ within each run of `counts` rows. A word holds the bins of eight features."""
+    starts = np.cumsum(counts) - counts
+    differing = [np.bitwise_or.reduceat(word ^ word[starts].repeat(counts), starts) for word in words.T]
+    return np.column_stack(differing).view(np.uint8) > 0
+
+
+def _running_sums(tried_bins: list[np.ndarray], tallies: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list]:
+    """The cells and running sums for `_split`. Each key carries its row's tally, so sorting the keys is enough."""
+    per_node = len(tried_bins) * BINS * TALLIES
+    kind = np.int32 if len(counts) * per_node < 1 << 31 else np.int64
+    own = (np.arange(len(counts), dtype=kind) * per_node).repeat(counts) + tallies
+    keys = np.concatenate([own + (bins.astype(kind) + no * BINS) * TALLIES for no, bins in enumerate(tried_bins)])
+    keys.sort()
+    cells = keys >> TALLY_BITS
+    ends = np.flatnonzero(np.append(cells[1:] != cells[:-1], True))
+    both = (TALLY_SUMS[1] << 32 | TALLY_SUMS[2]).take(keys & (TALLIES - 1)).cumsum().take(ends)
+    return cells.take(ends), [ends + 1, both >> 32, both & 0xFFFFFFFF]
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
