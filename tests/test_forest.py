@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
@@ -85,3 +87,13 @@ def test_search_serves_a_classifier_that_it_does_not_know(noisy):
     settings = Homemade(), naive_bayes.Setting()
     refitted, shared = (search.trial_outcomes(trials, [setting], (FITTED, HELD_OUT)) for setting in settings)
     assert np.array_equal(refitted, shared) and shared[1, 0].sum() == 225
+
+
+def test_a_search_scores_forests_as_separate_fits_would_without_storing_them(noisy, monkeypatch):
+    trials = Trials.draw(noisy.coalesce(2), XYZ, "label", ["id"], splits=1, sizes=(0.002, 1.0))
+    settings, sides = [forest.Setting(4, max_depth=depth) for depth in (1, 30)], (FITTED, HELD_OUT)
+    expected = search.trial_outcomes(trials, [SimpleNamespace(fit=setting.fit) for setting in settings], sides)
+    monkeypatch.setattr(forest, "TASK_ROWS", 250)
+    stored = checkpointed_rows(noisy, monkeypatch)
+    assert np.array_equal(search.trial_outcomes(trials, settings, sides), expected)
+    assert sum(stored) <= 2 * len(trials)
