@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from tillmark.runtime import small_frame
 MAX_STEPS = 1000
 # Lloyd steps end when no centre would move by more than this share of the deviation within the clusters.
 TOLERANCE = 0.02
+# As shares of the squared lengths involved: distances this close may be a tie, and an inertia this small is imprecise.
+NEAR_TIE, CANCELLED = 1e-12, 1e-4
+CACHED_ROWS = 2048
 
 # Centres with their `cluster_sums`.
 Run = tuple[np.ndarray, np.ndarray]
@@ -219,8 +222,29 @@ def _spread_out_seeds(points: np.ndarray, weights: np.ndarray, k: int, random: n
 
 
 def _batch_sums(candidates: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
-    points = matrix(batch, "point", candidates[0].shape[1])
-    return np.vstack([_nearest_sums(points, np.ones(len(points)), centres) for centres in candidates])
+    """The `cluster_sums` of a batch for all candidates, from two matrix products each.
+
+    One product gives the squared distances from the rows' moments, and the other adds up the moments per cluster.
+    Where rounding could tell, in a tie or in very tight clusters, `_nearest_sums` measures again.
+    """
+    points, centres = matrix(batch, "point", candidates[0].shape[1]), np.vstack(candidates)
+    origin, starts = points.mean(axis=0), np.cumsum([0, *map(len, candidates)])
+    moved, centres = points - origin, centres - origin
+    moments = np.column_stack([np.ones(len(moved)), (moved**2).sum(axis=1), moved])
+    factors = np.column_stack([(centres**2).sum(axis=1), np.ones(len(centres)), -2 * centres])
+    margins, sums = NEAR_TIE * (moments[:, 1] + factors[:, 0].max()), np.zeros(factors.shape)
+    places = [slice(*ends) for ends in pairwise(starts.tolist())]
+    for part in row_ranges(len(points), 1, CACHED_ROWS):
+        rows, columns, margin = moments[part], np.ascontiguousarray(moments[part].T), margins[part]
+        for own in places:
+            distances = factors[own] @ columns
+            sums[own] += np.less_equal(distances, distances.min(axis=0) + margin, out=distances) @ rows
+
+    result = np.column_stack([sums[:, 0], (sums * factors).sum(axis=1), sums[:, 2:] - sums[:, :1] * centres])
+    for own, candidate in zip(places, candidates):
+        if sums[own, 0].sum() != len(points) or result[own, 1].sum() <= CANCELLED * sums[own, 1].sum():
+            result[own] = _nearest_sums(points, np.ones(len(points)), candidate)
+    return result
 
 
 def _nearest_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
