@@ -15,12 +15,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillmark.functions.sql import constant_array, quoted
 from tillmark.runtime import materialize, small_frame
 
 SLICE_ROWS, SAMPLE_PER_SLICE = 1 << 21, 32
+# A task sorts its slice in memory, so wide rows get more slices. A value takes a word there, plus any text.
+SLICE_BYTES, WORD_BYTES = 1 << 25, 8
 CARRY = "_slice int, _groups_before long, _rows_before long, _first_size long, _last_rank int, _last_size long"
 
 
@@ -77,8 +79,10 @@ def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
 
 def _in_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows shuffled by `_slice`, the number of the range of `key` they lie in. A sample gives the bounds."""
-    count = rows.count()
-    slices = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / SLICE_ROWS))
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    count, size = rows.selectExpr("count(1)", f"nvl(sum({row_bytes}), 0)").first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores, math.ceil(count / SLICE_ROWS), math.ceil(size / SLICE_BYTES))
     place, stride = F.struct(*map(quoted, key)), max(1, count // (slices * SAMPLE_PER_SLICE))
     sample = rows.where(F.xxhash64(place) % stride == 0).agg(F.array_sort(F.collect_set(place)).alias("sample"))
     evenly = f"transform(sequence(1L, {slices}), no -> get(sample, int(no * size(sample) div {slices})))"
@@ -87,6 +91,16 @@ def _in_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumn("_slice", _bounds_below(place, bounds, slices)).repartitionById(slices, "_slice")
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """Expression for about the memory that a value takes in a row."""
+    if isinstance(kind, ArrayType):
+        entries = f"aggregate({value}, 0L, (total, entry) -> total + {_bytes_of('entry', kind.elementType)})"
+        return f"{3 * WORD_BYTES} + nvl({entries}, 0)"
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"{WORD_BYTES} + nvl(octet_length({value}), 0)"
+    return str(WORD_BYTES)
+
+
 def _bounds_below(place: Column, bounds: Column, slices: int) -> Column:
     """How many of the ascending `bounds` are at most `place`, by bisection."""
 
