@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, plan_of, run_sql, tuples
 from tillmark.plans.retail import duckdb_sql as sql
 from tillmark.plans.retail import traffic
 from tillmark.plans.retail.audits import HISTORY_TABLES
 from tillmark.plans.retail.incremental import IncrementalVisits, business_days
 from tillmark.plans.retail.scope import CUSTOMER
+from tillmark.runtime import small_frame
 from tillmark.sources.published import StoredTable
 from tillmark.sources.tables import Tables, read_table
 
@@ -78,3 +79,14 @@ def test_tickets_sent_again_in_another_batch_count_once_even_after_a_crash(spark
     for batch, condition in [(2, "doc_id % 3 < 2"), (1, "doc_id % 3 > 0"), (3, "true")]:
         assert traffic.merge_hourly_counts(counts, tickets.where(condition), batch)
     assert_same(counts.read().drop("first_batch", "last_batch"), run_sql(awkward_dir, sql.STORE_HOURLY_COUNTS))
+
+
+def test_product_lists_are_counted_before_the_visits_are_shuffled(spark, tmp_path, like_a_cluster):
+    visits = IncrementalVisits(spark, str(tmp_path), buckets=1)
+    # The card and its holder are made up for this test.
+    visit = dict.fromkeys(visits.stored.schema.names) | {"cc4": "1234", "cc_last_name": "DOE", "visit_number": 1}
+    visit |= {"ticket_date": date(2014, 6, 3), "will_return": True, "skus": ["a", "b"], "sku_lines": [2, 1]}
+    visits.stored.upsert(small_frame(spark, [visit.values()], visits.stored.schema))
+    read = visits.read().select("customer_key", "top_item_lines")
+    assert "zip_with" in plan_of(read).partition("SortMergeJoin")[2]
+    assert tuples(read) == [(1, 3)]

@@ -70,8 +70,8 @@ class IncrementalVisits:
         visits = self.stored.read()
         customers = surrogate_keys(pick(visits.where("visit_number = 1"), CUSTOMER), CUSTOMER, "customer_key")
         best = baskets.rank_best_sellers(visits, self.scope.top_items)
-        keyed = skew_join(visits.where(self.scope.is_analysed()), customers, CUSTOMER)
-        return pick(baskets.with_top_item_lines(keyed, best), self.columns.names)
+        counted = baskets.with_top_item_lines(visits.where(self.scope.is_analysed()), best)
+        return pick(skew_join(counted, customers, CUSTOMER), self.columns.names)
 
     def _payments_with_baskets(self, tables: Tables) -> DataFrame:
         paid = visit_payments(tables, self.scope, baskets.build_baskets(tables, self.scope))
