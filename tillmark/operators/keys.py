@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmark.functions.sql import named, pick, quoted
 from tillmark.runtime import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+COUNTED_ROWS_PER_TASK = 1 << 18
 
 
 def lookup(df: DataFrame, key: Sequence[str], table: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -54,6 +57,23 @@ def without_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame
     return thinned.dropDuplicates(list(key or df.columns))
 
 
+def count_copies(df: DataFrame, together: Sequence[str]) -> DataFrame:
+    """Each different row of a scan with its number of `copies`. Rows that are equal in `together` share a task.
+
+    A plain aggregation holds all rows of a file's split in memory just to find that few are copies. Here they are
+    counted batch by batch before the shuffle, and after it in as many tasks as the table's size calls for.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*batch.schema.names, "count_all"]).to_batches()
+
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / COUNTED_ROWS_PER_TASK))
+    in_batches = df.mapInArrow(count, StructType(list(df.schema)).add("count_all", "long"))
+    return in_batches.repartition(tasks, *together).groupBy(*df.columns).agg(F.sum("count_all").alias("copies"))
+
+
 def check_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
     """Look for a repeated key now, and raise if there is one."""
     repeated = df.groupBy(*key).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows").first()

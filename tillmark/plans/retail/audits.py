@@ -7,10 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.sql import pick
+from tillmark.functions.sql import named, pick
 from tillmark.operators.joins import mark_matches
+from tillmark.operators.keys import count_copies
 from tillmark.operators.profiling import column_profile, head, tail
 from tillmark.operators.stacking import stack
+from tillmark.plans.retail.baskets import LAST_PACKED_LINE
 from tillmark.plans.retail.lines import outlets_by_category
 from tillmark.plans.retail.payments import HAS_CARD, STATION, is_employee, tickets_with_lines
 from tillmark.plans.retail.scope import LINE, PAYMENT, STORE, TICKET, Scope
@@ -85,17 +87,29 @@ def payment_exclusion_audit(
 
 
 def _audit(table: DataFrame, key: list[str], links: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check of a table; each of `links` names the keys that its rows should be found among."""
+    """One row per check of a table; each of `links` names the keys that its rows should be found among.
+
+    Links to tickets join two large tables, so a ticket's rows are first summed into one. Rows numbered past
+    `LAST_PACKED_LINE`, which a hot ticket would have, stay apart and can be shared among tasks.
+    """
     used = dict.fromkeys([*key, "ticket_date_calc", *(name for keys in links.values() for name in keys.columns)])
-    rows = table.groupBy(*used).count()
-    checks = {
-        "repeated": "coalesce(sum(count - 1), 0)",
+    apart = "0" if key == TICKET else f"if({key[-1]} BETWEEN 0 AND {LAST_PACKED_LINE}, 0, {key[-1]})"
+    rows = count_copies(table.selectExpr(*used, f"{apart} AS apart"), [*TICKET, "apart"])
+    sums = {
+        "distinct_rows": "count(1)",
+        "repeated": "sum(copies - 1)",
         "no_date": "count_if(ticket_date_calc IS NULL)",
         "late": "count_if(bus_dat > ticket_date_calc)",
     }
     for name, keys in links.items():
-        rows = mark_matches(rows, keys, f"passes_{name}")
-        checks[name] = f"count_if(NOT passes_{name})"
-    counts = rows.selectExpr("count(1) AS distinct_rows", *(f"{count} AS {name}" for name, count in checks.items()))
-    listed = counts.unpivot("distinct_rows", list(checks), "check_name", "failed_rows")
+        if keys.columns != TICKET:
+            rows = mark_matches(rows, keys, f"passes_{name}")
+            sums[name] = f"count_if(NOT passes_{name})"
+    rows, totals = rows.groupBy(*TICKET, "apart").agg(*named(sums)), {name: name for name in sums}
+    for name, keys in links.items():
+        if keys.columns == TICKET:
+            rows = mark_matches(rows, keys, f"passes_{name}")
+            totals[name] = f"if(passes_{name}, 0, distinct_rows)"
+    counts = rows.selectExpr(*(f"coalesce(sum({total}), 0) AS {name}" for name, total in totals.items()))
+    listed = counts.unpivot("distinct_rows", counts.columns[1:], "check_name", "failed_rows")
     return pick(listed, ["check_name", "failed_rows", "distinct_rows"])
