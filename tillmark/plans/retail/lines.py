@@ -8,7 +8,7 @@ from tillmark.functions.numbers import scaled_quantity
 from tillmark.functions.sql import pick
 from tillmark.operators.changes import conform, update_from
 from tillmark.operators.joins import skew_join
-from tillmark.operators.keys import drop_copies, lookup, require_unique
+from tillmark.operators.keys import count_copies, drop_copies, lookup, require_unique
 from tillmark.plans.retail.payments import customer_payments
 from tillmark.plans.retail.scope import LINE, PAYMENT, STORE, TICKET, Scope
 from tillmark.runtime import output_folder
@@ -84,7 +84,7 @@ def line_outlet_update(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store the lines of all stores with an 'Unassigned' outlet, then update them from the outlet dimension."""
     tables = Tables(spark, data_dir)
     lines = StoredTable(spark, f"{output_folder(spark, output_dir)}/line_outlets", LINE_OUTLET_SCHEMA, LINE)
-    delivered = pick(tables["ticket_lines"], [*LINE, "str_id", "max_category"]).distinct()
+    delivered = count_copies(pick(tables["ticket_lines"], [*LINE, "str_id", "max_category"]), LINE).drop("copies")
     lines.replace(conform(delivered, lines.schema, LINE_OUTLET_DEFAULTS))
     update_line_outlets(lines, tables)
     return lines.read()
