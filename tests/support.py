@@ -71,3 +71,9 @@ def checkpointed_rows(df, monkeypatch) -> list[int]:
 
     monkeypatch.setattr(type(df), "checkpoint", counted)
     return counts
+
+
+def shuffle_files(spark) -> set[Path]:
+    """The shuffle files that a local session holds now."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
