@@ -97,3 +97,10 @@ def test_a_search_scores_forests_as_separate_fits_would_without_storing_them(noi
     stored = checkpointed_rows(noisy, monkeypatch)
     assert np.array_equal(search.trial_outcomes(trials, settings, sides), expected)
     assert sum(stored) <= 2 * len(trials)
+
+
+def test_all_trials_of_a_learning_curve_share_one_stored_bootstrap(noisy, monkeypatch):
+    trials = Trials.draw(noisy, XYZ, "label", ["id"], splits=2, sizes=(0.5, 1.0))
+    stored = checkpointed_rows(noisy, monkeypatch)
+    counts = search.trial_outcomes(trials, [forest.Setting(3)], (FITTED, HELD_OUT))
+    assert len(stored) == 1 and counts.sum(axis=(2, 3)).tolist() == [[337, 675] * 2, [225] * 4]
