@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillmark.functions.sql import constant_array, quoted
-from tillmark.runtime import materialize, small_frame
+from tillmark.runtime import materialize, release_shuffles, small_frame
 
 SLICE_ROWS, SAMPLE_PER_SLICE = 1 << 21, 32
 # A task sorts its slice in memory, so wide rows get more slices. A value takes a word there, plus any text.
@@ -41,8 +41,10 @@ def sequence(
     rows = df.select("*").persist()
     try:
         sliced = materialize(_numbered_slices(_in_slices(rows, [*group, *order]), group, order, weight, lead))
+        cached = rows.rdd
     finally:
         rows.unpersist()
+    release_shuffles(cached)
     carry_schema = StructType.fromDDL(CARRY)
     for name in lead:
         carry_schema.add(f"_after_{name}", df.schema[name].dataType)
