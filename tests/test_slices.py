@@ -1,4 +1,5 @@
 from tillmark.operators import ordering
+from tillmark.plans.retail.baskets import with_repeat_products
 
 
 def test_wide_rows_get_more_slices_than_narrow_ones(spark, monkeypatch):
@@ -11,3 +12,10 @@ def test_wide_rows_get_more_slices_than_narrow_ones(spark, monkeypatch):
         return numbered.rdd.getNumPartitions()
 
     assert slices(5) == 1 and slices(10_000) == 3
+
+
+def test_repeated_products_are_found_in_as_many_tasks_as_the_visits_have_slices(spark):
+    columns = "id div 4 AS customer_key", "int(id % 4 + 1) AS visit_number", "array('tea', string(id)) AS skus"
+    compared = with_repeat_products(spark.range(0, 800, 1, 20).selectExpr(*columns))
+    assert compared.where("repeat_products = int(visit_number > 1)").count() == 800
+    assert compared.rdd.getNumPartitions() == 20

@@ -129,10 +129,12 @@ def with_top_item_lines(bought: DataFrame, best_sellers: DataFrame) -> DataFrame
 def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFrame:
     """Add `repeat_products`: how many of a visit's `skus` the customer also had on the visit before.
 
-    The last visit of each run is sent to the next run too, just to be looked back at.
+    The last visit of each run is sent to the next run too, just to be looked back at. Numbered visits come in slices of
+    bounded size, and the runs are sorted in as many tasks as there are slices.
     """
     own_run = f"(visit_number - 1) div {run}"
     in_runs = visits.selectExpr("*", f"explode(sequence({own_run}, visit_number div {run})) AS run")
+    in_runs = in_runs.repartition(max(1, visits.rdd.getNumPartitions()), "customer_key", "run")
     before = "lag(skus, 1, array()) OVER (PARTITION BY customer_key, run ORDER BY visit_number)"
     compared = in_runs.selectExpr("*", f"size(array_intersect(skus, {before})) AS repeat_products")
     return compared.where(f"run = {own_run}").drop("run")
