@@ -19,6 +19,7 @@ from tillmark.sources.tables import SCHEMAS, Tables, stream_table
 from tillmark.streaming import retail
 from tillmark.streaming.diagnosis import DiagnosisModel, keep_diagnosis_scores, quarantine_in
 from tillmark.streaming.segments import keep_segments
+from tillmark.streaming.sink import state_settings
 
 DAY, NOON = date(2014, 5, 1), datetime(2014, 5, 1, 12)
 
@@ -134,6 +135,17 @@ def test_a_long_basket_takes_a_state_row_per_block_and_counts_across_them(delive
     assert run([refund, *short]) == ((2010, 2, 2011, 1, 101, 2, True), 1)
 
 
+@pytest.mark.parametrize(("history", "partitions"), [(0, 2), (10_000_000, 6)])
+def test_a_longer_history_of_lines_gets_more_state_partitions(
+    spark, deliver, tmp_path, monkeypatch, history, partitions
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with session_settings(spark, state_settings(spark, history)):
+        live = retail.keep_basket_totals(deliver("ticket_lines", [line(1, "7", None, None, "5.00")]), str(tmp_path))
+    assert live.caught_up().first()[3:] == (5, None, 1, 0, 1, 0, False)
+    assert live.query.recentProgress[0].stateOperators[0].numShufflePartitions == partitions
+
+
 def test_a_late_payment_revises_numbers_and_labels(deliver, tmp_path):
     def run(rows):
         labels = retail.keep_return_labels(deliver("card_payments", rows), str(tmp_path)).caught_up()

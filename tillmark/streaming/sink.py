@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.session import session_settings
@@ -19,6 +20,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The most input rows per state partition, and the write buffer that the partitions of one core share.
+STATE_ROWS, WRITE_BUFFER_MB, MIN_WRITE_BUFFER_MB = 1 << 21, 64, 8
 
 
 class LiveTable(NamedTuple):
@@ -33,6 +36,21 @@ class LiveTable(NamedTuple):
         return self.table.read()
 
 
+def state_settings(spark: SparkSession, rows: int) -> dict[str, str]:
+    """The settings to start a stream under if it gathers about `rows` rows in all.
+
+    A task sorts its partition's share of a batch several times, and Spark never splits a state partition. With too few,
+    every one of those sorts goes through the disk. Each has its own write buffer, so more partitions get smaller ones.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    per_core = max(1, math.ceil(rows / STATE_ROWS / cores))
+    buffer_mb = max(MIN_WRITE_BUFFER_MB, WRITE_BUFFER_MB // per_core)
+    return {
+        "spark.sql.shuffle.partitions": str(cores * per_core),
+        "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": str(buffer_mb),
+    }
+
+
 def keep_current(
     rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, str], None], mode: str, every: str | None
 ) -> LiveTable:
