@@ -2,6 +2,7 @@
 
 import math
 import re
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmark.runtime import shared_folder
 from tillmark.sources.tables import SCHEMAS
 
 
@@ -77,3 +79,13 @@ def shuffle_files(spark) -> set[Path]:
     """The shuffle files that a local session holds now."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def working_files(spark) -> dict[Path, int]:
+    """The checkpoints and scratch tables that a local session holds now, file by file with their sizes."""
+    root = Path(shared_folder(spark).removeprefix("file:"))
+    sizes = {}
+    for file in [*root.glob("rdd-*/part-*"), *root.glob("scratch-*/*/part-*")]:
+        with suppress(FileNotFoundError):
+            sizes[file] = file.stat().st_size
+    return sizes

@@ -1,5 +1,7 @@
-from tests.support import shuffle_files, tuples
-from tillmark.runtime import materialize
+import pytest
+
+from tests.support import assert_same, shuffle_files, tuples, working_files
+from tillmark.runtime import materialize, materialize_compactly, materialize_result, scratch_space
 
 
 def test_a_materialized_frame_keeps_no_shuffle_files_and_its_source_stays_readable(spark):
@@ -8,3 +10,23 @@ def test_a_materialized_frame_keeps_no_shuffle_files_and_its_source_stays_readab
     stored = materialize(counts)
     assert shuffle_files(spark) <= before
     assert tuples(stored) == expected and tuples(counts) == expected
+
+
+def test_a_compact_table_keeps_names_and_values_and_no_shuffle_files(spark):
+    columns = "id AS `a.b c`", "array('', NULL, ' ')[id % 3] AS text", "DATE'1500-01-01' AS day"
+    rows, before = spark.range(500).repartition(3).selectExpr(*columns), shuffle_files(spark)
+    stored = materialize_compactly(rows)
+    assert shuffle_files(spark) <= before
+    assert_same(stored, rows)
+
+
+def test_a_result_outlives_its_steps_but_not_its_scratch_space(spark):
+    def tables():
+        return {file.parent for file in working_files(spark).keys() - before.keys()}
+
+    before = working_files(spark)
+    with pytest.raises(InterruptedError), scratch_space():
+        result = materialize_result(lambda: materialize_compactly(spark.range(10)).where("id < 3"))
+        assert tuples(result) == [(0,), (1,), (2,)] and len(tables()) == 1
+        raise InterruptedError
+    assert not tables()

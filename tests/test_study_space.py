@@ -1,4 +1,4 @@
-from tests.support import shuffle_files
+from tests.support import checkpointed_rows, shuffle_files, working_files
 from tillmark.plans.retail.study import Study
 
 
@@ -9,3 +9,11 @@ def test_a_published_stage_keeps_no_shuffled_copy_of_its_rows(spark, awkward_dir
     study.run(until=name)
     assert spark.read.parquet(study.stages[name].output.folder()).count() == 20_000
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 100_000
+
+
+def test_the_visit_stages_leave_only_what_they_publish(spark, awkward_dir, tmp_path, monkeypatch):
+    stored, before = checkpointed_rows(spark.range(0), monkeypatch), working_files(spark)
+    study = Study(spark, awkward_dir, str(tmp_path))
+    study.run(until="visit_extract_export")
+    assert not stored and working_files(spark).keys() <= before.keys()
+    assert study.result("visit_extract_export").count() == study.result("customer_visit_table").count() > 0

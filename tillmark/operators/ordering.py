@@ -15,10 +15,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from tillmark.functions.sql import constant_array, quoted
-from tillmark.runtime import materialize, release_shuffles, small_frame
+from tillmark.runtime import materialize, materialize_compactly, materialize_result, release_shuffles, small_frame
 
 SLICE_ROWS, SAMPLE_PER_SLICE = 1 << 21, 32
 # A task sorts its slice in memory, so wide rows get more slices. A value takes a word there, plus any text.
@@ -27,7 +27,12 @@ CARRY = "_slice int, _groups_before long, _rows_before long, _first_size long, _
 
 
 def sequence(
-    df: DataFrame, group: Sequence[str], order: Sequence[str], weight: str | None = None, lead: Sequence[str] = ()
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    weight: str | None = None,
+    lead: Sequence[str] = (),
+    compact: bool = False,
 ) -> DataFrame:
     """Number the rows of each group in ascending `order`, and the groups themselves. Adds:
 
@@ -37,14 +42,23 @@ def sequence(
     * `next_<column>` for each of `lead`: its value in the group's next row.
 
     With no `group` columns the table is one group. The result is materialized and cheap to use repeatedly.
+    With `compact`, input and result go through `materialize_compactly`, so the shuffles that led to `df` are freed
+    before that of the ordering is written.
     """
-    rows = df.select("*").persist()
-    try:
-        sliced = materialize(_numbered_slices(_in_slices(rows, [*group, *order]), group, order, weight, lead))
-        cached = rows.rdd
-    finally:
-        rows.unpersist()
-    release_shuffles(cached)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return _numbered_slices(_in_slices(rows, [*group, *order]), group, order, weight, lead)
+
+    if compact:
+        sliced = materialize_result(lambda: numbered(materialize_compactly(df)))
+    else:
+        rows = df.select("*").persist()
+        try:
+            sliced = materialize(numbered(rows))
+            cached = rows.rdd
+        finally:
+            rows.unpersist()
+        release_shuffles(cached)
     carry_schema = StructType.fromDDL(CARRY)
     for name in lead:
         carry_schema.add(f"_after_{name}", df.schema[name].dataType)
@@ -69,7 +83,8 @@ def surrogate_keys(df: DataFrame, identity: Sequence[str], name: str) -> DataFra
 
 def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Add `name`, a gapless number from 0 in no particular order, without a shuffle. Also returns the row count."""
-    marked = materialize(df.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
+    marks = "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"
+    marked = materialize_compactly(df.selectExpr("*", *marks))
     slices = marked.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()
     shifts, total = {}, 0
     for slice_no, first_id, rows in slices:
@@ -95,6 +110,9 @@ def _in_slices(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _bytes_of(value: str, kind: DataType) -> str:
     """Expression for about the memory that a value takes in a row."""
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, (NumericType, StringType)):
+        text = f"octet_length(array_join({value}, ''))" if isinstance(kind.elementType, StringType) else "0"
+        return f"{3 * WORD_BYTES} + nvl({WORD_BYTES}L * array_size({value}) + {text}, 0)"
     if isinstance(kind, ArrayType):
         entries = f"aggregate({value}, 0L, (total, entry) -> total + {_bytes_of('entry', kind.elementType)})"
         return f"{3 * WORD_BYTES} + nvl({entries}, 0)"

@@ -6,6 +6,7 @@ Everything after that works on tickets and visits, and a ticket's lines are neve
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ MONEY = "decimal(18,2)"
 LAST_PACKED_LINE = 1023
 # A customer's visits are compared in runs of this many, so that no task gets them all.
 VISITS_PER_RUN = 1024
+VISITS_PER_TASK, PRODUCTS_PER_TASK = 1 << 17, 1 << 20
 
 
 def pack_lines(lines: DataFrame, outlets: DataFrame, last_packed: int = LAST_PACKED_LINE) -> DataFrame:
@@ -129,12 +131,14 @@ def with_top_item_lines(bought: DataFrame, best_sellers: DataFrame) -> DataFrame
 def with_repeat_products(visits: DataFrame, run: int = VISITS_PER_RUN) -> DataFrame:
     """Add `repeat_products`: how many of a visit's `skus` the customer also had on the visit before.
 
-    The last visit of each run is sent to the next run too, just to be looked back at. Numbered visits come in slices of
-    bounded size, and the runs are sorted in as many tasks as there are slices.
+    The last visit of each run is sent to the next run too, just to be looked back at. The runs are sorted in as many
+    tasks as the visits and their products call for, and in no fewer than the visits came in.
     """
+    count, products = visits.selectExpr("count(1)", "nvl(sum(array_size(skus)), 0)").first()
+    tasks = math.ceil(max(1, visits.rdd.getNumPartitions(), count / VISITS_PER_TASK, products / PRODUCTS_PER_TASK))
     own_run = f"(visit_number - 1) div {run}"
     in_runs = visits.selectExpr("*", f"explode(sequence({own_run}, visit_number div {run})) AS run")
-    in_runs = in_runs.repartition(max(1, visits.rdd.getNumPartitions()), "customer_key", "run")
+    in_runs = in_runs.repartition(tasks, "customer_key", "run")
     before = "lag(skus, 1, array()) OVER (PARTITION BY customer_key, run ORDER BY visit_number)"
     compared = in_runs.selectExpr("*", f"size(array_intersect(skus, {before})) AS repeat_products")
     return compared.where(f"run = {own_run}").drop("run")

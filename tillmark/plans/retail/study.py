@@ -14,14 +14,11 @@ from tillmark.operators.stacking import append_by_name
 from tillmark.plans.retail import features, traffic, visit_table
 from tillmark.plans.retail.return_models import RETURN_FOREST, Training
 from tillmark.plans.retail.scope import SOURCES, Scope
-from tillmark.runtime import output_folder
+from tillmark.runtime import FREE_SHUFFLES, output_folder, scratch_space
 from tillmark.session import session_settings
 from tillmark.sources.published import Output, StoredTable
 from tillmark.sources.tables import Tables, check_schemas
 
-# Later stages read only what was published, so Spark may free an action's shuffle files as soon as it ends.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 class Stage(NamedTuple):
     """Where a stage publishes, how it fills that output under a label, and how its rows are read back."""
@@ -81,7 +78,8 @@ class Study:
         label = self.label
         for stage in map(self.stages.get, wanted):
             if not resume or stage.output.label() != label:
-                with session_settings(self.tables.spark, FREE_SHUFFLES):
+                # Later stages read only what was published, so no shuffle or scratch file is needed again.
+                with session_settings(self.tables.spark, FREE_SHUFFLES), scratch_space():
                     stage.write(stage.output, label)
             # A stage's label names the version before it, so redoing one stage makes all later ones stale.
             label = f"{self.label}-after-{stage.output.version()}"

@@ -38,7 +38,7 @@ def build_visits(tables: Tables, scope: Scope, baskets: DataFrame | None = None)
 
 def number_visits(payments: DataFrame, scope: Scope) -> DataFrame:
     """All visits of some customers, keyed, numbered and labelled by one ordering pass, and materialized."""
-    numbered = sequence(payments, CUSTOMER, VISIT_ORDER, lead=["ticket_date"]).selectExpr(
+    numbered = sequence(payments, CUSTOMER, VISIT_ORDER, lead=["ticket_date"], compact=True).selectExpr(
         *payments.columns,
         "group_no AS customer_key",
         "int(position) AS visit_number",

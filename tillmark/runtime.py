@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +16,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillmark.session import is_local
+from tillmark.session import is_local, session_settings
+from tillmark.sources.files import ScratchFolder
 
 MAX_CONCURRENT_ACTIONS = 8
+ROW_GROUP_BYTES = 1 << 23
+# Under this setting Spark frees an action's shuffle files as soon as it ends.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_space: ContextVar[ExitStack | None] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +56,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_compactly(df: DataFrame) -> DataFrame:
+    """`materialize` for large, wide tables: Parquet takes a fraction of a checkpoint's space and is read by column.
+
+    Partitions and row order are not kept. The files last as long as the enclosing `scratch_space`, or the application.
+    """
+    spark = df.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if space := _scratch_space.get():
+        space.callback(folder.remove)
+    path = f"{folder.path}/rows"
+    by_position = df.toDF(*(f"column_{no}" for no in range(len(df.columns))))
+    with session_settings(spark, FREE_SHUFFLES):
+        by_position.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return spark.read.schema(by_position.schema).parquet(path).toDF(*df.columns)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """A block whose compactly materialized tables are removed when it ends. Nothing may read them afterwards."""
+    with ExitStack() as space:
+        space.callback(_scratch_space.reset, _scratch_space.set(space))
+        yield
+
+
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize compactly what `build` returns, and keep none of the compact tables that it made on the way."""
+    outside = copy_context()
+    with scratch_space():
+        return outside.run(materialize_compactly, build())
+
+
 def release_shuffles(rows: RDD) -> None:
     """Have Spark free the shuffle files behind `rows` now, not at some later garbage collection of the session."""
     # Spark follows only the lineage that it has worked out, and describing it works out all of it.

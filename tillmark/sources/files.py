@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +50,17 @@ class Folder:
         target = self._path(self._root, new_name)
         if self._system.exists(target) or not self._system.rename(self._path(self._root, name), target):
             raise OSError(f"cannot rename {name} to {new_name} in {self._root.toString()}")
+
+
+class ScratchFolder(Folder):
+    """A folder that is made here, under a fresh name. It lasts until `remove`, or else until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.create()
+        self._system.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._system.delete(self._root, True)
+        self._system.cancelDeleteOnExit(self._root)
