@@ -17,7 +17,14 @@ from tillmark.plans.retail.return_models import RETURN_FOREST, ReturnModel, Trai
 from tillmark.plans.retail.scope import TICKET, VISIT, Scope
 from tillmark.plans.retail.traffic import count_hourly_tickets
 from tillmark.plans.retail.visit_table import describe_visits
-from tillmark.runtime import materialize, materialize_evenly, output_folder
+from tillmark.runtime import (
+    materialize,
+    materialize_compactly,
+    materialize_evenly,
+    materialize_result,
+    output_folder,
+    scratch_space,
+)
 from tillmark.sources.published import Output, store
 from tillmark.sources.tables import Tables
 
@@ -27,7 +34,9 @@ def without_leak(model_set: DataFrame, bought: DataFrame, top_items: int) -> tup
 
     `bought` has each visit's ticket, `skus` and `sku_lines`.
     """
-    rows = materialize(model_set.join(pick(bought, [*VISIT, *TICKET, "skus", "sku_lines"]), VISIT))
+    # Spark judges a table by its compressed files, and would broadcast product lists that are far larger in memory.
+    products = pick(bought, [*VISIT, *TICKET, "skus", "sku_lines"]).hint("merge")
+    rows = materialize_compactly(model_set.join(products, VISIT))
     best = materialize(baskets.rank_best_sellers(rows.where("NOT is_test"), top_items))
     recounted = baskets.with_top_item_lines(rows, best).withColumn("top_item_lines", F.expr("double(top_item_lines)"))
     return materialize_evenly(pick(recounted, model_set.columns), VISIT), best
@@ -45,9 +54,10 @@ def return_model_without_leak(
     Stores the training visits' best sellers, the test scores, the segments, the importances and the coefficients.
     """
     tables = Tables(spark, data_dir)
-    visits = materialize(describe_visits(tables, scope))
-    leaky = features.build_model_set(features.build_features(visits, count_hourly_tickets(tables["tickets"], scope)))
-    model_set, best = without_leak(leaky, visits, scope.top_items)
+    with scratch_space():
+        visits = materialize_result(lambda: describe_visits(tables, scope))
+        described = features.build_features(visits, count_hourly_tickets(tables["tickets"], scope))
+        model_set, best = without_leak(features.build_model_set(described), visits, scope.top_items)
     training = Training.run(model_set, trees)
     output = Output(spark, f"{output_folder(spark, output_dir)}/return_model_without_leak")
     output.publish_tables({**training.reports(), "best_sellers": best})
