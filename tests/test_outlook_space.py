@@ -8,3 +8,14 @@ def test_the_models_without_leak_keep_no_copy_of_all_visits(spark, small_dir, mo
     scored = outlook.return_model_without_leak(spark, small_dir, trees=forest.Setting(2))
     assert max(stored) == scored.count()
     assert not [file for file in working_files(spark).keys() - before.keys() if file.suffix == ".parquet"]
+
+
+def test_a_forest_of_half_a_million_nodes_never_passes_through_the_session(spark, monkeypatch):
+    trees, depth = 4, 16
+    numbered = spark.range(1, 2 << depth).selectExpr(f"explode(sequence(0L, {trees - 1})) AS tree", "id AS node")
+    splits = f"if(node < {1 << depth}, 0L, -1L) AS feature", "0L AS last_bin", "0.5D AS threshold"
+    model = forest.Forest(["id"], numbered.selectExpr("*", *splits, "double(node % 2) AS probability", "0D AS gain"))
+    collected, to_arrow = [], type(numbered).toArrow
+    monkeypatch.setattr(type(numbered), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    assert model.transform(spark.range(2)).where("probability = id").count() == 2
+    assert sum(map(len, collected)) < 10_000

@@ -32,7 +32,7 @@ FULL_DEPTH = 30
 # These two choose between plans with the same result: the most rows of a node that one task grows to its leaves,
 # and the most nodes of a forest that is sent to the scoring tasks rather than cut into parts.
 TASK_ROWS = 1 << 18
-MAX_BROADCAST_NODES = 1 << 21
+MAX_BROADCAST_NODES = 1 << 18
 
 
 @dataclass(frozen=True)

@@ -73,14 +73,15 @@ def rank_customers(
 
     Monthly means and store traffic are those of these days. Nothing is fitted on them.
     """
-    described = features.features_from_history(spark, data_dir, replace(scope, analysed=days), ["ticket_date"])
-    visits = features.off_hours_inputs(described, also=["ticket_date"])
-    latest = visits.groupBy("customer_key").agg(F.max_by(F.struct("*"), "visit_number").alias("last")).select("last.*")
-    scored = ReturnModel.load(model).transform(latest)
     shown = ["ticket_date", "retail_spend_cnt", "qsr_spend_cnt", "bigint(ticket_count) AS ticket_count", "segment"]
-    outlook = scored.selectExpr(*VISIT, *shown, "probability", "-probability AS likeliest_first")
-    ranked = surrogate_keys(outlook, ["likeliest_first", "customer_key"], "return_rank")
-    return store(ranked.drop("likeliest_first"), target)
+    with scratch_space():
+        described = features.features_from_history(spark, data_dir, replace(scope, analysed=days), ["ticket_date"])
+        visits = features.off_hours_inputs(described, also=["ticket_date"])
+        latest = visits.groupBy("customer_key").agg(F.max_by(F.struct("*"), "visit_number").alias("last"))
+        scored = ReturnModel.load(model).transform(materialize_compactly(latest.select("last.*")))
+        outlook = scored.selectExpr(*VISIT, *shown, "probability", "-probability AS likeliest_first")
+        ranked = surrogate_keys(outlook, ["likeliest_first", "customer_key"], "return_rank", compact=True)
+        return store(ranked.drop("likeliest_first"), target)
 
 
 def customer_return_outlook(
