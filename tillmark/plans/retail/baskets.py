@@ -16,7 +16,7 @@ from tillmark.functions.sql import named, pick, with_expressions
 from tillmark.operators.profiling import head
 from tillmark.plans.retail.lines import outlets_by_category, store_lines
 from tillmark.plans.retail.scope import PAYMENT, STORE, TICKET, VISIT, Scope
-from tillmark.plans.retail.visits import build_visits
+from tillmark.plans.retail.visits import build_visits, sized_for_history
 from tillmark.sources.tables import Tables
 
 # The codes of the point-of-sale system that a basket is described by.
@@ -155,7 +155,8 @@ def basket_features(spark: SparkSession, data_dir: str, scope: Scope = Scope())
     tables = Tables(spark, data_dir)
     baskets = build_baskets(tables, scope)
     visits = build_visits(tables, scope, baskets)
-    described = with_top_item_lines(visits, rank_best_sellers(visits, scope.top_items))
+    with sized_for_history(tables):
+        described = with_top_item_lines(visits, rank_best_sellers(visits, scope.top_items))
     return pick(described, [*PAYMENT, *baskets.drop(*TICKET, "skus", "sku_lines").columns, "top_item_lines"])
 
 

@@ -25,6 +25,7 @@ from tillmark.runtime import (
     output_folder,
     scratch_space,
 )
+from tillmark.session import bounded_tasks
 from tillmark.sources.published import Output, store
 from tillmark.sources.tables import Tables
 
@@ -36,8 +37,9 @@ def without_leak(model_set: DataFrame, bought: DataFrame, top_items: int) -> tup
     """
     # Spark judges a table by its compressed files, and would broadcast product lists that are far larger in memory.
     products = pick(bought, [*VISIT, *TICKET, "skus", "sku_lines"]).hint("merge")
-    rows = materialize_compactly(model_set.join(products, VISIT))
-    best = materialize(baskets.rank_best_sellers(rows.where("NOT is_test"), top_items))
+    with bounded_tasks(bought.sparkSession, products.selectExpr("nvl(sum(array_size(skus)), 0)").first()[0]):
+        rows = materialize_compactly(model_set.join(products, VISIT))
+        best = materialize(baskets.rank_best_sellers(rows.where("NOT is_test"), top_items))
     recounted = baskets.with_top_item_lines(rows, best).withColumn("top_item_lines", F.expr("double(top_item_lines)"))
     return materialize_evenly(pick(recounted, model_set.columns), VISIT), best
 

@@ -10,7 +10,8 @@ from tillmark.operators.keys import check_unique
 from tillmark.plans.retail import baskets
 from tillmark.plans.retail.payments import with_station_group
 from tillmark.plans.retail.scope import PAYMENT, Scope
-from tillmark.runtime import output_folder
+from tillmark.plans.retail.visits import sized_for_history
+from tillmark.runtime import output_folder, scratch_space
 from tillmark.sources.csv_files import read_csv, write_numbered_csv
 from tillmark.sources.published import Output, StoredTable
 from tillmark.sources.tables import Tables
@@ -30,7 +31,8 @@ EXPORT_ROWS_PER_FILE = 50_000
 def describe_visits(tables: Tables, scope: Scope) -> DataFrame:
     """The analysed visits with all that is known of them. It is worked out over the loaded window before the cut."""
     visits = baskets.visits_with_baskets(tables, scope)
-    counted = baskets.with_top_item_lines(visits, baskets.rank_best_sellers(visits, scope.top_items))
+    with sized_for_history(tables):
+        counted = baskets.with_top_item_lines(visits, baskets.rank_best_sellers(visits, scope.top_items))
     described = baskets.with_repeat_products(counted).where(scope.is_analysed())
     return with_station_group(described, tables["pos_stations"])
 
@@ -52,13 +54,15 @@ def visit_export_in(spark: SparkSession, output_dir: str) -> Output:
 
 def store_visit_table(tables: Tables, scope: Scope, target: StoredTable, label: str = "run") -> None:
     """Build the visit table and publish it, unless a visit key is repeated."""
-    target.replace(build_visit_table(tables, scope), label, check=_check_key)
+    with sized_for_history(tables), scratch_space():
+        target.replace(build_visit_table(tables, scope), label, check=_check_key)
 
 
 def export_visits(source: StoredTable, target: Output, label: str = "run") -> None:
     """Publish the stored visits as numbered CSV files, in a folder that holds nothing else."""
     rows = source.read().drop(*NOT_EXPORTED)
-    target.publish(lambda folder: write_numbered_csv(rows, folder, EXPORT_ROWS_PER_FILE), label)
+    with scratch_space():
+        target.publish(lambda folder: write_numbered_csv(rows, folder, EXPORT_ROWS_PER_FILE), label)
 
 
 def read_visit_export(export: Output) -> DataFrame:

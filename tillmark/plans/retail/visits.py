@@ -6,6 +6,8 @@ such as a prepaid card, can hold a large part of all visits, so nothing here is
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,17 @@ from tillmark.functions.sql import pick
 from tillmark.operators.ordering import sequence, surrogate_keys
 from tillmark.plans.retail.payments import customer_payments, tickets_with_lines
 from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, VISIT, Scope
+from tillmark.session import bounded_tasks
 from tillmark.sources.tables import Tables
 
 VISIT_ORDER = ["ticket_date", "ticket_time", "bus_dat", "doc_id", "pmt_seq_no"]
 
 
+def sized_for_history(tables: Tables) -> AbstractContextManager[None]:
+    """A block whose actions get as many tasks as the history in `tables` calls for."""
+    return bounded_tasks(tables.spark, sum(map(tables.row_count, ("tickets", "card_payments", "ticket_lines"))))
+
+
 def visit_payments(tables: Tables, scope: Scope, baskets: DataFrame | None = None) -> DataFrame:
     """The payments that count as visits: a customer's, on a ticket with lines, or with one of `baskets`."""
     with_lines = tickets_with_lines(tables, scope) if baskets is None else baskets
@@ -33,7 +41,8 @@ def with_return_label(numbered: DataFrame, return_days: int) -> DataFrame:
 
 def build_visits(tables: Tables, scope: Scope, baskets: DataFrame | None = None) -> DataFrame:
     """The numbered visits of the loaded window, with the columns of their ticket's row in `baskets`."""
-    return number_visits(visit_payments(tables, scope, baskets), scope)
+    with sized_for_history(tables):
+        return number_visits(visit_payments(tables, scope, baskets), scope)
 
 
 def number_visits(payments: DataFrame, scope: Scope) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -34,6 +36,9 @@ LOCAL_SETTINGS = {
     ),
 }
 
+# What one task takes on in `bounded_tasks`. Files and shuffles grow tenfold and more when they are sorted in memory.
+TASK_ROWS, TASK_BYTES = 1 << 19, 1 << 24
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; `settings` override them. Jobs run on any other session too."""
@@ -61,3 +66,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Run a block's actions over about `rows` input rows in tasks whose size does not grow with the input.
+
+    Spark merges small shuffle partitions but never adds any. Settings that already make smaller tasks are kept.
+    """
+    counts = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    partitions = max(math.ceil(rows / TASK_ROWS), *(int(spark.conf.get(name) or 1) for name in counts))
+    smaller = {name: str(min(TASK_BYTES, _bytes_in(spark.conf.get(name)))) for name in sizes}
+    with session_settings(spark, {**dict.fromkeys(counts, str(partitions)), **smaller}):
+        yield
+
+
+def _bytes_in(size: str) -> int:
+    """A size as Spark's settings write it, such as '64MB'."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * ["", *"kmgtp"].index(unit)

@@ -56,10 +56,17 @@ class Tables(dict[str, DataFrame]):
         super().__init__(given)
         self.spark = spark
         self.data_dir = data_dir
+        self._row_counts: dict[DataFrame, int] = {}
 
     def __missing__(self, name: str) -> DataFrame:
         return self.setdefault(name, read_table(self.spark, self.data_dir, name))
 
+    def row_count(self, name: str) -> int:
+        """The rows of a table, counted once."""
+        if self[name] not in self._row_counts:
+            self._row_counts[self[name]] = self[name].count()
+        return self._row_counts[self[name]]
+
 
 def check_schemas(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Fail unless the files have every declared column with its type; Spark would read a missing one as null."""
