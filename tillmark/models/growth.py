@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.models.metrics import count_outcomes
-from tillmark.models.trees import BINS, LEAF, NODE_SCHEMA, FlatTree, Grower, histogram, mean_vote, to_bins
+from tillmark.models.trees import BINS, LEAF, NODE_SCHEMA, FlatTree, Grower, mean_vote, to_bins
 from tillmark.models.validation import FITTED, members
 from tillmark.operators.blocks import matrix
 from tillmark.operators.parcels import addressed, each_row, in_blocks, meet, unpack
@@ -183,7 +183,7 @@ class Growth:
                     bins, tallies = self._bins(rows), _tallies(rows, tree)
                     for node, places in self._through_crown(self._crown_of(tree), rows, _drawn(rows, tree)):
                         if node in nodes:
-                            own = histogram(bins.take(places, axis=0), tallies.take(places))
+                            own = self.grower.histogram(tree, node, bins.take(places, axis=0), tallies.take(places))
                             sums[tree, node] = sums.get((tree, node), 0) + own
                         if len(sums) > OPEN_HISTOGRAMS:
                             yield from _drained(sums)

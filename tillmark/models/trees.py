@@ -41,12 +41,29 @@ class Grower:
     max_depth: int
     min_leaf_rows: int
 
+    def histogram(self, tree: int, node: int, bins: np.ndarray, tallies: np.ndarray) -> np.ndarray:
+        """The three sums over some of a node's rows, as sums x features x bins, for the features that it may try.
+
+        A node tries the first features of its draw that vary. One that varies among these rows varies in the node, so
+        once enough of them have, no later one can be tried, and its sums are left at 0.
+        """
+        width = len(self.edges)
+        sums, offsets, varying = np.zeros((3, width, BINS), int), tallies.astype(int) * BINS, 0
+        used = TALLY_SUMS[:, : int(tallies.max(initial=0)) + 1].astype(float)
+        for feature in np.argsort(self._draws(tree, np.array([node]))[0]):
+            counts = np.bincount(offsets + bins[:, feature], minlength=used.shape[1] * BINS)
+            sums[:, feature] = used @ counts.reshape(-1, BINS)
+            varying += np.count_nonzero(sums[0, feature]) > 1
+            if varying == math.isqrt(width):
+                break
+        return sums
+
     def split_node(self, tree: int, node: int, sums: np.ndarray) -> pa.Table:
-        """One node, from its `histogram`."""
+        """One node, from the sum of a `histogram` of each part of its rows."""
         nodes = np.array([node])
         tried = self._features_to_try(tree, nodes, np.count_nonzero(sums[0], axis=1)[None] > 1)
         of_tried = sums[:, tried[0]].reshape(3, -1)
-        cells, totals = np.flatnonzero(of_tried[0]), sums[:, 0].sum(axis=1, keepdims=True)
+        cells, totals = np.flatnonzero(of_tried[0]), sums[:, tried[0, 0]].sum(axis=1, keepdims=True)
         level = self._leaves(tree, nodes, totals)
         if self._may_split(nodes, totals)[0]:
             self._split(level, np.arange(1), totals, tried, cells, of_tried[:, cells].cumsum(axis=1))
@@ -79,10 +96,12 @@ class Grower:
 
     def _features_to_try(self, tree: int, nodes: np.ndarray, varies: np.ndarray) -> np.ndarray:
         """For each node the square root of the features, drawn by a hash; those that vary in it come first."""
-        width = len(self.edges)
+        return np.argsort(self._draws(tree, nodes) - 2 * varies, axis=1)[:, : math.isqrt(len(self.edges))]
+
+    def _draws(self, tree: int, nodes: np.ndarray) -> np.ndarray:
+        """A number from 0 to 1 for each node and feature."""
         draws = _mix(_mix(np.array([self.seed << 32 | tree], np.uint64)) + nodes.astype(np.uint64))
-        draws = _mix(draws[:, None] + np.arange(width, dtype=np.uint64)) / 2.0**64
-        return np.argsort(draws - 2 * varies, axis=1)[:, : math.isqrt(width)]
+        return _mix(draws[:, None] + np.arange(len(self.edges), dtype=np.uint64)) / 2.0**64
 
     def _may_split(self, nodes: np.ndarray, totals: np.ndarray) -> np.ndarray:
         is_mixed = (totals[2] > 0) & (totals[2] < totals[1])
@@ -164,13 +183,6 @@ def to_bins(edges: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.column_stack([own[:-1].searchsorted(values).astype(np.uint8) for own, values in zip(edges, points.T)])
 
 
-def histogram(bins: np.ndarray, tallies: np.ndarray) -> np.ndarray:
-    """The three sums over some rows, as sums x features x bins."""
-    offsets = tallies.astype(int) * BINS
-    counts = np.array([np.bincount(offsets + feature, minlength=TALLIES * BINS) for feature in bins.T], float)
-    return (TALLY_SUMS @ counts.reshape(-1, TALLIES, BINS)).swapaxes(0, 1).astype(int)
-
-
 def mean_vote(votes: np.ndarray) -> np.ndarray:
     """The mean over trees x rows, added up in the same order wherever the votes were cast; 0 without trees."""
     return np.ascontiguousarray(votes.T).sum(axis=1) / max(len(votes), 1)
