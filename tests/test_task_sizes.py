@@ -2,14 +2,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same
 from tillmark import session
-from tillmark.plans.retail import baskets, visits
+from tillmark.plans.retail import baskets, features, visits
 from tillmark.plans.retail.scope import Scope
 from tillmark.sources.tables import Tables
 
 
 def test_a_longer_history_is_joined_in_more_tasks(spark, small_dir, like_a_cluster, monkeypatch):
     tables, join = Tables(spark, small_dir), visits.visit_payments
-    monkeypatch.setattr(visits, "visit_payments", lambda *args: join(*args).withColumn("task", F.spark_partition_id()))
+    task = F.spark_partition_id()
+    monkeypatch.setattr(visits, "visit_payments", lambda *args: join(*args).withColumn("task", task))
     short = baskets.visits_with_baskets(tables, Scope())
     # A history that is small for the usual tasks is a long one for these.
     monkeypatch.setattr(session, "TASK_ROWS", tables["ticket_lines"].count() // 12, raising=False)
@@ -30,3 +31,21 @@ def test_many_visits_in_one_partition_are_compared_in_several_tasks(spark):
     columns = "id AS customer_key", "1 AS visit_number", "array('tea') AS skus"
     many = spark.range(0, 3 * baskets.VISITS_PER_TASK, 1, 1).selectExpr(*columns)
     assert baskets.with_repeat_products(many).rdd.getNumPartitions() == 3
+
+
+def partitions_within(spark, module, step, monkeypatch):
+    """A list that receives the number of shuffle partitions at each call of a step, with tasks of 500 rows."""
+    seen, run = [], getattr(module, step)
+
+    def noted(*args):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return run(*args)
+
+    monkeypatch.setattr(module, step, noted)
+    monkeypatch.setattr(session, "TASK_ROWS", 500)
+    return seen
+
+
+def test_the_model_set_is_built_in_tasks_sized_for_the_history(spark, small_dir, monkeypatch):
+    seen = partitions_within(spark, features, "build_model_set", monkeypatch)
+    assert not features.off_hours_model_set(spark, small_dir).isEmpty() and seen[0] > 12

@@ -14,6 +14,7 @@ from tillmark.plans.retail.baskets import FOOD_LINES, OUTLET_TYPES, visits_with_
 from tillmark.plans.retail.scope import VISIT, Scope
 from tillmark.plans.retail.traffic import HOUR, OFF_HOURS, count_hourly_tickets, read_hourly_counts, with_calendar
 from tillmark.plans.retail.visit_table import build_visit_table, read_visit_export
+from tillmark.plans.retail.visits import sized_for_history
 from tillmark.runtime import materialize_evenly, materialize_result, scratch_space
 from tillmark.sources.csv_files import read_csv, write_numbered_csv
 from tillmark.sources.published import Output
@@ -99,7 +100,8 @@ def build_features(visits: DataFrame, hourly_counts: DataFrame, also: Sequence[s
 def features_from_history(spark: SparkSession, data_dir: str, scope: Scope, also: Sequence[str] = ()) -> DataFrame:
     """The feature table straight from the sources, without the files in between."""
     tables = Tables(spark, data_dir)
-    visits = materialize_result(lambda: build_visit_table(tables, scope))
+    with sized_for_history(tables):
+        visits = materialize_result(lambda: build_visit_table(tables, scope))
     return build_features(visits, count_hourly_tickets(tables["tickets"], scope), also)
 
 
@@ -138,5 +140,5 @@ def monthly_spend_means(spark: SparkSession, data_dir: str, scope: Scope = Scope
 
 def off_hours_model_set(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """The rows that the return models learn from: evening and Sunday visits, numeric, a quarter held out."""
-    with scratch_space():
+    with sized_for_history(Tables(spark, data_dir)), scratch_space():
         return build_model_set(features_from_history(spark, data_dir, scope))
