@@ -2,6 +2,7 @@ import pytest
 
 from tests.support import assert_same, shuffle_files, tuples, working_files
 from tillmark.runtime import materialize, materialize_compactly, materialize_result, scratch_space
+from tillmark.sources.csv_files import write_numbered_csv
 
 
 def test_a_materialized_frame_keeps_no_shuffle_files_and_its_source_stays_readable(spark):
@@ -30,3 +31,9 @@ def test_a_result_outlives_its_steps_but_not_its_scratch_space(spark):
         assert tuples(result) == [(0,), (1,), (2,)] and len(tables()) == 1
         raise InterruptedError
     assert not tables()
+
+
+def test_a_csv_export_keeps_no_numbered_copy_of_its_rows(spark, tmp_path):
+    before = working_files(spark)
+    write_numbered_csv(spark.range(25), f"{tmp_path}/export", 10)
+    assert len(list(tmp_path.glob("export/data_*.csv"))) == 3 and working_files(spark).keys() <= before.keys()

@@ -28,7 +28,7 @@ from tillmark.plans.retail.payments import with_station_group
 from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, Scope
 from tillmark.plans.retail.visit_table import VISIT_TABLE_SCHEMA
 from tillmark.plans.retail.visits import number_visits, visit_payments
-from tillmark.runtime import materialize
+from tillmark.runtime import materialize, scratch_space
 from tillmark.sources.published import StoredTable, bucket_of
 from tillmark.sources.tables import Tables
 
@@ -50,6 +50,7 @@ class IncrementalVisits:
             spark, f"{output_dir}/incremental_visits", StructType(stored), PAYMENT, bucket_of(CUSTOMER, buckets)
         )
 
+    @scratch_space()
     def merge(self, history: Tables, days: Collection[date]) -> None:
         """Take in the business `days` of a `history` that has grown, in one published step.
 
