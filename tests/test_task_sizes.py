@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same
 from tillmark import session
-from tillmark.plans.retail import baskets, features, visits
+from tillmark.plans.retail import baskets, features, study, traffic, visits
 from tillmark.plans.retail.scope import Scope
 from tillmark.sources.tables import Tables
 
@@ -49,3 +49,9 @@ def partitions_within(spark, module, step, monkeypatch):
 def test_the_model_set_is_built_in_tasks_sized_for_the_history(spark, small_dir, monkeypatch):
     seen = partitions_within(spark, features, "build_model_set", monkeypatch)
     assert not features.off_hours_model_set(spark, small_dir).isEmpty() and seen[0] > 12
+
+
+def test_later_stages_of_a_study_are_sized_for_the_history(spark, small_dir, tmp_path, monkeypatch):
+    seen = partitions_within(spark, traffic, "export_hourly_counts", monkeypatch)
+    study.Study(spark, small_dir, str(tmp_path)).run(until="hourly_ticket_counts")
+    assert seen[0] > 12

@@ -14,6 +14,7 @@ from tillmark.operators.stacking import append_by_name
 from tillmark.plans.retail import features, traffic, visit_table
 from tillmark.plans.retail.return_models import RETURN_FOREST, Training
 from tillmark.plans.retail.scope import SOURCES, Scope
+from tillmark.plans.retail.visits import sized_for_history
 from tillmark.runtime import FREE_SHUFFLES, output_folder, scratch_space
 from tillmark.session import session_settings
 from tillmark.sources.published import Output, StoredTable
@@ -74,12 +75,12 @@ class Study:
         """
         names = list(self.stages)
         wanted = names[: names.index(until) + 1] if until else names
-        check_schemas(self.tables.spark, self.tables.data_dir, SOURCES)
-        label = self.label
+        tables, label = self.tables, self.label
+        check_schemas(tables.spark, tables.data_dir, SOURCES)
         for stage in map(self.stages.get, wanted):
             if not resume or stage.output.label() != label:
                 # Later stages read only what was published, so no shuffle or scratch file is needed again.
-                with session_settings(self.tables.spark, FREE_SHUFFLES), scratch_space():
+                with session_settings(tables.spark, FREE_SHUFFLES), scratch_space(), sized_for_history(tables):
                     stage.write(stage.output, label)
             # A stage's label names the version before it, so redoing one stage makes all later ones stale.
             label = f"{self.label}-after-{stage.output.version()}"
