@@ -78,7 +78,8 @@ def sequence(
 
 def surrogate_keys(df: DataFrame, identity: Sequence[str], name: str, compact: bool = False) -> DataFrame:
     """Add `name`: a gapless key from 1 in ascending order of `identity`, which must tell the rows apart."""
-    return sequence(df, [], identity, compact=compact).withColumnRenamed("position", name).drop("group_no", "group_size")
+    numbered = sequence(df, [], identity, compact=compact)
+    return numbered.withColumnRenamed("position", name).drop("group_no", "group_size")
 
 
 def number_rows(df: DataFrame, name: str) -> tuple[DataFrame, int]:
