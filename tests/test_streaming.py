@@ -111,6 +111,33 @@ def test_a_hot_ticket_keeps_few_payments_in_state_and_survives_a_crash(
     assert tuples(header.select("doc_id", "pmt_seq_no", "station_group")) == expected
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_header_row_costs_one_state_entry_and_is_matched_once_despite_a_crash(
+    spark, deliver, awkward_dir, tmp_path, monkeypatch, broadcast_rows
+):
+    def run(payments, tickets):
+        streams = {"card_payments": deliver("card_payments", payments), "tickets": deliver("tickets", tickets)}
+        live = retail.keep_ticket_header(Tables(spark, awkward_dir, **streams), str(tmp_path))
+        header = tuples(live.caught_up().select("doc_id", "pmt_seq_no"))
+        return header, sum(state.numRowsUpdated for state in live.query.recentProgress[0].stateOperators)
+
+    def a_year_on(row):
+        return row[0], row[1] + timedelta(days=365), *row[2:]
+
+    def crash_after_setting_aside(table, *arguments, commit=Output._commit):
+        commit(table, *arguments)
+        raise OSError("power cut")
+
+    monkeypatch.setattr(retail, "MAX_BROADCAST_ROWS", broadcast_rows, raising=False)
+    early = [payment(1), payment(1), payment(2), a_year_on(payment(3))]
+    assert run(early, [ticket(1), ticket(1), ticket(3)]) == ([(1, 1)], 5)
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        broken.setattr(Output, "_commit", crash_after_setting_aside)
+        run([*early, payment(1, number=2)], [ticket(1), a_year_on(ticket(3))])
+    again = run([payment(1, number=2)], [ticket(2), a_year_on(ticket(3))])
+    assert again == ([(1, 1), (1, 2), (2, 1), (3, 1)], 2)
+
+
 def test_a_basket_grows_over_batches(deliver, tmp_path):
     def run(rows):
         return retail.keep_basket_totals(deliver("ticket_lines", rows), str(tmp_path)).caught_up().first()[3:]

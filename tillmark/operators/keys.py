@@ -38,10 +38,15 @@ def require_unique(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
 
 def drop_copies(df: DataFrame, key: Sequence[str], table: str) -> DataFrame:
     """One row per key; reading them fails if rows with the same key are not copies of each other."""
-    content = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, df.columns))})"
+    content = content_hash(df.columns)
     return _one_per_key(df, key, f"min({content}) = max({content})", table)
 
 
+def content_hash(columns: Sequence[str]) -> str:
+    """Expression for a hash that tells rows of one key apart unless they are copies. The place of a null counts."""
+    return f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, columns))})"
+
+
 def without_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """Each row, or each `key`, once, for a table or a stream.
 

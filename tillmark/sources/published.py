@@ -149,11 +149,12 @@ class StoredTable(Output):
             check(self._scan(folders, self.schema))
         self._commit({"folders": folders}, label)
 
-    def append(self, rows: DataFrame, label: str = "run") -> None:
-        """Add rows whose keys are new to the table. When recent additions pile up, they are merged into one."""
-        record = self.record()
-        record["recent"] += self._write(self._declared(rows))
+    def append(self, rows: DataFrame, label: str = "run") -> DataFrame:
+        """Add rows whose keys are new to the table, and return them as stored. Additions that pile up are merged."""
+        record, folders = self.record(), self._write(self._declared(rows))
+        record["recent"] += folders
         self._commit(self._compacted(record, "recent", ["recent"]), label)
+        return self._scan(folders, self.schema)
 
     def upsert(self, rows: DataFrame, label: str = "run") -> None:
         """Insert `rows`, one per key, over any with the same key. Change sets are folded in where they pile up."""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillmark.functions.sql import named, pick, with_expressions
 from tillmark.operators.cleaning import split_by
 from tillmark.operators.joins import skew_join
-from tillmark.operators.keys import without_copies
+from tillmark.operators.keys import MAX_BROADCAST_ROWS, content_hash, without_copies
 from tillmark.operators.ordering import sequence
-from tillmark.operators.stacking import stack
+from tillmark.operators.stacking import append_by_name, stack
 from tillmark.plans.retail.baskets import BAG_REFUND, LINE_TYPES
 from tillmark.plans.retail.payments import (
     HEADER_SCHEMA,
@@ -23,7 +23,8 @@ from tillmark.plans.retail.payments import (
 from tillmark.plans.retail.scope import CUSTOMER, PAYMENT, STORE, TICKET, Scope
 from tillmark.plans.retail.traffic import HOURLY_PARTITION, STORE_HOUR, STORE_HOURLY_SCHEMA, count_store_hours
 from tillmark.plans.retail.visits import with_return_label
-from tillmark.runtime import materialize
+from tillmark.runtime import FREE_SHUFFLES, materialize
+from tillmark.session import bounded_tasks, session_settings
 from tillmark.sources.published import PERIOD_DAYS, StoredTable, bucket_of, period_of
 from tillmark.sources.tables import Tables
 from tillmark.streaming.sink import LiveTable, keep_current
@@ -34,9 +35,12 @@ BLOCK_SCHEMA = """db_key int, bus_dat date, doc_id bigint, block int, lines arra
     lin_typ: string, item_no: string, max_category: string, ext_prc: decimal(18,2), gross_ext_prc: decimal(18,2)>>"""
 LABEL_SCHEMA = """db_key int, bus_dat date, doc_id bigint, pmt_seq_no int, str_id string, cc4 string,
     cc_last_name string, ticket_date date, tkt_dt timestamp_ntz, visit_number int, will_return boolean"""
+WAITING_SCHEMA = f"{HEADER_SCHEMA}, kind string, batch string"
 STORE_CUSTOMER = [*STORE, *CUSTOMER]
 PAYMENT_ORDER = ["ticket_date", "tkt_dt", "bus_dat", "doc_id", "pmt_seq_no"]
 BLOCK_LINES = 1024
+# A stream with state has a session of its own, without the adaptive execution that splits a hot key.
+BATCH_SETTINGS = {"spark.sql.adaptive.enabled": "true", **FREE_SHUFFLES}
 
 
 def keep_hourly_counts(tickets: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
@@ -51,36 +55,32 @@ def keep_ticket_header(
 ) -> LiveTable:
     """The ticket header, from `tables` whose payments and tickets are streams. Each waits for the other.
 
-    A stream's state cannot split a hot key, so only a ticket's packed payments, a bounded number, wait there. Further
-    ones wait in a table, beside the tickets and in periods of `days`, and take a join that Spark can split.
+    They wait in a table, in periods of `days`, and a batch is joined to the periods that it touches. That costs a
+    fraction of a join in the stream's state, which reads and writes several entries per row, and Spark can split a hot
+    ticket. The state only tells which tickets and packed payments have come before: a bounded number of keys a ticket.
     """
     table = StoredTable(tables.spark, f"{output_dir}/live_ticket_header", HEADER_SCHEMA, PAYMENT)
-    schema = f"{HEADER_SCHEMA}, kind string, batch string"
-    waiting = StoredTable(tables.spark, f"{table.path}/_waiting", schema, partition=period_of("bus_dat", days))
     payments, tickets = store_payments(tables, scope), customer_tickets(tables, scope)
     tickets = with_station_group(tickets, tables["pos_stations"])
-    kinds = {
-        "matched": without_copies(payments.where(IS_PACKED_PAYMENT)).join(without_copies(tickets), TICKET),
-        "payment": payments.where(f"NOT {IS_PACKED_PAYMENT}"),
-        "ticket": tickets,
-    }
+    packed = stack({"payment": payments.where(IS_PACKED_PAYMENT), "ticket": tickets}, "kind")
+    unseen = without_copies(with_expressions(packed, {"content": content_hash(packed.columns)}), [*PAYMENT, "content"])
+    further = payments.where(f"NOT {IS_PACKED_PAYMENT}").withColumn("kind", F.lit("further"))
 
     def append(batch: DataFrame, label: str) -> None:
-        arrived = materialize(batch)
-        matched, unmatched = split_by(arrived, F.col("kind") == "matched")
-        waiting.append(unmatched.withColumn("batch", F.lit(label)), label)
-        nearby = waiting.read_around(unmatched)
-
-        def once(kind: str) -> DataFrame:
-            rows = nearby.where(F.col("kind") == kind).groupBy(*kinds[kind].columns)
-            return rows.agg(F.bool_and(F.col("batch") == label).alias(f"is_new_{kind}"))
-
-        if not nearby.where("kind = 'payment'").isEmpty():
-            further = skew_join(once("payment"), once("ticket"), TICKET).where("is_new_payment OR is_new_ticket")
-            matched = further.unionByName(matched, allowMissingColumns=True)
-        table.append(matched, label)
-
-    return keep_current(stack(kinds, "kind"), table, append, "append", every)
+        spark = batch.sparkSession
+        waiting = StoredTable(spark, f"{table.path}/_waiting", WAITING_SCHEMA, partition=period_of("bus_dat", days))
+        with session_settings(spark, BATCH_SETTINGS):
+            # A batch that runs again after a stop may have been set aside already.
+            if waiting.label() != label:
+                batch = waiting.append(batch.withColumn("batch", F.lit(label)), label)
+            nearby = waiting.read_around(batch).withColumn("is_new", F.col("batch") == label)
+            rows, new_rows = nearby.selectExpr("count(1)", "count_if(is_new)").first()
+            if new_rows <= MAX_BROADCAST_ROWS:
+                nearby = nearby.join(F.broadcast(pick(nearby.where("is_new"), TICKET)), TICKET, "left_semi")
+            with bounded_tasks(spark, rows):
+                table.append(_new_matches(nearby, payments.columns, tickets.columns), label)
+
+    return keep_current(append_by_name([unseen.drop("content"), further]), table, append, "append", every)
 
 
 def keep_basket_totals(
@@ -133,6 +133,14 @@ def keep_return_labels(
     return keep_current(pick(identify_holders(card_payments), facts), table, revise, "append", every)
 
 
+def _new_matches(waiting: DataFrame, payment_columns: list[str], ticket_columns: list[str]) -> DataFrame:
+    """The waiting payments with their tickets, where either `is_new`. Only further payments still have copies."""
+    packed = pick(waiting.where("kind = 'payment'"), [*payment_columns, "is_new"])
+    further = waiting.where("kind = 'further'").groupBy(*payment_columns).agg(F.bool_and("is_new").alias("is_new"))
+    tickets = waiting.where("kind = 'ticket'").selectExpr(*ticket_columns, "is_new AS is_new_ticket")
+    return skew_join(packed.unionByName(further), tickets, TICKET).where("is_new OR is_new_ticket")
+
+
 def _line_blocks(lines: DataFrame) -> DataFrame:
     """The different `lines` in each block of a ticket. Block 0 hears of all others, so each knows if it `is_long`."""
     line = "struct(lin_seq_no, lin_typ, item_no, max_category, ext_prc, gross_ext_prc) AS line"
