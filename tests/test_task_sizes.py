@@ -1,6 +1,8 @@
+from datetime import date
+
 from pyspark.sql import functions as F
 
-from tests.support import assert_same
+from tests.support import assert_same, tuples
 from tillmark import session
 from tillmark.plans.retail import baskets, features, study, traffic, visits
 from tillmark.plans.retail.scope import Scope
@@ -33,6 +35,23 @@ def test_many_visits_in_one_partition_are_compared_in_several_tasks(spark):
     assert baskets.with_repeat_products(many).rdd.getNumPartitions() == 3
 
 
+def test_more_tickets_are_counted_in_more_tasks_wherever_the_counts_are_read(spark, like_a_cluster, monkeypatch):
+    day, context = date(2014, 5, 1), spark.sparkContext
+    dates = (f"DATE '{day}' AS {name}" for name in ("bus_dat", "ticket_date_calc"))
+    moment = "make_timestamp_ntz(2014, 5, 1, 9 + int(id % 2), 0, 0) AS tkt_dt"
+    twice = spark.range(0, 4000, 1, 2).selectExpr("1 AS db_key", "'1' AS str_id", "id % 2000 AS doc_id", moment, *dates)
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    context.setLocalProperty("spark.jobGroup.id", "hourly counts")
+    try:
+        assert tuples(traffic.count_hourly_tickets(twice, Scope())) == [(day, 9, 1000), (day, 10, 1000)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [no for job in status.getJobIdsForGroup("hourly counts") for no in status.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(status.getStageInfo, stages) if stage) == 40
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def partitions_within(spark, module, step, monkeypatch):
     """A list that receives the number of shuffle partitions at each call of a step, with tasks of 500 rows."""
     seen, run = [], getattr(module, step)

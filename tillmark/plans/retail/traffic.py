@@ -12,7 +12,8 @@ from tillmark.functions.sql import pick
 from tillmark.operators.cleaning import split_by
 from tillmark.operators.keys import without_copies
 from tillmark.plans.retail.scope import STORE, TICKET, Scope
-from tillmark.runtime import concurrently, materialize, output_folder
+from tillmark.runtime import concurrently, materialize, materialize_compactly, output_folder
+from tillmark.session import bounded_tasks
 from tillmark.sources.csv_files import read_csv, write_csv
 from tillmark.sources.published import PERIOD_DAYS, Output, StoredTable, period_of, store
 from tillmark.sources.tables import read_table
@@ -29,14 +30,20 @@ STORE_HOURLY_SCHEMA = f"db_key int, str_id string, {HOURLY_SCHEMA}"
 # A year of a store's hours is still few rows.
 HOURLY_PARTITION = period_of("ticket_date", 365)
 CLAIM_SCHEMA = "db_key int, bus_dat date, doc_id bigint, batch int"
+# What one task counts. A ticket takes about ten bytes in a file or a shuffle, and a hundred in a hash table.
+COUNTED_BYTES = 1 << 22
 
 
 def count_hourly_tickets(tickets: DataFrame, scope: Scope) -> DataFrame:
-    """Run the stored query for the store's tickets per hour of the analysed window."""
+    """Run the stored query for the store's tickets per hour of the analysed window. Materialized compactly.
+
+    To count a ticket once, a task holds the keys of all that it gets, so there are as many tasks as they call for.
+    """
     query = resources.files(__package__).joinpath("hourly_ticket_counts.sql").read_text(encoding="utf-8")
     first_day, last_day = scope.analysed
     values = {"db_key": scope.db_key, "store": scope.store, "first_day": first_day, "last_day": last_day}
-    return tickets.sparkSession.sql(query, values, tickets=tickets)
+    with bounded_tasks(tickets.sparkSession, tickets.count(), COUNTED_BYTES):
+        return materialize_compactly(tickets.sparkSession.sql(query, values, tickets=tickets))
 
 
 def hourly_counts_in(spark: SparkSession, output_dir: str) -> Output:

@@ -69,7 +69,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+def bounded_tasks(spark: SparkSession, rows: int, task_bytes: int = TASK_BYTES) -> Iterator[None]:
     """Run a block's actions over about `rows` input rows in tasks whose size does not grow with the input.
 
     Spark merges small shuffle partitions but never adds any. Settings that already make smaller tasks are kept.
@@ -77,7 +77,7 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
     counts = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     partitions = max(math.ceil(rows / TASK_ROWS), *(int(spark.conf.get(name) or 1) for name in counts))
-    smaller = {name: str(min(TASK_BYTES, _bytes_in(spark.conf.get(name)))) for name in sizes}
+    smaller = {name: str(min(task_bytes, _bytes_in(spark.conf.get(name)))) for name in sizes}
     with session_settings(spark, {**dict.fromkeys(counts, str(partitions)), **smaller}):
         yield
 
